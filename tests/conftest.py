@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.awkward_data import write_awkward_folder
 from tests.helpers import settings
 from tillroll.session import build_session
 
@@ -30,6 +31,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup count as too large to broadcast, as on a large table."""

@@ -1,7 +1,8 @@
 """Building small sales tables, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,10 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.plans.cleaning import prepare_rows
 from tillroll.sources import schemas
+from tillroll.sources.files import Location
 
 ORDINARY_SALE = {
     "customer_id": 1,
@@ -118,15 +121,47 @@ def arrow_rows(table):
     return list(zip(*(values.to_pylist() for values in table.columns)))
 
 
-def assert_matches_sql(result, data_dir, statement):
-    """The same columns, types and rows as the statement, and the same order if that ends by sorting."""
-    expected, actual = run_sql(data_dir, statement), result.toArrow()
+def assert_same_table(actual, expected, ordered=False):
+    """Two Arrow tables have the same columns, types and rows."""
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema, expected.schema):
         assert getattr(found.type, "value_type", found.type) == getattr(wanted.type, "value_type", wanted.type), found
+    if not ordered:
+        keys = [(field.name, "ascending") for field in actual.schema if not pa.types.is_nested(field.type)]
+        actual, expected = actual.sort_by(keys), expected.sort_by(keys)
+    if not all(found.equals(wanted) for found, wanted in zip(actual.columns, expected.columns)):
+        assert_same_rows(arrow_rows(actual), arrow_rows(expected), ordered)
+
+
+def assert_matches_sql(actual, data_dir, statement):
+    """An Arrow table equals the result of the statement, also in its order if that ends by sorting."""
     ordered = statement.strip().splitlines()[-1].startswith(("ORDER BY", "LIMIT"))
-    assert_same_rows(arrow_rows(actual), arrow_rows(expected), ordered)
-    return len(actual)
+    assert_same_table(actual, run_sql(data_dir, statement), ordered)
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(monkeypatch, table_suffix):
+    """Kill the writes to a table at the worst moment: with the rows written, but not the manifest."""
+    write_text = Location.write_text
+
+    def write_or_stop(location, text):
+        if str(Path(location.path).parent.parent).endswith(table_suffix):
+            raise Stopped(location.path)
+        write_text(location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match=table_suffix):
+        patch.setattr(Location, "write_text", write_or_stop)
+        yield
 
 
 @contextmanager

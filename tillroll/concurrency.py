@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,7 +12,9 @@ _CONCURRENT_JOBS = 8
 T = TypeVar("T")
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """The results of `jobs` in order. They keep the caller's job group, so cancelling that stops them all."""
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         return list(pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs]))

@@ -1,10 +1,14 @@
 """How much full-price revenue discounts and promotions take away.
 
-For each product, weekly full-price revenue is regressed on three things: the revenue of the whole business,
+For each product, full-price revenue per period is regressed on three things: the revenue of the whole business,
 which absorbs growth and seasons; the product's own promoted revenue; and that of its related products. The
-negated slopes are the full-price revenue lost per unit of promoted revenue. Weeks are weighted by the inverse of
-the whole revenue, as busier weeks are noisier. Weeks in which a product sold nothing add nothing to any sum, so
-they count without ever being stored.
+negated slopes are the full-price revenue lost per unit of promoted revenue. Periods are weighted by the inverse of
+the whole revenue, as busier ones are noisier. A period in which a product sold nothing adds nothing to any sum,
+so it counts without being stored.
+
+Products that share baskets rise and fall together whatever their prices, which would pass for an effect. So the
+baskets of each week are split in two by a hash, and a period sets the full-price sales of one half against the
+promoted sales of the other. For products with few sales this pulls the estimates towards zero.
 
 The figures are associations in observed sales, not the result of an experiment.
 """
@@ -20,57 +24,58 @@ from tillroll.reports.shapes import breakdown
 from tillroll.sources.scratch import materialize
 
 _FULL, _OWN, _NEARBY = _SERIES = ("full_price", "promoted", "promoted_nearby")
+_PERIOD = ["week", "half"]
 # Variation below this share of a series' size is rounding noise.
 _NOISE = 1e-9
 
 
-def _weekly_revenue(sales: DataFrame) -> DataFrame:
+def _revenue_by_period(sales: DataFrame, basket: str) -> DataFrame:
     amount = F.col("transaction_amount").cast("double")
     is_promoted = F.coalesce(is_discounted() | (F.col("is_promotional") == 1), F.lit(False))
-    weekly = breakdown(
+    in_first_half = F.xxhash64(F.coalesce(basket, "transaction_id")) < 0
+    revenue = breakdown(
         sales.where(F.col("transaction_date").isNotNull() & (F.col("transaction_amount") > 0)),
         "product_name",
         F.trunc("transaction_date", "week").alias("week"),
+        (in_first_half != is_promoted).alias("half"),
         full_price=F.sum(F.when(~is_promoted, amount).otherwise(0.0)),
         promoted=F.sum(F.when(is_promoted, amount).otherwise(0.0)),
     )
-    return materialize(weekly, "weekly-revenue")
+    return materialize(revenue, "revenue-by-period")
 
 
-def _moments(weekly: DataFrame, neighbours: DataFrame, weeks: DataFrame, revenue: float, min_weeks: int) -> DataFrame:
-    """Per product: its totals, the weighted co-moments of the three series, and which promotions can be fitted."""
-    nearby = weekly.where(F.col(_OWN) > 0).join(neighbours, "product_name")
-    nearby = nearby.select(F.col("neighbour").alias("product_name"), "week", F.col(_OWN).alias(_NEARBY))
-    panel = breakdown(
-        weekly.unionByName(nearby, allowMissingColumns=True).fillna(0.0),
-        "product_name",
-        "week",
-        **{name: F.sum(name) for name in _SERIES},
-    )
+def _with_nearby_promotions(revenue: DataFrame, neighbours: DataFrame) -> DataFrame:
+    nearby = revenue.where(F.col(_OWN) > 0).join(neighbours, "product_name")
+    nearby = nearby.select(F.col("neighbour").alias("product_name"), *_PERIOD, F.col(_OWN).alias(_NEARBY))
+    both = revenue.unionByName(nearby, allowMissingColumns=True).fillna(0.0)
+    return breakdown(both, "product_name", *_PERIOD, **{name: F.sum(name) for name in _SERIES})
+
+
+def _moments(panel: DataFrame, all_revenue: float, min_periods: int) -> DataFrame:
+    """Per product: its totals, the weighted co-moments of the three series, and which of them can be fitted."""
 
     def raw_moment(first: str, second: str) -> Column:
         return F.sum(F.col(first) * F.col(second) / F.col("whole_revenue"))
 
     def moment(first: str, second: str) -> Column:
-        return raw_moment(first, second) - F.sum(first) * F.sum(second) / revenue
+        return raw_moment(first, second) - F.sum(first) * F.sum(second) / all_revenue
 
     def can_be_fitted(name: str) -> Column:
-        return (F.count_if(F.col(name) > 0) >= min_weeks) & (moment(name, name) > _NOISE * raw_moment(name, name))
+        return (F.count_if(F.col(name) > 0) >= min_periods) & (moment(name, name) > _NOISE * raw_moment(name, name))
 
     return breakdown(
-        panel.join(weeks, "week"),
+        panel,
         "product_name",
         full_price_revenue=F.sum(_FULL),
         promoted_revenue=F.sum(_OWN),
-        promoted_weeks=F.count_if(F.col(_OWN) > 0),
         has_own=can_be_fitted(_OWN),
         has_nearby=can_be_fitted(_NEARBY),
-        **{f"{first}_by_{second}": moment(first, second) for first, second in combinations_with_replacement(_SERIES, 2)},
+        **{"_by_".join(pair): moment(*pair) for pair in combinations_with_replacement(_SERIES, 2)},
     )
 
 
-def _with_loss_rates(moments: DataFrame, week_count: int) -> DataFrame:
-    """Add `own_rate` and `nearby_rate` with their variances. A series that cannot be fitted is left out, as null."""
+def _normal_equations(moments: DataFrame) -> DataFrame:
+    """The 2 x 2 system of each product. A series that cannot be fitted gets a unit diagonal and zeros."""
 
     def moment(first: str, second: str) -> Column:
         return F.col(f"{first}_by_{second}")
@@ -78,8 +83,7 @@ def _with_loss_rates(moments: DataFrame, week_count: int) -> DataFrame:
     has_own = F.col("has_own")
     squared_correlation = F.try_divide(moment(_OWN, _NEARBY) ** 2, moment(_OWN, _OWN) * moment(_NEARBY, _NEARBY))
     has_nearby = F.col("has_nearby") & ~(has_own & (squared_correlation > 1 - _NOISE))
-    # A unit diagonal and zeros elsewhere take a series out of the 2 x 2 normal equations.
-    equations = moments.withColumns(
+    return moments.withColumns(
         {
             "has_nearby": has_nearby,
             "own": F.when(has_own, moment(_OWN, _OWN)).otherwise(1.0),
@@ -87,21 +91,24 @@ def _with_loss_rates(moments: DataFrame, week_count: int) -> DataFrame:
             "shared": F.when(has_own & has_nearby, moment(_OWN, _NEARBY)).otherwise(0.0),
             "own_drop": F.when(has_own, -moment(_FULL, _OWN)).otherwise(0.0),
             "nearby_drop": F.when(has_nearby, -moment(_FULL, _NEARBY)).otherwise(0.0),
+            "to_explain": moment(_FULL, _FULL),
         }
     )
-    has_nearby, own, nearby, shared, own_drop, nearby_drop = map(
-        F.col, ("has_nearby", "own", "nearby", "shared", "own_drop", "nearby_drop")
-    )
+
+
+def _loss_rates(equations: DataFrame, period_count: int) -> DataFrame:
+    """Solve for `own_rate` and `nearby_rate` and their variances; null for a series that cannot be fitted."""
+    has_own, has_nearby = F.col("has_own"), F.col("has_nearby")
+    own, nearby, shared, own_drop, nearby_drop = map(F.col, ("own", "nearby", "shared", "own_drop", "nearby_drop"))
     determinant = own * nearby - shared * shared
     own_rate = (own_drop * nearby - nearby_drop * shared) / determinant
     nearby_rate = (nearby_drop * own - own_drop * shared) / determinant
-    unexplained = F.greatest(moment(_FULL, _FULL) - own_rate * own_drop - nearby_rate * nearby_drop, F.lit(0.0))
-    noise = F.try_divide(unexplained, week_count - 1 - has_own.cast("int") - has_nearby.cast("int"))
+    unexplained = F.greatest(F.col("to_explain") - own_rate * own_drop - nearby_rate * nearby_drop, F.lit(0.0))
+    noise = F.try_divide(unexplained, period_count - 1 - has_own.cast("int") - has_nearby.cast("int"))
     return equations.select(
         "product_name",
         "full_price_revenue",
         "promoted_revenue",
-        "promoted_weeks",
         F.when(has_own, own_rate).alias("own_rate"),
         F.when(has_own, noise * nearby / determinant).alias("own_variance"),
         F.when(has_nearby, nearby_rate).alias("nearby_rate"),
@@ -109,21 +116,24 @@ def _with_loss_rates(moments: DataFrame, week_count: int) -> DataFrame:
     )
 
 
-def estimate_cannibalization(sales: DataFrame, related: DataFrame, min_weeks: int = 8) -> DataFrame:
+def estimate_cannibalization(
+    sales: DataFrame, related: DataFrame, min_periods: int = 12, basket: str = "basket_id"
+) -> DataFrame:
     """For each product with a dated, positive sale, the full-price revenue that its promotions displace.
 
     `related` lists each pair of related products once, as `product_a` and `product_b`: the catalogue's
     substitutes, or `product_links`. All revenue is before discount. `own_loss` falls on the product itself and
     `related_loss` on its `related_products`; a negative loss is a gain. `cannibalization_rate` is their sum per
     unit of `promoted_revenue`, and should be read against `rate_standard_error`. The estimates are null for a
-    product promoted in fewer than `min_weeks` weeks.
+    product promoted in fewer than `min_periods` periods, of which a week has two.
     """
-    weekly = _weekly_revenue(sales)
-    weeks = breakdown(weekly, "week", whole_revenue=F.sum(F.col(_FULL) + F.col(_OWN)))
-    [[week_count, revenue]] = weeks.agg(F.count("*"), F.sum("whole_revenue")).collect()
+    revenue = _revenue_by_period(sales, basket)
+    periods = breakdown(revenue, *_PERIOD, whole_revenue=F.sum(F.col(_FULL) + F.col(_OWN)))
+    [[period_count, all_revenue]] = periods.agg(F.count("*"), F.sum("whole_revenue")).collect()
     neighbours = in_both_directions(related.select("product_a", "product_b")).toDF("product_name", "neighbour")
-    moments = _moments(weekly, neighbours, weeks, revenue, min_weeks)
-    fits = materialize(_with_loss_rates(moments, week_count), "loss-rates")
+    panel = _with_nearby_promotions(revenue, neighbours).join(periods, _PERIOD)
+    equations = _normal_equations(_moments(panel, all_revenue, min_periods))
+    fits = materialize(_loss_rates(equations, period_count), "loss-rates")
 
     inflicted = breakdown(
         neighbours.join(fits.withColumnRenamed("product_name", "neighbour"), "neighbour"),
@@ -141,7 +151,6 @@ def estimate_cannibalization(sales: DataFrame, related: DataFrame, min_weeks: in
             "product_name",
             F.round("full_price_revenue", 2).alias("full_price_revenue"),
             F.round(promoted, 2).alias("promoted_revenue"),
-            "promoted_weeks",
             "related_products",
             F.round(own_rate * promoted, 2).alias("own_loss"),
             F.round(related_rate * promoted, 2).alias("related_loss"),

@@ -33,17 +33,24 @@ def _with_axes(customers: DataFrame) -> tuple[DataFrame, int]:
     scales = (F.struct(F.avg(log), F.when(varies(log), F.stddev_pop(log))) for log in logs)
     [[count, *moments]] = customers.agg(F.count("*"), *scales).collect()
     axes = ((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments))
-    return customers.withColumns(dict(zip(_AXES, axes))), count
+    return materialize(customers.withColumns(dict(zip(_AXES, axes))), "customer-points"), count
 
 
-def _nearest(centres: Centres) -> Column:
-    """The squared `distance` to the nearest centre, and that centre's `cluster`."""
+def _squared_distances(centres: Centres) -> dict[int, str]:
+    """SQL for the squared distance to each centre. One parsed text is far quicker to build than many Columns."""
+    return {
+        cluster: " + ".join(f"({axis} - {value}D) * ({axis} - {value}D)" for axis, value in zip(_AXES, centre))
+        for cluster, centre in sorted(centres.items())
+    }
+
 
-    def candidate(cluster: int) -> str:
-        squares = (f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(_AXES, centres[cluster]))
-        return f"named_struct('distance', {' + '.join(squares)}, 'cluster', {cluster})"
+def _least_distance(centres: Centres) -> str:
+    return f"least({', '.join(_squared_distances(centres).values())}, double('inf'))"
 
-    return F.expr(f"array_min(array({', '.join(map(candidate, centres))}))")
+
+def _nearest(centres: Centres) -> Column:
+    cases = " ".join(f"WHEN {distance} THEN {cluster}" for cluster, distance in _squared_distances(centres).items())
+    return F.expr(f"CASE {_least_distance(centres)} {cases} END")
 
 
 def _step(points: DataFrame, current: Column, proposed: Column) -> tuple[Centres, int]:
@@ -60,7 +67,7 @@ def _step(points: DataFrame, current: Column, proposed: Column) -> tuple[Centres
 def _refill(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Restart every emptied cluster at the customer farthest from all centres, while there is one."""
     for cluster in sorted(set(range(k)) - set(centres)):
-        [[(distance, *point)]] = points.agg(F.max(F.struct(_nearest(centres)["distance"], *_AXES))).collect()
+        [[(distance, *point)]] = points.agg(F.max(F.struct(F.expr(_least_distance(centres)), *_AXES))).collect()
         if np.isclose(distance, 0, atol=1e-20):
             break
         centres = {**centres, cluster: np.array(point)}
@@ -72,7 +79,7 @@ def _settle(points: DataFrame, count: int, assignment: Column, k: int) -> Column
     for _ in range(_MAX_STEPS):
         centres = _refill(points, means, k)
         nothing_to_refill = len(centres) == len(means)
-        proposed = _nearest(centres)["cluster"]
+        proposed = _nearest(centres)
         means, moved = _step(points, assignment, proposed)
         if nothing_to_refill and moved <= _SETTLED_SHARE * count:
             break

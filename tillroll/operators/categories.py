@@ -6,8 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import join_lookup
-from tillroll.sources.scratch import cached, materialize
+from tillroll.operators.lookups import fits_broadcast, join_lookup
+from tillroll.sources.scratch import materialize
 
 CATEGORY_COLUMNS = ("payment_method", "city", "store_type", "customer_gender", "product_name", "region", "returned")
 
@@ -45,31 +45,34 @@ def spelling_changes(sales: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
         .withColumn("forms", _tidy(F.col("spelling")))
         .select("column_name", "spelling", "row_count", "forms.*")
     )
-    with cached(spellings):
-        standards = (
-            spellings.groupBy("column_name", "category", "tidied")
-            .agg(F.sum("row_count").alias("rows"))
-            .groupBy("column_name", "category")
-            .agg(F.nullif(F.min_by("tidied", F.struct(-F.col("rows"), "tidied")), F.lit("")).alias("standard_spelling"))
-        )
-        changes = (
-            spellings.join(standards, ["column_name", "category"])
-            .where(~F.col("spelling").eqNullSafe(F.col("standard_spelling")))
-            .select("column_name", "spelling", "standard_spelling", "row_count")
-        )
-        return materialize(changes, "spelling-changes")
+    spellings = materialize(spellings, "spellings")
+    most_common = F.min_by("tidied", F.struct(-F.col("rows"), "tidied"))
+    standards = (
+        spellings.groupBy("column_name", "category", "tidied")
+        .agg(F.sum("row_count").alias("rows"))
+        .groupBy("column_name", "category")
+        .agg(F.nullif(most_common, F.lit("")).alias("standard_spelling"))
+    )
+    changes = (
+        spellings.join(standards, ["column_name", "category"])
+        .where(~F.col("spelling").eqNullSafe(F.col("standard_spelling")))
+        .select("column_name", "spelling", "standard_spelling", "row_count")
+    )
+    return materialize(changes, "spelling-changes")
 
 
 def standardize_categories(sales: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Replace each value by its category's most common spelling, and blank text by null. Accents matter."""
     changes = spelling_changes(sales, columns)
+    all_are_small = fits_broadcast(changes)
+    joined = sales
     for name in columns:
-        replacements = changes.where(F.col("column_name") == name).select(
-            F.col("spelling").alias(name), F.col("standard_spelling").alias("_standard"), F.lit(True).alias("_changes")
-        )
-        sales = (
-            join_lookup(sales, replacements, name)
-            .withColumn(name, F.when(F.col("_changes"), F.col("_standard")).otherwise(F.col(name)))
-            .drop("_standard", "_changes")
-        )
-    return sales
+        # No standard is empty, so an empty one can stand for null, and null for "no change".
+        replacements = changes.where(F.col("column_name") == name).select("spelling", "standard_spelling")
+        replacements = replacements.fillna("").toDF(name, f"_{name}")
+        if all_are_small:
+            joined = joined.join(F.broadcast(replacements), name, "left")
+        else:
+            joined = join_lookup(joined, replacements, name, keys_from=sales)
+    standards = {name: F.nullif(F.coalesce(f"_{name}", name), F.lit("")) for name in columns}
+    return joined.withColumns(standards).select(sales.columns)

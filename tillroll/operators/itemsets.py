@@ -65,6 +65,7 @@ def frequent_itemsets(lines: DataFrame, min_baskets: int) -> DataFrame:
     items = materialize(counts.where(F.col("baskets") >= min_baskets), "frequent-items")
     projections = _merge_alike(
         join_lookup(lines, items, "item", "left_semi", rows_per_key="baskets")
+        .repartition("basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))

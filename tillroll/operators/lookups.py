@@ -41,19 +41,27 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", *, rows_per_key: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    rows_per_key: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `lookup` to `rows` on `key` as a left, inner, left_semi or left_anti join. Null keys match nothing.
 
-    `lookup` is read more than once, so it should be a stored table. `rows_per_key` may name a column of it
-    that counts the rows of each key: that saves counting them, and is left out of the result. The columns of
-    `rows` come first, in their order.
+    `lookup` is read more than once, so it should be a stored table. The columns of `rows` come first, in order.
+
+    To find the hot keys, the keys of `rows` are counted, or those of `keys_from` if that has the same keys and is
+    cheaper to read. If the lookup has the counts already, `rows_per_key` names that column; it is not joined.
     """
     values = lookup.drop(rows_per_key) if rows_per_key else lookup
     if fits_broadcast(values):
         joined = rows.join(F.broadcast(values), key, how)
     else:
-        counts = lookup.select(key, rows_per_key) if rows_per_key else rows.groupBy(key).count()
+        keys = rows if keys_from is None else keys_from
+        counts = lookup.select(key, rows_per_key) if rows_per_key else keys.groupBy(key).count()
         joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows"))
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 

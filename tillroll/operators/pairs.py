@@ -1,18 +1,20 @@
 """Counting the items that share a basket, exactly, without pairing everything in it.
 
-The input, `lines`, is a stored table with one row per `basket` and `item` and the item's `copies` there.
 Items that provably cannot reach the result are removed first. The rest are paired inside a task and summed
 before the shuffle. A large basket is cut into chunks that different tasks work on, so no basket is ever
 collected whole, and none is left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.operators.lookups import join_lookup
 from tillroll.sources.scratch import materialize
 
-# The number of items that a chunk holds, on average at most.
+# A chunk holds at most so many items on average.
 CHUNK_ITEMS = 128
 
 # How many of the heaviest items are paired first to learn what a top pair must weigh.
@@ -20,54 +22,79 @@ _PROBE_ITEMS = 32
 _MASK_BITS = 63
 
 
-def _large_baskets(lines: DataFrame) -> DataFrame | None:
-    """The `basket`, `size` and number of `chunks` of the baskets that need several, if there are any."""
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > CHUNK_ITEMS)
-    large = materialize(sizes.withColumn("chunks", F.ceil(F.col("size") / CHUNK_ITEMS)), "large-baskets")
-    return None if large.isEmpty() else large
+class Baskets:
+    """Rows of a `basket` and an `item`, stored as `lines`: one row for each, with the number of `copies`."""
+
+    def __init__(self, rows: DataFrame):
+        lines = rows.dropna().groupBy("basket", "item").agg(F.count("*").alias("copies"))
+        self.lines = materialize(lines, "basket-lines")
+
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        """One row for each large basket, and one with a null `basket` for all others together."""
+        sizes = (
+            self.lines.groupBy("basket")
+            .count()
+            .groupBy(F.when(F.col("count") > CHUNK_ITEMS, F.col("basket")).alias("basket"))
+            .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
+        )
+        return materialize(sizes, "basket-sizes")
+
+    @cached_property
+    def count(self) -> int:
+        """The number of baskets."""
+        [[count]] = self._sizes.agg(F.sum("baskets")).collect()
+        return count or 0
+
+    @cached_property
+    def large(self) -> DataFrame | None:
+        """The `basket`, `size` and number of `chunks` of the baskets that need several, if there are any."""
+        large = self._sizes.dropna().select("basket", "size", F.ceil(F.col("size") / CHUNK_ITEMS).alias("chunks"))
+        return None if large.isEmpty() else large
+
+
+def _gather(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines are distinct, so lists made before the shuffle would save nothing; repartitioning first skips them."""
+    partners = F.collect_list(F.struct("item", "copies", "is_anchor"))
+    return lines.repartition(*keys).groupBy(*keys).agg(partners.alias("partners"))
 
 
-def _anchors_with_partners(lines: DataFrame, large: DataFrame | None) -> DataFrame:
-    """Rows of two bounded arrays in which every anchor meets every item of its basket once."""
-    partners = F.collect_list(F.struct("item", "copies", "is_anchor")).alias("partners")
-    anchors = F.filter("partners", lambda line: line["is_anchor"]).alias("anchors")
+def _meetings(lines: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Rows of two bounded arrays, in which every anchor among the `guests` meets each item of its basket once."""
     if large is None:
-        return lines.groupBy("basket").agg(partners).select(anchors, "partners")
+        return _gather(lines, "basket").select(F.col("partners").alias("guests"), "partners")
 
     sized = join_lookup(lines, large, "basket", rows_per_key="size")
-    whole = sized.where(F.col("chunks").isNull()).groupBy("basket").agg(partners)
-    chunks = (
-        sized.where(F.col("chunks").isNotNull())
-        .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk"))
-        .agg(partners)
-    )
+    split = sized.dropna(subset="chunks").withColumn("chunk", F.pmod(F.xxhash64("item"), F.col("chunks")))
+    chunks = _gather(split, "basket", "chunks", "chunk")
     visits = (
-        chunks.select("basket", "chunks", anchors)
-        .where(F.size("anchors") > 0)
+        chunks.select("basket", "chunks", F.filter("partners", lambda line: line["is_anchor"]).alias("guests"))
+        .where(F.size("guests") > 0)
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .repartition("basket", "chunk")
-        .join(chunks.drop("chunks"), ["basket", "chunk"])
+        .repartition("basket", "chunks", "chunk")
+        .join(chunks, ["basket", "chunks", "chunk"])
     )
-    return whole.select(anchors, "partners").unionByName(visits.select("anchors", "partners"))
+    return _meetings(sized.where(F.col("chunks").isNull()), None).unionByName(visits.select("guests", "partners"))
 
 
 def _weigh_pairs(lines: DataFrame, large: DataFrame | None) -> DataFrame:
-    """`item_a` < `item_b` and their `weight`, the sum of copies times copies, for pairs with an anchor."""
-    anchor, partner = F.col("anchor"), F.col("partner")
+    """`item_a` < `item_b` and their `weight`, the sum of copies times copies, where either `is_anchor`."""
+    guest, partner = F.col("guest"), F.col("partner")
     return (
-        _anchors_with_partners(lines, large)
-        .select(F.explode("anchors").alias("anchor"), "partners")
-        .select("anchor", F.explode("partners").alias("partner"))
-        .where(~partner["is_anchor"] | (anchor["item"] < partner["item"]))
+        _meetings(lines, large)
+        .select(F.explode("guests").alias("guest"), "partners")
+        .where(guest["is_anchor"])
+        .select("guest", F.explode("partners").alias("partner"))
+        .where(~partner["is_anchor"] | (guest["item"] < partner["item"]))
         .groupBy(
-            F.least(anchor["item"], partner["item"]).alias("item_a"),
-            F.greatest(anchor["item"], partner["item"]).alias("item_b"),
+            F.least(guest["item"], partner["item"]).alias("item_a"),
+            F.greatest(guest["item"], partner["item"]).alias("item_b"),
         )
-        .agg(F.sum(anchor["copies"] * partner["copies"]).alias("weight"))
+        .agg(F.sum(guest["copies"] * partner["copies"]).alias("weight"))
     )
 
 
-def frequent_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Each pair `item_a` < `item_b` found in at least `min_baskets` baskets.
 
     `baskets` counts those, and `baskets_a` and `baskets_b` the baskets of each item.
@@ -75,9 +102,9 @@ def frequent_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
     Such a pair occurs in some basket other than the `min_baskets - 1` largest. So those are never expanded:
     each item notes in a bit mask which of them hold it, and a pair adds the bits that its items share.
     """
-    large = _large_baskets(lines)
-    bit: Column = F.lit(0).cast("bigint")
+    lines, large = baskets.lines, baskets.large
     spared = [] if large is None else large.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MASK_BITS))
+    bit = F.lit(0).cast("bigint")
     for position, row in enumerate(spared):
         bit = F.when(F.col("basket") == row["basket"], 1 << position).otherwise(bit)
 
@@ -102,30 +129,34 @@ def in_both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*pairs.columns), F.struct(*swapped))))
 
 
-def heaviest_pairs(lines: DataFrame, n: int) -> DataFrame:
-    """The `n` ordered pairs `item_a`, `item_b` of the highest `weight`: the sum of copies times copies.
+def _top(pairs: DataFrame, n: int) -> DataFrame:
+    return in_both_directions(pairs).orderBy(F.desc("weight"), "item_a", "item_b").limit(n)
+
+
+def _contending_lines(lines: DataFrame, n: int) -> DataFrame:
+    """The lines of the items that can be in one of the `n` heaviest pairs, with `is_anchor`.
 
     Let an item's mass be the sum of its squared copies. By the Cauchy-Schwarz inequality a pair weighs at most
     the geometric mean of its two masses. Pairing a few of the most massive items gives a weight that all top
     pairs reach. One item of such a pair, its anchor, must have at least that mass, and the other at least its
-    square over the largest mass. Only those pairs are counted.
+    square over the largest mass.
     """
-
-    def top(pairs: DataFrame) -> DataFrame:
-        return in_both_directions(pairs).orderBy(F.desc("weight"), "item_a", "item_b").limit(n)
-
     mass = F.col("mass")
-    masses = materialize(
-        lines.groupBy("item").agg(F.sum(F.pow("copies", 2)).alias("mass"), F.count("*").alias("baskets")), "item-masses"
-    )
+    masses = lines.groupBy("item").agg(F.sum(F.pow("copies", 2)).alias("mass"), F.count("*").alias("baskets"))
+    masses = materialize(masses, "item-masses")
     probes = masses.orderBy(mass.desc(), "item").take(_PROBE_ITEMS)
-    probe_lines = lines.where(F.col("item").isin([row["item"] for row in probes]))
-    probed = top(_weigh_pairs(probe_lines.withColumn("is_anchor", F.lit(True)), large=None))
-    [[found, lightest]] = probed.agg(F.count("*"), F.min("weight")).collect()
+    probe_lines = lines.where(F.col("item").isin([row["item"] for row in probes])).withColumn("is_anchor", F.lit(True))
+    [[found, lightest]] = _top(_weigh_pairs(probe_lines, large=None), n).agg(F.count("*"), F.min("weight")).collect()
 
     # Masses are doubles, so the bar is set a little low; that can only admit more items.
     bar = 0.999 * (lightest if found and found == n else 1)
     largest_mass = probes[0]["mass"] if probes else 1
-    contenders = masses.where(mass >= bar * bar / largest_mass).select("item", "baskets", (mass >= bar).alias("is_anchor"))
-    candidates = join_lookup(lines, contenders, "item", "inner", rows_per_key="baskets")
-    return top(_weigh_pairs(candidates, _large_baskets(candidates)))
+    contenders = masses.where(mass >= bar * bar / largest_mass).withColumn("is_anchor", mass >= bar).drop("mass")
+    return join_lookup(lines, contenders, "item", "inner", rows_per_key="baskets")
+
+
+def heaviest_pairs(baskets: Baskets, n: int) -> DataFrame:
+    """The `n` ordered pairs `item_a`, `item_b` of the highest `weight`: the sum of copies times copies."""
+    lines = baskets.lines
+    contending, large = run_concurrently(lines.sparkSession, [lambda: _contending_lines(lines, n), lambda: baskets.large])
+    return _top(_weigh_pairs(contending, large), n)

@@ -7,8 +7,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import run_concurrently
 from tillroll.plans.cleaning import clean_sales
-from tillroll.plans.concurrency import run_concurrently
 from tillroll.reports.customers import customer_totals
 from tillroll.reports.suite import standard_reports
 from tillroll.sources import tables

@@ -19,6 +19,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.operators import casting, duplicates, features, imputation
 from tillroll.operators.outliers import Fences, find_fences
 from tillroll.operators.ranks import Distribution
@@ -82,6 +83,13 @@ class AmountLimits:
             return cls(fences, *survivors.quantiles(features.HIGH_VALUE_LEVEL))
 
 
+def measure_raw_sales(raw: DataFrame) -> tuple[Fills, duplicates.IdCensus, AmountLimits]:
+    """Everything that cleaning has to know about the table as a whole."""
+    jobs = [lambda: Fills.measure(raw), lambda: duplicates.take_id_census(raw)]
+    fills, census = run_concurrently(raw.sparkSession, jobs)
+    return fills, census, AmountLimits.measure(census.unique)
+
+
 def prepare_rows(raw: DataFrame) -> DataFrame:
     """The cleaning steps that look at nothing but the row itself."""
     return (
@@ -102,9 +110,7 @@ def in_cleaned_order(sales: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Fill gaps, delete repeated ids and outliers, and add the five feature columns."""
-    fills = Fills.measure(raw)
-    census = duplicates.take_id_census(raw)
-    limits = AmountLimits.measure(census.unique)
+    fills, census, limits = measure_raw_sales(raw)
     within_fences = ~limits.fences.is_outlier()
     return (
         raw.where(within_fences)

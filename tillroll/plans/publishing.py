@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillroll.plans.concurrency import run_concurrently
+from tillroll.concurrency import run_concurrently
 from tillroll.plans.validation import control_totals
 from tillroll.reports.suite import HEADLINE_REPORTS, standard_reports
 from tillroll.sources import tables

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import duplicates, features
 from tillroll.operators.lookups import join_lookup
-from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, prepare_rows
+from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, measure_raw_sales, prepare_rows
 from tillroll.sources import tables
 from tillroll.sources.scratch import materialize
 
@@ -36,8 +36,7 @@ def _publish(survivors: DataFrame, fills: Fills, limits: AmountLimits, table: st
 
 def create_refreshable_table(raw: DataFrame, table: str) -> None:
     """Store the cleaned rows of `raw` as `table`, ready for `apply_delivery`."""
-    census = duplicates.take_id_census(raw)
-    limits = AmountLimits.measure(census.unique)
+    fills, census, limits = measure_raw_sales(raw)
     is_outlier = limits.fences.is_outlier()
     candidates = _prepare(duplicates.without_ids(raw, census.repeated))
     survivors = features.add_customer_features(candidates.where(~is_outlier), census.unique.where(~is_outlier))
@@ -46,7 +45,7 @@ def create_refreshable_table(raw: DataFrame, table: str) -> None:
         _DROPPED_IDS: census.repeated.select("transaction_id"),
         _MESSAGE_IDS: raw.sparkSession.range(0).toDF("message_id"),
     }
-    _publish(survivors, Fills.measure(raw), limits, table, sides)
+    _publish(survivors, fills, limits, table, sides)
 
 
 def _stored_candidates(stored: tables.Version) -> DataFrame:

@@ -1,6 +1,7 @@
 """The layout of a data folder. Each Parquet table in it may be one file or a folder of files."""
 
 import hashlib
+import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ CSV_EXPORTS = "sales_csv"
 # The close of the reporting period: the day on which churn and recency are judged unless `as_of` is given.
 REPORTING_DATE = date(2024, 12, 31)
 
+_cleaning_lock = threading.Lock()
+
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's raw sales."""
@@ -27,7 +30,8 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's cleaned sales. An application stores them once, and again when the raw table changes."""
     table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
-    return ensure_cleaned(spark, f"{data_dir}/{RAW_SALES}", table).read()
+    with _cleaning_lock:
+        return ensure_cleaned(spark, f"{data_dir}/{RAW_SALES}", table).read()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -57,6 +57,6 @@ def stream_duplicate_transactions(
 ) -> DataFrame:
     """Detect arriving sales whose transaction id is already known."""
     folder = dataset.output_folder(spark, output)
-    history_path = f"{data_dir}/{dataset.RAW_SALES}"
-    duplicate_transactions.start(_feed(spark, data_dir, interval), history_path, folder).awaitTermination()
+    history = dataset.raw_sales(spark, data_dir)
+    duplicate_transactions.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
     return duplicate_transactions.read(spark, folder)

@@ -3,13 +3,13 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import UNKNOWN
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.pairs import frequent_pairs, heaviest_pairs, in_both_directions
+from tillroll.operators.pairs import Baskets, frequent_pairs, heaviest_pairs, in_both_directions
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.scratch import materialize
 
@@ -17,23 +17,13 @@ from tillroll.sources.scratch import materialize
 MIN_BASKETS = 5
 
 
-def _basket_lines(sales: DataFrame, basket: str) -> DataFrame:
-    lines = breakdown(
-        sales.dropna(subset=basket),
-        F.col(basket).alias("basket"),
-        F.col("product_name").alias("item"),
-        copies=F.count("*"),
-    )
-    return materialize(lines, "basket-lines")
-
-
-def _named_lines(sales: DataFrame, basket: str) -> DataFrame:
-    """The lines of products that can be put in a bundle, which 'Unknown' cannot."""
-    return _basket_lines(sales.where(F.col("product_name") != UNKNOWN), basket)
+def _baskets(sales: DataFrame, basket: str) -> Baskets:
+    return Baskets(sales.select(F.col(basket).alias("basket"), F.col("product_name").alias("item")))
 
 
-def _basket_total() -> Column:
-    return F.count_distinct("basket")
+def _named_baskets(sales: DataFrame, basket: str) -> Baskets:
+    """The baskets of products that can be put in a bundle, which 'Unknown' cannot."""
+    return _baskets(sales.where(F.col("product_name") != UNKNOWN), basket)
 
 
 def product_pairs(sales: DataFrame, n: int = 10, basket: str = "basket_id") -> DataFrame:
@@ -42,21 +32,20 @@ def product_pairs(sales: DataFrame, n: int = 10, basket: str = "basket_id") -> D
     Pairs of rows are counted, so the basket A, A, B adds 2 to (A, B) and 2 to (B, A). With `transaction_id` as
     the basket there are no pairs, since cleaning leaves one row per id.
     """
-    return heaviest_pairs(_basket_lines(sales, basket), n).toDF("product_a", "product_b", "frequency")
+    return heaviest_pairs(_baskets(sales, basket), n).toDF("product_a", "product_b", "frequency")
 
 
 def product_association_rules(sales: DataFrame, min_baskets: int = MIN_BASKETS, basket: str = "basket_id") -> DataFrame:
     """Support, confidence and lift of "who buys A buys B", for products that share `min_baskets` baskets."""
-    lines = _named_lines(sales, basket)
-    total = lines.agg(_basket_total()).scalar()
-    confidence = F.col("baskets") / F.col("baskets_a")
-    return in_both_directions(frequent_pairs(lines, min_baskets)).select(
+    baskets = _named_baskets(sales, basket)
+    expected_together = F.col("baskets_a").cast("double") * F.col("baskets_b") / baskets.count
+    return in_both_directions(frequent_pairs(baskets, min_baskets)).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("baskets").alias("basket_count"),
-        (F.col("baskets") / total).alias("support"),
-        confidence.alias("confidence"),
-        (confidence / (F.col("baskets_b") / total)).alias("lift"),
+        (F.col("baskets") / baskets.count).alias("support"),
+        (F.col("baskets") / F.col("baskets_a")).alias("confidence"),
+        (F.col("baskets") / expected_together).alias("lift"),
     )
 
 
@@ -64,14 +53,13 @@ def frequent_product_bundles(
     sales: DataFrame, min_support: float = 0.001, min_baskets: int = MIN_BASKETS, basket: str = "basket_id"
 ) -> DataFrame:
     """Every set of two or more products found in `min_baskets` baskets and in `min_support` of all baskets."""
-    lines = _named_lines(sales, basket)
-    [[total]] = lines.agg(_basket_total()).collect()
-    needed = max(min_baskets, ceil(Fraction(str(min_support)) * total))
-    return frequent_itemsets(lines, needed).select(
+    baskets = _named_baskets(sales, basket)
+    needed = max(min_baskets, ceil(Fraction(str(min_support)) * baskets.count))
+    return frequent_itemsets(baskets.lines, needed).select(
         F.col("items").alias("products"),
         F.size("items").alias("bundle_size"),
         F.col("baskets").alias("basket_count"),
-        F.try_divide("baskets", F.lit(total)).alias("support"),
+        (F.col("baskets") / baskets.count).alias("support"),
     )
 
 
@@ -85,7 +73,7 @@ def product_links(
     share = Fraction(str(min_share))
     both = F.col("baskets")
     either = F.col("baskets_a") + F.col("baskets_b") - both
-    pairs = frequent_pairs(_named_lines(sales, basket), min_baskets)
+    pairs = frequent_pairs(_named_baskets(sales, basket), min_baskets)
     links = pairs.where(both * share.denominator >= either * share.numerator).select("item_a", "item_b")
     return materialize(links.toDF("product_a", "product_b"), "product-links")
 

@@ -7,3 +7,4 @@ SELECT grouping(sale_month, region, store_type, payment_method)::INTEGER AS roll
     count(DISTINCT customer_id) AS customer_count
 FROM (SELECT *, date_trunc('month', transaction_date)::DATE AS sale_month FROM ${clean_sales})
 GROUP BY CUBE (sale_month, region, store_type, payment_method)
+HAVING row_count > 0

@@ -17,7 +17,8 @@ from tillroll.sources.scratch import materialize
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _TEXT_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+# No line holds a line feed, so giving it the parser's other special roles keeps CR and NUL as plain text.
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
 
 
 @dataclass(frozen=True)

@@ -15,11 +15,13 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import run_concurrently
 from tillroll.sources.files import Location
 
 ROWS = "rows"
@@ -68,8 +70,8 @@ def publish(
         schemas={part: frame.schema.jsonValue() for part, frame in parts.items()},
         notes=dict(notes or {}),
     )
-    for part, frame in parts.items():
-        frame.write.parquet(version.path(part))
+    writes = [partial(frame.write.parquet, version.path(part)) for part, frame in parts.items()]
+    run_concurrently(rows.sparkSession, writes)
     (version.folder / _MANIFEST).write_text(json.dumps({"schemas": version.schemas, "notes": version.notes}))
     return version
 

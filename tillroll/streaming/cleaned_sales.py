@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.rules import as_flag
-from tillroll.operators.duplicates import take_id_census
 from tillroll.operators.features import flag_amounts_from
 from tillroll.operators.outliers import Fences
-from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, prepare_rows
+from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, measure_raw_sales, prepare_rows
 from tillroll.sources.files import Location
 from tillroll.streaming.feed import Feed
 
@@ -28,8 +27,8 @@ def clean_messages(messages: DataFrame, fills: Fills, limits: AmountLimits) -> D
 def _pinned_statistics(history: DataFrame, file: Location) -> tuple[Fills, AmountLimits]:
     """Measure the history on the first start only, so that a restart treats messages as before."""
     if not file.exists():
-        limits = AmountLimits.measure(take_id_census(history).unique)
-        statistics = {"fills": asdict(Fills.measure(history)), "amounts": [*astuple(limits.fences), limits.high_value]}
+        fills, _, limits = measure_raw_sales(history)
+        statistics = {"fills": asdict(fills), "amounts": [*astuple(limits.fences), limits.high_value]}
         file.write_text(json.dumps(statistics, default=str))
     statistics = json.loads(file.read_text())
     low, high, high_value = (None if text is None else Decimal(text) for text in statistics["amounts"])

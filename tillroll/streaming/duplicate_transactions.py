@@ -1,38 +1,69 @@
-"""Arriving sales whose transaction id is already in the history or in another message."""
+"""Arriving sales whose transaction id is already in the history or in another message.
 
-from pyspark.sql import DataFrame, SparkSession
+The feed's ids are counted in the query's state. The history's are counted once into a sorted table, from which a
+micro-batch reads only the ranges that its own ids fall into.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.reports.shapes import breakdown
-from tillroll.sources.schemas import RAW_SALE
-from tillroll.streaming.feed import Feed, stream_parquet
+from tillroll.sources import tables
+from tillroll.sources.scratch import cached
+from tillroll.streaming.feed import Feed
 from tillroll.streaming.upserts import UpsertTable
 
+_ID = "transaction_id"
+_MAX_RANGES = 64
+
 
 def _repeated_ids(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/repeated_ids", "transaction_id")
-
-
-def start(feed: Feed, history_path: str, folder: str) -> StreamingQuery:
-    """Count each id in the feed and in the raw sales at `history_path`, and upsert the feed's ids that repeat.
-
-    The history's ids enter the state with the first micro-batch. After that an arriving id costs one lookup,
-    where a join would scan the history in every batch.
-    """
-    stored = stream_parquet(feed.spark, history_path, RAW_SALE).select("transaction_id")
-    sightings = feed.messages().select("transaction_id", "message_id").unionByName(stored, allowMissingColumns=True)
-    messages = F.col("message_count")
-    repeated = breakdown(
-        sightings.dropna(subset="transaction_id"),
-        "transaction_id",
-        message_count=F.count("message_id"),
-        stored_count=F.count_if(F.col("message_id").isNull()),
+    return UpsertTable(spark, f"{folder}/repeated_ids", _ID)
+
+
+def _covering_ranges(ids: DataFrame) -> Column:
+    """A few ranges that hold all of `ids`, as a filter with which Parquet can skip row groups and pages."""
+    for width_bits in range(16, 64, 4):
+        ranges = ids.groupBy(F.shiftright(_ID, width_bits)).agg(F.min(_ID), F.max(_ID)).take(_MAX_RANGES + 1)
+        if len(ranges) <= _MAX_RANGES:
+            break
+    return reduce(or_, (F.col(_ID).between(low, high) for _, low, high in ranges), F.lit(False))
+
+
+def _find_repeats(changed: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    known = stored_ids.where(_covering_ranges(changed)).join(changed, _ID, "left_semi")
+    return (
+        changed.join(known, _ID, "left")
+        .fillna(0, "stored_count")
+        .where(F.col("message_count") + F.col("stored_count") > 1)
+        .select(_ID, "message_count", "stored_count", "first_message_id", "last_message_id")
+    )
+
+
+def start(feed: Feed, history: DataFrame, folder: str) -> StreamingQuery:
+    """Upsert every id of the feed that repeats in it or is in the raw `history`, as that was on the first start."""
+    index = f"{folder}/stored_ids"
+    if not tables.find_latest(feed.spark, index):
+        counts = breakdown(history.dropna(subset=_ID), _ID, stored_count=F.count("*"))
+        tables.publish(counts.sortWithinPartitions(_ID), index)
+
+    def detect(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        with cached(changed):
+            _repeated_ids(spark, folder).upsert(_find_repeats(changed, tables.read_table(spark, index)), batch_id)
+
+    ids = breakdown(
+        feed.messages().dropna(subset=_ID),
+        _ID,
+        message_count=F.count("*"),
         first_message_id=F.min("message_id"),
         last_message_id=F.max("message_id"),
-    ).where((messages > 0) & (messages + F.col("stored_count") > 1))
-    writer = repeated.writeStream.outputMode("update").foreachBatch(_repeated_ids(feed.spark, folder).upsert)
-    return feed.start(writer, folder)
+    )
+    return feed.start(ids.writeStream.outputMode("update").foreachBatch(detect), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
