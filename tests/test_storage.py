@@ -31,6 +31,7 @@ def test_a_stopped_write_is_never_seen(spark, tmp_path, monkeypatch):
     with stop_before_commit(monkeypatch, "figures"):
         tables.publish(spark.range(3), table)
     assert tables.read_table(spark, table).count() == 2
+    assert tables.superseded_folders(spark, table) == [str(min(Path(table).iterdir()))]
 
 
 def test_a_named_table_appears_whole_and_is_never_overwritten(spark, tmp_path):

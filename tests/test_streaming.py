@@ -1,5 +1,6 @@
 """Arrival order, batch sizes and restarts do not change what the streaming jobs store."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from tests.helpers import assert_matches_sql, each, stop_before_commit, tuples, write_parquet
 from tillroll import specifications
 from tillroll.queries import dataset
+from tillroll.sources import tables
 from tillroll.sources.schemas import FEED_MESSAGE
 from tillroll.streaming import cleaned_sales, customer_value, daily_sales, duplicate_transactions, suspicious_customers
 from tillroll.streaming.feed import Feed
@@ -33,7 +35,8 @@ def forget_commit(folder, batch_id):
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_a_replay(spark, awkward_dir, tmp_path, name):
     job, readers = JOBS[name]
-    history = [read(spark, awkward_dir) for read in readers]
+    history = [partial(read, spark, awkward_dir) for read in readers]
+    no_history = [partial(pytest.fail, "a restart must not read the history") for _ in readers]
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
     feed = Feed(spark, str(inbox), max_batch_bytes=1)
@@ -44,7 +47,7 @@ def test_shuffled_batches_with_a_replay(spark, awkward_dir, tmp_path, name):
     job.start(feed, *history, folder).awaitTermination()
     forget_commit(folder, 1)
     pq.write_table(deliveries[600:], inbox / "third.parquet")
-    resumed = job.start(feed, *history, folder)
+    resumed = job.start(feed, *no_history, folder)
     resumed.awaitTermination()
 
     assert [progress["batchId"] for progress in resumed.recentProgress] == [1, 2]
@@ -94,5 +97,8 @@ def test_upserts_across_compactions(spark, tmp_path):
         expected |= dict.fromkeys(keys, batch_id)
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert tables.superseded_folders(spark, table.path) == sorted(map(str, tmp_path.iterdir()))[:4]
+    with pytest.raises(ValueError, match="updated by a stream"):
+        tables.read_table(spark, table.path)
     with pytest.raises(RuntimeError, match="another checkpoint"):
         table.upsert(changes, 0)

@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=available_queries(), metavar="QUERY")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder in which to store the results")
-    run.add_argument("--as-of", type=date.fromisoformat, help="the day on which churn and recency are judged")
+    run.add_argument("--as-of", type=date.fromisoformat, help="the day on which churn and recency are measured")
     run.add_argument("--interval", help="keep a stream running, with a micro-batch this often, such as '1 minute'")
     run.add_argument("--table-name", help="the catalog table to create")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")

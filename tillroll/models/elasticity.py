@@ -16,7 +16,7 @@ def price_elasticity(sales: DataFrame, min_sales: int = 30) -> DataFrame:
     discount = F.col("discount_percent")
     usable = sales.where((F.col("quantity") > 0) & (discount >= 0) & (discount < 100))
     log_price, log_units = F.log1p(-discount.cast("double") / 100), F.log("quantity")
-    slope = F.when(varies("quantity"), F.try_divide(F.covar_pop(log_price, log_units), F.var_pop(log_price))).otherwise(0.0)
+    slope = F.when(varies("quantity"), F.regr_slope(log_units, log_price)).otherwise(0.0)
     fits = breakdown(
         usable,
         "product_name",

@@ -3,6 +3,7 @@
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +11,39 @@ from pyspark.sql import functions as F
 SCORE_RANGE = (1, 5)
 
 _COST, _DAYS, _SCORE = _VARIABLES = ("shipping_cost", "delivery_time_days", "feedback_score")
-_RESULTS = ("intercept", "shipping_cost_effect", "delivery_day_effect", "r_squared")
+_PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
+_FIGURES = ("intercept", "shipping_cost_effect", "delivery_day_effect", "r_squared")
+_RESULT = pa.schema([("row_count", pa.int64()), *((name, pa.float64()) for name in _FIGURES)])
 
 
-def _fit(count: int, sums: dict[tuple[str, ...], Fraction]) -> tuple[Fraction | None, ...]:
-    """Solve the normal equations from the sums of the variables and of their pairwise products."""
+def _exact_sums(sales: DataFrame) -> tuple[int, dict[str | tuple[str, str], Fraction]]:
+    """The number of rows, and the sum of each variable and of each pair's product."""
+    value = {name: F.col(name).cast("decimal(12,2)") for name in _VARIABLES}
+    terms = {**value, **{(first, second): value[first] * value[second] for first, second in _PAIRS}}
+    # Few combinations of the three occur, so counting them first saves most of the decimal arithmetic.
+    combinations = sales.groupBy(*_VARIABLES).count()
+    weight = F.col("count").cast("decimal(15,0)")
+    [[count, *totals]] = combinations.agg(F.sum("count"), *(F.sum(term * weight) for term in terms.values())).collect()
+    return count or 0, {key: Fraction(total or 0) for key, total in zip(terms, totals)}
 
-    def spread(first: str, second: str) -> Fraction:
-        return count * sums[first, second] - sums[first,] * sums[second,]
 
-    determinant = spread(_COST, _COST) * spread(_DAYS, _DAYS) - spread(_COST, _DAYS) ** 2
+def _fit(count: int, sums: dict[str | tuple[str, str], Fraction]) -> dict[str, Fraction]:
+    """Solve the normal equations. Figures that are not defined are left out."""
+    spread = {(first, second): count * sums[first, second] - sums[first] * sums[second] for first, second in _PAIRS}
+    shared, with_cost, with_days = spread[_COST, _DAYS], spread[_COST, _SCORE], spread[_DAYS, _SCORE]
+    determinant = spread[_COST, _COST] * spread[_DAYS, _DAYS] - shared**2
     if not determinant:
-        return (None,) * len(_RESULTS)
-    per_cost = (spread(_COST, _SCORE) * spread(_DAYS, _DAYS) - spread(_DAYS, _SCORE) * spread(_COST, _DAYS)) / determinant
-    per_day = (spread(_DAYS, _SCORE) * spread(_COST, _COST) - spread(_COST, _SCORE) * spread(_COST, _DAYS)) / determinant
-    intercept = (sums[_SCORE,] - per_cost * sums[_COST,] - per_day * sums[_DAYS,]) / count
-    explained = per_cost * spread(_COST, _SCORE) + per_day * spread(_DAYS, _SCORE)
-    return intercept, per_cost, per_day, explained / spread(_SCORE, _SCORE) if spread(_SCORE, _SCORE) else None
+        return {}
+    per_cost = (with_cost * spread[_DAYS, _DAYS] - with_days * shared) / determinant
+    per_day = (with_days * spread[_COST, _COST] - with_cost * shared) / determinant
+    figures = {
+        "intercept": (sums[_SCORE] - per_cost * sums[_COST] - per_day * sums[_DAYS]) / count,
+        "shipping_cost_effect": per_cost,
+        "delivery_day_effect": per_day,
+    }
+    if spread[_SCORE, _SCORE]:
+        figures["r_squared"] = (per_cost * with_cost + per_day * with_days) / spread[_SCORE, _SCORE]
+    return figures
 
 
 def feedback_drivers(sales: DataFrame) -> DataFrame:
@@ -35,15 +52,6 @@ def feedback_drivers(sales: DataFrame) -> DataFrame:
     One pass takes exact decimal sums, so "no unique fit" is decided exactly, not by a tolerance. The four figures
     are then null; `r_squared` alone is null if the score is constant.
     """
-    value = {name: F.col(name).cast("decimal(12,2)") for name in _VARIABLES}
-    terms = {(name,): value[name] for name in _VARIABLES}
-    terms |= {(a, b): value[a] * value[b] for a, b in combinations_with_replacement(_VARIABLES, 2)}
-    # The three columns have few distinct combinations, so counting them first saves most of the decimal arithmetic.
-    combinations = sales.where(F.col(_SCORE).between(*SCORE_RANGE)).groupBy(*_VARIABLES).count()
-    weight = F.col("count").cast("decimal(15,0)")
-    [[count, *totals]] = combinations.agg(F.sum("count"), *(F.sum(term * weight) for term in terms.values())).collect()
-    figures = _fit(count or 0, {key: Fraction(total or 0) for key, total in zip(terms, totals)})
-    return sales.sparkSession.range(1, numPartitions=1).select(
-        F.lit(count or 0).cast("bigint").alias("row_count"),
-        *(F.lit(None if figure is None else float(figure)).cast("double").alias(name) for name, figure in zip(_RESULTS, figures)),
-    )
+    count, sums = _exact_sums(sales.where(F.col(_SCORE).between(*SCORE_RANGE)))
+    figures = {name: float(figure) for name, figure in _fit(count, sums).items()}
+    return sales.sparkSession.createDataFrame(pa.Table.from_pylist([{"row_count": count, **figures}], _RESULT))

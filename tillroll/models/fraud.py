@@ -15,11 +15,12 @@ from tillroll.operators.lookups import join_lookup
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.scratch import materialize
 
-# What is compared within each group. A product has a usual unit price; a customer has a usual amount.
+# What each part of the score compares within a group. A customer has a usual amount, a product a usual unit price.
 _SIGNALS = {
-    "customer_id": ("log_amount", "discount", "is_return"),
-    "product_name": ("log_unit_price", "discount", "is_return"),
+    "customer_id": {"amount_score": "log_amount", "discount_score": "discount", "return_score": "is_return"},
+    "product_name": {"amount_score": "log_unit_price", "discount_score": "discount", "return_score": "is_return"},
 }
+_REASONS = {"amount_score": "amount", "discount_score": "discount", "return_score": "return"}
 
 # The whole table weighs as much in a baseline as this many of the group's own sales.
 _PRIOR_SALES = 5
@@ -51,9 +52,11 @@ def _signal_values() -> dict[str, Column]:
 def _group_sums(sales: DataFrame, key: str) -> DataFrame:
     """A stored table with each group's number of rows and the count, sum and sum of squares of its signals."""
     values, sums = _signal_values(), {}
-    for signal in _SIGNALS[key]:
+    for signal in _SIGNALS[key].values():
         value = values[signal]
-        sums |= {f"{signal}_count": F.count(value), f"{signal}_sum": F.sum(value), f"{signal}_squares": F.sum(value * value)}
+        sums[f"{signal}_count"] = F.count(value)
+        sums[f"{signal}_sum"] = F.sum(value)
+        sums[f"{signal}_squares"] = F.sum(value * value)
     return materialize(breakdown(sales.dropna(subset=key), key, group_rows=F.count("*"), **sums), "fraud-baselines")
 
 
@@ -84,19 +87,15 @@ def score_fraud_anomalies(raw: DataFrame) -> DataFrame:
     [moments] = raw.agg(*(F.struct(F.avg(value), F.var_pop(value)) for value in values.values())).collect()
     priors = {signal: _Prior(mean or 0.0, variance or 0.0) for signal, (mean, variance) in zip(values, moments)}
 
-    parts = {"amount": "amount_score", "discount": "discount_score", "return": "return_score"}
-    scored = raw.withColumns({part: F.lit(0.0) for part in parts.values()})
+    scored = raw.withColumns(dict.fromkeys(_REASONS, F.lit(0.0)))
     for key, signals in _SIGNALS.items():
-        additions = (
-            (F.col(part) + _surprise(signal, values[signal], priors[signal]) / len(_SIGNALS)).alias(part)
-            for part, signal in zip(parts.values(), signals)
-        )
-        scored = join_lookup(scored, _group_sums(raw, key), key, rows_per_key="group_rows").select(*raw.columns, *additions)
-
-    largest = F.greatest(*parts.values())
-    return scored.withColumns(
-        {
-            "anomaly_score": sum(map(F.col, parts.values())),
-            "main_reason": F.coalesce(*(F.when((F.col(part) == largest) & (largest > 0), reason) for reason, part in parts.items())),
+        with_baselines = join_lookup(scored, _group_sums(raw, key), key, rows_per_key="group_rows")
+        parts = {
+            part: F.col(part) + _surprise(signal, values[signal], priors[signal]) / len(_SIGNALS)
+            for part, signal in signals.items()
         }
-    )
+        scored = with_baselines.withColumns(parts).select(scored.columns)
+
+    largest = F.nullif(F.greatest(*_REASONS), F.lit(0.0))
+    main_reason = F.coalesce(*(F.when(F.col(part) == largest, reason) for part, reason in _REASONS.items()))
+    return scored.withColumns({"anomaly_score": sum(map(F.col, _REASONS)), "main_reason": main_reason})

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import join_lookup
+from tillroll.operators.lookups import fits_broadcast, join_lookup
 from tillroll.sources.scratch import materialize
 
 
@@ -53,11 +53,6 @@ def without_ids(sales: DataFrame, repeated: DataFrame) -> DataFrame:
     return join_lookup(sales, repeated, "transaction_id", "left_anti", rows_per_key="copies")
 
 
-def with_ids(sales: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The sales whose id is among the `repeated` ids."""
-    return join_lookup(sales, repeated, "transaction_id", "left_semi", rows_per_key="copies")
-
-
 def drop_duplicate_transactions(sales: DataFrame) -> DataFrame:
     """Delete every row of a repeated id, the first too, since nothing tells which copy is right."""
     return without_ids(sales, repeated_ids(sales))
@@ -66,16 +61,17 @@ def drop_duplicate_transactions(sales: DataFrame) -> DataFrame:
 def keep_first_transaction(sales: DataFrame) -> DataFrame:
     """Keep the earliest row of each id. Ties go to the row that is smallest column by column, nulls last.
 
-    Only the rows of repeated ids are sorted. Spark applies the `row_number` filter within each task before
-    the shuffle, so a hot id sends one row per task.
+    Spark applies the `row_number` filter within each task before the shuffle, so a hot id sends one row per task.
+    If the repeated ids are few enough to broadcast, only their rows are sorted and shuffled at all.
     """
-    repeated = repeated_ids(sales)
+    repeated = repeated_ids(sales).select("transaction_id")
+    if fits_broadcast(repeated):
+        contested, settled = (sales.join(F.broadcast(repeated), "transaction_id", how) for how in ("semi", "anti"))
+    else:
+        has_id = F.col("transaction_id").isNotNull()
+        contested, settled = sales.where(has_id), sales.where(~has_id)
+
     others = [name for name in sales.columns if name not in ("transaction_id", "transaction_date")]
     earliest_first = Window.partitionBy("transaction_id").orderBy(*map(F.asc_nulls_last, ["transaction_date", *others]))
-    first_copies = (
-        with_ids(sales, repeated)
-        .withColumn("_place", F.row_number().over(earliest_first))
-        .where(F.col("_place") == 1)
-        .drop("_place")
-    )
-    return without_ids(sales, repeated).unionByName(first_copies)
+    first_copies = contested.withColumn("_place", F.row_number().over(earliest_first)).where(F.col("_place") == 1)
+    return settled.unionByName(first_copies.drop("_place")).select(sales.columns)

@@ -38,17 +38,18 @@ def flag_high_value_orders(sales: DataFrame, level: float = HIGH_VALUE_LEVEL) ->
     return flag_amounts_from(sales, threshold)
 
 
+def _store_totals(history: DataFrame, **totals: Column) -> DataFrame:
+    known = history.where(F.col("customer_id").isNotNull())
+    aggregates = (total.alias(name) for name, total in totals.items())
+    return materialize(known.groupBy("customer_id").agg(*aggregates), "customer-totals")
+
+
 def _join_customer_totals(sales: DataFrame, history: DataFrame, **totals: Column) -> DataFrame:
     """Put aggregates over each customer's `history` on their sales; anonymous sales get nulls.
 
     A window would sort all rows of the walk-in account in one task, so this aggregates and joins.
     """
-    per_customer = (
-        history.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("_rows"), *(total.alias(name) for name, total in totals.items()))
-    )
-    lookup = materialize(per_customer, "customer-totals")
+    lookup = _store_totals(history, _rows=F.count("*"), **totals)
     return join_lookup(sales.drop(*totals), lookup, "customer_id", rows_per_key="_rows")
 
 
@@ -73,10 +74,11 @@ def add_customer_features(sales: DataFrame, history: DataFrame) -> DataFrame:
     return joined.withColumn("customer_segment", frequency_segment(F.col("_purchases"))).drop("_purchases")
 
 
-def update_customer_features(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recompute the segment and the lifetime value of `customers`, a stored table of ids; others keep theirs."""
-    history = join_lookup(sales, customers, "customer_id", "left_semi")
-    joined = _join_customer_totals(sales, history, _purchases=transactions(), _value=revenue())
+def update_customer_features(sales: DataFrame, history: DataFrame, customers: DataFrame) -> DataFrame:
+    """As `add_customer_features`, but only for the distinct ids in `customers`; all others keep their values."""
+    theirs = join_lookup(history, materialize(customers, "customers-to-update"), "customer_id", "left_semi")
+    totals = _store_totals(theirs, _purchases=transactions(), _value=revenue())
+    joined = join_lookup(sales, totals, "customer_id", keys_from=history)
     is_kept = F.col("_purchases").isNull() & F.col("customer_id").isNotNull()
     updates = {"customer_segment": frequency_segment(F.col("_purchases")), "customer_lifetime_value": F.col("_value")}
     updated = joined.withColumns({name: F.when(is_kept, F.col(name)).otherwise(new) for name, new in updates.items()})

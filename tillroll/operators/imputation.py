@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import decimal_ratio
 from tillroll.functions.rules import UNKNOWN
-from tillroll.operators.lookups import join_lookup
+from tillroll.operators.lookups import fits_broadcast, join_lookup
 from tillroll.operators.ranks import Distribution
 from tillroll.sources.scratch import materialize
 
@@ -69,8 +69,14 @@ def impute_region_by_city(sales: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(F.min_by("region", F.struct(-F.col("count"), "region")).alias("usual_region"))
     )
-    # Only the rows with a gap take part in the join, so the rest are never shuffled.
+    usual = materialize(usual, "city-regions")
+
+    def fill(joined: DataFrame) -> DataFrame:
+        region = F.coalesce("region", "usual_region", _donor_region(sales))
+        return joined.withColumn("region", region).select(sales.columns)
+
+    if fits_broadcast(usual):
+        return fill(sales.join(F.broadcast(usual), "city", "left"))
+    # A second scan costs less than shuffling the rows that have no gap.
     missing = F.col("region").isNull()
-    filled = join_lookup(sales.where(missing), materialize(usual, "city-regions"), "city")
-    filled = filled.withColumn("region", F.coalesce("usual_region", _donor_region(sales))).drop("usual_region")
-    return sales.where(~missing).unionByName(filled)
+    return sales.where(~missing).unionByName(fill(join_lookup(sales.where(missing), usual, "city")))

@@ -79,5 +79,5 @@ def frequent_itemsets(lines: DataFrame, min_baskets: int) -> DataFrame:
         levels.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         pruned_tail = F.sort_array(F.array_intersect("tail", "extensions"))
-        projections = _merge_alike(branches.join(extensions, "prefix").withColumn("tail", pruned_tail))
+        projections = _merge_alike(join_lookup(branches, extensions, "prefix", "inner").withColumn("tail", pruned_tail))
     return reduce(DataFrame.unionByName, levels, _frequent(_with_every_subset(projections), ["items"], min_baskets))

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import ArrayType, DecimalType, StringType
 
 # A key gets one salt for every so many of its rows.
 ROWS_PER_SALT = 10_000
@@ -16,6 +16,9 @@ _MAX_SALTS = 20_000
 # Any key beyond these holds under a ten-thousandth of the rows, and is left to adaptive skew handling.
 _MAX_SALTED_KEYS = 10_000
 
+# Up to this much of a lookup per shuffle partition is hashed in memory, which spares the large side a sort.
+_HASHED_BYTES_PER_PARTITION = 32 * 1024**2
+
 _WORD_BYTES = 8
 _BYTE_UNITS = "bkmgtp"
 
@@ -26,18 +29,20 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _BYTE_UNITS.index(unit or "b")
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a table of scalar columns, uncompressed, against the session's broadcast threshold."""
-    limit = _broadcast_limit(lookup.sparkSession)
-    if limit < 0:
-        return False
+def _measure_bytes(lookup: DataFrame) -> int:
+    """The size of a table in memory, which its compressed files can understate many times over."""
     words = 1 + sum(3 if isinstance(field.dataType, DecimalType) else 1 for field in lookup.schema)
     row_bytes = F.lit(words * _WORD_BYTES)
     for field in lookup.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        if isinstance(field.dataType, (StringType, ArrayType)):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     [[size]] = lookup.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
+    return size or 0
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table, as measured, is within the session's broadcast threshold."""
+    return _measure_bytes(lookup) <= _broadcast_limit(lookup.sparkSession)
 
 
 def join_lookup(
@@ -56,17 +61,23 @@ def join_lookup(
     To find the hot keys, the keys of `rows` are counted, or those of `keys_from` if that has the same keys and is
     cheaper to read. If the lookup has the counts already, `rows_per_key` names that column; it is not joined.
     """
+    spark = rows.sparkSession
     values = lookup.drop(rows_per_key) if rows_per_key else lookup
-    if fits_broadcast(values):
+    size = _measure_bytes(values)
+    if size <= _broadcast_limit(spark):
         joined = rows.join(F.broadcast(values), key, how)
     else:
+        if size <= _HASHED_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")):
+            strategy = "shuffle_hash"
+        else:
+            strategy = "merge"
         keys = rows if keys_from is None else keys_from
         counts = lookup.select(key, rows_per_key) if rows_per_key else keys.groupBy(key).count()
-        joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows"))
+        joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows"), strategy)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: DataFrame, strategy: str) -> DataFrame:
     """Shuffle on (key, salt), with a copy of a hot key's lookup row for each of its salts.
 
     A row's salt comes from the number of its input partition. Unlike a hash of the row, that also spreads
@@ -90,4 +101,5 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, counts:
     partition = F.spark_partition_id()
     left = with_salts(rows).withColumn("_salt", F.when(F.col(key).isNull(), partition).otherwise(partition % salts))
     right = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.drop("_hash", "_salts").join(right.drop("_hash", "_salts"), [key, "_salt"], how).drop("_salt")
+    left, right = (side.drop("_hash", "_salts") for side in (left, right))
+    return left.join(right.hint(strategy), [key, "_salt"], how).drop("_salt")

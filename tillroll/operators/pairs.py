@@ -157,6 +157,6 @@ def _contending_lines(lines: DataFrame, n: int) -> DataFrame:
 
 def heaviest_pairs(baskets: Baskets, n: int) -> DataFrame:
     """The `n` ordered pairs `item_a`, `item_b` of the highest `weight`: the sum of copies times copies."""
-    lines = baskets.lines
-    contending, large = run_concurrently(lines.sparkSession, [lambda: _contending_lines(lines, n), lambda: baskets.large])
+    jobs = [lambda: _contending_lines(baskets.lines, n), lambda: baskets.large]
+    contending, large = run_concurrently(baskets.lines.sparkSession, jobs)
     return _top(_weigh_pairs(contending, large), n)

@@ -44,9 +44,9 @@ def run_sales_analysis(spark: SparkSession, source: str, output: str, as_of: dat
     cleaned = ensure_cleaned(spark, source, f"{output}/{CLEANED_TABLE}")
     sales = cleaned.read()
     reports = standard_reports(as_of)
-    inputs = {**cleaned.notes, "as_of": as_of.isoformat()}
 
     def store(name: str) -> int:
+        inputs = {**cleaned.notes, **{option: str(value) for option, value in reports[name].keywords.items()}}
         return _up_to_date(spark, f"{output}/{name}", inputs, partial(reports[name], sales)).read().count()
 
     with cached(customer_totals(sales)):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.operators import casting, duplicates, features, imputation
+from tillroll.operators.lookups import join_lookup
 from tillroll.operators.outliers import Fences, find_fences
 from tillroll.operators.ranks import Distribution
 from tillroll.sources import tables
@@ -132,9 +133,14 @@ def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that `clean_sales` deletes, with `reason`: repeated_id, low_outlier or high_outlier."""
     census = duplicates.take_id_census(raw)
     fences = find_fences(Distribution(census.unique, F.col("transaction_amount")))
-    side = F.when(F.col("transaction_amount") < F.lit(fences.low), "low_outlier").otherwise("high_outlier")
-    outliers = duplicates.without_ids(raw.where(fences.is_outlier()), census.repeated).withColumn("reason", side)
-    return duplicates.with_ids(raw, census.repeated).withColumn("reason", F.lit("repeated_id")).unionByName(outliers)
+    reason = (
+        F.when(F.col("_repeats"), "repeated_id")
+        .when(F.col("transaction_amount") < F.lit(fences.low), "low_outlier")
+        .when(F.col("transaction_amount") > F.lit(fences.high), "high_outlier")
+    )
+    repeated = census.repeated.withColumn("_repeats", F.lit(True))
+    marked = join_lookup(raw, repeated, "transaction_id", rows_per_key="copies")
+    return marked.select(*raw.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def store_removed_rows(raw: DataFrame, table: str) -> DataFrame:

@@ -38,10 +38,10 @@ def create_refreshable_table(raw: DataFrame, table: str) -> None:
     """Store the cleaned rows of `raw` as `table`, ready for `apply_delivery`."""
     fills, census, limits = measure_raw_sales(raw)
     is_outlier = limits.fences.is_outlier()
-    candidates = _prepare(duplicates.without_ids(raw, census.repeated))
-    survivors = features.add_customer_features(candidates.where(~is_outlier), census.unique.where(~is_outlier))
+    listed = duplicates.without_ids(raw.where(~is_outlier), census.repeated)
+    survivors = _prepare(features.add_customer_features(listed, census.unique.where(~is_outlier)))
     sides = {
-        _OUTLIERS: candidates.where(is_outlier),
+        _OUTLIERS: _prepare(duplicates.without_ids(raw.where(is_outlier), census.repeated)),
         _DROPPED_IDS: census.repeated.select("transaction_id"),
         _MESSAGE_IDS: raw.sparkSession.range(0).toDF("message_id"),
     }
@@ -57,11 +57,18 @@ def _stored_candidates(stored: tables.Version) -> DataFrame:
 
 
 def _clashing_ids(arrivals: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """The ids of the delivery that repeat within it or are already known."""
-    copies = arrivals.dropna(subset="transaction_id").groupBy("transaction_id").count()
-    known = known_ids.dropna().join(copies, "transaction_id", "left_semi")
-    clashing = known.unionByName(copies.where(F.col("count") > 1).select("transaction_id")).distinct()
-    return materialize(clashing, "clashing-ids")
+    """The ids of the delivery that repeat within it or are already known, with their `copies` so far."""
+    arrived = arrivals.dropna(subset="transaction_id").groupBy("transaction_id").count()
+    known = known_ids.dropna().join(arrived, "transaction_id", "left_semi").withColumn("count", F.lit(1))
+    copies = arrived.unionByName(known).groupBy("transaction_id").agg(F.sum("count").alias("copies"))
+    return materialize(copies.where(F.col("copies") > 1), "clashing-ids")
+
+
+def _standings(candidates: DataFrame, clashing: DataFrame) -> DataFrame:
+    """A stored table of the few columns that the statistics need, and whether the row's id `clashes`."""
+    narrow = candidates.select("transaction_id", "customer_id", "transaction_amount", "was_listed")
+    marked = join_lookup(narrow, clashing.withColumn("clashes", F.lit(True)), "transaction_id", rows_per_key="copies")
+    return materialize(marked.fillna(False, "clashes"), "standings")
 
 
 def apply_delivery(messages: DataFrame, table: str) -> None:
@@ -76,23 +83,19 @@ def apply_delivery(messages: DataFrame, table: str) -> None:
     old = _stored_candidates(stored)
     new = _prepare(arrivals.drop("message_id", "sent_at"))
     clashing = _clashing_ids(arrivals, old.select("transaction_id").unionByName(dropped_ids))
-    rows = join_lookup(
-        old.unionByName(new.withColumn("was_listed", F.lit(False)), allowMissingColumns=True),
-        clashing.withColumn("clashes", F.lit(True)),
-        "transaction_id",
-    )
-    is_unique = F.col("clashes").isNull()
-    limits = AmountLimits.measure(rows.where(is_unique))
+    candidates = old.unionByName(new.withColumn("was_listed", F.lit(False)), allowMissingColumns=True)
+
+    standings = _standings(candidates, clashing)
+    limits = AmountLimits.measure(standings.where(~F.col("clashes")))
     is_outlier = limits.fences.is_outlier()
-    is_listed = is_unique & ~is_outlier
+    is_listed = ~F.col("clashes") & ~is_outlier
+    affected = standings.where(is_listed != F.col("was_listed")).select("customer_id").distinct()
 
-    affected = rows.where(is_listed != F.col("was_listed")).select("customer_id").distinct()
-    survivors = features.update_customer_features(
-        rows.where(is_listed).drop("clashes", "was_listed"), materialize(affected, "affected-customers")
-    )
+    unique = duplicates.without_ids(candidates.drop("was_listed"), clashing)
+    survivors = features.update_customer_features(unique.where(~is_outlier), standings.where(is_listed), affected)
     sides = {
-        _OUTLIERS: rows.where(is_unique & is_outlier).select(new.columns),
-        _DROPPED_IDS: dropped_ids.unionByName(clashing).distinct(),
+        _OUTLIERS: duplicates.without_ids(candidates.where(is_outlier).select(new.columns), clashing),
+        _DROPPED_IDS: dropped_ids.unionByName(clashing.select("transaction_id")).distinct(),
         _MESSAGE_IDS: applied_ids.unionByName(arrivals.select("message_id")),
     }
     _publish(survivors, Fills(**stored.notes) + Fills.measure(arrivals), limits, table, sides)

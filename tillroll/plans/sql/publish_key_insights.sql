@@ -21,7 +21,8 @@ WITH report_rows (report, label, figures) AS (
     UNION ALL
     SELECT 'discount_impact', discount_category, MAP {'total_sales': total_sales} FROM ${discount_impact}
     UNION ALL
-    SELECT 'sales_by_gender', customer_gender, MAP {'total_transactions': total_transactions, 'total_sales': total_sales}
+    SELECT 'sales_by_gender', customer_gender,
+        MAP {'total_transactions': total_transactions, 'total_sales': total_sales}
     FROM ${sales_by_gender}
     UNION ALL
     SELECT 'sales_by_age_group', age_group, MAP {'total_transactions': total_transactions, 'total_sales': total_sales}

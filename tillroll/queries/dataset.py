@@ -16,7 +16,7 @@ FEED = "sales_feed.parquet"
 CORRECTIONS = "sales_corrections.parquet"
 CSV_EXPORTS = "sales_csv"
 
-# The close of the reporting period: the day on which churn and recency are judged unless `as_of` is given.
+# The close of the reporting period: the day on which churn and recency are measured unless `as_of` is given.
 REPORTING_DATE = date(2024, 12, 31)
 
 _cleaning_lock = threading.Lock()

@@ -3,6 +3,8 @@
 With an `interval` a job keeps following the feed; without one it catches up and returns its table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries import dataset
@@ -19,7 +21,7 @@ def stream_clean_sales(
 ) -> DataFrame:
     """Clean arriving sales against the fills and thresholds of the history."""
     folder = dataset.output_folder(spark, output)
-    history = dataset.raw_sales(spark, data_dir)
+    history = partial(dataset.raw_sales, spark, data_dir)
     cleaned_sales.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
     return cleaned_sales.read(spark, folder)
 
@@ -38,7 +40,7 @@ def stream_customer_value(
 ) -> DataFrame:
     """Keep each customer's lifetime value and frequency segment current."""
     folder = dataset.output_folder(spark, output)
-    history = dataset.cleaned_sales(spark, data_dir)
+    history = partial(dataset.cleaned_sales, spark, data_dir)
     customer_value.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
     return customer_value.read(spark, folder)
 
@@ -57,6 +59,6 @@ def stream_duplicate_transactions(
 ) -> DataFrame:
     """Detect arriving sales whose transaction id is already known."""
     folder = dataset.output_folder(spark, output)
-    history = dataset.raw_sales(spark, data_dir)
+    history = partial(dataset.raw_sales, spark, data_dir)
     duplicate_transactions.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
     return duplicate_transactions.read(spark, folder)

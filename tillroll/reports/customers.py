@@ -87,8 +87,8 @@ class _CustomerBase:
 
 def customer_purchase_behavior(sales: DataFrame) -> DataFrame:
     """Every customer's number of sales and mean amount, the most frequent buyers first."""
-    customers = customer_totals(sales).select("customer_id", F.col("row_count").alias("purchase_frequency"), "avg_spend")
-    return _highest_first(customers, "purchase_frequency", "avg_spend")
+    habits = customer_totals(sales).select("customer_id", F.col("row_count").alias("purchase_frequency"), "avg_spend")
+    return _highest_first(habits, "purchase_frequency", "avg_spend")
 
 
 def customer_lifespan(sales: DataFrame) -> DataFrame:
@@ -200,7 +200,8 @@ def customer_profile(sales: DataFrame, as_of: date | None = None) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.min_by("payment_method", F.struct(-F.col("count"), "payment_method")).alias("usual_payment_method"))
     )
-    base = _CustomerBase(materialize(customer_totals(sales), "customer-totals"))
+    totals = customer_totals(sales).drop("avg_spend", "avg_order_value", "avg_loyalty_points", "largest_discount")
+    base = _CustomerBase(materialize(totals, "customer-totals"))
     return base.customers.join(usual_methods, "customer_id").select(
         "customer_id",
         "purchase_count",

@@ -35,7 +35,8 @@ def avg_delivery_time(sales: DataFrame) -> DataFrame:
 
 def feedback_by_delivery_time(sales: DataFrame) -> DataFrame:
     """The mean score at each delivery time, the fastest first."""
-    return breakdown(sales, "delivery_time_days", avg_feedback_score=mean("feedback_score")).orderBy("delivery_time_days")
+    scores = breakdown(sales, "delivery_time_days", avg_feedback_score=mean("feedback_score"))
+    return scores.orderBy("delivery_time_days")
 
 
 def feedback_distribution(sales: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ _DETAILED_REPORTS: tuple[Report, ...] = (
 )
 
 
-def standard_reports(as_of: date | None = None) -> dict[str, Report]:
-    """Each standard report by name, with its usual parameters. Churn is judged on `as_of`, or today."""
-    reports = {report.__name__: report for report in (*_DETAILED_REPORTS, *HEADLINE_REPORTS)}
+def standard_reports(as_of: date | None = None) -> dict[str, partial[DataFrame]]:
+    """Each standard report by name, bound to its parameters. Churn is measured on `as_of`, or today."""
+    reports = {report.__name__: partial(report) for report in (*_DETAILED_REPORTS, *HEADLINE_REPORTS)}
     return {**reports, "churned_customers": partial(customers.churned_customers, as_of=as_of)}

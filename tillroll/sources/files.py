@@ -38,13 +38,14 @@ class Location:
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
     def signature(self) -> str:
-        """The full path, file count, size and modification time, to tell whether an input has changed."""
+        """A text that changes whenever a file here is added, removed or rewritten."""
         status = self._file_system.getFileStatus(self._hadoop_path)
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        return (
-            f"{status.getPath().toString()} files={content.getFileCount()} "
-            f"bytes={content.getLength()} modified={status.getModificationTime()}"
-        )
+        if status.isFile():
+            return f"{status.getPath().toString()} bytes={status.getLen()} modified={status.getModificationTime()}"
+        # Spark lists a large folder in parallel, and opens no file unless its content is selected.
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        [[count, digest]] = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").collect()
+        return f"{status.getPath().toString()} files={count} digest={digest}"
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

@@ -35,11 +35,15 @@ class TableNotFound(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: its rows, any side tables stored with them, and the writer's notes."""
+    """One finished write: its rows, any side tables stored with them, and the writer's notes.
+
+    A version that is not `complete` holds only the rows that changed since the one before.
+    """
 
     folder: Location
     schemas: Mapping[str, Any]
     notes: Mapping[str, Any]
+    complete: bool
 
     def path(self, part: str = ROWS) -> str:
         """The plain Parquet folder of the rows or of a side table."""
@@ -59,24 +63,26 @@ def publish(
     *,
     sides: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
+    complete: bool = True,
 ) -> Version:
     """Store `rows` as the table's next version. `sides` and `notes` become visible in the same step."""
     location = Location(rows.sparkSession, table)
     names = _version_names(location)
     number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
     parts = {**(sides or {}), ROWS: rows}
-    version = Version(
-        folder=location / f"v{number:08d}-{uuid.uuid4().hex[:8]}",
-        schemas={part: frame.schema.jsonValue() for part, frame in parts.items()},
-        notes=dict(notes or {}),
-    )
+    manifest = {
+        "schemas": {part: frame.schema.jsonValue() for part, frame in parts.items()},
+        "notes": dict(notes or {}),
+        "complete": complete,
+    }
+    version = Version(location / f"v{number:08d}-{uuid.uuid4().hex[:8]}", **manifest)
     writes = [partial(frame.write.parquet, version.path(part)) for part, frame in parts.items()]
     run_concurrently(rows.sparkSession, writes)
-    (version.folder / _MANIFEST).write_text(json.dumps({"schemas": version.schemas, "notes": version.notes}))
+    (version.folder / _MANIFEST).write_text(json.dumps(manifest))
     return version
 
 
-def versions(spark: SparkSession, table: str) -> Iterator[Version]:
+def _versions(spark: SparkSession, table: str) -> Iterator[Version]:
     """The table's finished versions, newest first."""
     location = Location(spark, table)
     for name in reversed(_version_names(location)):
@@ -85,9 +91,27 @@ def versions(spark: SparkSession, table: str) -> Iterator[Version]:
             yield Version(location / name, **json.loads(manifest.read_text()))
 
 
+def live_versions(spark: SparkSession, table: str) -> list[Version]:
+    """The versions that a reader needs, oldest first: the last complete one, and any later ones with changes only."""
+    live = []
+    for version in _versions(spark, table):
+        live.insert(0, version)
+        if version.complete:
+            break
+    return live
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders that no new reader will use. A retention job may delete them once the old readers are done."""
+    location = Location(spark, table)
+    live = live_versions(spark, table)
+    folders = ((location / name).path for name in _version_names(location))
+    return [folder for folder in folders if live and folder < live[0].folder.path]
+
+
 def find_latest(spark: SparkSession, table: str) -> Version | None:
     """The table's current version, or None if no write has finished."""
-    return next(versions(spark, table), None)
+    return next(_versions(spark, table), None)
 
 
 def latest(spark: SparkSession, table: str) -> Version:
@@ -100,4 +124,7 @@ def latest(spark: SparkSession, table: str) -> Version:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The table's current rows. The result keeps showing them after later writes."""
-    return latest(spark, table).read()
+    version = latest(spark, table)
+    if not version.complete:
+        raise ValueError(f"{table} is updated by a stream; use the `read` function of its job")
+    return version.read()

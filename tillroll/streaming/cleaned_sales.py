@@ -12,7 +12,7 @@ from tillroll.operators.features import flag_amounts_from
 from tillroll.operators.outliers import Fences
 from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, measure_raw_sales, prepare_rows
 from tillroll.sources.files import Location
-from tillroll.streaming.feed import Feed
+from tillroll.streaming.feed import Feed, HistoryReader
 
 _ENVELOPE = ("message_id", "sent_at")
 
@@ -24,10 +24,10 @@ def clean_messages(messages: DataFrame, fills: Fills, limits: AmountLimits) -> D
     return prepared.select(*_ENVELOPE, *sale_columns, as_flag(limits.fences.is_outlier()).alias("outlier_flag"))
 
 
-def _pinned_statistics(history: DataFrame, file: Location) -> tuple[Fills, AmountLimits]:
+def _pinned_statistics(history: HistoryReader, file: Location) -> tuple[Fills, AmountLimits]:
     """Measure the history on the first start only, so that a restart treats messages as before."""
     if not file.exists():
-        fills, _, limits = measure_raw_sales(history)
+        fills, _, limits = measure_raw_sales(history())
         statistics = {"fills": asdict(fills), "amounts": [*astuple(limits.fences), limits.high_value]}
         file.write_text(json.dumps(statistics, default=str))
     statistics = json.loads(file.read_text())
@@ -35,7 +35,7 @@ def _pinned_statistics(history: DataFrame, file: Location) -> tuple[Fills, Amoun
     return Fills(**statistics["fills"]), AmountLimits(Fences(low, high), high_value)
 
 
-def start(feed: Feed, history: DataFrame, folder: str) -> StreamingQuery:
+def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
     """Append each message, cleaned against the raw `history`, to the job's table exactly once."""
     statistics = _pinned_statistics(history, Location(feed.spark, folder) / "history_statistics.json")
     cleaned = clean_messages(feed.messages(), *statistics)

@@ -10,7 +10,7 @@ from tillroll.reports.customers import customer_totals
 from tillroll.reports.shapes import breakdown
 from tillroll.sources import tables
 from tillroll.sources.schemas import MONEY_TOTAL
-from tillroll.streaming.feed import Feed, stream_parquet
+from tillroll.streaming.feed import Feed, HistoryReader, stream_parquet
 from tillroll.streaming.upserts import UpsertTable
 
 
@@ -18,15 +18,14 @@ def _customers(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/customers", "customer_id")
 
 
-def _opening_totals(history: DataFrame, table: str) -> DataFrame:
+def _opening_totals(spark: SparkSession, history: HistoryReader, table: str) -> DataFrame:
     """The totals of the history, stored on the first start, as a stream that delivers them once."""
-    spark = history.sparkSession
-    totals = customer_totals(history).select("customer_id", "purchase_count", "total_spent", "last_purchase_date")
-    stored = tables.find_latest(spark, table) or tables.publish(totals, table)
-    return stream_parquet(spark, stored.path(), totals.schema)
+    columns = ("customer_id", "purchase_count", "total_spent", "last_purchase_date")
+    stored = tables.find_latest(spark, table) or tables.publish(customer_totals(history()).select(*columns), table)
+    return stream_parquet(spark, stored.path(), stored.read().schema)
 
 
-def start(feed: Feed, history: DataFrame, folder: str) -> StreamingQuery:
+def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
     """Start the customer table from the cleaned `history`, and upsert the customers that messages change.
 
     The history enters the aggregation's state with the first micro-batch, so later ones never read it.
@@ -37,8 +36,9 @@ def start(feed: Feed, history: DataFrame, folder: str) -> StreamingQuery:
         F.col("transaction_amount").alias("total_spent"),
         sale_date().alias("last_purchase_date"),
     )
+    opening = _opening_totals(feed.spark, history, f"{folder}/opening_totals")
     customers = breakdown(
-        _opening_totals(history, f"{folder}/opening_totals").unionByName(sales).dropna(subset="customer_id"),
+        opening.unionByName(sales).dropna(subset="customer_id"),
         "customer_id",
         purchase_count=F.sum("purchase_count"),
         customer_lifetime_value=F.sum("total_spent").cast(MONEY_TOTAL),

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.reports.shapes import breakdown
 from tillroll.sources import tables
 from tillroll.sources.scratch import cached
-from tillroll.streaming.feed import Feed
+from tillroll.streaming.feed import Feed, HistoryReader
 from tillroll.streaming.upserts import UpsertTable
 
 _ID = "transaction_id"
@@ -27,7 +27,7 @@ def _repeated_ids(spark: SparkSession, folder: str) -> UpsertTable:
 
 def _covering_ranges(ids: DataFrame) -> Column:
     """A few ranges that hold all of `ids`, as a filter with which Parquet can skip row groups and pages."""
-    for width_bits in range(16, 64, 4):
+    for width_bits in range(20, 64, 8):
         ranges = ids.groupBy(F.shiftright(_ID, width_bits)).agg(F.min(_ID), F.max(_ID)).take(_MAX_RANGES + 1)
         if len(ranges) <= _MAX_RANGES:
             break
@@ -44,11 +44,11 @@ def _find_repeats(changed: DataFrame, stored_ids: DataFrame) -> DataFrame:
     )
 
 
-def start(feed: Feed, history: DataFrame, folder: str) -> StreamingQuery:
+def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
     """Upsert every id of the feed that repeats in it or is in the raw `history`, as that was on the first start."""
     index = f"{folder}/stored_ids"
     if not tables.find_latest(feed.spark, index):
-        counts = breakdown(history.dropna(subset=_ID), _ID, stored_count=F.count("*"))
+        counts = breakdown(history().dropna(subset=_ID), _ID, stored_count=F.count("*"))
         tables.publish(counts.sortWithinPartitions(_ID), index)
 
     def detect(changed: DataFrame, batch_id: int) -> None:

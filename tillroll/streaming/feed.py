@@ -6,7 +6,7 @@ the executors' disks and in the checkpoint, rather than on the heap.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from tillroll.sources.files import Location
 from tillroll.sources.schemas import FEED_MESSAGE
 
+# Gives the sales that a job starts from. It is called on the first start only, so a restart costs nothing.
+HistoryReader = Callable[[], DataFrame]
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,7 +62,7 @@ class Feed:
     spark: SparkSession
     path: str
     interval: str | None = None
-    max_batch_bytes: int = 8 * 1024**3
+    max_batch_bytes: int = 1024**3
 
     def messages(self) -> DataFrame:
         """The stream of messages, each on its first delivery only."""

@@ -60,8 +60,8 @@ def _updated_evidence(incidents: DataFrame, evidence: UpsertTable, limits: Fraud
 
 def _flagged(evidence: DataFrame, limits: FraudLimits) -> DataFrame:
     crossing = F.least(F.get("first_returns", limits.max_returns), F.get("first_discounts", limits.max_deep_discounts))
-    alerts = evidence.select("customer_id", "total_returns", "high_discount_orders", crossing.alias("flagged_message_id"))
-    return alerts.dropna(subset="flagged_message_id")
+    alerts = evidence.withColumn("flagged_message_id", crossing).dropna(subset="flagged_message_id")
+    return alerts.drop("first_returns", "first_discounts")
 
 
 def start(feed: Feed, folder: str, limits: FraudLimits = FraudLimits()) -> StreamingQuery:
@@ -73,7 +73,7 @@ def start(feed: Feed, folder: str, limits: FraudLimits = FraudLimits()) -> Strea
         with cached(incidents):
             evidence.upsert(_updated_evidence(incidents, evidence, limits), batch_id)
         # Alerts come from the evidence as stored, so a stop between the two writes counts nothing twice.
-        _alerts(spark, folder).upsert(_flagged(tables.read_table(spark, evidence.path), limits), batch_id)
+        _alerts(spark, folder).upsert(_flagged(tables.latest(spark, evidence.path).read(), limits), batch_id)
 
     is_return, is_deep = was_returned(), limits.is_deep_discount()
     incidents = (

@@ -22,21 +22,12 @@ class UpsertTable:
     key: str
     compact_after: int = 16
 
-    def _live_versions(self) -> list[tables.Version]:
-        """The last complete version and the changes since, oldest first."""
-        live = []
-        for version in tables.versions(self.spark, self.path):
-            live.insert(0, version)
-            if version.notes["complete"]:
-                break
-        return live
-
     def exists(self) -> bool:
         return tables.find_latest(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = [version.read() for version in self._live_versions()]
+        live = [version.read() for version in tables.live_versions(self.spark, self.path)]
         if not live:
             raise tables.TableNotFound(self.path)
         complete, *changes = live
@@ -53,13 +44,13 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace `changes`, unless this batch is stored already. Fit for `foreachBatch`."""
-        live = self._live_versions()
+        live = tables.live_versions(self.spark, self.path)
         if live and live[-1].notes["batch_id"] > batch_id:
             raise RuntimeError(f"{self.path} is ahead of batch {batch_id}: it belongs to another checkpoint")
         if live and live[-1].notes["batch_id"] == batch_id:
             # A replayed batch must still run, or the query's state would not advance.
             changes.write.format("noop").mode("append").save()
             return
-        tables.publish(changes, self.path, notes={"batch_id": batch_id, "complete": not live})
+        tables.publish(changes, self.path, notes={"batch_id": batch_id}, complete=not live)
         if len(live) >= self.compact_after:
-            tables.publish(self.read(), self.path, notes={"batch_id": batch_id, "complete": True})
+            tables.publish(self.read(), self.path, notes={"batch_id": batch_id})
