@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, each, raw_sales, report_input, tuples
 from tillroll.models.cannibalization import estimate_cannibalization
-from tillroll.models.churn import predict_churn
+from tillroll.models.churn import evaluate_churn_predictions, predict_churn
 from tillroll.models.elasticity import price_elasticity
 from tillroll.models.feedback import feedback_drivers
 from tillroll.models.fraud import score_fraud_anomalies
@@ -31,10 +31,18 @@ def area_under_curve(scores, outcomes):
 
 
 def test_churn_predictions_hold_on_the_following_half_year(sample):
-    customers = predict_churn(sample, CUTOFF).toPandas()
+    predictions = predict_churn(sample, CUTOFF)
+    customers = predictions.toPandas()
     probability, churned = customers["churn_probability"], customers["churned"]
-    assert area_under_curve(probability, churned) >= area_under_curve(customers["days_inactive"], churned) - 0.02
-    assert ((probability - churned) ** 2).mean() < 0.2
+    rule_area = area_under_curve(customers["days_inactive"], churned)
+    brier_score = ((probability - churned) ** 2).mean()
+    assert area_under_curve(probability, churned) >= rule_area - 0.02
+    assert brier_score < 0.2
+
+    counts = len(customers), churned.sum()
+    model_area = area_under_curve(probability.round(3), churned)
+    expected = [("model", *counts, model_area, brier_score), ("days_inactive", *counts, rule_area, None)]
+    assert_same_rows(evaluate_churn_predictions(predictions).collect(), expected)
 
 
 def test_later_sales_decide_the_outcome_but_never_the_prediction(sample):

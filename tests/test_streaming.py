@@ -1,5 +1,7 @@
 """Arrival order, batch sizes and restarts do not change what the streaming jobs store."""
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -46,7 +48,8 @@ def test_shuffled_batches_with_a_replay(spark, awkward_dir, tmp_path, name):
     pq.write_table(deliveries[300:700], inbox / "second.parquet")
     job.start(feed, *history, folder).awaitTermination()
     forget_commit(folder, 1)
-    pq.write_table(deliveries[600:], inbox / "third.parquet")
+    pq.write_table(deliveries[600:], inbox / "a_year_late.parquet")
+    os.utime(inbox / "a_year_late.parquet", (time.time() - 365 * 86400,) * 2)
     resumed = job.start(feed, *no_history, folder)
     resumed.awaitTermination()
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.reports.customers import CHURN_MONTHS
@@ -82,3 +82,32 @@ def predict_churn(sales: DataFrame, cutoff: date, months: int = CHURN_MONTHS) ->
     if probability is None:
         probability = days_inactive / (days_inactive + months * _DAYS_PER_MONTH)
     return customers.select("customer_id", days_inactive, "churned", probability.alias("churn_probability"))
+
+
+def evaluate_churn_predictions(predictions: DataFrame) -> DataFrame:
+    """Whether the model beats the plain inactivity rule, on a result of `predict_churn` with a past cutoff.
+
+    One row per `predictor`. `area_under_curve` is the chance that it ranks a churned customer above one who
+    stayed, and `brier_score` the model's mean squared error. Probabilities are ranked to three places, so the
+    ranking runs over a histogram of scores and not over customers.
+    """
+    probability = F.col("churn_probability")
+    scores = predictions.select(
+        "churned",
+        ((probability - F.col("churned")) ** 2).alias("error"),
+        F.round(probability, 3).alias("model"),
+        F.col("days_inactive").cast("double"),
+    ).unpivot(["churned", "error"], ["model", "days_inactive"], "predictor", "score")
+    histogram = breakdown(
+        scores, "predictor", "score", left=F.sum("churned"), stayed=F.sum(1 - F.col("churned")), error=F.sum("error")
+    )
+    outranked = F.sum("stayed").over(Window.partitionBy("predictor").orderBy("score")) - F.col("stayed") / 2
+    left, stayed = F.sum("left"), F.sum("stayed")
+    return breakdown(
+        histogram.withColumn("rightly_ranked", F.col("left") * outranked),
+        "predictor",
+        customer_count=left + stayed,
+        churned_count=left,
+        area_under_curve=F.try_divide(F.sum("rightly_ranked"), left.cast("double") * stayed),
+        brier_score=F.when(F.col("predictor") == "model", F.sum("error") / (left + stayed)),
+    )

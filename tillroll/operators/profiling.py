@@ -12,22 +12,19 @@ _COUNTS = ("row_count", "null_count", "blank_count", "distinct_count", "top_coun
 
 def _value_counts(rows: DataFrame, positions: list[int], is_text: bool) -> DataFrame:
     """What each distinct value of some columns of one type adds to its column's profile."""
-    cells = F.inline(
-        F.array(*(F.struct(F.lit(each).alias("position"), rows[each].alias("value")) for each in positions))
-    )
-    value, count = F.col("value"), F.col("count")
-    is_blank = F.trim(value) == "" if is_text else F.lit(False)
+    cells = (F.struct(F.lit(each).alias("position"), rows[each].alias("value")) for each in positions)
+    is_blank = "trim(value) = ''" if is_text else "false"
     return (
-        rows.select(cells)
+        rows.select(F.inline(F.array(*cells)))
         .groupBy("position", "value")
         .count()
-        .select(
+        .selectExpr(
             "position",
-            count.alias("row_count"),
-            F.when(value.isNull(), count).alias("null_count"),
-            F.when(is_blank, count).alias("blank_count"),
-            F.when(value.isNotNull(), 1).alias("distinct_count"),
-            F.when(value.isNotNull(), count).alias("top_count"),
+            "count AS row_count",
+            "if(value IS NULL, count, 0) AS null_count",
+            f"if({is_blank}, count, 0) AS blank_count",
+            "if(value IS NULL, 0, 1) AS distinct_count",
+            "if(value IS NULL, 0, count) AS top_count",
         )
     )
 

@@ -17,6 +17,11 @@ def predict_churn(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DA
     return churn.predict_churn(cleaned_sales(spark, data_dir), cutoff)
 
 
+def evaluate_churn_predictions(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Measure the churn model against the plain inactivity rule on the six months up to `as_of`."""
+    return churn.evaluate_churn_predictions(predict_churn(spark, data_dir, as_of))
+
+
 def cluster_customers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Learn four customer segments from spend, frequency and recency."""
     return segments.cluster_customers(cleaned_sales(spark, data_dir), as_of)

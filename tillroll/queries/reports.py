@@ -15,6 +15,7 @@ from tillroll.reports import (
     logistics,
     overview,
     products,
+    retention,
 )
 
 
@@ -193,6 +194,11 @@ def customer_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_value_score(cleaned_sales(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy in each later month."""
+    return retention.cohort_retention(cleaned_sales(spark, data_dir))
+
+
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue with and without a discount."""
     return discounts.discount_impact(cleaned_sales(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._hadoop_path.suffix(".draft")
+        draft = self._hadoop_path.suffix(f".draft-{uuid.uuid4().hex[:8]}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -7,10 +7,9 @@ from tillroll.sources import schemas
 
 
 def _read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns. The stored schema is checked first: Spark reads a missing column as null."""
-    stored = spark.read.parquet(path)
-    schemas.require_schema(stored, schema)
-    return stored.to(schema)
+    """Read with the declared schema, after checking the stored one: Spark would read a missing column as null."""
+    schemas.require_schema(spark.read.parquet(path), schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:

@@ -47,7 +47,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         # The file source takes a folder or a glob, but not a plain file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    # By default, a file is skipped if it is a week older than the newest one already read.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
 
 
 @dataclass(frozen=True)
