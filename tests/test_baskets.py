@@ -51,8 +51,9 @@ def test_frequent_pairs(spark, small_chunks, min_baskets):
         random_baskets(2),
         [["bulk"] * 400 + [f"one-off {number}" for number in range(60)], *random_baskets(3)],
         [*([f"loner {number}"] * 30 for number in range(40)), *random_baskets(4)],
+        [*([f"z{number}"] for number in range(40)), [f"z{number}" for number in range(40)], list("badc"), list("ez")],
     ],
-    ids=["ordinary", "light partners of a heavy item", "heavy items that pair with nothing"],
+    ids=["ordinary", "light partners of a heavy item", "heavy items that pair with nothing", "light ties"],
 )
 def test_heaviest_pairs(spark, small_chunks, contents):
     weights = Counter()
@@ -87,6 +88,12 @@ def test_a_basket_with_a_third_of_all_rows_is_not_expanded(spark):
     assert tuples(rules.groupBy("basket_count", "confidence").count()) == [(5, 1.0, 30_000)]
 
 
+def test_top_pairs_of_one_huge_basket_in_which_all_pairs_tie(spark):
+    """Counting them all would take 800 million pairs."""
+    sales = spark.range(10_000, 50_000).select(F.lit(1).alias("basket_id"), F.col("id").alias("product_name"))
+    assert tuples(reports.product_pairs(sales)) == [(10_000, partner, 1) for partner in range(10_001, 10_011)]
+
+
 def test_bundles_survive_a_basket_of_a_thousand_frequent_products(spark):
     sales = spark.range(5000).select(
         F.when(F.col("id") < 1000, -1).otherwise(F.floor(F.col("id") / 2)).alias("basket_id"),

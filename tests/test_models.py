@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, each, raw_sales, report_input, tuples
+from tests.helpers import assert_same_rows, each, raw_sales, report_input, tuples, write_parquet
 from tillroll.models.cannibalization import estimate_cannibalization
 from tillroll.models.churn import evaluate_churn_predictions, predict_churn
 from tillroll.models.elasticity import price_elasticity
 from tillroll.models.feedback import feedback_drivers
 from tillroll.models.fraud import score_fraud_anomalies
 from tillroll.models.segments import cluster_customers
+from tillroll.plans.cleaning import prepare_rows
 from tillroll.queries import dataset, models
 
 AS_OF, CUTOFF = date(2024, 12, 31), date(2024, 6, 30)
@@ -144,7 +145,7 @@ def test_every_awkward_sale_gets_a_finite_fraud_score(spark, awkward_dir):
     assert score_fraud_anomalies(raw_sales(spark, [])).isEmpty()
 
 
-def test_planted_cannibalization_is_recovered_and_shared_baskets_are_not_mistaken_for_it(spark):
+def test_planted_cannibalization_is_recovered_and_shared_baskets_are_not_mistaken_for_it(spark, tmp_path):
     """A promotion of tea takes 40% of its revenue from full-price tea and 20% from coffee."""
     rng, rows = random.Random(11), []
     for week in range(100):
@@ -159,7 +160,8 @@ def test_planted_cannibalization_is_recovered_and_shared_baskets_are_not_mistake
             rows += [{**together, "product_name": "Cup", "discount_percent": 5}, {**together, "product_name": "Saucer"}]
 
     related = spark.sql("VALUES ('Coffee', 'Tea'), ('Cup', 'Saucer') AS pairs (product_a, product_b)")
-    found = {row["product_name"]: row for row in estimate_cannibalization(report_input(spark, rows), related).collect()}
+    sales = prepare_rows(spark.read.parquet(write_parquet(tmp_path / "sales.parquet", rows)))
+    found = {row["product_name"]: row for row in estimate_cannibalization(sales, related).collect()}
     tea, cup = found["Tea"], found["Cup"]
     assert tea["own_loss"] / tea["promoted_revenue"] == pytest.approx(0.4, abs=0.05)
     assert tea["related_loss"] / tea["promoted_revenue"] == pytest.approx(0.2, abs=0.05)

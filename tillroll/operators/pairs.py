@@ -139,19 +139,22 @@ def _contending_lines(lines: DataFrame, n: int) -> DataFrame:
     Let an item's mass be the sum of its squared copies. By the Cauchy-Schwarz inequality a pair weighs at most
     the geometric mean of its two masses. Pairing a few of the most massive items gives a weight that all top
     pairs reach. One item of such a pair, its anchor, must have at least that mass, and the other at least its
-    square over the largest mass.
+    square over the largest mass. Items with exactly that mass can at best tie, so only those early enough by name
+    to win the tie are anchors.
     """
-    mass = F.col("mass")
-    masses = lines.groupBy("item").agg(F.sum(F.pow("copies", 2)).alias("mass"), F.count("*").alias("baskets"))
+    item, mass, copies = F.col("item"), F.col("mass"), F.col("copies").cast("decimal(15,0)")
+    masses = lines.groupBy(item).agg(F.sum(copies * copies).alias("mass"), F.count("*").alias("baskets"))
     masses = materialize(masses, "item-masses")
-    probes = masses.orderBy(mass.desc(), "item").take(_PROBE_ITEMS)
-    probe_lines = lines.where(F.col("item").isin([row["item"] for row in probes])).withColumn("is_anchor", F.lit(True))
-    [[found, lightest]] = _top(_weigh_pairs(probe_lines, large=None), n).agg(F.count("*"), F.min("weight")).collect()
-
-    # Masses are doubles, so the bar is set a little low; that can only admit more items.
-    bar = 0.999 * (lightest if found and found == n else 1)
-    largest_mass = probes[0]["mass"] if probes else 1
-    contenders = masses.where(mass >= bar * bar / largest_mass).withColumn("is_anchor", mass >= bar).drop("mass")
+    probes = masses.orderBy(mass.desc(), item).take(_PROBE_ITEMS)
+    probe_lines = lines.where(item.isin([row["item"] for row in probes])).withColumn("is_anchor", F.lit(True))
+    probed = _top(_weigh_pairs(probe_lines, large=None), n).collect()
+
+    is_anchor = F.lit(True)
+    if probed and len(probed) == n:
+        bar, last_name = probed[-1]["weight"], probed[-1]["item_a"]
+        masses = masses.where(mass >= bar * bar // int(probes[0]["mass"]))
+        is_anchor = (mass > bar) | ((mass == bar) & (item <= last_name))
+    contenders = masses.select(item, "baskets", is_anchor.alias("is_anchor"))
     return join_lookup(lines, contenders, "item", "inner", rows_per_key="baskets")
 
 

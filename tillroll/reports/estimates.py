@@ -11,16 +11,23 @@ from tillroll.sources.scratch import materialize
 # The quartiles behind the outlier fences, the median, and the high-value percentile.
 PERCENT_LEVELS = (25, 50, 75, 90)
 
-# A percentile is off by at most 1/10,000 of the rows in rank.
-_RANK_ACCURACY = 10_000
+# A percentile is off by at most 1/4,000 of the rows in rank.
+_RANK_ACCURACY = 4_000
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _LOG_REGISTERS = 14
+# So many tasks share the merging of one city and month's sketches.
+_MERGE_TASKS = 32
+
+
+def _in_few_sketches(rows: DataFrame) -> DataFrame:
+    """One task merges a percentile sketch from every input task, so their number must not follow the input's size."""
+    return rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def approx_amount_thresholds(raw: DataFrame, levels: tuple[int, ...] = PERCENT_LEVELS) -> DataFrame:
     """Estimated percentiles of each month's raw amounts, to watch the cleaning thresholds drift."""
     months = breakdown(
-        raw.dropna(subset="transaction_amount"),
+        _in_few_sketches(raw.dropna(subset="transaction_amount")),
         sale_month().alias("sale_month"),
         amount=F.percentile_approx("transaction_amount", [level / 100 for level in levels], _RANK_ACCURACY),
         value_count=F.count("*"),
@@ -33,12 +40,14 @@ def approx_amount_thresholds(raw: DataFrame, levels: tuple[int, ...] = PERCENT_L
 def approx_active_customers(sales: DataFrame, months: int = CHURN_MONTHS) -> DataFrame:
     """Estimated distinct customers per city: in each month, and in the `months` months ending with it.
 
-    The sales are read once into a HyperLogLog sketch per city and month; trailing periods merge sketches.
+    The sales are read once into HyperLogLog sketches per city and month; trailing periods merge those.
     """
+    known = sales.select("city", "transaction_date", "customer_id").dropna(subset=["transaction_date", "customer_id"])
     monthly = breakdown(
-        sales.dropna(subset=["transaction_date", "customer_id"]),
+        known.withColumn("salt", F.spark_partition_id() % _MERGE_TASKS),
         "city",
         sale_month().alias("bought_in"),
+        "salt",
         rows=F.count("*"),
         sketch=F.hll_sketch_agg("customer_id", _LOG_REGISTERS),
     )
@@ -47,8 +56,8 @@ def approx_active_customers(sales: DataFrame, months: int = CHURN_MONTHS) -> Dat
         monthly.withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))),
         "city",
         F.add_months("bought_in", "months_later").alias("sale_month"),
-        row_count=F.max(F.when(is_own_month, F.col("rows"))),
-        monthly_customers=F.max(F.when(is_own_month, F.hll_sketch_estimate("sketch"))),
+        row_count=F.sum(F.when(is_own_month, F.col("rows"))),
+        monthly_customers=F.hll_sketch_estimate(F.hll_union_agg(F.when(is_own_month, F.col("sketch")))),
         active_customers=F.hll_sketch_estimate(F.hll_union_agg("sketch")),
     ).where(F.col("row_count").isNotNull())
 
@@ -59,4 +68,5 @@ def approx_top_customers(sales: DataFrame, share: float = TOP_SHARE) -> DataFram
     customers = materialize(totals, "customer-spend")
     # The sketch works on doubles, so the comparison does too.
     spend = F.col("total_spent").cast("double")
-    return customers.where(spend >= customers.agg(F.percentile_approx(spend, 1 - share, _RANK_ACCURACY)).scalar())
+    cutoff = _in_few_sketches(customers).agg(F.percentile_approx(spend, 1 - share, _RANK_ACCURACY))
+    return customers.where(spend >= cutoff.scalar())

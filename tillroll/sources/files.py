@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = 64
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -44,7 +46,7 @@ class Location:
         if status.isFile():
             return f"{status.getPath().toString()} bytes={status.getLen()} modified={status.getModificationTime()}"
         # Spark lists a large folder in parallel, and opens no file unless its content is selected.
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).coalesce(_LISTING_TASKS)
         [[count, digest]] = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").collect()
         return f"{status.getPath().toString()} files={count} digest={digest}"
 
