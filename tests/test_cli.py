@@ -22,3 +22,15 @@ def test_an_option_that_the_query_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "daily_sales", "--data", "anywhere", "--as-of", "2024-01-01"])
     assert "daily_sales takes no --as-of" in capsys.readouterr().err
+
+
+def test_a_misspelled_query_gets_a_suggestion(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "daly_sales", "--data", "anywhere"])
+    assert "try daily_sales" in capsys.readouterr().err
+
+
+def test_missing_data_ends_with_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "daily_sales", "--data", str(tmp_path)])
+    assert capsys.readouterr().err == f"tillroll: FileNotFoundError: {tmp_path}/sales_data.parquet\n"

@@ -4,16 +4,23 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from difflib import get_close_matches
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tillroll.plans.validation import ReportTotalsDiffer
 from tillroll.queries import cleaning, jobs, models, reports, streams
 from tillroll.session import build_session
 from tillroll.sources import tables
+from tillroll.sources.schemas import SchemaMismatch
 
 # The options that are passed to a query as keyword arguments, if it takes them.
 _QUERY_OPTIONS = ("output", "as_of", "interval", "table_name")
 
+# Failures that concern the data or the paths, for which a message helps more than a stack trace.
+_DATA_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, ReportTotalsDiffer, SchemaMismatch)
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `tillroll.queries` by name."""
@@ -25,41 +32,64 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _query(name: str) -> Callable[..., DataFrame]:
+    queries = available_queries()
+    if name not in queries:
+        similar = " or ".join(get_close_matches(name, queries)) or "the list command"
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}; try {similar}")
+    return queries[name]
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every query and what it does")
     run = commands.add_parser("run", help="run a query and show the first rows of its result")
-    run.add_argument("query", choices=available_queries(), metavar="QUERY")
+    run.add_argument("query", type=_query, help="the name of the query")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder in which to store the results")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day on which churn and recency are measured")
     run.add_argument("--interval", help="keep a stream running, with a micro-batch this often, such as '1 minute'")
     run.add_argument("--table-name", help="the catalog table to create")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     run.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print (default: 50)")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    request = parser.parse_args(arguments)
-    if request.command == "list":
-        for name, function in available_queries().items():
-            print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
-        return
-
-    query = available_queries()[request.query]
-    parameters = inspect.signature(query).parameters
+def _run(request: argparse.Namespace) -> None:
+    parameters = inspect.signature(request.query).parameters
     options = {name: getattr(request, name) for name in _QUERY_OPTIONS if getattr(request, name) is not None}
     # Jobs store their own outputs; the result of any other query is stored here.
     store_result_in = None if "output" in parameters else options.pop("output", None)
-    for name in options.keys() - parameters.keys():
-        parser.error(f"{request.query} takes no --{name.replace('_', '-')}")
+    if unknown := [name for name in options if name not in parameters]:
+        raise argparse.ArgumentTypeError(f"{request.query.__name__} takes no --{unknown[0].replace('_', '-')}")
 
-    result = query(build_session(request.master), request.data, **options)
+    result = request.query(build_session(request.master, dict(request.conf)), request.data, **options)
     if store_result_in:
         stored = tables.publish(result, store_result_in)
         print(f"stored in {stored.path()}")
         result = stored.read()
     result.show(request.show, truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    request = parser.parse_args(arguments)
+    if request.command == "list":
+        for name, function in available_queries().items():
+            print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
+        return
+    try:
+        _run(request)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
+    except _DATA_ERRORS as error:
+        parser.exit(1, f"tillroll: {type(error).__name__}: {error}\n")

@@ -2,24 +2,26 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Recording the Python call site of every expression costs more than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to whatever the cluster or spark-submit has set.
+TUNING_DEFAULTS = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULT_SETTINGS`, overridden by `settings`.
+    """Start a session; `settings` override those above.
 
-    No result depends on the defaults, so the library works as well in a session made elsewhere.
+    No result depends on them, so the library works as well in a session made elsewhere.
     """
-    conf = SparkConf().setAppName("tillroll").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("tillroll").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

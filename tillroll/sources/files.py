@@ -42,6 +42,8 @@ class Location:
 
     def signature(self) -> str:
         """A text that changes whenever a file here is added, removed or rewritten."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         status = self._file_system.getFileStatus(self._hadoop_path)
         if status.isFile():
             return f"{status.getPath().toString()} bytes={status.getLen()} modified={status.getModificationTime()}"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.rules import FraudLimits, was_returned
+from tillroll.operators.lookups import fits_broadcast
 from tillroll.reports.shapes import breakdown
 from tillroll.sources import tables
 from tillroll.sources.scratch import cached
@@ -47,6 +48,8 @@ def _updated_evidence(incidents: DataFrame, evidence: UpsertTable, limits: Fraud
     ]
     if evidence.exists():
         touched = counts.select(F.col("customer_id").alias("touched_id"))
+        if fits_broadcast(touched):
+            touched = F.broadcast(touched)
         pieces.append(evidence.read().join(touched, F.col("customer_id").eqNullSafe(F.col("touched_id")), "left_semi"))
     return breakdown(
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces),
