@@ -75,6 +75,7 @@ def _refill(points: DataFrame, centres: Centres, k: int) -> Centres:
 
 
 def _settle(points: DataFrame, count: int, assignment: Column, k: int) -> Column:
+    """Move customers to the nearest mean until few would move, and return the last assignment that was checked."""
     means, _ = _step(points, assignment, assignment)
     for _ in range(_MAX_STEPS):
         centres = _refill(points, means, k)
@@ -88,6 +89,7 @@ def _settle(points: DataFrame, count: int, assignment: Column, k: int) -> Column
 
 
 def _spend_tiers(customers: DataFrame, count: int, k: int) -> Column:
+    """0 for the lowest spenders up to `k - 1` for the highest; the first tiers take the remainder."""
     ranking = Ranking(customers, F.col("total_spent"), F.col("customer_id"))
     ends = (tier * (count // k) + min(tier, count % k) for tier in range(1, k))
     return sum(((~ranking.among_first(end)).cast("int") for end in ends), F.lit(0))

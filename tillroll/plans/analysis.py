@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import __version__
 from tillroll.concurrency import run_concurrently
 from tillroll.plans.cleaning import clean_sales
 from tillroll.reports.customers import customer_totals
@@ -29,7 +30,7 @@ def _up_to_date(spark: SparkSession, table: str, inputs: dict, build: Callable[[
 
 def ensure_cleaned(spark: SparkSession, source: str, table: str) -> tables.Version:
     """Clean the raw sales at `source` into `table`, unless it already holds them as they now are."""
-    inputs = {"source": Location(spark, source).signature()}
+    inputs = {"source": Location(spark, source).signature(), "release": __version__}
     return _up_to_date(spark, table, inputs, lambda: clean_sales(read_raw_sales(spark, source)))
 
 

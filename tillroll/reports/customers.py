@@ -22,6 +22,7 @@ from tillroll.functions.aggregates import (
 from tillroll.functions.rules import FraudLimits
 from tillroll.operators.ranks import Ranking
 from tillroll.reports.shapes import breakdown
+from tillroll.sources.schemas import MONEY_TOTAL
 from tillroll.sources.scratch import materialize
 
 TOP_SHARE = 0.05
@@ -80,7 +81,8 @@ class _CustomerBase:
         return Ranking(self.customers, -F.col("total_spent"), F.col("customer_id")).among_first(places)
 
     def value_segment(self) -> Column:
-        amount_per_sale = self.customers.agg(decimal_ratio(F.sum("total_spent"), F.sum("amount_count"))).scalar()
+        all_spent = F.sum("total_spent").cast(MONEY_TOTAL)
+        amount_per_sale = self.customers.agg(decimal_ratio(all_spent, F.sum("amount_count"))).scalar()
         sales_per_customer = self.customers.agg(decimal_ratio(F.sum("row_count"), F.count("*"))).scalar()
         return bands.value_segment(F.col("total_spent") > amount_per_sale, F.col("row_count") > sales_per_customer)
 

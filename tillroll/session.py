@@ -11,8 +11,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These give way to whatever the cluster or spark-submit has set.
-TUNING_DEFAULTS = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
+
+def _tuning_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that give way to whatever the cluster or spark-submit has set."""
+    defaults = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -22,6 +27,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("tillroll").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in TUNING_DEFAULTS.items():
+    for name, value in _tuning_defaults(spark).items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
