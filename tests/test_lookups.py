@@ -34,6 +34,12 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, no_broadcast, skewed, lo
         assert max(rows for _, rows, _ in tasks.collect()) < 9000 / 4
 
 
+def test_a_lookup_too_large_to_hash_is_joined_by_sorting(no_broadcast, monkeypatch, skewed, lookup):
+    assert "ShuffledHashJoin" in physical_plan(join_lookup(skewed, lookup, "key"))
+    monkeypatch.setattr(lookups, "_HASHED_BYTES_PER_PARTITION", 100)
+    assert "SortMergeJoin" in physical_plan(join_lookup(skewed, lookup, "key"))
+
+
 def test_a_small_lookup_spares_the_rows_a_shuffle(skewed, lookup):
     assert "hashpartitioning" not in physical_plan(join_lookup(skewed, lookup, "key"))
 

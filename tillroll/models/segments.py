@@ -2,7 +2,8 @@
 
 This is k-means by Lloyd's algorithm, started from equal-sized tiers of spend rather than from random points,
 which `pyspark.ml` does not allow. The segments are therefore the same on every run and under any partitioning,
-and never fit worse than those tiers.
+and never fit worse than those tiers. The early steps run on a coarse grid that one pass sums up, so that only the
+last few have to read every customer.
 """
 
 from collections import Counter
@@ -24,6 +25,10 @@ _AXES = tuple(f"{name}_axis" for name in _MEASURES)
 _SETTLED_SHARE = 0.02
 _MAX_STEPS = 100
 
+# The grid has cells of a quarter of a standard deviation, and the outermost of each axis take all beyond them.
+_CELLS_PER_UNIT = 4
+_OUTERMOST_CELL = 12
+
 Centres = dict[int, np.ndarray]
 
 
@@ -33,7 +38,7 @@ def _with_axes(customers: DataFrame) -> tuple[DataFrame, int]:
     scales = (F.struct(F.avg(log), F.when(varies(log), F.stddev_pop(log))) for log in logs)
     [[count, *moments]] = customers.agg(F.count("*"), *scales).collect()
     axes = ((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments))
-    return materialize(customers.withColumns(dict(zip(_AXES, axes))), "customer-points"), count
+    return customers.withColumns(dict(zip(_AXES, axes))), count
 
 
 def _squared_distances(centres: Centres) -> dict[int, str]:
@@ -53,6 +58,25 @@ def _nearest(centres: Centres) -> Column:
     return F.expr(f"CASE {_least_distance(centres)} {cases} END")
 
 
+def _settle_on_grid(points: DataFrame, assignment: Column) -> Centres:
+    """The means at which Lloyd's algorithm ends if customers of one cell and starting cluster move together."""
+    cell = (
+        F.greatest(F.least(F.round(F.col(axis) * _CELLS_PER_UNIT), F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
+        for axis in _AXES
+    )
+    summary = points.groupBy(assignment.alias("cluster"), *cell).agg(F.count("*"), *map(F.avg, _AXES))
+    cells = np.array(sorted(summary.collect()))
+    clusters, sizes, positions = cells[:, 0].astype(int), cells[:, -len(_AXES) - 1], cells[:, -len(_AXES) :]
+    for _ in range(_MAX_STEPS):
+        names = np.unique(clusters)
+        means = np.array([np.average(positions[clusters == name], 0, sizes[clusters == name]) for name in names])
+        nearest = names[((positions[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)]
+        if (nearest == clusters).all():
+            break
+        clusters = nearest
+    return dict(zip(names.tolist(), means))
+
+
 def _step(points: DataFrame, current: Column, proposed: Column) -> tuple[Centres, int]:
     """In one pass, the means of the `proposed` clusters and the number of customers who would move."""
     flows = points.groupBy(current.alias("source"), proposed.alias("target")).agg(F.count("*"), *map(F.sum, _AXES))
@@ -113,7 +137,8 @@ def cluster_customers(sales: DataFrame, as_of: date, k: int = 4) -> DataFrame:
     if not count:
         return customers.withColumn("cluster_id", F.lit(1))
 
-    clustered = points.withColumn("cluster", _settle(points, count, _spend_tiers(customers, count, k), k))
+    rough_centres = _settle_on_grid(points, _spend_tiers(customers, count, k))
+    clustered = points.withColumn("cluster", _settle(points, count, _nearest(rough_centres), k))
     mean_spend = clustered.groupBy("cluster").agg(F.avg("total_spent")).collect()
     by_spend = [cluster for cluster, _ in sorted(mean_spend, key=lambda row: row[::-1])]
     cluster_id = F.array_position(F.lit(by_spend), F.col("cluster")).cast("int")

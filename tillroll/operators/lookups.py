@@ -67,10 +67,8 @@ def join_lookup(
     if size <= _broadcast_limit(spark):
         joined = rows.join(F.broadcast(values), key, how)
     else:
-        if size <= _HASHED_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")):
-            strategy = "shuffle_hash"
-        else:
-            strategy = "merge"
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if size <= partitions * _HASHED_BYTES_PER_PARTITION else "merge"
         keys = rows if keys_from is None else keys_from
         counts = lookup.select(key, rows_per_key) if rows_per_key else keys.groupBy(key).count()
         joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows"), strategy)

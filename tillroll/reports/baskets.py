@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.rules import UNKNOWN
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import frequent_itemsets
+from tillroll.operators.lookups import join_lookup
 from tillroll.operators.pairs import Baskets, frequent_pairs, heaviest_pairs, in_both_directions
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.scratch import materialize
@@ -89,6 +90,6 @@ def product_affinity_groups(
     link_counts = breakdown(in_both_directions(links), F.col("node_a").alias("node"), link_count=F.count("*"))
     members = materialize(connected_components(links).join(link_counts, "node"), "product-groups")
     groups = breakdown(members, "component", group_name=F.min("node"), group_size=F.count("*"))
-    return members.join(groups, "component").select(
+    return join_lookup(members, groups, "component").select(
         F.col("node").alias("product_name"), "group_name", "group_size", "link_count"
     )
