@@ -4,7 +4,10 @@ import csv
 import gzip
 import io
 import random
-from decimal import Decimal
+import re
+from contextlib import suppress
+from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 from tests.helpers import (
     arrow_rows,
@@ -13,6 +16,7 @@ from tests.helpers import (
     assert_same_table,
     column,
     each,
+    settings,
     stop_before_commit,
 )
 from tillroll.plans.ingest import clean_csv_sales
@@ -74,6 +78,52 @@ def test_each_bad_line_is_rejected_without_harming_its_neighbours(spark, tmp_pat
     assert_same_rows(exports.rejected.collect(), [(f"file:{tmp_path}/export.csv", *row) for row in reasons.items()])
 
 
+def value_by_hand(text, data_type):
+    """One field converted in plain Python, or a ValueError."""
+    kind = data_type.typeName()
+    if not text or kind == "string":
+        return text or None
+    if kind == "boolean":
+        return bool(["false", "true"].index(text.lower()))
+    if kind == "timestamp_ntz":
+        value = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        is_valid = str(value) == text
+    elif not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        is_valid = False
+    elif kind == "decimal":
+        # Adding 0 drops the sign of a negative zero, which Spark's decimals do not have.
+        value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
+        is_valid = abs(value) < 10 ** (data_type.precision - 2)
+    else:
+        value = int(text)
+        is_valid = (~value if value < 0 else value).bit_length() < (64 if kind == "long" else 32)
+    if not is_valid:
+        raise ValueError(text)
+    return value
+
+
+def test_randomly_damaged_lines_in_a_file_split_over_tasks(spark, tmp_path):
+    rng = random.Random(2)
+    lines, expected = [], []
+    for _ in range(20_000):
+        line = rng.choice([GOOD_LINE, ",".join(f'"{text}"' for text in GOOD_LINE.split(","))])
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice([*'",.+- 09eT:', "", '""', "9" * 9]) + line[at + rng.randrange(3) :]
+        lines.append(line)
+        fields = re.findall(r'("(?:[^"]|"")*"|[^",]*),', line + ",")
+        texts = [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
+        with suppress(ValueError):
+            values = [value_by_hand(text, field.dataType) for text, field in zip(texts, EXPORTED_SALE, strict=True)]
+            expected += [values] if ",".join(fields) == line else []
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        exports = read_exports(spark, str(tmp_path))
+    assert_same_rows(exports.sales.collect(), expected)
+    assert 1000 < len(expected) == len(lines) - exports.rejected.count()
+
+
 def test_cleaning_spans_files_and_a_rerun_doubles_nothing(spark, tmp_path, monkeypatch):
     folder, table, quarantine = (str(tmp_path / name) for name in ("exports", "cleaned", "quarantine"))
     (tmp_path / "exports").mkdir()

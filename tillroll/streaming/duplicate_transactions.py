@@ -18,7 +18,8 @@ from tillroll.streaming.feed import Feed, HistoryReader
 from tillroll.streaming.upserts import UpsertTable
 
 _ID = "transaction_id"
-_MAX_RANGES = 64
+# Every row that is read is also tested against each range, so more ranges cost more than they skip.
+_MAX_RANGES = 16
 
 
 def _repeated_ids(spark: SparkSession, folder: str) -> UpsertTable:
