@@ -29,9 +29,10 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's cleaned sales. An application stores them once, and again when the raw table changes."""
-    table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    source = f"{data_dir}/{RAW_SALES}"
+    table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     with _cleaning_lock:
-        return ensure_cleaned(spark, f"{data_dir}/{RAW_SALES}", table).read()
+        return ensure_cleaned(spark, source, table).read()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

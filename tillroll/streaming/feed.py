@@ -29,11 +29,15 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open, just while a query starts and copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition opens its own store, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -73,5 +77,5 @@ class Feed:
     def start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         """Start or resume a query over this feed, with its checkpoint in the job's `folder`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
