@@ -1,46 +1,76 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookups import join_lookup
 from tillroll.operators.pairs import in_both_directions
 from tillroll.sources.scratch import materialize
 
+# Once contraction has left no more edges than this, one task settles them sooner than further steps would.
+LAST_EDGES = 50_000
+
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, its `leader`: whichever of itself and its neighbours comes first in a hashed order."""
+    """Each `node`, its `degree` and its `leader`: the first of itself and its neighbours in a hashed order."""
 
     def place(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
 
     first = F.min(F.least(place("node_a"), place("node_b")))["node"]
-    return in_both_directions(edges).groupBy(F.col("node_a").alias("node")).agg(first.alias("leader"))
+    nodes = in_both_directions(edges).groupBy(F.col("node_a").alias("node"))
+    return nodes.agg(first.alias("leader"), F.count("*").alias("degree"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ("leader_a", "leader_b")
+    for node, leader in zip(("node_a", "node_b"), ends):
+        edges = join_lookup(edges, leaders.toDF(node, leader, "degree"), node, "inner", rows_per_key="degree")
     return (
-        edges.join(leaders.toDF("node_a", "leader_a"), "node_a")
-        .join(leaders.toDF("node_b", "leader_b"), "node_b")
-        .where(F.col("leader_a") != F.col("leader_b"))
+        edges.where(F.col("leader_a") != F.col("leader_b"))
         .select(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b"))
         .distinct()
     )
 
 
+def _label_last_edges(edges: DataFrame) -> DataFrame:
+    """Union-find over at most `LAST_EDGES` edges."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for one, other in zip(batch["node_a"].to_pylist(), batch["node_b"].to_pylist()):
+                parents[root(one)] = root(other)
+        if parents:
+            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
+
+    return edges.repartition(1).mapInArrow(label, edges.schema).toDF("node", "component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of a stored table of edges (`node_a`, `node_b`) with one node of its `component`.
 
     Every step merges nodes into their leaders, which shrinks the graph by a constant factor on average. So even
     a long chain takes a logarithmic number of steps, each smaller than the last and stored to cut the lineage.
+    The edges of a hub, and the nodes of a giant component, are spread over tasks. The result is a stored table.
     """
     steps = []
-    while not steps or not edges.isEmpty():
-        steps.append(_choose_leaders(edges, seed=len(steps)))
+    while not steps or edges.count() > LAST_EDGES:
+        steps.append(materialize(_choose_leaders(edges, seed=len(steps)), "leaders"))
         edges = materialize(_contract(edges, steps[-1]), "contracted-edges")
 
-    labels = steps.pop().toDF("node", "component")
+    labels = materialize(_label_last_edges(edges), "components")
     for leaders in reversed(steps):
-        merged = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
+        merged = join_lookup(leaders, labels.toDF("leader", "component"), "leader")
+        labels = materialize(merged.select("node", F.coalesce("component", "leader").alias("component")), "components")
     return labels

@@ -6,9 +6,9 @@ the session's `spark.sql.autoBroadcastJoinThreshold` the join shuffles, with hot
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 # A key gets one salt for every so many of its rows.
 ROWS_PER_SALT = 10_000
@@ -29,14 +29,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _BYTE_UNITS.index(unit or "b")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(_WORD_BYTES))
+    if isinstance(kind, (StringType, BinaryType, ArrayType)):
+        return _WORD_BYTES + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    return F.lit(_WORD_BYTES * (3 if isinstance(kind, DecimalType) else 1))
+
+
 def _measure_bytes(lookup: DataFrame) -> int:
     """The size of a table in memory, which its compressed files can understate many times over."""
-    words = 1 + sum(3 if isinstance(field.dataType, DecimalType) else 1 for field in lookup.schema)
-    row_bytes = F.lit(words * _WORD_BYTES)
-    for field in lookup.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    [[size]] = lookup.agg(F.sum(row_bytes)).collect()
+    [[size]] = lookup.agg(F.sum(_value_bytes(F.struct(*lookup.columns), lookup.schema))).collect()
     return size or 0
 
 
