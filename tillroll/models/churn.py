@@ -1,113 +1,151 @@
-"""Predicting which customers will stop buying."""
+"""Predicting which customers will stop buying.
+
+The model gives the chance of buying nothing in the next month. Churn is doing so month after month, each time with a
+history that has grown a month older. So the model can learn from a history shorter than the time that it looks ahead.
+
+It is a logistic regression that corrects a plain recency curve, by which someone inactive for d days stays away for
+h more with the chance d / (d + h). A penalty holds the correction at zero until the examples show otherwise, so the
+same fit serves for ten customers and for a billion.
+"""
 
 from datetime import date
+from functools import reduce
+from itertools import combinations_with_replacement
+from operator import mul
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.running_totals import with_totals_before
 from tillroll.reports.customers import CHURN_MONTHS
 from tillroll.reports.shapes import breakdown
-from tillroll.sources.scratch import cached, materialize
-
-_RECENT_DAYS = 180
-_DAYS_PER_MONTH = 30
-# With fewer past examples of either outcome, a fit would mostly learn noise.
-_MIN_EXAMPLES = 20
-# A slight penalty keeps the weights finite when a feature is constant or separates the outcomes.
-_PENALTY = 1e-3
-
-
-def _history_before(day: Column) -> Column:
-    """An aggregate: what was known about a customer on the morning of `day`. Null before their first sale."""
-    days_ago = F.when(F.col("transaction_date") < day, F.datediff(day, "transaction_date"))
-    history = F.struct(
-        F.min(days_ago).alias("days_inactive"),
-        F.max(days_ago).alias("days_known"),
-        F.count(days_ago).alias("sales"),
-        F.count_if(days_ago <= _RECENT_DAYS).alias("recent_sales"),
+from tillroll.sources.scratch import materialize
+
+LOOKBACK_DAYS = 3 * 365
+
+_MONTH_DAYS = 30
+_TRAINING_MONTHS = 12
+# A visit this many days ago counts 1/e as much towards recent activity as one today.
+_FADING_DAYS = 90
+# The penalty on the squared weights, which says about as much as forty examples.
+_PENALTY = 10.0
+_TOLERANCE = 1e-3
+
+
+def _history(days_ago: Column) -> Column:
+    """What the model knows of a customer who bought so many days ago, given as an array."""
+    fading = F.aggregate(days_ago, F.lit(0.0), lambda total, days: total + F.exp(-days / _FADING_DAYS))
+    return F.struct(
+        F.array_min(days_ago).alias("inactive"),
+        F.array_max(days_ago).alias("known"),
+        F.size(days_ago).alias("visits"),
+        fading.alias("activity"),
     )
-    return F.when(F.count(days_ago) > 0, history)
-
-
-def _features(history: Column) -> dict[str, Column]:
-    """Logarithms keep the walk-in account and reset clocks from dominating the fit."""
-    return {
-        "inactivity": F.log1p(history["days_inactive"]),
-        "active_span": F.log1p(history["days_known"] - history["days_inactive"]),
-        "sales": F.log1p(history["sales"]),
-        "recent_sales": F.log1p(history["recent_sales"]),
-    }
-
-
-def _learn_probability(examples: DataFrame, history: Column) -> Column | None:
-    """Fit a logistic regression to `examples`, and return its probability for `history`; None if too few."""
-    features = _features(F.col("history"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    with cached(assembler.transform(examples.withColumns(features)).select("features", "label")) as training:
-        [[total, churned]] = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
-        if min(churned, total - churned) < _MIN_EXAMPLES:
-            return None
-        # Reweighted least squares needs a handful of passes where gradient methods need dozens.
-        model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3).fit(training)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features(history).values()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
-def predict_churn(sales: DataFrame, cutoff: date, months: int = CHURN_MONTHS) -> DataFrame:
+
+
+def _terms(history: Column, days_later: int = 0) -> tuple[Column, list[Column]]:
+    """The recency curve's log odds of a month without a purchase, and the features, after `days_later` quiet days."""
+    inactive, known = ((history[name] + days_later) / _MONTH_DAYS for name in ("inactive", "known"))
+    activity = history["activity"] * float(np.exp(-days_later / _FADING_DAYS))
+    logs = [F.log(inactive), F.log1p(inactive), F.log1p(known), F.log(history["visits"]), F.log1p(activity)]
+    return F.log(inactive), [F.lit(1.0), *logs]
+
+
+def _log_odds(offset: Column, features: list[Column], weights: np.ndarray) -> Column:
+    return sum((feature * float(weight) for feature, weight in zip(features, weights)), offset)
+
+
+def _examples(customers: DataFrame) -> DataFrame:
+    """For each customer and each past month: the `history` at its start, and whether they `stayed_away` in it."""
+    start = F.explode(F.lit([month * _MONTH_DAYS for month in range(1, _TRAINING_MONTHS + 1)]))
+    shifted = F.transform("days_ago", lambda days: days - F.col("start"))
+    months = customers.withColumn("start", start).where(F.array_max("days_ago") > F.col("start"))
+    return months.select(
+        _history(F.filter(shifted, lambda days: days > 0)).alias("history"),
+        (~F.exists(shifted, lambda days: days.between(1 - _MONTH_DAYS, 0))).cast("double").alias("stayed_away"),
+    )
+
+
+def _fit(examples: DataFrame) -> np.ndarray:
+    """Newton's method on the penalised likelihood, with one aggregation per step. A step that overshoots is halved."""
+    offset, features = _terms(F.col("history"))
+    names = [f"x{place}" for place in range(len(features))]
+    rows = materialize(examples.select("stayed_away", offset, *features).toDF("y", "offset", *names), "churn-examples")
+    sums = [
+        "sum(greatest(odds, 0) + log1p(exp(-abs(odds))) - y * odds)",
+        *(f"sum((chance - y) * {name})" for name in names),
+        *(f"sum(chance * (1 - chance) * {one} * {other})" for one, other in combinations_with_replacement(names, 2)),
+    ]
+    size = len(names)
+    weights, step, best_loss = np.zeros(size), np.zeros(size), np.inf
+    while best_loss == np.inf or np.abs(step).max() > _TOLERANCE:
+        trial = weights + step
+        scored = rows.withColumn("odds", _log_odds(F.col("offset"), list(map(F.col, names)), trial))
+        [totals] = scored.withColumn("chance", 1 / (1 + F.exp(-F.col("odds")))).selectExpr(sums).collect()
+        totals = np.array([total or 0.0 for total in totals])
+        if (loss := totals[0] + _PENALTY * trial @ trial / 2) >= best_loss:
+            step /= 2
+            continue
+        curvature = np.zeros((size, size))
+        curvature[np.triu_indices(size)] = curvature.T[np.triu_indices(size)] = totals[size + 1 :]
+        step = -np.linalg.solve(curvature + _PENALTY * np.eye(size), totals[1 : size + 1] + _PENALTY * trial)
+        weights, best_loss = trial, loss
+    return weights + step
+
+
+def predict_churn(
+    sales: DataFrame, cutoff: date, months: int = CHURN_MONTHS, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """For each customer known before `cutoff`, the probability of buying nothing in the next `months` months.
 
-    The model learns from the last period of that length before the cutoff: what was known of customers at its
-    start, and whether they bought during it. Later sales only decide `churned`, the real outcome so far, so a
-    cutoff in the past tests the model on data that it has not seen. With too short a history, the probability
-    simply rises with `days_inactive` and reaches one half after `months` months.
+    The model learns from the twelve months before the cutoff. Later sales only decide `churned`, the real outcome so
+    far, so a cutoff in the past tests the model on data that it has not seen.
+
+    Sales more than `lookback_days` before the cutoff, such as those of tills with a reset clock, do not inform the
+    model. They still count for `days_inactive`, and a customer who has no others gets the plain recency curve.
     """
-    today, day = F.lit(cutoff), F.col("transaction_date")
-    training_day = F.add_months(today, -months)
+    days_ago = F.datediff(F.lit(cutoff), "transaction_date")
     histories = breakdown(
         sales.dropna(subset=["customer_id", "transaction_date"]),
         "customer_id",
-        earlier=_history_before(training_day),
-        left_earlier=~F.bool_or((day >= training_day) & (day < today)),
-        current=_history_before(today),
-        churned=(F.max(day) < today).cast("int"),
+        days_inactive=F.min(F.when(days_ago > 0, days_ago)),
+        churned=(F.min(days_ago) > 0).cast("int"),
+        # One entry per day at most, also for the walk-in account.
+        days_ago=F.sort_array(F.collect_set(F.when(days_ago.between(1, lookback_days), days_ago))),
     )
-    customers = materialize(histories.dropna(subset="current"), "customer-histories")
-    examples = customers.dropna(subset="earlier").select(
-        F.col("earlier").alias("history"), F.col("left_earlier").cast("double").alias("label")
+    customers = histories.dropna(subset="days_inactive").withColumn("history", _history(F.col("days_ago")))
+    customers = materialize(customers, "customer-histories")
+    weights = _fit(_examples(customers))
+
+    odds = (_log_odds(*_terms(F.col("history"), month * _MONTH_DAYS), weights) for month in range(months))
+    learned = reduce(mul, (1 / (1 + F.exp(-each)) for each in odds))
+    recency = F.col("days_inactive") / (F.col("days_inactive") + months * _MONTH_DAYS)
+    probability = F.coalesce(learned, recency).alias("churn_probability")
+    return customers.select("customer_id", "days_inactive", "churned", probability)
+
+
+def _evaluate(predictions: DataFrame, predictor: str, score: str, error: Column) -> DataFrame:
+    churned = F.col("churned")
+    ties = breakdown(predictions, score, left=F.sum(churned), stayed=F.sum(1 - churned), error=F.sum(error))
+    ranked = with_totals_before(ties, [score], {"stayed_below": F.col("stayed")})
+    rightly_ranked = F.sum(F.col("left") * (F.col("stayed_below") + F.col("stayed") / 2))
+    left, stayed = F.sum("left"), F.sum("stayed")
+    return breakdown(
+        ranked,
+        F.lit(predictor).alias("predictor"),
+        customer_count=left + stayed,
+        churned_count=left,
+        area_under_curve=F.try_divide(rightly_ranked, left.cast("double") * stayed),
+        brier_score=F.sum("error") / (left + stayed),
     )
-    days_inactive = F.col("current.days_inactive")
-    probability = _learn_probability(examples, F.col("current"))
-    if probability is None:
-        probability = days_inactive / (days_inactive + months * _DAYS_PER_MONTH)
-    return customers.select("customer_id", days_inactive, "churned", probability.alias("churn_probability"))
 
 
 def evaluate_churn_predictions(predictions: DataFrame) -> DataFrame:
     """Whether the model beats the plain inactivity rule, on a result of `predict_churn` with a past cutoff.
 
-    One row per `predictor`. `area_under_curve` is the chance that it ranks a churned customer above one who
-    stayed, and `brier_score` the model's mean squared error. Probabilities are ranked to three places, so the
-    ranking runs over a histogram of scores and not over customers.
+    One row per `predictor`. `area_under_curve` is the exact chance that it ranks a churned customer above one who
+    stayed, and `brier_score` the model's mean squared error.
     """
-    probability = F.col("churn_probability")
-    scores = predictions.select(
-        "churned",
-        ((probability - F.col("churned")) ** 2).alias("error"),
-        F.round(probability, 3).alias("model"),
-        F.col("days_inactive").cast("double"),
-    ).unpivot(["churned", "error"], ["model", "days_inactive"], "predictor", "score")
-    histogram = breakdown(
-        scores, "predictor", "score", left=F.sum("churned"), stayed=F.sum(1 - F.col("churned")), error=F.sum("error")
-    )
-    outranked = F.sum("stayed").over(Window.partitionBy("predictor").orderBy("score")) - F.col("stayed") / 2
-    left, stayed = F.sum("left"), F.sum("stayed")
-    return breakdown(
-        histogram.withColumn("rightly_ranked", F.col("left") * outranked),
-        "predictor",
-        customer_count=left + stayed,
-        churned_count=left,
-        area_under_curve=F.try_divide(F.sum("rightly_ranked"), left.cast("double") * stayed),
-        brier_score=F.when(F.col("predictor") == "model", F.sum("error") / (left + stayed)),
-    )
+    model = _evaluate(predictions, "model", "churn_probability", (F.col("churn_probability") - F.col("churned")) ** 2)
+    return model.union(_evaluate(predictions, "days_inactive", "days_inactive", F.lit(None).cast("double")))
