@@ -1,6 +1,7 @@
 """Business rules on a single sale or customer, shared by the batch jobs and the streams."""
 
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 # The label of a missing category.
 UNKNOWN = "Unknown"
 
+# A till whose clock is reset starts again in 1970 or 2000, so earlier dates than this say nothing about a sale.
+FIRST_PLAUSIBLE_DATE = date(2001, 1, 1)
+
 # Cents times hundredths of a percent have six decimal places.
 DISCOUNTED_AMOUNT_PLACES = 6
 
@@ -38,6 +42,11 @@ def sale_date() -> Column:
     return F.col("transaction_date").cast("date")
 
 
+def has_plausible_date(earliest: date = FIRST_PLAUSIBLE_DATE) -> Column:
+    """Whether the sale is dated, and not by a reset clock."""
+    return sale_date() >= earliest
+
+
 def sale_month() -> Column:
     """The first day of the month of the sale."""
     return F.trunc(sale_date(), "month")

@@ -1,160 +1,208 @@
 """How much full-price revenue discounts and promotions take away.
 
-For each product, full-price revenue per period is regressed on three things: the revenue of the whole business,
-which absorbs growth and seasons; the product's own promoted revenue; and that of its related products. The
-negated slopes are the full-price revenue lost per unit of promoted revenue. Periods are weighted by the inverse of
-the whole revenue, as busier ones are noisier. A period in which a product sold nothing adds nothing to any sum,
-so it counts without being stored.
+A product's weeks are compared only with nearby weeks of its own selling life, so launches, withdrawals and seasons
+drop out. Demand moves full-price and promoted revenue together, so what marks a promotion is not promoted revenue but
+a higher promoted *share*. The rate is the fall in full-price revenue that goes with a higher share, over the rise in
+promoted revenue that goes with it.
 
-Products that share baskets rise and fall together whatever their prices, which would pass for an effect. So the
-baskets of each week are split in two by a hash, and a period sets the full-price sales of one half against the
-promoted sales of the other. For products with few sales this pulls the estimates towards zero.
+The share is measured on half of the baskets, and the revenue on the other half, and the reverse. So chance, and
+products that share baskets, cannot pass for an effect: split-sample instrumental variables (Angrist and Krueger, 1995).
 
 The figures are associations in observed sales, not the result of an experiment.
 """
 
-from itertools import combinations_with_replacement
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.rules import is_discounted
+from tillroll.functions.rules import UNKNOWN, has_plausible_date, is_discounted
+from tillroll.operators.lookups import join_lookup
 from tillroll.operators.pairs import in_both_directions
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.scratch import materialize
 
-_FULL, _OWN, _NEARBY = _SERIES = ("full_price", "promoted", "promoted_nearby")
+_BLOCK_WEEKS = 4
+# Variation in the promoted share counts as real only beyond this many standard errors.
+_SIGNIFICANCE = 2.5
+# How far a product's rate is expected to lie from that of all products, as a standard deviation.
+_RATE_SPREAD = 0.2
+# A promoted share with a standard deviation below this is steady.
+_STEADY_SHARE = 0.1
+_MIN_VARIANCE = 1e-12
+
+# Each rate, and the full-price revenue that it is taken from.
+_LOSERS = {"own": "full_price", "related": "rival_full_price"}
+_SERIES = ("full_price", "promoted", "rival_full_price", "rival_promoted")
 _PERIOD = ["week", "half"]
-# Variation below this share of a series' size is rounding noise.
-_NOISE = 1e-9
+
+
+def _identified_sales(sales: DataFrame) -> DataFrame:
+    return sales.where((F.col("product_name") != UNKNOWN) & (F.col("transaction_amount") > 0) & has_plausible_date())
+
+
+def likely_substitutes(sales: DataFrame, kind: Column | None = None, reach: int = 2) -> DataFrame:
+    """Pairs `product_a`, `product_b` of one `kind` that are at most `reach` places apart in the order of unit price.
+
+    By default the kind is the second word of the name, which follows the brand. Products sold once have no substitute.
+    """
+    kind = F.regexp_extract(F.lower("product_name"), r"^\s*\S+\s+(\S+)", 1) if kind is None else kind
+    priced = breakdown(
+        _identified_sales(sales).where("quantity > 0"),
+        "product_name",
+        price=F.sum("transaction_amount") / F.sum("quantity"),
+        sales=F.count("*"),
+    )
+    by_price = Window.partitionBy("kind").orderBy("price", "product_name")
+    dearer = F.array(*(F.lead("product_name", places + 1).over(by_price) for places in range(reach)))
+    ranges = priced.withColumn("kind", kind).where("sales > 1 AND kind != ''").withColumn("dearer", dearer)
+    return ranges.select(F.col("product_name").alias("product_a"), F.explode("dearer").alias("product_b")).dropna()
 
 
 def _revenue_by_period(sales: DataFrame, basket: str) -> DataFrame:
     amount = F.col("transaction_amount").cast("double")
     is_promoted = F.coalesce(is_discounted() | (F.col("is_promotional") == 1), F.lit(False))
-    in_first_half = F.xxhash64(F.coalesce(basket, "transaction_id")) < 0
     revenue = breakdown(
-        sales.where(F.col("transaction_date").isNotNull() & (F.col("transaction_amount") > 0)),
+        _identified_sales(sales),
         "product_name",
-        F.trunc("transaction_date", "week").alias("week"),
-        (in_first_half != is_promoted).alias("half"),
+        F.floor(F.unix_date(F.trunc("transaction_date", "week")) / 7).alias("week"),
+        (F.xxhash64(F.coalesce(basket, "transaction_id")) < 0).alias("half"),
         full_price=F.sum(F.when(~is_promoted, amount).otherwise(0.0)),
         promoted=F.sum(F.when(is_promoted, amount).otherwise(0.0)),
+        full_price_sales=F.count_if(~is_promoted),
+        promoted_sales=F.count_if(is_promoted),
     )
     return materialize(revenue, "revenue-by-period")
 
 
-def _with_nearby_promotions(revenue: DataFrame, neighbours: DataFrame) -> DataFrame:
-    nearby = revenue.where(F.col(_OWN) > 0).join(neighbours, "product_name")
-    nearby = nearby.select(F.col("neighbour").alias("product_name"), *_PERIOD, F.col(_OWN).alias(_NEARBY))
-    both = revenue.unionByName(nearby, allowMissingColumns=True).fillna(0.0)
-    return breakdown(both, "product_name", *_PERIOD, **{name: F.sum(name) for name in _SERIES})
+def _panel(revenue: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The revenue of each product and of its rivals, in each half of each week from its first sale to its last."""
+    theirs = revenue.join(rivals, "product_name").selectExpr(
+        "rival AS product_name", *_PERIOD, "full_price AS rival_full_price", "promoted AS rival_promoted"
+    )
+    lives = breakdown(revenue, "product_name", weeks=F.sequence(F.min("week"), F.max("week")))
+    periods = lives.select("product_name", F.explode("weeks").alias("week"), F.lit(True).alias("on_sale"))
+    rows = periods.withColumn("half", F.explode(F.lit([False, True])))
+    for more in (revenue, theirs):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    sums = {name: F.coalesce(F.sum(name), F.lit(0.0)) for name in _SERIES}
+    return breakdown(rows, "product_name", *_PERIOD, on_sale=F.bool_or("on_sale"), **sums).where("on_sale")
+
+
+def _block_evidence(panel: DataFrame) -> DataFrame:
+    """Per product and block of weeks: the `gain` in promoted revenue that goes with a higher share, and each loss."""
+    panel = panel.withColumn("block", F.floor(F.col("week") / _BLOCK_WEEKS)).repartition("product_name")
+    week, nearby = Window.partitionBy("product_name", "week"), Window.partitionBy("product_name", "block", "half")
+
+    def share_in_other_half(prefix: str) -> Column:
+        full, promoted = (F.sum(prefix + name).over(week) - F.col(prefix + name) for name in ("full_price", "promoted"))
+        return F.when(full + promoted > 0.005, promoted / (full + promoted))
+
+    shares = {"share": share_in_other_half(""), "rival_share": share_in_other_half("rival_")}
+    deviations = {name: F.coalesce(F.col(name) - F.avg(name).over(nearby), F.lit(0.0)) for name in (*shares, *_SERIES)}
+    blocks = breakdown(
+        panel.withColumns(shares).withColumns({"compared": F.count("share").over(nearby) > 1, **deviations}),
+        "product_name",
+        "block",
+        compared=F.count_if("compared"),
+        share_squares=F.sum(F.col("share") ** 2),
+        **{f"{share}_by_{name}": F.sum(F.col(share) * F.col(name)) for share in shares for name in _SERIES},
+    )
+
+    # Where rivals are promoted in the same weeks, only what is left of the share beyond theirs counts.
+    product, rival_gain = Window.partitionBy("product_name"), F.col("rival_share_by_rival_promoted")
+    rivals_vary = F.sum(rival_gain).over(product) > _SIGNIFICANCE * F.sqrt(F.sum(rival_gain**2).over(product))
+    overlap = F.when(rivals_vary, F.sum("share_by_rival_promoted").over(product) / F.sum(rival_gain).over(product))
 
+    def by_own_share(name: str) -> Column:
+        return F.col(f"share_by_{name}") - overlap.otherwise(0.0) * F.col(f"rival_share_by_{name}")
 
-def _moments(panel: DataFrame, all_revenue: float, min_periods: int) -> DataFrame:
-    """Per product: its totals, the weighted co-moments of the three series, and which of them can be fitted."""
+    losses = (-by_own_share(name) for name in _LOSERS.values())
+    keys = ["product_name", "block", "compared", "share_squares"]
+    return blocks.select(*keys, by_own_share("promoted"), *losses).toDF(*keys, "gain", *_LOSERS)
 
-    def raw_moment(first: str, second: str) -> Column:
-        return F.sum(F.col(first) * F.col(second) / F.col("whole_revenue"))
 
-    def moment(first: str, second: str) -> Column:
-        return raw_moment(first, second) - F.sum(first) * F.sum(second) / all_revenue
+def _estimates() -> dict[str, Column]:
+    """Aggregates over blocks: each `rate` and its `precision`, which falls to 0 as the gain becomes doubtful."""
+    gain, blocks = F.col("gain"), F.count_if(F.col("gain") != 0)
+    strength = F.greatest(F.sum(gain), F.lit(0.0)) ** 2 - _SIGNIFICANCE**2 * F.sum(gain**2)
 
-    def can_be_fitted(name: str) -> Column:
-        return (F.count_if(F.col(name) > 0) >= min_periods) & (moment(name, name) > _NOISE * raw_moment(name, name))
+    def estimate(loss: Column) -> Column:
+        rate = F.try_divide(F.sum(loss), F.sum(gain))
+        scatter = F.sum(loss**2) - 2 * rate * F.sum(loss * gain) + rate**2 * F.sum(gain**2)
+        variance = F.greatest(F.try_divide(scatter * blocks, strength * (blocks - 1)), F.lit(_MIN_VARIANCE))
+        return F.when(strength > 0, F.struct(rate.alias("rate"), (1 / variance).alias("precision")))
 
-    return breakdown(
-        panel,
-        "product_name",
-        full_price_revenue=F.sum(_FULL),
-        promoted_revenue=F.sum(_OWN),
-        has_own=can_be_fitted(_OWN),
-        has_nearby=can_be_fitted(_NEARBY),
-        **{"_by_".join(pair): moment(*pair) for pair in combinations_with_replacement(_SERIES, 2)},
-    )
+    return {name: estimate(F.col(name)) for name in _LOSERS}
 
 
-def _normal_equations(moments: DataFrame) -> DataFrame:
-    """The 2 x 2 system of each product. A series that cannot be fitted gets a unit diagonal and zeros."""
-
-    def moment(first: str, second: str) -> Column:
-        return F.col(f"{first}_by_{second}")
-
-    has_own = F.col("has_own")
-    squared_correlation = F.try_divide(moment(_OWN, _NEARBY) ** 2, moment(_OWN, _OWN) * moment(_NEARBY, _NEARBY))
-    has_nearby = F.col("has_nearby") & ~(has_own & (squared_correlation > 1 - _NOISE))
-    return moments.withColumns(
-        {
-            "has_nearby": has_nearby,
-            "own": F.when(has_own, moment(_OWN, _OWN)).otherwise(1.0),
-            "nearby": F.when(has_nearby, moment(_NEARBY, _NEARBY)).otherwise(1.0),
-            "shared": F.when(has_own & has_nearby, moment(_OWN, _NEARBY)).otherwise(0.0),
-            "own_drop": F.when(has_own, -moment(_FULL, _OWN)).otherwise(0.0),
-            "nearby_drop": F.when(has_nearby, -moment(_FULL, _NEARBY)).otherwise(0.0),
-            "to_explain": moment(_FULL, _FULL),
-        }
-    )
+def _blend(name: str, pooled: Mapping[str, float] | None) -> tuple[Column, Column]:
+    """A product's rate and its variance, from its own estimate and that of all products. Null if there is neither."""
+    prior_weight = 1 / (_RATE_SPREAD**2 + 1 / pooled["precision"]) if pooled else 0.0
+    own_weight, own_rate = (F.coalesce(F.col(name)[field], F.lit(0.0)) for field in ("precision", "rate"))
+    variance = F.try_divide(F.lit(1.0), own_weight + prior_weight)
+    return (own_weight * own_rate + prior_weight * (pooled["rate"] if pooled else 0.0)) * variance, variance
 
 
-def _loss_rates(equations: DataFrame, period_count: int) -> DataFrame:
-    """Solve for `own_rate` and `nearby_rate` and their variances; null for a series that cannot be fitted."""
-    has_own, has_nearby = F.col("has_own"), F.col("has_nearby")
-    own, nearby, shared, own_drop, nearby_drop = map(F.col, ("own", "nearby", "shared", "own_drop", "nearby_drop"))
-    determinant = own * nearby - shared * shared
-    own_rate = (own_drop * nearby - nearby_drop * shared) / determinant
-    nearby_rate = (nearby_drop * own - own_drop * shared) / determinant
-    unexplained = F.greatest(F.col("to_explain") - own_rate * own_drop - nearby_rate * nearby_drop, F.lit(0.0))
-    noise = F.try_divide(unexplained, period_count - 1 - has_own.cast("int") - has_nearby.cast("int"))
-    return equations.select(
-        "product_name",
-        "full_price_revenue",
-        "promoted_revenue",
-        F.when(has_own, own_rate).alias("own_rate"),
-        F.when(has_own, noise * nearby / determinant).alias("own_variance"),
-        F.when(has_nearby, nearby_rate).alias("nearby_rate"),
-        F.when(has_nearby, noise * own / determinant).alias("nearby_variance"),
-    )
+def estimate_cannibalization(sales: DataFrame, related: DataFrame, basket: str = "basket_id") -> DataFrame:
+    """For each known product with a dated, positive sale, the full-price revenue that its promotions displace.
 
+    `related` lists each pair of substitutes once, as `product_a` and `product_b`: from the catalogue, or
+    `likely_substitutes`. All revenue is before discount. `own_loss` falls on the product itself and `related_loss` on
+    its `related_products`; a negative loss is a gain. `cannibalization_rate` is their sum per unit of
+    `promoted_revenue`, and should be read against `rate_standard_error`. `basis` says what the estimate rests on:
 
-def estimate_cannibalization(
-    sales: DataFrame, related: DataFrame, min_periods: int = 12, basket: str = "basket_id"
-) -> DataFrame:
-    """For each product with a dated, positive sale, the full-price revenue that its promotions displace.
+        product    its own promotions, drawn towards those of all products as far as they are uncertain
+        pooled     those of all products, as it has too few sales to tell
+        steady     nothing: its promoted share does not vary, so the estimates are null
+        unknown    nothing: neither it nor all products together show promotions, so the estimates are null
 
-    `related` lists each pair of related products once, as `product_a` and `product_b`: the catalogue's
-    substitutes, or `product_links`. All revenue is before discount. `own_loss` falls on the product itself and
-    `related_loss` on its `related_products`; a negative loss is a gain. `cannibalization_rate` is their sum per
-    unit of `promoted_revenue`, and should be read against `rate_standard_error`. The estimates are null for a
-    product promoted in fewer than `min_periods` periods, of which a week has two.
+    `loss_ceiling` needs no variation. It is the loss if every promoted sale replaced one usual full-price sale.
     """
     revenue = _revenue_by_period(sales, basket)
-    periods = breakdown(revenue, *_PERIOD, whole_revenue=F.sum(F.col(_FULL) + F.col(_OWN)))
-    [[period_count, all_revenue]] = periods.agg(F.count("*"), F.sum("whole_revenue")).collect()
-    neighbours = in_both_directions(related.select("product_a", "product_b")).toDF("product_name", "neighbour")
-    panel = _with_nearby_promotions(revenue, neighbours).join(periods, _PERIOD)
-    equations = _normal_equations(_moments(panel, all_revenue, min_periods))
-    fits = materialize(_loss_rates(equations, period_count), "loss-rates")
-
-    inflicted = breakdown(
-        neighbours.join(fits.withColumnRenamed("product_name", "neighbour"), "neighbour"),
+    rivals = in_both_directions(related.select("product_a", "product_b")).toDF("product_name", "rival")
+    rivals = materialize(rivals, "substitutes")
+    evidence = materialize(_block_evidence(_panel(revenue, rivals)), "promotion-evidence")
+    rival_counts = breakdown(rivals, "product_name", related_products=F.count("*"))
+
+    def blended(name: str, pool: DataFrame) -> tuple[Column, Column]:
+        [[pooled]] = pool.agg(_estimates()[name]).collect()
+        return _blend(name, pooled)
+
+    own_rate, own_variance = blended("own", evidence)
+    rival_estimate = blended("related", join_lookup(evidence, rival_counts, "product_name", "left_semi"))
+    related_rate, related_variance = (F.when(F.isnull("related_products"), 0.0).otherwise(x) for x in rival_estimate)
+
+    steady = F.sum("share_squares") < _STEADY_SHARE**2 * F.sum("compared")
+    fits = breakdown(evidence, "product_name", steady=steady, **_estimates())
+    usual_amount = F.try_divide(F.sum("full_price"), F.sum("full_price_sales"))
+    totals = breakdown(
+        revenue,
         "product_name",
-        related_products=F.count("*"),
-        related_rate=F.sum("nearby_rate"),
-        related_variance=F.sum("nearby_variance"),
+        full_price=F.sum("full_price"),
+        promoted=F.sum("promoted"),
+        ceiling=F.least(F.sum("promoted"), F.sum("promoted_sales") * usual_amount),
+    )
+    basis = (
+        F.when(F.col("own").isNotNull(), "product")
+        .when(F.col("steady") | (F.col("promoted") == 0), "steady")
+        .when(own_rate.isNotNull(), "pooled")
+        .otherwise("unknown")
     )
-    own_rate, promoted = F.col("own_rate"), F.col("promoted_revenue")
-    related_rate = F.when(own_rate.isNotNull(), F.col("related_rate"))
+    known, promoted = basis.isin("product", "pooled"), F.col("promoted")
     return (
-        fits.join(inflicted, "product_name", "left")
-        .fillna(0, ["related_products", "related_rate", "related_variance"])
+        totals.join(fits, "product_name")
+        .join(rival_counts, "product_name", "left")
         .select(
             "product_name",
-            F.round("full_price_revenue", 2).alias("full_price_revenue"),
+            F.round("full_price", 2).alias("full_price_revenue"),
             F.round(promoted, 2).alias("promoted_revenue"),
-            "related_products",
-            F.round(own_rate * promoted, 2).alias("own_loss"),
-            F.round(related_rate * promoted, 2).alias("related_loss"),
-            (own_rate + related_rate).alias("cannibalization_rate"),
-            F.sqrt(F.col("own_variance") + F.col("related_variance")).alias("rate_standard_error"),
+            F.coalesce("related_products", F.lit(0)).alias("related_products"),
+            F.when(known, F.round(own_rate * promoted, 2)).alias("own_loss"),
+            F.when(known, F.round(related_rate * promoted, 2)).alias("related_loss"),
+            F.when(known, own_rate + related_rate).alias("cannibalization_rate"),
+            F.when(known, F.sqrt(own_variance + related_variance)).alias("rate_standard_error"),
+            basis.alias("basis"),
+            F.round("ceiling", 2).alias("loss_ceiling"),
         )
     )

@@ -1,23 +1,29 @@
 """How long customers keep buying."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import revenue
-from tillroll.functions.rules import sale_month
+from tillroll.functions.rules import FIRST_PLAUSIBLE_DATE, has_plausible_date, sale_month
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.schemas import MONEY_TOTAL
 
 
-def cohort_retention(sales: DataFrame) -> DataFrame:
+def cohort_retention(sales: DataFrame, earliest: date = FIRST_PLAUSIBLE_DATE) -> DataFrame:
     """For the customers who first bought in each month, how many bought in each later month, and for how much.
 
-    Unlike the churn list, this shows whether newer customers stay longer than older ones did. Only dated sales of
-    known customers count, and months in which a cohort bought nothing are absent. Both windows run over one row
-    per month, so the walk-in account is no larger there than any other customer.
+    Unlike the churn list, this shows whether newer customers stay longer than older ones did. Months in which a cohort
+    bought nothing are absent.
+
+    A sale without a date, or dated before `earliest` by a reset clock, has no month. It counts in its customer's
+    cohort under a null `months_since_first`, and customers with no other sales form the null cohort. So the revenue
+    adds up to that of all known customers. The windows run over one row per month, so the walk-in account is no larger
+    there than any other customer.
     """
-    dated = sales.dropna(subset=["customer_id", "transaction_date"])
-    months = breakdown(dated, "customer_id", sale_month().alias("sale_month"), spent=revenue())
+    month = F.when(has_plausible_date(earliest), sale_month()).alias("sale_month")
+    months = breakdown(sales.dropna(subset="customer_id"), "customer_id", month, spent=revenue())
     cohorts = breakdown(
         months.withColumn("cohort_month", F.min("sale_month").over(Window.partitionBy("customer_id"))),
         "cohort_month",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def breakdown(sales: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
+def breakdown(sales: DataFrame, /, *keys: Column | str, **measures: Column) -> DataFrame:
     """One row per combination of `keys`, with each measure under its keyword."""
     return sales.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
