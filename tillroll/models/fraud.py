@@ -50,14 +50,19 @@ def _signal_values() -> dict[str, Column]:
 
 
 def _group_sums(sales: DataFrame, key: str) -> DataFrame:
-    """A stored table with each group's number of rows and the count, sum and sum of squares of its signals."""
+    """A stored table with each group's number of rows and the count, sum and sum of squares of its signals.
+
+    A group of one sale has no other to compare it with. Leaving those out keeps one-off product names, which grow
+    with the data, from pushing the table beyond a broadcast.
+    """
     values, sums = _signal_values(), {}
     for signal in _SIGNALS[key].values():
         value = values[signal]
         sums[f"{signal}_count"] = F.count(value)
         sums[f"{signal}_sum"] = F.sum(value)
         sums[f"{signal}_squares"] = F.sum(value * value)
-    return materialize(breakdown(sales.dropna(subset=key), key, group_rows=F.count("*"), **sums), "fraud-baselines")
+    groups = breakdown(sales.dropna(subset=key), key, group_rows=F.count("*"), **sums)
+    return materialize(groups.where("group_rows > 1"), "fraud-baselines")
 
 
 def _surprise(signal: str, value: Column, prior: _Prior) -> Column:

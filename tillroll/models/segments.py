@@ -32,6 +32,10 @@ _OUTERMOST_CELL = 12
 Centres = dict[int, np.ndarray]
 
 
+class SegmentsUnsettled(RuntimeError):
+    """Too many customers are still nearer to another segment's mean than to their own."""
+
+
 def _with_axes(customers: DataFrame) -> tuple[DataFrame, int]:
     """The customers with the standardized logarithm of each measure, and their number."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
@@ -107,9 +111,9 @@ def _settle(points: DataFrame, count: int, assignment: Column, k: int) -> Column
         proposed = _nearest(centres)
         means, moved = _step(points, assignment, proposed)
         if nothing_to_refill and moved <= _SETTLED_SHARE * count:
-            break
+            return assignment
         assignment = proposed
-    return assignment
+    raise SegmentsUnsettled(f"{moved} of {count} customers still change segment after {_MAX_STEPS} steps")
 
 
 def _spend_tiers(customers: DataFrame, count: int, k: int) -> Column:

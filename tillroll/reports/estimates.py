@@ -1,5 +1,8 @@
 """Sketch-based reports, for monitoring where a small, known error is a fair price for one pass."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +14,40 @@ from tillroll.sources.scratch import materialize
 # The quartiles behind the outlier fences, the median, and the high-value percentile.
 PERCENT_LEVELS = (25, 50, 75, 90)
 
-# A percentile is off by at most 1/4,000 of the rows in rank.
-_RANK_ACCURACY = 4_000
+# With this size of KLL sketch, 99 percentiles in 100 are off by less than 0.0003 in rank.
+_SKETCH_SIZE = 16_384
+_PERCENTILE_MERGE_TASKS = 512
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _LOG_REGISTERS = 14
 # So many tasks share the merging of one city and month's sketches.
 _MERGE_TASKS = 32
 
 
-def _in_few_sketches(rows: DataFrame) -> DataFrame:
-    """One task merges a percentile sketch from every input task, so their number must not follow the input's size."""
-    return rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _percentiles(rows: DataFrame, money: str, levels: Sequence[float], *keys: str) -> DataFrame:
+    """Per group, the `value_count` of a column without nulls, and an array of its estimated `percentiles`.
+
+    Every input task makes its own sketches, and they are merged in two steps, so that no task receives them all.
+    """
+    sketches = breakdown(
+        rows.withColumn("salt", F.spark_partition_id() % _PERCENTILE_MERGE_TASKS),
+        *keys,
+        "salt",
+        rows=F.count("*"),
+        sketch=F.kll_sketch_agg_bigint((F.col(money) * 100).cast("long"), _SKETCH_SIZE),
+    )
+    whole = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    merged = breakdown(sketches, *keys, value_count=F.sum("rows"), sketch=whole)
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit([float(level) for level in levels]))
+    amounts = F.transform(cents, lambda value: (value * F.lit(Decimal("0.01"))).cast(rows.schema[money].dataType))
+    return merged.where("value_count > 0").select(*keys, "value_count", amounts.alias("percentiles"))
 
 
 def approx_amount_thresholds(raw: DataFrame, levels: tuple[int, ...] = PERCENT_LEVELS) -> DataFrame:
     """Estimated percentiles of each month's raw amounts, to watch the cleaning thresholds drift."""
-    months = breakdown(
-        _in_few_sketches(raw.dropna(subset="transaction_amount")),
-        sale_month().alias("sale_month"),
-        amount=F.percentile_approx("transaction_amount", [level / 100 for level in levels], _RANK_ACCURACY),
-        value_count=F.count("*"),
-    )
-    return months.withColumn("percent_level", F.lit(list(levels))).select(
-        "sale_month", F.inline(F.arrays_zip("percent_level", "amount")), "value_count"
-    )
+    amounts = raw.select(sale_month().alias("sale_month"), "transaction_amount").dropna(subset="transaction_amount")
+    months = _percentiles(amounts, "transaction_amount", [level / 100 for level in levels], "sale_month")
+    estimates = F.inline(F.arrays_zip(F.lit(list(levels)), "percentiles")).alias("percent_level", "amount")
+    return months.select("sale_month", estimates, "value_count")
 
 
 def approx_active_customers(sales: DataFrame, months: int = CHURN_MONTHS) -> DataFrame:
@@ -66,7 +79,6 @@ def approx_top_customers(sales: DataFrame, share: float = TOP_SHARE) -> DataFram
     """Known customers who spent at least an estimated cutoff for the top `share`. Ties stay together."""
     totals = customer_totals(sales).select("customer_id", "total_spent", "purchase_count").dropna()
     customers = materialize(totals, "customer-spend")
-    # The sketch works on doubles, so the comparison does too.
-    spend = F.col("total_spent").cast("double")
-    cutoff = _in_few_sketches(customers).agg(F.percentile_approx(spend, 1 - share, _RANK_ACCURACY))
-    return customers.where(spend >= cutoff.scalar())
+    # The sketch is randomised, so the cutoff is fixed here: every use of the result then lists the same customers.
+    found = _percentiles(customers, "total_spent", [1 - share]).first()
+    return customers.where(F.col("total_spent") >= F.lit(found and found["percentiles"][0]))
