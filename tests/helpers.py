@@ -139,6 +139,11 @@ def assert_matches_sql(actual, data_dir, statement):
     assert_same_table(actual, run_sql(data_dir, statement), ordered)
 
 
+def stored_files(folder):
+    """Each Parquet file under a folder, with its number of rows."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def physical_plan(rows):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -1,7 +1,9 @@
 import pytest
 
+from tests.helpers import each, tuples, write_parquet
 from tillroll import cli
-from tillroll.sources import tables
+from tillroll.queries import dataset
+from tillroll.sources import schemas, tables
 
 
 def test_list_describes_every_query(capsys):
@@ -34,3 +36,32 @@ def test_missing_data_ends_with_one_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["run", "daily_sales", "--data", str(tmp_path)])
     assert capsys.readouterr().err == f"tillroll: FileNotFoundError: {tmp_path}/sales_data.parquet\n"
+
+
+def test_correct_clean_refresh_and_report_on_stored_tables(spark, tmp_path, capsys):
+    history, delivery, corrected, cleaned, report = (str(tmp_path / name) for name in "abcde")
+    write_parquet(f"{history}/{dataset.RAW_SALES}", each(city=["Avon", "Avon", "Typo"]))
+    write_parquet(f"{history}/{dataset.CORRECTIONS}", [{"transaction_id": 3, "city": "Brill"}], schemas.CORRECTION)
+    messages = each(transaction_id=[1, 4, 5, 6], city=["Avon", "Brill", "Crewe", "Brill"])
+    write_parquet(f"{delivery}/{dataset.FEED}", messages, schemas.FEED_MESSAGE)
+
+    cli.main(["run", "merge_sales_corrections", "--data", history, "--output", corrected])
+    cli.main(["run", "clean_sales", "--data", corrected, "--output", cleaned])
+    cli.main(["run", "refresh_cleaned_sales", "--data", delivery, "--output", cleaned])
+    cli.main(["run", "city_revenue", "--data", cleaned, "--output", report])
+    assert tuples(tables.read_table(spark, report)) == [("Brill", 300), ("Avon", 100), ("Crewe", 100)]
+    assert all(cleaned in file for file in dataset.cleaned_sales(spark, cleaned).inputFiles())
+
+    command = ["run", "report_from_stored_table", "--report", "top_cities_by_revenue", "--output", report]
+    cli.main([*command, "--stored", cleaned, "--param", "n=1"])
+    assert tuples(tables.read_table(spark, report)) == [("Brill", 300)]
+    failures = {
+        f"TableNotFound: {history}": ["--stored", history],
+        "there is no report 'best'": ["--stored", cleaned, "--report", "best"],
+        "takes no m": ["--stored", cleaned, "--param", "m=1"],
+        "`transaction_amount` cannot be resolved": ["--stored", report],
+    }
+    for message, arguments in failures.items():
+        with pytest.raises(SystemExit, match="1"):
+            cli.main([*command, *arguments])
+        assert message in capsys.readouterr().err

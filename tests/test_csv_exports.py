@@ -9,6 +9,8 @@ from contextlib import suppress
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from tests.helpers import (
     arrow_rows,
     arrow_table,
@@ -21,7 +23,7 @@ from tests.helpers import (
 )
 from tillroll.plans.ingest import clean_csv_sales
 from tillroll.sources import tables
-from tillroll.sources.csv_exports import read_exports
+from tillroll.sources.csv_exports import HiddenExports, read_exports
 from tillroll.sources.schemas import EXPORTED_SALE
 
 HEADER = ",".join(EXPORTED_SALE.names)
@@ -134,3 +136,14 @@ def test_cleaning_spans_files_and_a_rerun_doubles_nothing(spark, tmp_path, monke
         clean_csv_sales(spark, folder, table, quarantine)
     assert column(clean_csv_sales(spark, folder, table, quarantine), "transaction_id") == [2]
     assert tables.read_table(spark, quarantine).count() == 1
+
+
+def test_an_export_that_spark_would_pass_over_is_named(spark, tmp_path):
+    (tmp_path / "march").mkdir()
+    for name in ("a.csv", "_SUCCESS", "march/.DS_Store"):
+        (tmp_path / name).write_text(GOOD_LINE)
+    assert read_exports(spark, str(tmp_path)).sales.count() == 1
+
+    (tmp_path / "march" / "_b.csv").write_text(GOOD_LINE)
+    with pytest.raises(HiddenExports, match="march/_b.csv$"):
+        read_exports(spark, str(tmp_path))

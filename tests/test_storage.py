@@ -2,12 +2,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from tests.helpers import stop_before_commit, tuples, write_parquet
+from tillroll.concurrency import run_concurrently
 from tillroll.queries import dataset
 from tillroll.sources import scratch, tables
-from tillroll.sources.catalog import TableExists, create_named_table
+from tillroll.sources.catalog import TableExists, create_named_table, query_named_table, register_named_table
+from tillroll.sources.files import Location
 
 
 def test_a_new_version_replaces_the_table_but_not_what_a_reader_holds(spark, tmp_path):
@@ -24,6 +27,7 @@ def test_a_stopped_write_is_never_seen(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "figures")
     with stop_before_commit(monkeypatch, "figures"):
         tables.publish(spark.range(1), table)
+    [abandoned] = Path(table).iterdir()
     with pytest.raises(tables.TableNotFound):
         tables.read_table(spark, table)
 
@@ -31,7 +35,7 @@ def test_a_stopped_write_is_never_seen(spark, tmp_path, monkeypatch):
     with stop_before_commit(monkeypatch, "figures"):
         tables.publish(spark.range(3), table)
     assert tables.read_table(spark, table).count() == 2
-    assert tables.superseded_folders(spark, table) == [str(min(Path(table).iterdir()))]
+    assert tables.superseded_folders(spark, table) == [str(abandoned)]
 
 
 def test_a_named_table_appears_whole_and_is_never_overwritten(spark, tmp_path):
@@ -48,6 +52,44 @@ def test_a_named_table_appears_whole_and_is_never_overwritten(spark, tmp_path):
     assert tuples(spark.sql("SELECT count(*) FROM kept_once")) == [(2,)]
 
 
+def test_a_name_outlives_the_catalog_that_registered_it(spark, tmp_path):
+    folder = str(tmp_path)
+    create_named_table(spark.range(3), "lasting", folder)
+    spark.sql("DROP TABLE lasting")
+    files = set(tmp_path.rglob("*"))
+
+    with pytest.raises(TableExists):
+        create_named_table(spark.range(9), "Lasting", folder)
+    with pytest.raises(ParseException):
+        query_named_table(spark, "lasting", folder, "INSERT INTO lasting VALUES (7)")
+    with pytest.raises(tables.TableNotFound):
+        query_named_table(spark, "other", folder, "SELECT 1")
+    statement = "WITH even AS (SELECT * FROM lasting WHERE id % 2 = 0) SELECT id FROM even ORDER BY id DESC;"
+    assert tuples(query_named_table(spark, "lasting", folder, statement)) == [(2,), (0,)]
+    assert register_named_table(spark, "lasting", folder).count() == 3
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_the_latest_version_is_found_without_listing_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "child_names")
+    tables.publish(spark.range(1), str(tmp_path))
+    manifest = (tmp_path / "manifests" / "00000001.json").read_text()
+    for number in range(2, 19):
+        (tmp_path / "manifests" / f"{number:08d}.json").write_text(manifest)
+        assert tables.latest(spark, str(tmp_path)).number == number
+
+
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    def store():
+        return Location(spark, scratch.materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()[0])
+
+    before = store()
+    with scratch.scratch_scope(spark):
+        inside = run_concurrently(spark, [store, store])
+        assert all(file.exists() for file in inside)
+    assert before.exists() and store().exists() and not any(file.exists() for file in inside)
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     [file] = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())

@@ -9,13 +9,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, each, stop_before_commit, tuples, write_parquet
+from tests.helpers import (
+    assert_matches_sql,
+    each,
+    physical_plan,
+    raw_sales,
+    settings,
+    stop_before_commit,
+    stored_files,
+    tuples,
+    write_parquet,
+)
 from tillroll import specifications
 from tillroll.queries import dataset
 from tillroll.sources import tables
+from tillroll.sources.id_index import IdIndex
 from tillroll.sources.schemas import FEED_MESSAGE
 from tillroll.streaming import cleaned_sales, customer_value, daily_sales, duplicate_transactions, suspicious_customers
-from tillroll.streaming.feed import Feed
+from tillroll.streaming.feed import Feed, thin_out_copies
 from tillroll.streaming.upserts import UpsertTable
 
 # Each job's module, and what gives the history that it starts from.
@@ -91,17 +102,49 @@ def test_a_running_job_revises_a_day_and_leaves_the_session_as_it_was(spark, tmp
     assert spark.conf.getAll == before
 
 
-def test_upserts_across_compactions(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key", compact_after=3)
+@pytest.mark.parametrize("name", ["stream_clean_sales", "stream_daily_sales", "stream_suspicious_customers"])
+def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, name):
+    job, readers = JOBS[name]
+    (tmp_path / "inbox").mkdir()
+    history = [partial(raw_sales, spark, []) for _ in readers]
+    job.start(Feed(spark, str(tmp_path / "inbox")), *history, str(tmp_path / "job")).awaitTermination()
+    assert job.read(spark, str(tmp_path / "job")).isEmpty()
+
+
+def test_a_message_that_is_a_third_of_the_feed_is_thinned_before_any_shuffle(spark):
+    deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
+    thinned = thin_out_copies(deliveries)
+    assert tuples(thinned.selectExpr("count_if(message_id = 0)", "count(*)")) == [(3, 60_003)]
+    assert "Exchange" not in physical_plan(thinned)
+
+
+def test_a_few_ids_open_only_their_own_files_of_the_index(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        IdIndex.write(spark.range(8000), str(tmp_path), "id")
+    index = IdIndex(spark, str(tmp_path), "id")
+    found = index.look_up(spark.sql("VALUES (-1L), (0L), (5L), (7999L), (9000L) AS wanted (id)"))
+    assert sorted(tuples(found)) == [(0,), (5,), (7999,)]
+    assert (len(found.inputFiles()), len(stored_files(tmp_path / "rows"))) == (2, 8)
+    assert index.look_up(spark.range(0)).isEmpty()
+
+
+def test_upserts_rewrite_the_table_only_when_much_has_changed(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key", max_changes=2)
     expected = {}
-    for batch_id, keys in enumerate([[1, 2, None], [2, 3], [None, 3], [], [1], [4]]):
+
+    def upsert(batch_id, keys):
         changes = spark.createDataFrame(pa.table({"key": keys, "value": [batch_id] * len(keys)}), "key int, value int")
         table.upsert(changes, batch_id)
-        expected |= dict.fromkeys(keys, batch_id)
+        expected.update(dict.fromkeys(keys, batch_id))
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
-    assert tables.superseded_folders(spark, table.path) == sorted(map(str, tmp_path.iterdir()))[:4]
+        return [version.number for version in tables.live_versions(spark, table.path)]
+
+    batches = [[*range(20), None], [2, 30], [None, 30], [], [1], list(range(10, 25))]
+    live = [upsert(batch_id, keys) for batch_id, keys in enumerate(batches)]
+    assert live == [[1], [1, 2], [1, 2, 3], [1, 5], [1, 5, 6], [8]]
+    assert tables.superseded_folders(spark, table.path) == sorted(map(str, tmp_path.glob("v*")))[:7]
+    upsert(6, [4])
     with pytest.raises(ValueError, match="updated by a stream"):
         tables.read_table(spark, table.path)
     with pytest.raises(RuntimeError, match="another checkpoint"):
-        table.upsert(changes, 0)
+        upsert(0, [])

@@ -1,3 +1,3 @@
 """Retail sales analytics on PySpark: cleaning, reports, models and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from difflib import get_close_matches
@@ -11,15 +12,27 @@ from pyspark.sql import DataFrame
 
 from tillroll.plans.validation import ReportTotalsDiffer
 from tillroll.queries import cleaning, jobs, models, reports, streams
+from tillroll.reports.suite import UnknownReport
 from tillroll.session import build_session
 from tillroll.sources import tables
+from tillroll.sources.catalog import BadTableName
+from tillroll.sources.csv_exports import HiddenExports
 from tillroll.sources.schemas import SchemaMismatch
 
 # The options that are passed to a query as keyword arguments, if it takes them.
-_QUERY_OPTIONS = ("output", "as_of", "interval", "table_name")
+_QUERY_OPTIONS = "output stored as_of interval max_batch_bytes table_name sql report parameters".split()
 
 # Failures that concern the data or the paths, for which a message helps more than a stack trace.
-_DATA_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, ReportTotalsDiffer, SchemaMismatch)
+_DATA_ERRORS = (
+    AnalysisException,
+    BadTableName,
+    FileExistsError,
+    FileNotFoundError,
+    HiddenExports,
+    ReportTotalsDiffer,
+    SchemaMismatch,
+    UnknownReport,
+)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -47,17 +60,29 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    readers = {r"\d{4}-\d\d-\d\d": date.fromisoformat, r"-?\d+": int, r"-?\d*\.\d+": float}
+    return name, next((read(value) for form, read in readers.items() if re.fullmatch(form, value)), value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every query and what it does")
     run = commands.add_parser("run", help="run a query and show the first rows of its result")
     run.add_argument("query", type=_query, help="the name of the query")
-    run.add_argument("--data", required=True, help="the folder that holds the input tables")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="the folder that holds the input tables, or a table that a job has stored")
+    source.add_argument("--stored", help="what report_from_stored_table or query_named_table should read")
     run.add_argument("--output", help="the folder in which to store the results")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day on which churn and recency are measured")
     run.add_argument("--interval", help="keep a stream running, with a micro-batch this often, such as '1 minute'")
-    run.add_argument("--table-name", help="the catalog table to create")
+    run.add_argument("--table-name", help="the named table to create or query")
+    run.add_argument("--sql", help="the query for query_named_table")
+    run.add_argument("--report", help="the report for report_from_stored_table")
+    run.add_argument("--param", type=_parameter, action="append", dest="parameters", help="its parameter, NAME=VALUE")
+    run.add_argument("--max-batch-bytes", type=int, help="how much of the feed a micro-batch may read")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     run.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print (default: 50)")

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +18,6 @@ def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> li
     """The results of `jobs` in order. They keep the caller's job group, so cancelling that stops them all."""
     if len(jobs) == 1:
         return [jobs[0]()]
+    inheriting = [inheritable_thread_target(spark)(partial(copy_context().run, job)) for job in jobs]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        return list(pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs]))
+        return list(pool.map(lambda job: job(), inheriting))

@@ -65,21 +65,33 @@ def add_lifetime_value(sales: DataFrame) -> DataFrame:
     return _join_customer_totals(sales, sales, customer_lifetime_value=revenue())
 
 
-def add_customer_features(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the segment and the lifetime value with one join.
+def store_customer_totals(history: DataFrame) -> DataFrame:
+    """A stored table with what the customer features of each known `customer_id` follow from."""
+    return _store_totals(
+        history,
+        row_count=F.count("*"),
+        purchase_count=transactions(),
+        amount_count=F.count("transaction_amount"),
+        total_spent=revenue(),
+    )
 
-    `history` holds the ids, customers and amounts of the same sales, in a form that is cheaper to read.
-    """
-    joined = _join_customer_totals(sales, history, _purchases=transactions(), customer_lifetime_value=revenue())
-    return joined.withColumn("customer_segment", frequency_segment(F.col("_purchases"))).drop("_purchases")
+
+def _with_totals(sales: DataFrame, totals: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The joined sales, and the two features as expressions over the added `_purchases` and `_value`."""
+    lookup = totals.selectExpr("customer_id", "row_count", "purchase_count AS _purchases", "total_spent AS _value")
+    values = {"customer_segment": frequency_segment(F.col("_purchases")), "customer_lifetime_value": F.col("_value")}
+    return join_lookup(sales, lookup, "customer_id", rows_per_key="row_count"), values
+
+
+def add_customer_features(sales: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the segment and the lifetime value with one join to the result of `store_customer_totals`."""
+    joined, values = _with_totals(sales, totals)
+    return joined.withColumns(values).drop("_purchases", "_value")
 
 
-def update_customer_features(sales: DataFrame, history: DataFrame, customers: DataFrame) -> DataFrame:
-    """As `add_customer_features`, but only for the distinct ids in `customers`; all others keep their values."""
-    theirs = join_lookup(history, materialize(customers, "customers-to-update"), "customer_id", "left_semi")
-    totals = _store_totals(theirs, _purchases=transactions(), _value=revenue())
-    joined = join_lookup(sales, totals, "customer_id", keys_from=history)
+def update_customer_features(sales: DataFrame, totals: DataFrame) -> DataFrame:
+    """As `add_customer_features`, but known customers who are not in `totals` keep the values that they have."""
+    joined, values = _with_totals(sales, totals)
     is_kept = F.col("_purchases").isNull() & F.col("customer_id").isNotNull()
-    updates = {"customer_segment": frequency_segment(F.col("_purchases")), "customer_lifetime_value": F.col("_value")}
-    updated = joined.withColumns({name: F.when(is_kept, F.col(name)).otherwise(new) for name, new in updates.items()})
+    updated = joined.withColumns({name: F.when(is_kept, F.col(name)).otherwise(new) for name, new in values.items()})
     return updated.drop("_purchases", "_value")

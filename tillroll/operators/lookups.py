@@ -56,13 +56,15 @@ def join_lookup(
     *,
     rows_per_key: str | None = None,
     keys_from: DataFrame | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join `lookup` to `rows` on `key` as a left, inner, left_semi or left_anti join. Null keys match nothing.
 
     `lookup` is read more than once, so it should be a stored table. The columns of `rows` come first, in order.
 
     To find the hot keys, the keys of `rows` are counted, or those of `keys_from` if that has the same keys and is
-    cheaper to read. If the lookup has the counts already, `rows_per_key` names that column; it is not joined.
+    cheaper to read. If the lookup has the counts already, `rows_per_key` names that column; it is not joined. If no
+    key but null can repeat in `rows`, `hot_keys=False` spares the count.
     """
     spark = rows.sparkSession
     values = lookup.drop(rows_per_key) if rows_per_key else lookup
@@ -74,7 +76,7 @@ def join_lookup(
         strategy = "shuffle_hash" if size <= partitions * _HASHED_BYTES_PER_PARTITION else "merge"
         keys = rows if keys_from is None else keys_from
         counts = lookup.select(key, rows_per_key) if rows_per_key else keys.groupBy(key).count()
-        joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows"), strategy)
+        joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows").where(F.lit(hot_keys)), strategy)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 

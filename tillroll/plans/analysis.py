@@ -9,47 +9,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import __version__
 from tillroll.concurrency import run_concurrently
-from tillroll.plans.cleaning import clean_sales
+from tillroll.plans.cleaned_table import read_cleaned_sales, write_cleaned_table
 from tillroll.reports.customers import customer_totals
-from tillroll.reports.suite import standard_reports
+from tillroll.reports.logistics import feedback_correlations
+from tillroll.reports.suite import SharedScans, standard_reports
 from tillroll.sources import tables
 from tillroll.sources.files import Location
 from tillroll.sources.inputs import read_raw_sales
-from tillroll.sources.scratch import cached
+from tillroll.sources.scratch import cached, scratch_scope
+from tillroll.sources.tables import Version
 
 CLEANED_TABLE = "clean_sales"
 
 
-def _up_to_date(spark: SparkSession, table: str, inputs: dict, build: Callable[[], DataFrame]) -> tables.Version:
-    """The table's current version if it was built from the same `inputs`, and otherwise a new one."""
+def up_to_date(spark: SparkSession, table: str, inputs: dict, write: Callable[[dict], Version]) -> Version:
+    """The table's current version if this release built it from the same `inputs`, and otherwise `write(notes)`."""
+    notes = {"inputs": {**inputs, "release": __version__}}
     current = tables.find_latest(spark, table)
-    if current and current.notes == inputs:
-        return current
-    return tables.publish(build(), table, notes=inputs)
+    return current if current and current.notes.get("inputs") == notes["inputs"] else write(notes)
 
 
-def ensure_cleaned(spark: SparkSession, source: str, table: str) -> tables.Version:
-    """Clean the raw sales at `source` into `table`, unless it already holds them as they now are."""
-    inputs = {"source": Location(spark, source).signature(), "release": __version__}
-    return _up_to_date(spark, table, inputs, lambda: clean_sales(read_raw_sales(spark, source)))
+def store_standard_reports(spark: SparkSession, cleaned: str, output: str, as_of: date) -> DataFrame:
+    """Store the 44 standard reports over the stored table `cleaned`, each as a table under `output`.
 
-
-def run_sales_analysis(spark: SparkSession, source: str, output: str, as_of: date) -> DataFrame:
-    """Store the cleaned table and the 44 standard reports, each as a table under `output`.
-
-    Nothing is written unless the input has the declared columns and types. Every table notes what it was built
-    from, so a second run keeps those that are finished and current, and builds only the rest.
+    Every report notes what it was built from, so a second run keeps those that are finished and current, and builds
+    only the rest. Most come from a few shared summaries, so the sales are scanned 11 times in all.
 
     Returns each `output_name` with the `row_count` found stored.
     """
-    cleaned = ensure_cleaned(spark, source, f"{output}/{CLEANED_TABLE}")
-    sales = cleaned.read()
-    reports = standard_reports(as_of)
+    sales, source = read_cleaned_sales(spark, cleaned), {"sales": tables.latest(spark, cleaned).name}
+    reports, scans = standard_reports(as_of), SharedScans(sales)
 
     def store(name: str) -> int:
-        inputs = {**cleaned.notes, **{option: str(value) for option, value in reports[name].keywords.items()}}
-        return _up_to_date(spark, f"{output}/{name}", inputs, partial(reports[name], sales)).read().count()
+        table, report = f"{output}/{name}", reports[name]
+        inputs = {**source, **{option: str(value) for option, value in report.keywords.items()}}
+        stored = up_to_date(spark, table, inputs, lambda notes: tables.publish(scans.run(report), table, notes=notes))
+        return stored.read().count()
 
-    with cached(customer_totals(sales)):
+    with scratch_scope(spark), cached(customer_totals(sales)), cached(feedback_correlations(sales)):
         counts = run_concurrently(spark, [sales.count, *(partial(store, name) for name in reports)])
     return spark.createDataFrame(pa.table({"output_name": [CLEANED_TABLE, *reports], "row_count": counts}))
+
+
+def run_sales_analysis(spark: SparkSession, source: str, output: str, as_of: date) -> DataFrame:
+    """Clean the raw sales at `source` into a table under `output`, and go on as `store_standard_reports`.
+
+    Nothing is written unless the input has the declared columns and types. The cleaned table is kept for as long as
+    the raw sales stay as they are.
+    """
+    table, inputs = f"{output}/{CLEANED_TABLE}", {"source": Location(spark, source).signature()}
+    up_to_date(spark, table, inputs, lambda notes: write_cleaned_table(read_raw_sales(spark, source), table, notes))
+    return store_standard_reports(spark, table, output, as_of)

@@ -13,8 +13,11 @@ repeated ids or the customer totals are too large to broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, astuple, dataclass
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,19 +79,61 @@ class AmountLimits:
     high_value: Decimal | None
 
     @classmethod
-    def measure(cls, deduplicated: DataFrame) -> AmountLimits:
+    def measure(cls, amount_counts: DataFrame) -> AmountLimits:
+        """The limits of deduplicated sales, given as each `transaction_amount` with its `count`."""
         amount, rows = F.col("transaction_amount"), F.col("count")
-        with cached(deduplicated.groupBy(amount).count()) as amounts:
+        with cached(amount_counts) as amounts:
             fences = find_fences(Distribution(amounts, amount, rows))
             survivors = Distribution(amounts.where(~fences.is_outlier()), amount, rows)
             return cls(fences, *survivors.quantiles(features.HIGH_VALUE_LEVEL))
 
 
-def measure_raw_sales(raw: DataFrame) -> tuple[Fills, duplicates.IdCensus, AmountLimits]:
-    """Everything that cleaning has to know about the table as a whole."""
-    jobs = [lambda: Fills.measure(raw), lambda: duplicates.take_id_census(raw)]
-    fills, census = run_concurrently(raw.sparkSession, jobs)
-    return fills, census, AmountLimits.measure(census.unique)
+@dataclass(frozen=True)
+class Statistics:
+    """The few values of the whole table that the cleaning of each row depends on."""
+
+    fills: Fills
+    limits: AmountLimits
+
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """Apply the fills and add `high_value_order`."""
+        return features.flag_amounts_from(self.fills.apply(sales), self.limits.high_value)
+
+    def to_notes(self) -> dict[str, Any]:
+        """The values in a form that JSON keeps exactly."""
+        amounts = (*astuple(self.limits.fences), self.limits.high_value)
+        return {"fills": asdict(self.fills), "amounts": [None if amount is None else str(amount) for amount in amounts]}
+
+    @classmethod
+    def from_notes(cls, notes: Mapping[str, Any]) -> Statistics:
+        low, high, high_value = (None if text is None else Decimal(text) for text in notes["amounts"])
+        return cls(Fills(**notes["fills"]), AmountLimits(Fences(low, high), high_value))
+
+
+class Cleaning:
+    """Everything that cleaning has to know about a raw table as a whole: its `census`, `statistics` and `customers`."""
+
+    def __init__(self, raw: DataFrame):
+        jobs = [lambda: Fills.measure(raw), lambda: duplicates.take_id_census(raw)]
+        fills, self.census = run_concurrently(raw.sparkSession, jobs)
+        amount_counts = self.census.unique.groupBy("transaction_amount").count()
+        self.statistics = Statistics(fills, AmountLimits.measure(amount_counts))
+        self._within_fences = ~self.statistics.limits.fences.is_outlier()
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return features.store_customer_totals(self.census.unique.where(self._within_fences))
+
+    def apply(self, raw: DataFrame) -> DataFrame:
+        """Clean the table that was measured. It may have gained further columns."""
+        return (
+            raw.where(self._within_fences)
+            .transform(duplicates.without_ids, self.census.repeated)
+            .transform(features.add_customer_features, self.customers)
+            .transform(prepare_rows)
+            .transform(self.statistics.apply)
+            .transform(in_cleaned_order)
+        )
 
 
 def prepare_rows(raw: DataFrame) -> DataFrame:
@@ -111,22 +156,7 @@ def in_cleaned_order(sales: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Fill gaps, delete repeated ids and outliers, and add the five feature columns."""
-    fills, census, limits = measure_raw_sales(raw)
-    within_fences = ~limits.fences.is_outlier()
-    return (
-        raw.where(within_fences)
-        .transform(duplicates.without_ids, census.repeated)
-        .transform(features.add_customer_features, census.unique.where(within_fences))
-        .transform(prepare_rows)
-        .transform(fills.apply)
-        .transform(features.flag_amounts_from, limits.high_value)
-        .transform(in_cleaned_order)
-    )
-
-
-def store_cleaned_sales(raw: DataFrame, table: str) -> DataFrame:
-    """Clean `raw` into a new version of `table`, and return the stored rows."""
-    return tables.publish(clean_sales(raw), table).read()
+    return Cleaning(raw).apply(raw)
 
 
 def removed_rows(raw: DataFrame) -> DataFrame:

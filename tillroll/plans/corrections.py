@@ -2,51 +2,75 @@
 
 Each corrected row keeps the `issued_at` and `correction_id` of its correction and competes with later ones on
 these. So corrections may arrive in any order, in any batches, and more than once.
+
+The copy is written once. A batch of corrections stores only its own winners, which readers lay over the copy, until
+they amount to so much that rewriting it pays.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookups import join_lookup
 from tillroll.sources import tables
-from tillroll.sources.scratch import materialize
+from tillroll.sources.changes import MAX_CHANGES, due_for_merge, stacked
+from tillroll.sources.scratch import materialize, scratch_scope
 
 _QUARANTINE = "quarantine"
 
 
+def _latest(corrections: DataFrame) -> DataFrame:
+    latest_first = Window.partitionBy("transaction_id").orderBy(F.desc("issued_at"), F.desc("correction_id"))
+    ranked = corrections.dropna(subset="transaction_id").withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
 def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """Replace all rows of each corrected id by its latest correction, or insert that if the id is new.
 
     Of two corrections issued at once, the higher `correction_id` wins. `sales` may be an earlier result.
     """
-    contenders = corrections.dropna(subset="transaction_id")
     if "correction_id" in sales.columns:
-        contenders = contenders.unionByName(sales.dropna(subset="correction_id"))
-    latest_first = Window.partitionBy("transaction_id").orderBy(F.desc("issued_at"), F.desc("correction_id"))
-    ranked = contenders.withColumn("_place", F.row_number().over(latest_first))
-    winners = materialize(ranked.where(F.col("_place") == 1).drop("_place"), "latest-corrections")
+        holders = sales.dropna(subset="correction_id").join(corrections, "transaction_id", "left_semi")
+        corrections = corrections.unionByName(holders)
+    winners = materialize(_latest(corrections), "latest-corrections")
     untouched = join_lookup(sales, winners.select("transaction_id"), "transaction_id", "left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
-def merge_corrections(raw: DataFrame, corrections: DataFrame, table: str) -> None:
+def _corrected(live: Sequence[tables.Version]) -> DataFrame:
+    copy, *batches = live
+    return apply_corrections(copy.read(), stacked(batches)) if batches else copy.read()
+
+
+def _rejected(versions: Sequence[tables.Version]) -> DataFrame:
+    return stacked(versions, _QUARANTINE).dropDuplicates(["correction_id"])
+
+
+def merge_corrections(raw: DataFrame, corrections: DataFrame, table: str, max_changes: int = MAX_CHANGES) -> None:
     """Merge `corrections` into `table`, which starts as a copy of `raw` the first time.
 
-    Corrections without a transaction id join the table's quarantine, which changes in the same step.
+    Corrections without a transaction id join the table's quarantine, which changes in the same step. Beyond
+    `max_changes` batches, the smaller ones are merged.
     """
-    rejected = corrections.where(F.col("transaction_id").isNull())
-    sales = raw
-    if stored := tables.find_latest(raw.sparkSession, table):
-        sales = stored.read()
-        rejected = rejected.unionByName(stored.read(_QUARANTINE)).dropDuplicates(["correction_id"])
-    tables.publish(apply_corrections(sales, corrections), table, sides={_QUARANTINE: rejected})
+    spark, sides = raw.sparkSession, {_QUARANTINE: corrections.where(F.col("transaction_id").isNull())}
+    with scratch_scope(spark):
+        if not tables.find_latest(spark, table):
+            tables.publish(apply_corrections(raw, corrections), table, sides=sides)
+            return
+        live = tables.live_versions(spark, table)
+        live.append(tables.publish(_latest(corrections), table, sides=sides, builds_on=live))
+        if (first := due_for_merge(live, max_changes)) is not None:
+            rows = _latest(stacked(live[first:])) if first else _corrected(live)
+            tables.publish(rows, table, sides={_QUARANTINE: _rejected(live[first:])}, builds_on=live[:first])
 
 
 def read_corrected_sales(spark: SparkSession, table: str) -> DataFrame:
     """The merged raw sales. `correction_id` is null on the rows that no correction has touched."""
-    return tables.read_table(spark, table).drop("issued_at")
+    return _corrected(tables.live_versions(spark, table)).drop("issued_at")
 
 
 def read_rejected_corrections(spark: SparkSession, table: str) -> DataFrame:
     """Every correction so far that named no transaction."""
-    return tables.latest(spark, table).read(_QUARANTINE)
+    return _rejected(tables.live_versions(spark, table))

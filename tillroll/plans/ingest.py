@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import revenue
 from tillroll.functions.rules import sale_month
 from tillroll.operators.casting import cast_types, rows_with_invalid_values
-from tillroll.plans.cleaning import store_cleaned_sales
+from tillroll.operators.ranges import Ranges, failed_columns, is_out_of_range
+from tillroll.plans.cleaned_table import store_cleaned_sales
 from tillroll.reports.shapes import breakdown
 from tillroll.sources import tables
 from tillroll.sources.catalog import create_named_table
@@ -38,10 +39,19 @@ def clean_untyped_sales(untyped: DataFrame, table: str, quarantine: str, date_fo
     return store_cleaned_sales(materialize(typed, "typed-sales"), table)
 
 
+def quarantine_implausible_sales(raw: DataFrame, ranges: Ranges, table: str) -> DataFrame:
+    """Store the raw sales that lie within `ranges` as `table`, and return the others with their `failed_columns`.
+
+    Those are stored as the side table 'quarantine' in the same step, so the two always add up to the input.
+    """
+    failing = raw.where(is_out_of_range(ranges)).withColumn("failed_columns", failed_columns(ranges))
+    return tables.publish(raw.where(~is_out_of_range(ranges)), table, sides={"quarantine": failing}).read("quarantine")
+
+
 def write_cleaned_sales(sales: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store cleaned sales as the new catalog table `name`, and return monthly control totals read back from it.
+    """Store cleaned sales as the new table `name` in `folder`, and return monthly control totals read from it.
 
-    Raises `TableExists`, and changes nothing, if the name is taken.
+    Raises `TableExists`, and changes nothing, if this or any earlier application has taken the name there.
     """
     return breakdown(
         create_named_table(sales, name, folder),

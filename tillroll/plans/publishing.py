@@ -9,9 +9,12 @@ from pyspark.sql.types import NumericType
 
 from tillroll.concurrency import run_concurrently
 from tillroll.plans.validation import control_totals
-from tillroll.reports.suite import HEADLINE_REPORTS, standard_reports
+from tillroll.reports.customers import customer_totals
+from tillroll.reports.shapes import breakdown
+from tillroll.reports.suite import HEADLINE_REPORTS, SharedScans, standard_reports
 from tillroll.sources import tables
 from tillroll.sources.schemas import MONEY_TOTAL
+from tillroll.sources.scratch import cached, scratch_scope
 
 # The reports of the advanced phase, each with the column that its control total sums.
 ADVANCED_REPORTS = {
@@ -34,21 +37,55 @@ def _as_figures(name: str, report: DataFrame) -> DataFrame:
     ).unpivot(["report", "label"], measures, "measure", "figure")
 
 
+def key_insights(sales: DataFrame) -> DataFrame:
+    """The headline reports with a row per number: `report`, `label` (the row's key, or 'all'), `measure`, `figure`."""
+    scans = SharedScans(sales)
+    results = run_concurrently(sales.sparkSession, [partial(scans.run, report) for report in HEADLINE_REPORTS])
+    figures = (_as_figures(report.__name__, result) for report, result in zip(HEADLINE_REPORTS, results))
+    return reduce(DataFrame.unionByName, figures)
+
+
 def publish_key_insights(sales: DataFrame, table: str) -> DataFrame:
-    """Store the headline reports as one table with a row per number, and return it.
+    """Store `key_insights` as one table, and return it."""
+    with scratch_scope(sales.sparkSession):
+        return tables.publish(key_insights(sales), table).read()
+
+
+def restate_key_insights(old_sales: DataFrame, new_sales: DataFrame, table: str) -> DataFrame:
+    """Store how each of the `key_insights` differs between two cleaned tables, and return that.
 
-    Its columns are `report`, `label` (the report row's key, or 'all'), `measure` and `figure`.
+    `status` is 'added' or 'removed' for a figure that only one of them has, and otherwise 'changed' or 'unchanged'.
     """
-    figures = (_as_figures(report.__name__, report(sales)) for report in HEADLINE_REPORTS)
-    return tables.publish(reduce(DataFrame.unionByName, figures), table).read()
+    spark, old, new = old_sales.sparkSession, F.col("old_figure"), F.col("new_figure")
+    status = (
+        F.when(F.col("only_new"), "added")
+        .when(~F.col("in_new"), "removed")
+        .when(old.eqNullSafe(new), "unchanged")
+        .otherwise("changed")
+    )
+    with scratch_scope(spark):
+        before, after = run_concurrently(spark, [partial(key_insights, sales) for sales in (old_sales, new_sales)])
+        paired = breakdown(
+            before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True))),
+            "report",
+            "label",
+            "measure",
+            old_figure=F.max(F.when(~F.col("is_new"), F.col("figure"))),
+            new_figure=F.max(F.when(F.col("is_new"), F.col("figure"))),
+            only_new=F.bool_and("is_new"),
+            in_new=F.bool_or("is_new"),
+        )
+        compared = paired.withColumns({"difference": (new - old).cast(MONEY_TOTAL), "status": status})
+        return tables.publish(compared.drop("only_new", "in_new"), table).read()
 
 
 def publish_advanced_analysis(sales: DataFrame, output: str, as_of: date | None = None) -> DataFrame:
     """Store each of `ADVANCED_REPORTS` as a table under `output`, and return their stored control totals."""
-    reports = standard_reports(as_of)
+    spark, reports, scans = sales.sparkSession, standard_reports(as_of), SharedScans(sales)
 
     def store(name: str) -> DataFrame:
-        return tables.publish(reports[name](sales), f"{output}/{name}").read()
+        return tables.publish(scans.run(reports[name]), f"{output}/{name}").read()
 
-    stored = run_concurrently(sales.sparkSession, [partial(store, name) for name in ADVANCED_REPORTS])
+    with scratch_scope(spark), cached(customer_totals(sales)):
+        stored = run_concurrently(spark, [partial(store, name) for name in ADVANCED_REPORTS])
     return control_totals(dict(zip(ADVANCED_REPORTS, stored)).__getitem__, ADVANCED_REPORTS)

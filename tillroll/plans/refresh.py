@@ -1,106 +1,101 @@
-"""A cleaned table that takes in deliveries of new sales and always equals a full rebuild.
+"""Taking deliveries of new sales into a stored cleaned table, so that it always equals a full rebuild.
 
-A delivery can change any old row: it may repeat its id, move the fences past its amount, or change the mean
-age, the donor region and its customer's totals. So each version also stores what cleaning would forget:
-the outliers, the ids already dropped, which regions were filled, and the messages already applied.
-
-The raw history is never read again. Only the delivery is counted by id, and only the customers that it affects
-are totalled again, so the stored rows are rewritten without a shuffle as long as those fit a broadcast.
+What is written follows the size of the delivery. Of the history, only a few narrow columns are read: to find the rows
+whose ids the delivery repeats and, if the fences move, the rows that they pass.
 """
 
-from dataclasses import asdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import duplicates, features
+from tillroll.functions.rules import as_flag
+from tillroll.operators import duplicates
 from tillroll.operators.lookups import join_lookup
-from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, measure_raw_sales, prepare_rows
+from tillroll.operators.outliers import Fences
+from tillroll.plans import cleaned_table
+from tillroll.plans.cleaned_table import AMOUNTS, CUSTOMERS, DROPPED_IDS, MESSAGE_IDS
+from tillroll.plans.cleaning import AmountLimits, Fills, Statistics
+from tillroll.reports.shapes import breakdown
 from tillroll.sources import tables
-from tillroll.sources.scratch import materialize
-
-_OUTLIERS = "outliers"
-_DROPPED_IDS = "dropped_ids"
-_MESSAGE_IDS = "message_ids"
-_REGION_FILLED = "region_filled"
-
-
-def _prepare(raw: DataFrame) -> DataFrame:
-    return prepare_rows(raw).withColumn(_REGION_FILLED, F.col("region").isNull())
-
-
-def _publish(survivors: DataFrame, fills: Fills, limits: AmountLimits, table: str, sides: dict[str, DataFrame]) -> None:
-    rows = in_cleaned_order(features.flag_amounts_from(fills.apply(survivors), limits.high_value))
-    tables.publish(rows, table, sides=sides, notes=asdict(fills))
+from tillroll.sources.changes import MAX_CHANGES, due_for_merge, newest_per_key, numbered, stacked
+from tillroll.sources.schemas import MONEY_TOTAL, SchemaMismatch
+from tillroll.sources.scratch import materialize, scratch_scope
+
+_ID = "transaction_id"
+_NARROW = [_ID, "customer_id", "transaction_amount"]
+
+
+def _passed_by_fences(old: Fences, new: Fences) -> Column:
+    """The amounts that change sides, led by plain ranges with which Parquet can skip pages."""
+    amount = F.col("transaction_amount")
+    changes_side = old.is_outlier() != new.is_outlier()
+    if None in (old.low, new.low):
+        return changes_side
+    return (amount.between(*sorted([old.low, new.low])) | amount.between(*sorted([old.high, new.high]))) & changes_side
+
+
+def _new_totals(moves: DataFrame, live: Sequence[tables.Version]) -> DataFrame:
+    """The totals of the customers whose rows join the cleaned ones, with `sign` 1, or leave them, with -1."""
+    sign, amount = F.col("sign"), F.col("transaction_amount")
+    gains = breakdown(
+        moves.dropna(subset="customer_id"),
+        "customer_id",
+        row_count=F.sum(sign),
+        purchase_count=F.sum(sign * as_flag(F.col(_ID).isNotNull())),
+        amount_count=F.sum(sign * as_flag(amount.isNotNull())),
+        total_spent=F.sum(sign * amount).cast(MONEY_TOTAL),
+    )
+    gains = materialize(gains, "customer-gains")
+    theirs = join_lookup(numbered(live, CUSTOMERS), gains.select("customer_id"), "customer_id", "left_semi")
+    return breakdown(
+        newest_per_key(theirs, "customer_id").unionByName(gains),
+        "customer_id",
+        **{name: F.sum(name) for name in ("row_count", "purchase_count", "amount_count")},
+        total_spent=F.when(F.sum("amount_count") > 0, F.sum("total_spent")).cast(MONEY_TOTAL),
+    )
 
 
-def create_refreshable_table(raw: DataFrame, table: str) -> None:
-    """Store the cleaned rows of `raw` as `table`, ready for `apply_delivery`."""
-    fills, census, limits = measure_raw_sales(raw)
-    is_outlier = limits.fences.is_outlier()
-    listed = duplicates.without_ids(raw.where(~is_outlier), census.repeated)
-    survivors = _prepare(features.add_customer_features(listed, census.unique.where(~is_outlier)))
-    sides = {
-        _OUTLIERS: _prepare(duplicates.without_ids(raw.where(is_outlier), census.repeated)),
-        _DROPPED_IDS: census.repeated.select("transaction_id"),
-        _MESSAGE_IDS: raw.sparkSession.range(0).toDF("message_id"),
-    }
-    _publish(survivors, fills, limits, table, sides)
+def _add_version(arrivals: DataFrame, live: Sequence[tables.Version], table: str) -> None:
+    stored, before = cleaned_table.candidates(live).select(_NARROW), Statistics.from_notes(live[-1].notes)
+    arrived = materialize(breakdown(arrivals.dropna(subset=_ID), _ID, copies=F.count("*")), "arrived-ids")
+    known = stored.withColumn("sign", F.lit(-1)).unionByName(stacked(live, DROPPED_IDS), allowMissingColumns=True)
+    met = materialize(join_lookup(known, arrived.select(_ID), _ID, "left_semi", hot_keys=False), "ids-met-again")
+    all_copies = arrived.unionByName(met.select(_ID, F.lit(1).alias("copies")))
+    repeated = materialize(breakdown(all_copies, _ID, copies=F.sum("copies")).where("copies > 1"), "repeated-ids")
+    accepted = duplicates.without_ids(arrivals.drop("message_id", "sent_at"), repeated)
 
+    moves = met.dropna(subset="sign").unionByName(accepted.select(*_NARROW, F.lit(1).alias("sign")))
+    amounts = cleaned_table.total_amounts(moves.withColumnRenamed("sign", "count"))
+    limits = AmountLimits.measure(cleaned_table.total_amounts(stacked(live, AMOUNTS).unionByName(amounts)))
+    moves = moves.where(~limits.fences.is_outlier())
+    if limits.fences != before.limits.fences:
+        passed = stored.where(_passed_by_fences(before.limits.fences, limits.fences))
+        moves = moves.unionByName(passed.withColumn("sign", F.when(limits.fences.is_outlier(), -1).otherwise(1)))
 
-def _stored_candidates(stored: tables.Version) -> DataFrame:
-    """The stored rows and outliers with their regions unfilled again; `was_listed` tells them apart."""
-    listed = stored.read().withColumns(
-        {"region": F.when(~F.col(_REGION_FILLED), F.col("region")), "was_listed": F.lit(True)}
-    )
-    return listed.unionByName(stored.read(_OUTLIERS).withColumn("was_listed", F.lit(False)), allowMissingColumns=True)
-
-
-def _clashing_ids(arrivals: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """The ids of the delivery that repeat within it or are already known, with their `copies` so far."""
-    arrived = arrivals.dropna(subset="transaction_id").groupBy("transaction_id").count()
-    known = known_ids.dropna().join(arrived, "transaction_id", "left_semi").withColumn("count", F.lit(1))
-    copies = arrived.unionByName(known).groupBy("transaction_id").agg(F.sum("count").alias("copies"))
-    return materialize(copies.where(F.col("copies") > 1), "clashing-ids")
-
-
-def _standings(candidates: DataFrame, clashing: DataFrame) -> DataFrame:
-    """A stored table of the few columns that the statistics need, and whether the row's id `clashes`."""
-    narrow = candidates.select("transaction_id", "customer_id", "transaction_amount", "was_listed")
-    marked = join_lookup(narrow, clashing.withColumn("clashes", F.lit(True)), "transaction_id", rows_per_key="copies")
-    return materialize(marked.fillna(False, "clashes"), "standings")
-
-
-def apply_delivery(messages: DataFrame, table: str) -> None:
-    """Bring `table` up to date with feed messages. A message counts once, however often it is applied."""
-    stored = tables.latest(messages.sparkSession, table)
-    applied_ids, dropped_ids = stored.read(_MESSAGE_IDS), stored.read(_DROPPED_IDS)
-    unseen = messages.dropDuplicates(["message_id"]).join(applied_ids, "message_id", "left_anti")
-    arrivals = materialize(unseen, "new-messages")
-    if arrivals.isEmpty():
-        return
-
-    old = _stored_candidates(stored)
-    new = _prepare(arrivals.drop("message_id", "sent_at"))
-    clashing = _clashing_ids(arrivals, old.select("transaction_id").unionByName(dropped_ids))
-    candidates = old.unionByName(new.withColumn("was_listed", F.lit(False)), allowMissingColumns=True)
-
-    standings = _standings(candidates, clashing)
-    limits = AmountLimits.measure(standings.where(~F.col("clashes")))
-    is_outlier = limits.fences.is_outlier()
-    is_listed = ~F.col("clashes") & ~is_outlier
-    affected = standings.where(is_listed != F.col("was_listed")).select("customer_id").distinct()
-
-    unique = duplicates.without_ids(candidates.drop("was_listed"), clashing)
-    survivors = features.update_customer_features(unique.where(~is_outlier), standings.where(is_listed), affected)
     sides = {
-        _OUTLIERS: duplicates.without_ids(candidates.where(is_outlier).select(new.columns), clashing),
-        _DROPPED_IDS: dropped_ids.unionByName(clashing.select("transaction_id")).distinct(),
-        _MESSAGE_IDS: applied_ids.unionByName(arrivals.select("message_id")),
+        DROPPED_IDS: repeated.select(_ID).join(met.where("sign IS NULL"), _ID, "left_anti"),
+        AMOUNTS: amounts,
+        CUSTOMERS: _new_totals(moves, live),
+        MESSAGE_IDS: arrivals.select("message_id"),
     }
-    _publish(survivors, Fills(**stored.notes) + Fills.measure(arrivals), limits, table, sides)
-
-
-def read_refreshed_sales(spark: SparkSession, table: str) -> DataFrame:
-    """The current cleaned rows, with the columns that `clean_sales` gives."""
-    return tables.read_table(spark, table).drop(_REGION_FILLED)
+    notes = {**live[-1].notes, **Statistics(before.fills + Fills.measure(arrivals), limits).to_notes()}
+    tables.publish(cleaned_table.as_candidates(accepted), table, sides=sides, notes=notes, builds_on=live)
+
+
+def apply_delivery(messages: DataFrame, table: str, max_changes: int = MAX_CHANGES) -> None:
+    """Bring a cleaned `table` up to date with feed messages. A message counts once, however often it is applied.
+
+    Beyond `max_changes` deliveries, the smaller ones are merged.
+    """
+    spark = messages.sparkSession
+    live = tables.live_versions(spark, table)
+    if not cleaned_table.is_cleaned_table(spark, table):
+        raise SchemaMismatch(f"{table} was not stored by a cleaning job")
+    with scratch_scope(spark):
+        unseen = messages.dropDuplicates(["message_id"]).join(stacked(live, MESSAGE_IDS), "message_id", "left_anti")
+        arrivals = materialize(unseen, "new-messages")
+        if not arrivals.isEmpty():
+            _add_version(arrivals, live, table)
+    if (first := due_for_merge(tables.live_versions(spark, table), max_changes)) is not None:
+        cleaned_table.compact(spark, table, first)

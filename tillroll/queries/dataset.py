@@ -1,4 +1,9 @@
-"""The layout of a data folder. Each Parquet table in it may be one file or a folder of files."""
+"""Where a query finds its sales.
+
+`data_dir` is usually a folder of the input tables named below, each one file or a folder of files. It may also be a
+table that an earlier job has stored: a cleaned table for anything that reads cleaned sales, or corrected or validated
+raw sales for anything that reads raw ones. That is how jobs are chained.
+"""
 
 import hashlib
 import threading
@@ -6,9 +11,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.analysis import ensure_cleaned
+from tillroll.plans.analysis import up_to_date
+from tillroll.plans.cleaned_table import is_cleaned_table, read_cleaned_sales
+from tillroll.plans.cleaning import clean_sales
+from tillroll.plans.corrections import read_corrected_sales
+from tillroll.sources import schemas, tables
+from tillroll.sources.files import Location
 from tillroll.sources.inputs import read_raw_sales
-from tillroll.sources.scratch import scratch_path, scratch_root
+from tillroll.sources.scratch import scratch_path, scratch_root, scratch_scope
 
 RAW_SALES = "sales_data.parquet"
 UNTYPED_SALES = "sales_untyped.parquet"
@@ -16,23 +26,38 @@ FEED = "sales_feed.parquet"
 CORRECTIONS = "sales_corrections.parquet"
 CSV_EXPORTS = "sales_csv"
 
-# The close of the reporting period: the day on which churn and recency are measured unless `as_of` is given.
+# The reporting period. Its close is the day on which churn and recency are measured unless `as_of` is given.
+PERIOD_START = date(2023, 1, 1)
 REPORTING_DATE = date(2024, 12, 31)
+# The close of the quarter that the feed adds.
+FEED_END = date(2025, 3, 31)
 
 _cleaning_lock = threading.Lock()
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's raw sales."""
-    return read_raw_sales(spark, f"{data_dir}/{RAW_SALES}")
+    """The raw sales."""
+    if not tables.find_latest(spark, data_dir):
+        return read_raw_sales(spark, f"{data_dir}/{RAW_SALES}")
+    stored = read_corrected_sales(spark, data_dir)
+    schemas.require_schema(stored, schemas.RAW_SALE)
+    return stored.select(schemas.RAW_SALE.names)
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's cleaned sales. An application stores them once, and again when the raw table changes."""
-    source = f"{data_dir}/{RAW_SALES}"
-    table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    """The cleaned sales. Unless they are stored, an application cleans them once, and again if the raw ones change."""
+    if is_cleaned_table(spark, data_dir):
+        return read_cleaned_sales(spark, data_dir)
+    stored = tables.find_latest(spark, data_dir)
+    inputs = {"source": stored.name if stored else Location(spark, f"{data_dir}/{RAW_SALES}").signature()}
+    table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+    def write(notes: dict) -> tables.Version:
+        with scratch_scope(spark):
+            return tables.publish(clean_sales(raw_sales(spark, data_dir)), table, notes=notes)
+
     with _cleaning_lock:
-        return ensure_cleaned(spark, source, table).read()
+        return up_to_date(spark, table, inputs, write).read()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

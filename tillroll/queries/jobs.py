@@ -1,28 +1,46 @@
 """Batch jobs that store their results under `output`."""
 
 import uuid
+from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analysis, cleaning, corrections, ingest, publishing, refresh, validation
+from tillroll.operators.ranges import Ranges, plausible_ranges
+from tillroll.plans import analysis, cleaned_table, cleaning, corrections, ingest, publishing, refresh, validation
 from tillroll.queries import dataset
 from tillroll.queries.dataset import REPORTING_DATE, cleaned_sales, output_folder, raw_sales
 from tillroll.reports import customers, dashboard
-from tillroll.reports.suite import standard_reports
-from tillroll.sources import inputs, tables
+from tillroll.reports.suite import SharedScans, run_report, standard_reports
+from tillroll.sources import catalog, inputs, tables
+
+# Sales, customers and revenue for each combination of the feature columns.
+FEATURE_BREAKDOWN = """
+    SELECT customer_segment, high_value_order, high_discount_flag, is_promotional, count(*) AS row_count,
+        count(DISTINCT customer_id) AS customer_count, sum(transaction_amount) AS total_amount,
+        sum(net_revenue) AS total_net_revenue
+    FROM {table}
+    GROUP BY ALL
+"""
+
+
+def _new_table_name() -> str:
+    return f"cleaned_sales_{uuid.uuid4().hex[:12]}"
 
 
 def run_sales_analysis(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Clean the raw sales once and store all 44 standard reports, resuming after a stop."""
+    if cleaned_table.is_cleaned_table(spark, data_dir):
+        return analysis.store_standard_reports(spark, data_dir, output_folder(spark, output), as_of)
     return analysis.run_sales_analysis(spark, f"{data_dir}/{dataset.RAW_SALES}", output_folder(spark, output), as_of)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw sales into a stored table."""
-    return cleaning.store_cleaned_sales(raw_sales(spark, data_dir), output_folder(spark, output))
+    return cleaned_table.store_cleaned_sales(raw_sales(spark, data_dir), output_folder(spark, output))
 
 
 def audit_removed_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,8 +52,55 @@ def write_cleaned_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, table_name: str | None = None
 ) -> DataFrame:
     """Store the cleaned sales as a new catalog table, and return its monthly control totals."""
-    name = table_name or f"cleaned_sales_{uuid.uuid4().hex[:12]}"
-    return ingest.write_cleaned_sales(cleaned_sales(spark, data_dir), name, output_folder(spark, output))
+    name, folder = table_name or _new_table_name(), output_folder(spark, output)
+    catalog.require_free_name(spark, name, folder)
+    return ingest.write_cleaned_sales(cleaned_sales(spark, data_dir), name, folder)
+
+
+def query_named_table(
+    spark: SparkSession,
+    data_dir: str | None,
+    stored: str | None = None,
+    table_name: str | None = None,
+    sql: str | None = None,
+) -> DataFrame:
+    """Answer SQL from a table that `write_cleaned_sales` has stored, also in an earlier application.
+
+    `stored` is that job's output. Without it the table is written first. By default, the feature columns are totalled.
+    """
+    name = table_name or (_new_table_name() if stored is None else "cleaned_sales")
+    if stored is None:
+        stored = output_folder(spark, None)
+        write_cleaned_sales(spark, data_dir, stored, name)
+    return catalog.query_named_table(spark, name, stored, sql or FEATURE_BREAKDOWN.format(table=name.split(".")[-1]))
+
+
+def report_from_stored_table(
+    spark: SparkSession,
+    data_dir: str | None,
+    stored: str | None = None,
+    report: str = "churned_customers",
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run any standard report, with its parameters, on a stored cleaned table without cleaning again.
+
+    Without a `stored` table, the raw sales are cleaned and refreshed with the feed first. Unless `parameters` say
+    otherwise, churn is measured at the end of the feed.
+    """
+    if stored is None:
+        stored = output_folder(spark, None)
+        clean_sales(spark, data_dir, stored)
+        refresh.apply_delivery(inputs.read_feed(spark, f"{data_dir}/{dataset.FEED}"), stored)
+    defaults = {"as_of": dataset.FEED_END} if report == "churned_customers" else {}
+    return run_report(cleaned_table.read_cleaned_sales(spark, stored), report, **defaults | dict(parameters or {}))
+
+
+def quarantine_implausible_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, ranges: Ranges | None = None
+) -> DataFrame:
+    """Set aside the raw sales with impossible dates, ages, discounts and the like, and store the rest for cleaning."""
+    ranges = plausible_ranges(dataset.PERIOD_START, REPORTING_DATE) if ranges is None else ranges
+    return ingest.quarantine_implausible_sales(raw_sales(spark, data_dir), ranges, output_folder(spark, output))
 
 
 def read_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,13 +129,13 @@ def clean_untyped_sales(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def refresh_cleaned_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the feed's new messages to a cleaned table, which the first run builds from the raw sales."""
+    """Apply the feed's new messages to the cleaned table at `output`, which is built first if there is none."""
     table = output_folder(spark, output)
     feed = inputs.read_feed(spark, f"{data_dir}/{dataset.FEED}")
     if not tables.find_latest(spark, table):
-        refresh.create_refreshable_table(raw_sales(spark, data_dir), table)
+        cleaned_table.write_cleaned_table(raw_sales(spark, data_dir), table)
     refresh.apply_delivery(feed, table)
-    return refresh.read_refreshed_sales(spark, table)
+    return cleaned_table.read_cleaned_sales(spark, table)
 
 
 def merge_sales_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,6 +151,14 @@ def publish_key_insights(spark: SparkSession, data_dir: str, output: str | None
     return publishing.publish_key_insights(cleaned_sales(spark, data_dir), output_folder(spark, output))
 
 
+def restate_key_insights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the corrections, clean the corrected sales, and store how each headline figure changes."""
+    folder = output_folder(spark, output)
+    corrected = merge_sales_corrections(spark, data_dir, f"{folder}/corrected_sales").drop("correction_id")
+    restated = cleaned_table.store_cleaned_sales(corrected, f"{folder}/{analysis.CLEANED_TABLE}")
+    return publishing.restate_key_insights(cleaned_sales(spark, data_dir), restated, f"{folder}/comparison")
+
+
 def publish_advanced_analysis(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -97,8 +170,8 @@ def validate_report_totals(spark: SparkSession, data_dir: str, output: str | Non
     """Check that the revenue breakdowns add up: those of the analysis stored in `output`, or else fresh ones."""
     if output:
         return validation.validate_report_totals(lambda name: tables.read_table(spark, f"{output}/{name}"))
-    sales, reports = cleaned_sales(spark, data_dir), standard_reports()
-    return validation.validate_report_totals(lambda name: reports[name](sales))
+    scans, reports = SharedScans(cleaned_sales(spark, data_dir)), standard_reports()
+    return validation.validate_report_totals(lambda name: scans.run(reports[name]))
 
 
 def customer_profile(

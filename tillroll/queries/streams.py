@@ -9,56 +9,76 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries import dataset
 from tillroll.streaming import cleaned_sales, customer_value, daily_sales, duplicate_transactions, suspicious_customers
-from tillroll.streaming.feed import Feed
+from tillroll.streaming.feed import MAX_BATCH_BYTES, Feed
 
 
-def _feed(spark: SparkSession, data_dir: str, interval: str | None) -> Feed:
-    return Feed(spark, f"{data_dir}/{dataset.FEED}", interval)
+def _feed(spark: SparkSession, data_dir: str, interval: str | None, max_batch_bytes: int) -> Feed:
+    return Feed(spark, f"{data_dir}/{dataset.FEED}", interval, max_batch_bytes)
 
 
 def stream_clean_sales(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Clean arriving sales against the fills and thresholds of the history."""
     folder = dataset.output_folder(spark, output)
     history = partial(dataset.raw_sales, spark, data_dir)
-    cleaned_sales.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
+    cleaned_sales.start(_feed(spark, data_dir, interval, max_batch_bytes), history, folder).awaitTermination()
     return cleaned_sales.read(spark, folder)
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep revenue per day current, late sales included."""
     folder = dataset.output_folder(spark, output)
-    daily_sales.start(_feed(spark, data_dir, interval), folder).awaitTermination()
+    daily_sales.start(_feed(spark, data_dir, interval, max_batch_bytes), folder).awaitTermination()
     return daily_sales.read(spark, folder)
 
 
 def stream_customer_value(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each customer's lifetime value and frequency segment current."""
     folder = dataset.output_folder(spark, output)
     history = partial(dataset.cleaned_sales, spark, data_dir)
-    customer_value.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
+    customer_value.start(_feed(spark, data_dir, interval, max_batch_bytes), history, folder).awaitTermination()
     return customer_value.read(spark, folder)
 
 
 def stream_suspicious_customers(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Run the fraud screen on arriving sales."""
     folder = dataset.output_folder(spark, output)
-    suspicious_customers.start(_feed(spark, data_dir, interval), folder).awaitTermination()
+    suspicious_customers.start(_feed(spark, data_dir, interval, max_batch_bytes), folder).awaitTermination()
     return suspicious_customers.read(spark, folder)
 
 
 def stream_duplicate_transactions(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Detect arriving sales whose transaction id is already known."""
     folder = dataset.output_folder(spark, output)
     history = partial(dataset.raw_sales, spark, data_dir)
-    duplicate_transactions.start(_feed(spark, data_dir, interval), history, folder).awaitTermination()
+    duplicate_transactions.start(_feed(spark, data_dir, interval, max_batch_bytes), history, folder).awaitTermination()
     return duplicate_transactions.read(spark, folder)

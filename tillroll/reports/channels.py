@@ -1,52 +1,51 @@
 """Where and how customers buy: cities, regions, store types and payment methods."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import revenue
 from tillroll.reports.shapes import breakdown, leaderboard
+from tillroll.reports.summaries import Measures
 
 
 def top_payment_method(sales: DataFrame, n: int = 1) -> DataFrame:
     """The `n` payment methods with the most sales."""
-    return leaderboard(sales, "payment_method", payment_count=F.count("*")).limit(n)
+    return leaderboard(sales, "payment_method", payment_count=Measures(sales).rows()).limit(n)
 
 
 def top_store_type(sales: DataFrame, n: int = 1) -> DataFrame:
     """The `n` store types with the most sales."""
-    return leaderboard(sales, "store_type", store_count=F.count("*")).limit(n)
+    return leaderboard(sales, "store_type", store_count=Measures(sales).rows()).limit(n)
 
 
 def top_cities_by_revenue(sales: DataFrame, n: int = 5) -> DataFrame:
     """The `n` cities with the highest revenue. 'Unknown' competes as a city."""
-    return leaderboard(sales, "city", total_sales=revenue()).limit(n)
+    return leaderboard(sales, "city", total_sales=Measures(sales).revenue()).limit(n)
 
 
 def city_revenue(sales: DataFrame) -> DataFrame:
     """All cities, ranked by revenue."""
-    return leaderboard(sales, "city", total_revenue=revenue())
+    return leaderboard(sales, "city", total_revenue=Measures(sales).revenue())
 
 
 def region_revenue(sales: DataFrame) -> DataFrame:
     """All regions, ranked by revenue. The donor region includes the sales that had none."""
-    return leaderboard(sales, "region", total_revenue=revenue())
+    return leaderboard(sales, "region", total_revenue=Measures(sales).revenue())
 
 
 def payment_method_revenue(sales: DataFrame) -> DataFrame:
     """All payment methods, ranked by revenue."""
-    return leaderboard(sales, "payment_method", total_revenue=revenue())
+    return leaderboard(sales, "payment_method", total_revenue=Measures(sales).revenue())
 
 
 def store_type_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per store type: in-store against online."""
-    return breakdown(sales, "store_type", total_revenue=revenue())
+    return breakdown(sales, "store_type", total_revenue=Measures(sales).revenue())
 
 
 def region_product_revenue(sales: DataFrame) -> DataFrame:
     """All products, ranked by revenue within each region."""
-    return leaderboard(sales, "region", "product_name", total_revenue=revenue())
+    return leaderboard(sales, "region", "product_name", total_revenue=Measures(sales).revenue())
 
 
 def region_store_product_revenue(sales: DataFrame) -> DataFrame:
     """All products, ranked by revenue within each region and store type."""
-    return leaderboard(sales, "region", "store_type", "product_name", total_revenue=revenue())
+    return leaderboard(sales, "region", "store_type", "product_name", total_revenue=Measures(sales).revenue())

@@ -20,6 +20,7 @@ from tillroll.functions.aggregates import (
     transactions,
 )
 from tillroll.functions.rules import FraudLimits
+from tillroll.operators.lookups import fits_broadcast
 from tillroll.operators.ranks import Ranking
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.schemas import MONEY_TOTAL
@@ -110,17 +111,23 @@ def top_customers(sales: DataFrame, share: float = TOP_SHARE) -> DataFrame:
     The "preferred" store type and payment method are the customer's greatest in code point order.
     `customer_profile` has the payment method that a customer uses most.
     """
-    totals = breakdown(
-        sales,
-        "customer_id",
-        total_spent=revenue(),
-        purchase_count=transactions(),
-        avg_order_value=average_order_value(),
+    totals = customer_totals(sales).select("customer_id", "total_spent", "purchase_count", "avg_order_value")
+    base = _CustomerBase(materialize(totals, "customer-spend"))
+    # Inside a struct, the null id joins like any other.
+    customer = F.struct("customer_id").alias("customer")
+    top = base.customers.where(base.is_top(share)).select("*", customer)
+
+    # A maximum of texts needs a sort, so it is taken over distinct habits and not over sales.
+    habits = sales.select(customer, "store_type", "payment_method")
+    if fits_broadcast(top.select("customer")):
+        habits = habits.join(F.broadcast(top.select("customer")), "customer", "left_semi")
+    preferences = breakdown(
+        habits.distinct(),
+        "customer",
         preferred_store_type=F.max("store_type"),
         preferred_payment_method=F.max("payment_method"),
     )
-    base = _CustomerBase(materialize(totals, "customer-spend"))
-    return _highest_first(base.customers.where(base.is_top(share)), "total_spent")
+    return _highest_first(top.join(preferences, "customer").drop("customer"), "total_spent")
 
 
 def churned_customers(sales: DataFrame, as_of: date | None = None, months: int = CHURN_MONTHS) -> DataFrame:

@@ -3,42 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import average_order_value, decimal_ratio, revenue, transactions
+from tillroll.functions.aggregates import decimal_ratio
 from tillroll.functions.bands import age_group
 from tillroll.reports.shapes import breakdown
+from tillroll.reports.summaries import AMOUNT, Measures, Summary
+
+BY_LOYALTY = Summary(("loyalty_points",), (AMOUNT, "loyalty_points"))
 
 
 def sales_by_gender(sales: DataFrame) -> DataFrame:
     """Transactions and revenue per gender."""
-    return breakdown(sales, "customer_gender", total_transactions=transactions(), total_sales=revenue())
+    of = Measures(sales)
+    return breakdown(sales, "customer_gender", total_transactions=of.transactions(), total_sales=of.revenue())
 
 
 def sales_by_age_group(sales: DataFrame) -> DataFrame:
     """Transactions and revenue per group of the recorded age, not the imputed one."""
+    of = Measures(sales)
     group = age_group(F.col("customer_age")).alias("age_group")
-    return breakdown(sales, group, total_transactions=transactions(), total_sales=revenue()).orderBy("age_group")
+    return breakdown(sales, group, total_transactions=of.transactions(), total_sales=of.revenue()).orderBy("age_group")
 
 
 def age_gender_distribution(sales: DataFrame) -> DataFrame:
     """The number of sales for each recorded age and gender."""
-    counts = breakdown(sales, "customer_age", "customer_gender", customer_count=F.count("*"))
+    counts = breakdown(sales, "customer_age", "customer_gender", customer_count=Measures(sales).rows())
     return counts.orderBy(F.asc_nulls_last("customer_age"), "customer_gender")
 
 
 def loyalty_points_distribution(sales: DataFrame) -> DataFrame:
     """The number of sales at each exact balance of loyalty points."""
-    return breakdown(sales, "loyalty_points", customer_count=F.count("*")).orderBy("loyalty_points")
+    return breakdown(sales, "loyalty_points", customer_count=Measures(sales).rows()).orderBy("loyalty_points")
 
 
 def loyalty_split(sales: DataFrame) -> DataFrame:
     """Transactions and order value of the sales with at least the mean balance, against the rest."""
-    points = F.col("loyalty_points")
-    # Balances are whole, so comparing with the mean rounded up is exact, and cheaper than with a decimal.
-    threshold = sales.agg(F.ceil(decimal_ratio(F.sum(points), F.count(points))).cast("int")).scalar()
-    category = F.when(points >= threshold, "High Loyalty").otherwise("Low Loyalty")
+    balances, points = BY_LOYALTY.of(sales), "loyalty_points"
+    of = Measures(balances)
+    threshold = balances.agg(decimal_ratio(of.total(points), of.count(points))).scalar()
+    category = F.when(F.col(points) >= threshold, "High Loyalty").otherwise("Low Loyalty")
     return breakdown(
-        sales.withColumn("loyalty_category", category),
+        balances.withColumn("loyalty_category", category),
         "loyalty_category",
-        total_transactions=transactions(),
-        avg_order_value=average_order_value(),
+        total_transactions=of.transactions(),
+        avg_order_value=of.order_value(),
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillroll.functions.aggregates import average_order_value, decimal_ratio, mean, revenue, transactions
+from tillroll.functions.aggregates import decimal_ratio, mean
 from tillroll.functions.bands import discount_range, discount_tier
 from tillroll.functions.rules import DISCOUNTED_AMOUNT_PLACES, discounted_amount, is_discounted
 from tillroll.reports.shapes import breakdown, leaderboard
+from tillroll.reports.summaries import DISCOUNTED_AMOUNT, Measures
 
 
 def _with_tier(sales: DataFrame) -> DataFrame:
@@ -17,44 +18,48 @@ def _with_tier(sales: DataFrame) -> DataFrame:
 def discount_impact(sales: DataFrame) -> DataFrame:
     """Revenue with and without a discount. Unknown and negative discounts count as none."""
     category = F.when(is_discounted(), "With Discount").otherwise("Without Discount")
-    return breakdown(sales, category.alias("discount_category"), total_sales=revenue())
+    return breakdown(sales, category.alias("discount_category"), total_sales=Measures(sales).revenue())
 
 
 def discount_cannibalization(sales: DataFrame) -> DataFrame:
     """Revenue and transactions of discounted sales against all others."""
+    of = Measures(sales)
     sale_type = F.when(is_discounted(), "Discounted").otherwise("Non-Discounted")
-    return breakdown(sales, sale_type.alias("sale_type"), total_sales=revenue(), total_transactions=transactions())
+    return breakdown(sales, sale_type.alias("sale_type"), total_sales=of.revenue(), total_transactions=of.transactions())
 
 
 def discount_response(sales: DataFrame) -> DataFrame:
     """Revenue, orders and order value at each exact discount, the smallest first."""
+    of = Measures(sales)
     return breakdown(
         sales,
         "discount_percent",
-        total_revenue=revenue(),
-        total_orders=transactions(),
-        avg_order_value=average_order_value(),
+        total_revenue=of.revenue(),
+        total_orders=of.transactions(),
+        avg_order_value=of.order_value(),
     ).orderBy(F.asc_nulls_last("discount_percent"))
 
 
 def discount_range_performance(sales: DataFrame) -> DataFrame:
     """The mean amount, number of sales and revenue of each discount range."""
+    of = Measures(sales)
     return breakdown(
         sales,
         discount_range(F.col("discount_percent")).alias("discount_range"),
-        avg_transaction_amount=mean("transaction_amount"),
-        transaction_count=F.count("*"),
-        total_revenue=revenue(),
+        avg_transaction_amount=of.mean("transaction_amount"),
+        transaction_count=of.rows(),
+        total_revenue=of.revenue(),
     ).orderBy("discount_range")
 
 
 def discount_tier_net_revenue(sales: DataFrame) -> DataFrame:
     """Discount tiers, ranked by the mean amount that a sale brings in after its discount."""
+    of = Measures(sales)
     return leaderboard(
         _with_tier(sales),
         "discount_tier",
-        avg_revenue_after_discount=mean(discounted_amount(), DISCOUNTED_AMOUNT_PLACES),
-        transaction_count=F.count("*"),
+        avg_revenue_after_discount=of.mean(DISCOUNTED_AMOUNT, DISCOUNTED_AMOUNT_PLACES),
+        transaction_count=of.rows(),
     )
 
 

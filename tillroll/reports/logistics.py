@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillroll.functions.aggregates import average_order_value, correlation, mean, rounded_mean, transactions
+from tillroll.functions.aggregates import correlation
 from tillroll.functions.bands import shipping_band
 from tillroll.reports.shapes import breakdown, leaderboard
+from tillroll.reports.summaries import Measures
 
 
 def orders_by_shipping_band(sales: DataFrame, low: int = 50, high: int = 100) -> DataFrame:
     """Orders and order value at low, medium and high shipping cost."""
+    of = Measures(sales)
     band = shipping_band(F.col("shipping_cost"), low, high).alias("shipping_cost_category")
-    return breakdown(sales, band, total_orders=transactions(), avg_order_value=average_order_value())
+    return breakdown(sales, band, total_orders=of.transactions(), avg_order_value=of.order_value())
 
 
 def order_value_by_shipping_band(sales: DataFrame, low: int = 50, high: int = 100) -> DataFrame:
@@ -25,32 +27,33 @@ def order_value_by_shipping_band(sales: DataFrame, low: int = 50, high: int = 10
 
 def avg_shipping_cost(sales: DataFrame) -> DataFrame:
     """One row: the mean shipping cost."""
-    return breakdown(sales, avg_shipping_cost=mean("shipping_cost"))
+    return breakdown(sales, avg_shipping_cost=Measures(sales).mean("shipping_cost"))
 
 
 def avg_delivery_time(sales: DataFrame) -> DataFrame:
     """One row: the mean delivery time in days."""
-    return breakdown(sales, avg_delivery_time=mean("delivery_time_days"))
+    return breakdown(sales, avg_delivery_time=Measures(sales).mean("delivery_time_days"))
 
 
 def feedback_by_delivery_time(sales: DataFrame) -> DataFrame:
     """The mean score at each delivery time, the fastest first."""
-    scores = breakdown(sales, "delivery_time_days", avg_feedback_score=mean("feedback_score"))
+    scores = breakdown(sales, "delivery_time_days", avg_feedback_score=Measures(sales).mean("feedback_score"))
     return scores.orderBy("delivery_time_days")
 
 
 def feedback_distribution(sales: DataFrame) -> DataFrame:
     """The number of sales with each score, the lowest first."""
-    return breakdown(sales, "feedback_score", row_count=F.count("*")).orderBy("feedback_score")
+    return breakdown(sales, "feedback_score", row_count=Measures(sales).rows()).orderBy("feedback_score")
 
 
 def slowest_delivery_regions(sales: DataFrame, n: int = 10) -> DataFrame:
     """The `n` regions with the longest mean delivery time, and their mean score."""
+    of = Measures(sales)
     return leaderboard(
         sales,
         "region",
-        avg_delivery_days=mean("delivery_time_days"),
-        avg_feedback_score=rounded_mean("feedback_score", DecimalType(12, 2)),
+        avg_delivery_days=of.mean("delivery_time_days"),
+        avg_feedback_score=of.rounded_mean("feedback_score", DecimalType(12, 2)),
     ).limit(n)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import returns, revenue, rounded_mean, rounded_ratio, transactions
+from tillroll.functions.aggregates import rounded_ratio
 from tillroll.reports.shapes import breakdown
+from tillroll.reports.summaries import Measures
 from tillroll.sources.schemas import MONEY_TOTAL, PERCENT
 
 
@@ -13,25 +14,28 @@ def revenue_summary(sales: DataFrame) -> DataFrame:
 
     Revenue per transaction is not the mean amount: a sale without an id adds to the revenue only.
     """
+    of = Measures(sales)
     return breakdown(
         sales,
-        total_revenue=revenue(),
-        total_transactions=transactions(),
-        avg_order_value=rounded_ratio(revenue(), transactions(), MONEY_TOTAL),
-        avg_discount_applied=rounded_mean("discount_percent", PERCENT),
+        total_revenue=of.revenue(),
+        total_transactions=of.transactions(),
+        avg_order_value=rounded_ratio(of.revenue(), of.transactions(), MONEY_TOTAL),
+        avg_discount_applied=of.rounded_mean("discount_percent", PERCENT),
     )
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Revenue per calendar day, in date order. Days without sales are absent."""
-    return breakdown(sales, "transaction_date", daily_sales=revenue()).orderBy(F.asc_nulls_last("transaction_date"))
+    days = breakdown(sales, "transaction_date", daily_sales=Measures(sales).revenue())
+    return days.orderBy(F.asc_nulls_last("transaction_date"))
 
 
 def return_rate(sales: DataFrame) -> DataFrame:
     """One row: the returned sales, all sales, and the first as a percentage of the second."""
+    of = Measures(sales)
     return breakdown(
         sales,
-        total_returns=returns(),
-        total_orders=F.count("*"),
-        return_percentage=rounded_ratio(100 * returns(), F.count("*"), PERCENT),
+        total_returns=of.returns(),
+        total_orders=of.rows(),
+        return_percentage=rounded_ratio(100 * of.returns(), of.rows(), PERCENT),
     )

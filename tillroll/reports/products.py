@@ -5,29 +5,31 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import decimal_ratio, mean, returns, revenue, transactions
+from tillroll.functions.aggregates import decimal_ratio, returns, transactions
 from tillroll.reports.shapes import breakdown, leaderboard
+from tillroll.reports.summaries import Measures, Summary
 from tillroll.sources.schemas import MONEY_TOTAL
+from tillroll.sources.scratch import materialize
 
 
 def top_products_by_units(sales: DataFrame, n: int = 5) -> DataFrame:
     """The `n` products with the most units sold, net of negative quantities."""
-    return leaderboard(sales, "product_name", total_units_sold=F.sum("quantity")).limit(n)
+    return leaderboard(sales, "product_name", total_units_sold=Measures(sales).total("quantity")).limit(n)
 
 
 def product_revenue(sales: DataFrame) -> DataFrame:
     """All products, ranked by revenue."""
-    return leaderboard(sales, "product_name", total_revenue=revenue())
+    return leaderboard(sales, "product_name", total_revenue=Measures(sales).revenue())
 
 
 def product_units(sales: DataFrame) -> DataFrame:
     """All products, ranked by units sold."""
-    return leaderboard(sales, "product_name", total_quantity=F.sum("quantity"))
+    return leaderboard(sales, "product_name", total_quantity=Measures(sales).total("quantity"))
 
 
 def product_avg_discount(sales: DataFrame) -> DataFrame:
     """All products, ranked by their mean discount. Every sale weighs the same."""
-    return leaderboard(sales, "product_name", avg_discount=mean("discount_percent"))
+    return leaderboard(sales, "product_name", avg_discount=Measures(sales).mean("discount_percent"))
 
 
 def slow_moving_products(sales: DataFrame, n: int = 10) -> DataFrame:
@@ -35,9 +37,11 @@ def slow_moving_products(sales: DataFrame, n: int = 10) -> DataFrame:
 
     Few products fall below so low a bar; `below_average_products` compares with the average product instead.
     """
-    units_per_sale = sales.agg(decimal_ratio(F.sum("quantity"), F.count("quantity"))).scalar()
+    products = Summary(("product_name",), ("quantity",)).of(sales)
+    of = Measures(products)
+    units_per_sale = products.agg(decimal_ratio(of.total("quantity"), of.count("quantity"))).scalar()
     return (
-        breakdown(sales, "product_name", total_sold=F.sum("quantity"), total_transactions=transactions())
+        breakdown(products, "product_name", total_sold=of.total("quantity"), total_transactions=of.transactions())
         .where(F.col("total_sold") < units_per_sale)
         .orderBy("total_sold", "product_name")
         .limit(n)
@@ -53,6 +57,7 @@ def below_average_products(sales: DataFrame) -> DataFrame:
         total_transactions=transactions(),
         last_sale_date=F.max("transaction_date"),
     )
+    products = materialize(products, "product-units")
     units_per_product = products.agg(decimal_ratio(F.sum("total_sold"), F.count("total_sold"))).scalar()
     return products.where(F.col("total_sold") < units_per_product)
 

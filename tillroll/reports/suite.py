@@ -1,5 +1,7 @@
 """The standard set of 44 reports that a full analysis stores."""
 
+import inspect
+import threading
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -7,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.reports import baskets, channels, customers, demographics, discounts, logistics, overview, products
+from tillroll.reports.summaries import AMOUNT, DISCOUNTED_AMOUNT, Summary
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -62,8 +65,91 @@ _DETAILED_REPORTS: tuple[Report, ...] = (
     logistics.shipping_feedback_correlation,
 )
 
+# Each summary, and the reports that can be made from it.
+_SUMMARIES: dict[Summary, tuple[Report, ...]] = {
+    Summary(("region", "store_type", "product_name"), (AMOUNT, "quantity", "discount_percent")): (
+        products.top_products_by_units,
+        products.product_revenue,
+        products.product_units,
+        products.product_avg_discount,
+        products.slow_moving_products,
+        channels.top_store_type,
+        channels.store_type_revenue,
+        channels.region_revenue,
+        channels.region_product_revenue,
+        channels.region_store_product_revenue,
+    ),
+    Summary(("city", "payment_method"), (AMOUNT,)): (
+        channels.top_cities_by_revenue,
+        channels.city_revenue,
+        channels.top_payment_method,
+        channels.payment_method_revenue,
+    ),
+    Summary(("transaction_date", "discount_percent"), (AMOUNT, DISCOUNTED_AMOUNT, "discount_percent", "return_flag")): (
+        overview.revenue_summary,
+        overview.daily_sales,
+        overview.return_rate,
+        discounts.discount_impact,
+        discounts.discount_response,
+        discounts.discount_cannibalization,
+        discounts.discount_range_performance,
+        discounts.discount_tier_net_revenue,
+    ),
+    Summary(("customer_age", "customer_gender"), (AMOUNT,)): (
+        demographics.sales_by_gender,
+        demographics.sales_by_age_group,
+        demographics.age_gender_distribution,
+    ),
+    demographics.BY_LOYALTY: (demographics.loyalty_points_distribution, demographics.loyalty_split),
+    Summary(("shipping_cost",), (AMOUNT, "shipping_cost")): (
+        logistics.order_value_by_shipping_band,
+        logistics.orders_by_shipping_band,
+        logistics.avg_shipping_cost,
+    ),
+    Summary(("region", "delivery_time_days", "feedback_score"), ("delivery_time_days", "feedback_score")): (
+        logistics.avg_delivery_time,
+        logistics.feedback_by_delivery_time,
+        logistics.feedback_distribution,
+        logistics.slowest_delivery_regions,
+    ),
+}
+
 
 def standard_reports(as_of: date | None = None) -> dict[str, partial[DataFrame]]:
     """Each standard report by name, bound to its parameters. Churn is measured on `as_of`, or today."""
     reports = {report.__name__: partial(report) for report in (*_DETAILED_REPORTS, *HEADLINE_REPORTS)}
     return {**reports, "churned_customers": partial(customers.churned_customers, as_of=as_of)}
+
+
+class UnknownReport(ValueError):
+    """There is no standard report of that name, or it takes no such parameter."""
+
+
+def run_report(sales: DataFrame, name: str, **parameters) -> DataFrame:
+    """The standard report `name` over cleaned sales."""
+    reports = standard_reports()
+    if name not in reports:
+        raise UnknownReport(f"there is no report {name!r}; the reports are {', '.join(sorted(reports))}")
+    if unknown := parameters.keys() - list(inspect.signature(reports[name]).parameters)[1:]:
+        raise UnknownReport(f"{name} takes no {', '.join(sorted(unknown))}")
+    return reports[name](sales, **parameters)
+
+
+class SharedScans:
+    """Runs many reports over the same sales, also side by side, making each summary once and only if it is needed."""
+
+    def __init__(self, sales: DataFrame):
+        self._sales = sales
+        self._stored: dict[Summary, DataFrame] = {}
+        self._locks = {summary: threading.Lock() for summary in _SUMMARIES}
+
+    def run(self, report: Report) -> DataFrame:
+        """The same as `report(sales)`. The report may be bound to parameters."""
+        function = report.func if isinstance(report, partial) else report
+        summary = next((summary for summary, served in _SUMMARIES.items() if function in served), None)
+        if summary is None:
+            return report(self._sales)
+        with self._locks[summary]:
+            if summary not in self._stored:
+                self._stored[summary] = summary.of(self._sales)
+        return report(self._stored[summary])

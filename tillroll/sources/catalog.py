@@ -1,23 +1,54 @@
-"""Named tables that SQL can query."""
+"""Named tables that SQL can query. A name is committed with its rows in a folder, so it needs no metastore to last."""
 
-import uuid
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources import tables
 
 
 class TableExists(FileExistsError):
-    """The catalog already has a table of that name."""
+    """The folder or the session's catalog already has a table of that name."""
+
+
+class BadTableName(ValueError):
+    """The name is not a plain SQL identifier."""
+
+
+def _path(name: str, folder: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
+        raise BadTableName(name)
+    return f"{folder}/{name.lower()}"
+
+
+def require_free_name(spark: SparkSession, name: str, folder: str) -> None:
+    """Raise `TableExists` if the name is taken, in any spelling of its case."""
+    if tables.find_latest(spark, _path(name, folder)) or spark.catalog.tableExists(name):
+        raise TableExists(name)
 
 
 def create_named_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store `rows` under `folder` as the new catalog table `name`, and return that table.
+    """Store `rows` under `folder` as the new table `name`, register it, and return it.
 
-    The name is registered only after all files are written, so a stopped write leaves no table behind, and
-    every attempt has its own subfolder, so it does not block the next one either.
+    The name is committed only after all files are written, so a stopped write leaves no table behind and does not
+    block the next one.
     """
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
-        raise TableExists(name)
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
+    require_free_name(rows.sparkSession, name, folder)
+    tables.publish(rows, _path(name, folder))
+    return register_named_table(rows.sparkSession, name, folder)
+
+
+def register_named_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Enter a table that any application has stored under `folder` in this session's catalog, and return it."""
+    stored = tables.latest(spark, _path(name, folder))
+    return spark.catalog.createTable(name, path=stored.path(), source="parquet", schema=stored.read().schema)
+
+
+def query_named_table(spark: SparkSession, name: str, folder: str, sql: str) -> DataFrame:
+    """Answer a query that calls the table stored under `folder` by its `name`, without any database before it.
+
+    The name holds within this statement alone, whatever the catalog has. Only a query can stand in that place, so the
+    statement cannot change the table.
+    """
+    files = tables.latest(spark, _path(name, folder)).path().replace("`", "``")
+    return spark.sql(f"WITH `{name.split('.')[-1]}` AS (TABLE parquet.`{files}`) (\n{sql.strip().rstrip(';')}\n)")

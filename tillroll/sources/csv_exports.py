@@ -5,6 +5,7 @@ Spark's CSV source is lenient in ways that corrupt sales: it accepts an unclosed
 over tasks, and a line reaches `from_csv` only if it has exactly the declared form.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillroll.functions.parsing import text_form
+from tillroll.sources.files import Location
 from tillroll.sources.schemas import EXPORTED_SALE
 from tillroll.sources.scratch import materialize
 
@@ -19,6 +21,12 @@ from tillroll.sources.scratch import materialize
 _TEXT_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # No line holds a line feed, so giving it the parser's other special roles keeps CR and NUL as plain text.
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
+# What job committers and file systems leave beside the data.
+_MARKER_FILE = re.compile(r".*/(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_[^/]*|\.[^/]*\.crc|\.DS_Store)")
+
+
+class HiddenExports(ValueError):
+    """The folder holds files that Spark would pass over without a word."""
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,13 @@ def parse_export_lines(lines: DataFrame, schema: StructType = EXPORTED_SALE) ->
 
 
 def read_exports(spark: SparkSession, folder: str, schema: StructType = EXPORTED_SALE) -> ParsedExports:
-    """Parse every file under `folder`. Lines may end in LF or CRLF; `file_name` is the file's full path."""
+    """Parse every file under `folder`. Lines may end in LF or CRLF; `file_name` is the file's full path.
+
+    Spark cannot read a file or folder whose name starts with _ or a dot. Unless it is a known marker such as _SUCCESS,
+    that raises `HiddenExports`, so that no sale goes missing unnoticed.
+    """
+    if hidden := [path for path in Location(spark, folder).hidden_paths() if not _MARKER_FILE.fullmatch(path)]:
+        raise HiddenExports(f"rename these so that they can be read, or move them away: {', '.join(hidden)}")
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
     lines = text.select(

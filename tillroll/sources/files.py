@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def hidden_paths(self) -> Iterator[str]:
+        """The files and folders at any depth here that Spark's readers pass over: those named _* or .*."""
+        level = self
+        while self._matches(level / "*"):
+            yield from (status.getPath().toString() for status in self._matches(level / "[_.]*"))
+            level /= "[!_.]*"
+
+    def _matches(self, pattern: Location):
+        return self._file_system.globStatus(pattern._hadoop_path) or []
+
     def signature(self) -> str:
         """A text that changes whenever a file here is added, removed or rewritten."""
         if not self.exists():
@@ -77,3 +89,14 @@ class Location:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"could not create {self.path}")
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Location]:
+        """Create a folder with a new random name in this one, and remove it, and only it, after the block."""
+        folder = self / uuid.uuid4().hex
+        folder.create_temporary_folder()
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._hadoop_path, True)
+            folder._file_system.cancelDeleteOnExit(folder._hadoop_path)

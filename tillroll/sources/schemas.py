@@ -1,6 +1,7 @@
 """The declared layouts of the input tables, and the column order of the cleaned table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DecimalType,
@@ -96,6 +97,11 @@ CLEANED_COLUMNS = (
 )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with these columns."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
 

@@ -1,7 +1,8 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there, not kept on executors, so they outlive a lost executor. Every
-application makes one folder of its own, which is removed when the application ends.
+application makes one folder of its own, which is removed when the application ends. A job that stores its result
+frees its own intermediate tables sooner, with `scratch_scope`.
 """
 
 import tempfile
@@ -9,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -44,7 +47,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends. Nothing that reads them may outlive it."""
+    with Location(spark, scratch_root(spark)).temporary_subfolder() as folder:
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Output tables that are replaced whole or not at all.
+"""Output tables that change whole or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here each write goes to a new
 folder inside the table's, and counts only once its manifest has been written::
 
     <table>/v00000002-5f0c9a1e/rows/*.parquet
-    <table>/v00000002-5f0c9a1e/manifest.json
+    <table>/manifests/00000002.json
 
-Readers take the highest version that has a manifest, so they never see a stopped or running write. No data
-is renamed or deleted, which makes this safe on object stores. A table has one writer at a time.
+Readers take the highest manifest, so they never see a stopped or running write. Manifests are numbered without gaps
+and name the earlier versions that they build on, so a reader never lists the table, however long its history. No
+data is renamed or deleted, which makes this safe on object stores. A table has one writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -25,7 +27,6 @@ from tillroll.concurrency import run_concurrently
 from tillroll.sources.files import Location
 
 ROWS = "rows"
-_MANIFEST = "manifest.json"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
@@ -37,24 +38,39 @@ class TableNotFound(FileNotFoundError):
 class Version:
     """One finished write: its rows, any side tables stored with them, and the writer's notes.
 
-    A version that is not `complete` holds only the rows that changed since the one before.
+    A version that `builds_on` earlier ones, given by number, holds only what has changed since.
     """
 
-    folder: Location
+    table: Location
+    number: int
+    name: str
     schemas: Mapping[str, Any]
     notes: Mapping[str, Any]
-    complete: bool
+    builds_on: Sequence[int]
 
     def path(self, part: str = ROWS) -> str:
         """The plain Parquet folder of the rows or of a side table."""
-        return (self.folder / part).path
+        return (self.table / self.name / part).path
 
     def read(self, part: str = ROWS) -> DataFrame:
-        return self.folder.spark.read.schema(StructType.fromJson(self.schemas[part])).parquet(self.path(part))
+        return self.table.spark.read.schema(StructType.fromJson(self.schemas[part])).parquet(self.path(part))
 
 
-def _version_names(table: Location) -> list[str]:
-    return [name for name in table.child_names() if _VERSION_NAME.fullmatch(name)]
+def _manifest(table: Location, number: int) -> Location:
+    return table / "manifests" / f"{number:08d}.json"
+
+
+def _load(table: Location, number: int) -> Version:
+    return Version(table, number, **json.loads(_manifest(table, number).read_text()))
+
+
+def _latest_number(table: Location) -> int:
+    """The number of finished writes, found by doubling and halving."""
+    missing = 1
+    while _manifest(table, missing).exists():
+        missing *= 2
+    unknown = range(missing // 2 + 1, missing)
+    return missing // 2 + bisect_left(unknown, True, key=lambda number: not _manifest(table, number).exists())
 
 
 def publish(
@@ -63,55 +79,32 @@ def publish(
     *,
     sides: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
-    complete: bool = True,
+    builds_on: Sequence[Version] = (),
 ) -> Version:
     """Store `rows` as the table's next version. `sides` and `notes` become visible in the same step."""
     location = Location(rows.sparkSession, table)
-    names = _version_names(location)
-    number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-    parts = {**(sides or {}), ROWS: rows}
+    number = _latest_number(location) + 1
+    parts = {ROWS: rows, **(sides or {})}
     manifest = {
+        "name": f"v{number:08d}-{uuid.uuid4().hex[:8]}",
         "schemas": {part: frame.schema.jsonValue() for part, frame in parts.items()},
         "notes": dict(notes or {}),
-        "complete": complete,
+        "builds_on": [version.number for version in builds_on],
     }
-    version = Version(location / f"v{number:08d}-{uuid.uuid4().hex[:8]}", **manifest)
+    version = Version(location, number, **manifest)
     writes = [partial(frame.write.parquet, version.path(part)) for part, frame in parts.items()]
     run_concurrently(rows.sparkSession, writes)
-    (version.folder / _MANIFEST).write_text(json.dumps(manifest))
+    if _manifest(location, number).exists():
+        raise FileExistsError(f"another job has written to {table} meanwhile")
+    _manifest(location, number).write_text(json.dumps(manifest))
     return version
 
 
-def _versions(spark: SparkSession, table: str) -> Iterator[Version]:
-    """The table's finished versions, newest first."""
-    location = Location(spark, table)
-    for name in reversed(_version_names(location)):
-        manifest = location / name / _MANIFEST
-        if manifest.exists():
-            yield Version(location / name, **json.loads(manifest.read_text()))
-
-
-def live_versions(spark: SparkSession, table: str) -> list[Version]:
-    """The versions that a reader needs, oldest first: the last complete one, and any later ones with changes only."""
-    live = []
-    for version in _versions(spark, table):
-        live.insert(0, version)
-        if version.complete:
-            break
-    return live
-
-
-def superseded_folders(spark: SparkSession, table: str) -> list[str]:
-    """The folders that no new reader will use. A retention job may delete them once the old readers are done."""
-    location = Location(spark, table)
-    live = live_versions(spark, table)
-    folders = ((location / name).path for name in _version_names(location))
-    return [folder for folder in folders if live and folder < live[0].folder.path]
-
-
 def find_latest(spark: SparkSession, table: str) -> Version | None:
     """The table's current version, or None if no write has finished."""
-    return next(_versions(spark, table), None)
+    location = Location(spark, table)
+    number = _latest_number(location)
+    return _load(location, number) if number else None
 
 
 def latest(spark: SparkSession, table: str) -> Version:
@@ -122,9 +115,27 @@ def latest(spark: SparkSession, table: str) -> Version:
     return version
 
 
+def live_versions(spark: SparkSession, table: str) -> list[Version]:
+    """The versions that a reader needs, oldest first: a complete one, and any later ones with changes only."""
+    current = latest(spark, table)
+    return [*(_load(current.table, number) for number in current.builds_on), current]
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders that no new reader will use. A retention job may delete them once the old readers are done."""
+    live = live_versions(spark, table)
+    location, in_use = live[-1].table, {version.name for version in live}
+    found = filter(None, map(_VERSION_NAME.fullmatch, location.child_names()))
+    return [(location / name[0]).path for name in found if int(name[1]) <= live[-1].number and name[0] not in in_use]
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows. The result keeps showing them after later writes."""
+    """The table's current rows, without its writer's own columns, whose names start with _.
+
+    The result keeps showing the same rows after later writes.
+    """
     version = latest(spark, table)
-    if not version.complete:
-        raise ValueError(f"{table} is updated by a stream; use the `read` function of its job")
-    return version.read()
+    if version.builds_on:
+        raise ValueError(f"{table} is updated by a stream or by deliveries; use the `read` function of its job")
+    rows = version.read()
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))

@@ -1,47 +1,47 @@
 """Cleaning sales as they arrive, against the fills and thresholds of the history."""
 
 import json
-from dataclasses import asdict, astuple
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.rules import as_flag
-from tillroll.operators.features import flag_amounts_from
-from tillroll.operators.outliers import Fences
-from tillroll.plans.cleaning import AmountLimits, Fills, in_cleaned_order, measure_raw_sales, prepare_rows
+from tillroll.plans.cleaning import Cleaning, Statistics, in_cleaned_order, prepare_rows
 from tillroll.sources.files import Location
+from tillroll.sources.schemas import FEED_MESSAGE, no_rows
+from tillroll.sources.scratch import scratch_scope
 from tillroll.streaming.feed import Feed, HistoryReader
 
 _ENVELOPE = ("message_id", "sent_at")
+_STATISTICS = "history_statistics.json"
 
 
-def clean_messages(messages: DataFrame, fills: Fills, limits: AmountLimits) -> DataFrame:
+def clean_messages(messages: DataFrame, statistics: Statistics) -> DataFrame:
     """Convert and fill messages as `clean_sales` does, but keep them all and add `outlier_flag`."""
-    prepared = flag_amounts_from(fills.apply(prepare_rows(messages)), limits.high_value)
+    prepared, is_outlier = statistics.apply(prepare_rows(messages)), statistics.limits.fences.is_outlier()
     sale_columns = in_cleaned_order(prepared.drop(*_ENVELOPE)).columns
-    return prepared.select(*_ENVELOPE, *sale_columns, as_flag(limits.fences.is_outlier()).alias("outlier_flag"))
+    return prepared.select(*_ENVELOPE, *sale_columns, as_flag(is_outlier).alias("outlier_flag"))
 
 
-def _pinned_statistics(history: HistoryReader, file: Location) -> tuple[Fills, AmountLimits]:
-    """Measure the history on the first start only, so that a restart treats messages as before."""
-    if not file.exists():
-        fills, _, limits = measure_raw_sales(history())
-        statistics = {"fills": asdict(fills), "amounts": [*astuple(limits.fences), limits.high_value]}
-        file.write_text(json.dumps(statistics, default=str))
-    statistics = json.loads(file.read_text())
-    low, high, high_value = (None if text is None else Decimal(text) for text in statistics["amounts"])
-    return Fills(**statistics["fills"]), AmountLimits(Fences(low, high), high_value)
+def _pinned_statistics(spark: SparkSession, folder: str) -> Statistics:
+    return Statistics.from_notes(json.loads((Location(spark, folder) / _STATISTICS).read_text()))
 
 
 def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
-    """Append each message, cleaned against the raw `history`, to the job's table exactly once."""
-    statistics = _pinned_statistics(history, Location(feed.spark, folder) / "history_statistics.json")
-    cleaned = clean_messages(feed.messages(), *statistics)
+    """Append each message, cleaned against the raw `history`, to the job's table exactly once.
+
+    The history is measured on the first start only, so that a restart treats messages as before.
+    """
+    file = Location(feed.spark, folder) / _STATISTICS
+    if not file.exists():
+        raw = history()
+        with scratch_scope(feed.spark):
+            file.write_text(json.dumps(Cleaning(raw).statistics.to_notes()))
+    cleaned = clean_messages(feed.messages(), _pinned_statistics(feed.spark, folder))
     return feed.start(cleaned.writeStream.format("parquet").option("path", f"{folder}/sales"), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The messages cleaned so far."""
-    return spark.read.parquet(f"{folder}/sales")
+    schema = clean_messages(no_rows(spark, FEED_MESSAGE), _pinned_statistics(spark, folder)).schema
+    return spark.read.schema(schema).parquet(f"{folder}/sales")

@@ -30,7 +30,7 @@ def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
 
     The history enters the aggregation's state with the first micro-batch, so later ones never read it.
     """
-    sales = feed.messages().select(
+    sales = feed.messages("customer_id", "transaction_id", "transaction_amount", "transaction_date").select(
         "customer_id",
         as_flag(F.col("transaction_id").isNotNull()).alias("purchase_count"),
         F.col("transaction_amount").alias("total_spent"),
@@ -44,8 +44,7 @@ def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
         customer_lifetime_value=F.sum("total_spent").cast(MONEY_TOTAL),
         last_purchase_date=F.max("last_purchase_date"),
     ).withColumn("customer_segment", frequency_segment(F.col("purchase_count")))
-    writer = customers.writeStream.outputMode("update").foreachBatch(_customers(feed.spark, folder).upsert)
-    return feed.start(writer, folder)
+    return feed.start_upserts(customers, _customers(feed.spark, folder), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,13 @@ def _days(spark: SparkSession, folder: str) -> UpsertTable:
 def start(feed: Feed, folder: str) -> StreamingQuery:
     """Total every message, repeated ids and outliers included, and upsert the days that change."""
     days = breakdown(
-        feed.messages(),
+        feed.messages("transaction_date", "transaction_amount", "returned"),
         sale_date().alias("transaction_date"),
         daily_sales=revenue(),
         total_orders=F.count("*"),
         total_returns=F.count_if(was_returned()),
     )
-    return feed.start(days.writeStream.outputMode("update").foreachBatch(_days(feed.spark, folder).upsert), folder)
+    return feed.start_upserts(days, _days(feed.spark, folder), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

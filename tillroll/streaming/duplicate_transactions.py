@@ -1,64 +1,51 @@
 """Arriving sales whose transaction id is already in the history or in another message.
 
-The feed's ids are counted in the query's state. The history's are counted once into a sorted table, from which a
-micro-batch reads only the ranges that its own ids fall into.
+The feed's ids are counted in the query's state. The history's are counted once into an index by id range, of which a
+micro-batch opens only the files that its own ids fall into.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.reports.shapes import breakdown
-from tillroll.sources import tables
+from tillroll.sources.id_index import IdIndex
 from tillroll.sources.scratch import cached
 from tillroll.streaming.feed import Feed, HistoryReader
 from tillroll.streaming.upserts import UpsertTable
 
 _ID = "transaction_id"
-# Every row that is read is also tested against each range, so more ranges cost more than they skip.
-_MAX_RANGES = 16
+_COLUMNS = [_ID, "message_count", "stored_count", "first_message_id", "last_message_id"]
 
 
 def _repeated_ids(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/repeated_ids", _ID)
 
 
-def _covering_ranges(ids: DataFrame) -> Column:
-    """A few ranges that hold all of `ids`, as a filter with which Parquet can skip row groups and pages."""
-    for width_bits in range(20, 64, 8):
-        ranges = ids.groupBy(F.shiftright(_ID, width_bits)).agg(F.min(_ID), F.max(_ID)).take(_MAX_RANGES + 1)
-        if len(ranges) <= _MAX_RANGES:
-            break
-    return reduce(or_, (F.col(_ID).between(low, high) for _, low, high in ranges), F.lit(False))
-
-
-def _find_repeats(changed: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    known = stored_ids.where(_covering_ranges(changed)).join(changed, _ID, "left_semi")
+def _find_repeats(changed: DataFrame, index: IdIndex) -> DataFrame:
     return (
-        changed.join(known, _ID, "left")
+        changed.join(index.look_up(changed), _ID, "left")
         .fillna(0, "stored_count")
         .where(F.col("message_count") + F.col("stored_count") > 1)
-        .select(_ID, "message_count", "stored_count", "first_message_id", "last_message_id")
+        .select(_COLUMNS)
     )
 
 
 def start(feed: Feed, history: HistoryReader, folder: str) -> StreamingQuery:
     """Upsert every id of the feed that repeats in it or is in the raw `history`, as that was on the first start."""
-    index = f"{folder}/stored_ids"
-    if not tables.find_latest(feed.spark, index):
-        counts = breakdown(history().dropna(subset=_ID), _ID, stored_count=F.count("*"))
-        tables.publish(counts.sortWithinPartitions(_ID), index)
+    index_folder, table = f"{folder}/stored_ids", _repeated_ids(feed.spark, folder)
+    if not IdIndex.exists(feed.spark, index_folder):
+        IdIndex.write(breakdown(history().dropna(subset=_ID), _ID, stored_count=F.count("*")), index_folder, _ID)
+    index = IdIndex(feed.spark, index_folder, _ID)
+    table.create(StructType([StructField(name, LongType()) for name in _COLUMNS]))
 
     def detect(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
         with cached(changed):
-            _repeated_ids(spark, folder).upsert(_find_repeats(changed, tables.read_table(spark, index)), batch_id)
+            table.upsert(_find_repeats(changed, index), batch_id)
 
     ids = breakdown(
-        feed.messages().dropna(subset=_ID),
+        feed.messages(_ID).dropna(subset=_ID),
         _ID,
         message_count=F.count("*"),
         first_message_id=F.min("message_id"),

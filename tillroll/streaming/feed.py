@@ -10,12 +10,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.sources.files import Location
 from tillroll.sources.schemas import FEED_MESSAGE
+from tillroll.streaming.upserts import UpsertTable
+
+MAX_BATCH_BYTES = 1024**3
 
 # Gives the sales that a job starts from. It is called on the first start only, so a restart costs nothing.
 HistoryReader = Callable[[], DataFrame]
@@ -55,27 +60,48 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
 
 
+def thin_out_copies(deliveries: DataFrame) -> DataFrame:
+    """Drop copies of a message within each task, which a streaming `dropDuplicates` does only after its shuffle.
+
+    A task remembers just the ids that it has seen three times in one batch of rows, so its memory stays small.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeating = np.empty(0, np.int64)
+        for batch in batches:
+            ids, firsts, copies = np.unique(batch["message_id"], return_index=True, return_counts=True)
+            yield batch.take(firsts[~np.isin(ids, repeating)])
+            repeating = np.union1d(repeating, ids[copies > 2])
+
+    return deliveries.mapInArrow(thin_out, deliveries.schema)
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where feed files arrive, and how a job follows them.
 
     With an `interval` such as '1 minute' a job keeps running. Without one it works off what has arrived and
-    stops. A micro-batch reads at most `max_batch_bytes`, or one file, which also bounds what the copies of one
-    message can send to one task.
+    stops. A micro-batch reads at most `max_batch_bytes`, or one file.
     """
 
     spark: SparkSession
     path: str
     interval: str | None = None
-    max_batch_bytes: int = 1024**3
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
-    def messages(self) -> DataFrame:
-        """The stream of messages, each on its first delivery only."""
+    def messages(self, *columns: str) -> DataFrame:
+        """The stream of messages, each on its first delivery only: `message_id` and `columns`, or else all."""
         deliveries = stream_parquet(self.spark, self.path, FEED_MESSAGE, maxBytesPerTrigger=self.max_batch_bytes)
-        return deliveries.dropDuplicates(["message_id"])
+        wanted = deliveries.select("message_id", *columns) if columns else deliveries
+        return thin_out_copies(wanted).dropDuplicates(["message_id"])
 
     def start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         """Start or resume a query over this feed, with its checkpoint in the job's `folder`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+    def start_upserts(self, updates: DataFrame, table: UpsertTable, folder: str) -> StreamingQuery:
+        """Start or resume a query that upserts the changed rows of a stateful stream into `table`."""
+        table.create(updates.schema)
+        return self.start(updates.writeStream.outputMode("update").foreachBatch(table.upsert), folder)

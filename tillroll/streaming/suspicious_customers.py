@@ -2,89 +2,79 @@
 
 Messages arrive out of order, so a late one can move that point back. The evidence kept per customer is
 therefore the two counts and the few smallest message ids of each kind: all that the rule can ever depend on,
-and of constant size even for the walk-in account.
+and of constant size even for the walk-in account. It lives in the query's keyed state, so a micro-batch touches
+only the customers that it holds.
 """
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tillroll.functions.rules import FraudLimits, was_returned
-from tillroll.operators.lookups import fits_broadcast
-from tillroll.reports.shapes import breakdown
-from tillroll.sources import tables
-from tillroll.sources.scratch import cached
+from tillroll.functions.rules import FraudLimits, as_flag, was_returned
 from tillroll.streaming.feed import Feed
 from tillroll.streaming.upserts import UpsertTable
 
+_COUNTS = "total_returns long, high_discount_orders long"
+_EVIDENCE = f"{_COUNTS}, first_returns array<long>, first_discounts array<long>"
+
 
 def _alerts(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/alerts", "customer_id")
 
 
-def _earliest(incidents: DataFrame, count: int, name: str) -> DataFrame:
-    """Each customer's `count` smallest message ids, as one-element arrays. Tasks trim theirs before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("message_id"))
-    earliest = incidents.withColumn("place", place).where(F.col("place") <= count)
-    return earliest.select("customer_id", F.array("message_id").alias(name))
-
-
-def _smallest(arrays: str, count: int) -> Column:
-    return F.slice(F.sort_array(F.flatten(F.collect_list(arrays))), 1, count)
-
-
-def _updated_evidence(incidents: DataFrame, evidence: UpsertTable, limits: FraudLimits) -> DataFrame:
-    """The evidence on the customers of one micro-batch, with what was stored about them before."""
+def _screen(incidents: DataFrame, limits: FraudLimits) -> DataFrame:
+    """An alert for each customer of a micro-batch who is over a limit. Tasks sum up before the shuffle."""
     returns_kept, discounts_kept = limits.max_returns + 1, limits.max_deep_discounts + 1
-    counts = breakdown(
-        incidents, "customer_id", total_returns=F.count_if("is_return"), high_discount_orders=F.count_if("is_deep")
-    )
-    pieces = [
-        counts,
-        _earliest(incidents.where("is_return"), returns_kept, "first_returns"),
-        _earliest(incidents.where("is_deep"), discounts_kept, "first_discounts"),
-    ]
-    if evidence.exists():
-        touched = counts.select(F.col("customer_id").alias("touched_id"))
-        if fits_broadcast(touched):
-            touched = F.broadcast(touched)
-        pieces.append(evidence.read().join(touched, F.col("customer_id").eqNullSafe(F.col("touched_id")), "left_semi"))
-    return breakdown(
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces),
-        "customer_id",
-        total_returns=F.sum("total_returns"),
-        high_discount_orders=F.sum("high_discount_orders"),
-        first_returns=_smallest("first_returns", returns_kept),
-        first_discounts=_smallest("first_discounts", discounts_kept),
-    )
-
-
-def _flagged(evidence: DataFrame, limits: FraudLimits) -> DataFrame:
-    crossing = F.least(F.get("first_returns", limits.max_returns), F.get("first_discounts", limits.max_deep_discounts))
-    alerts = evidence.withColumn("flagged_message_id", crossing).dropna(subset="flagged_message_id")
-    return alerts.drop("first_returns", "first_discounts")
+    nothing = (0, 0, [], [])
+    alert = StructType.fromDDL(f"customer_id string, {_COUNTS}, flagged_message_id long")
+
+    def combine(one: tuple, other: tuple) -> tuple:
+        return (
+            int(one[0] + other[0]),
+            int(one[1] + other[1]),
+            sorted(map(int, [*one[2], *other[2]]))[:returns_kept],
+            sorted(map(int, [*one[3], *other[3]]))[:discounts_kept],
+        )
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {}
+            for customer, message_id, returned, deep in batch.itertuples(index=False, name=None):
+                incident = (returned, deep, [message_id] * returned, [message_id] * deep)
+                found[customer] = combine(found.get(customer, nothing), incident)
+            yield pd.DataFrame([(customer, *evidence) for customer, evidence in found.items()])
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        evidence = state.get if state.exists else nothing
+        for batch in batches:
+            for _, *more in batch.to_numpy():
+                evidence = combine(evidence, more)
+        state.update(evidence)
+        returns, discounts, first_returns, first_discounts = evidence
+        if crossings := [*first_returns[returns_kept - 1 :], *first_discounts[discounts_kept - 1 :]]:
+            yield pd.DataFrame([(*key, returns, discounts, min(crossings))], columns=alert.names)
+
+    by_customer = incidents.mapInPandas(sum_up, f"customer_id string, {_EVIDENCE}").groupBy("customer_id")
+    return by_customer.applyInPandasWithState(update, alert, _EVIDENCE, "update", GroupStateTimeout.NoTimeout)
 
 
 def start(feed: Feed, folder: str, limits: FraudLimits = FraudLimits()) -> StreamingQuery:
     """Screen every message and upsert the alerts. Anonymous sales count as one customer."""
-
-    def screen(incidents: DataFrame, batch_id: int) -> None:
-        spark = incidents.sparkSession
-        evidence = UpsertTable(spark, f"{folder}/evidence", "customer_id")
-        with cached(incidents):
-            evidence.upsert(_updated_evidence(incidents, evidence, limits), batch_id)
-        # Alerts come from the evidence as stored, so a stop between the two writes counts nothing twice.
-        _alerts(spark, folder).upsert(_flagged(tables.latest(spark, evidence.path).read(), limits), batch_id)
-
     is_return, is_deep = was_returned(), limits.is_deep_discount()
+    # The id travels as text, since pandas would round large numbers in a column with nulls.
+    customer = F.col("customer_id").cast("string")
     incidents = (
-        feed.messages()
+        feed.messages("customer_id", "returned", "discount_percent")
         .where(is_return | is_deep)
-        .select("customer_id", "message_id", is_return.alias("is_return"), is_deep.alias("is_deep"))
+        .select(customer, "message_id", as_flag(is_return).alias("returned"), as_flag(is_deep).alias("deep"))
     )
-    return feed.start(incidents.writeStream.foreachBatch(screen), folder)
+    flagged = _screen(incidents, limits).withColumn("customer_id", F.col("customer_id").cast("long"))
+    return feed.start_upserts(flagged, _alerts(feed.spark, folder), folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

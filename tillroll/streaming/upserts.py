@@ -1,56 +1,61 @@
 """A Parquet table that micro-batches update by key."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.sources import tables
+from tillroll.sources.changes import MAX_CHANGES, due_for_merge, newest_per_key, numbered
+from tillroll.sources.schemas import no_rows
+
+_BEFORE_FIRST_BATCH = -1
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per `key`, where null is a key like any other.
 
-    A micro-batch stores only the rows that it changes, so its cost does not grow with the table. Readers lay
-    the changes over the last complete version, and after `compact_after` of them a new complete one is written.
+    A micro-batch stores only the rows that it changes, so its cost does not grow with the table. Readers lay the
+    changes over the last complete version. Beyond `max_changes` of them the smaller ones are merged, and the complete
+    version is rewritten only once they amount to half of it.
     """
 
     spark: SparkSession
     path: str
     key: str
-    compact_after: int = 16
+    max_changes: int = MAX_CHANGES
+
+    def create(self, schema: StructType) -> None:
+        """Store the table without rows, unless it exists, so that it can be read before anything has arrived."""
+        if not tables.find_latest(self.spark, self.path):
+            tables.publish(no_rows(self.spark, schema), self.path, notes={"batch_id": _BEFORE_FIRST_BATCH})
 
-    def exists(self) -> bool:
-        return tables.find_latest(self.spark, self.path) is not None
+    def _overlay(self, versions: Sequence[tables.Version]) -> DataFrame:
+        oldest = versions[0].read()
+        if len(versions) == 1:
+            return oldest
+        changed = newest_per_key(numbered(versions[1:]), self.key)
+        keys = changed.select(F.col(self.key).alias("_key"))
+        return oldest.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti").unionByName(changed)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = [version.read() for version in tables.live_versions(self.spark, self.path)]
-        if not live:
-            raise tables.TableNotFound(self.path)
-        complete, *changes = live
-        if not changes:
-            return complete
-        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
-        changed = (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(F.col(self.key).alias("_key"))
-            .agg(F.max_by(F.struct(*complete.columns), "_order").alias("row"))
-        )
-        unchanged = complete.join(changed, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
-        return unchanged.unionByName(changed.select("row.*"))
+        return self._overlay(tables.live_versions(self.spark, self.path))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace `changes`, unless this batch is stored already. Fit for `foreachBatch`."""
-        live = tables.live_versions(self.spark, self.path)
-        if live and live[-1].notes["batch_id"] > batch_id:
+        current = tables.find_latest(self.spark, self.path)
+        stored_batch = current.notes["batch_id"] if current else _BEFORE_FIRST_BATCH
+        if stored_batch > batch_id:
             raise RuntimeError(f"{self.path} is ahead of batch {batch_id}: it belongs to another checkpoint")
-        if live and live[-1].notes["batch_id"] == batch_id:
+        if stored_batch == batch_id:
             # A replayed batch must still run, or the query's state would not advance.
             changes.write.format("noop").mode("append").save()
             return
-        tables.publish(changes, self.path, notes={"batch_id": batch_id}, complete=not live)
-        if len(live) >= self.compact_after:
-            tables.publish(self.read(), self.path, notes={"batch_id": batch_id})
+        live = [] if stored_batch == _BEFORE_FIRST_BATCH else tables.live_versions(self.spark, self.path)
+        live.append(tables.publish(changes, self.path, notes={"batch_id": batch_id}, builds_on=live))
+        if (first := due_for_merge(live, self.max_changes)) is not None:
+            tables.publish(self._overlay(live[first:]), self.path, notes={"batch_id": batch_id}, builds_on=live[:first])
