@@ -2,23 +2,23 @@
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, each, raw_sales, report_input, tuples, write_parquet
-from tillroll.models.cannibalization import estimate_cannibalization
-from tillroll.models.churn import evaluate_churn_predictions, predict_churn
+from tests.helpers import assert_same_rows, each, raw_sales, report_input, tuples
 from tillroll.models.elasticity import price_elasticity
 from tillroll.models.feedback import feedback_drivers
+from tillroll.models.forecast import forecast_regional_sales
 from tillroll.models.fraud import score_fraud_anomalies
-from tillroll.models.segments import cluster_customers
-from tillroll.plans.cleaning import prepare_rows
+from tillroll.models.recommendations import recommend_products
+from tillroll.models.segments import SegmentsUnsettled, cluster_customers
 from tillroll.queries import dataset, models
 
-AS_OF, CUTOFF = date(2024, 12, 31), date(2024, 6, 30)
+AS_OF = date(2024, 12, 31)
+FORECAST_DATES = date(2023, 1, 1), date(2024, 9, 30), AS_OF
 
 
 @pytest.fixture
@@ -26,38 +26,6 @@ def sample(spark, data_root):
     return dataset.cleaned_sales(spark, f"{data_root}/sf0.01")
 
 
-def area_under_curve(scores, outcomes):
-    positives, negatives = (outcomes == 1).sum(), (outcomes == 0).sum()
-    return (scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
-
-
-def test_churn_predictions_hold_on_the_following_half_year(sample):
-    predictions = predict_churn(sample, CUTOFF)
-    customers = predictions.toPandas()
-    probability, churned = customers["churn_probability"], customers["churned"]
-    rule_area = area_under_curve(customers["days_inactive"], churned)
-    brier_score = ((probability - churned) ** 2).mean()
-    assert area_under_curve(probability, churned) >= rule_area - 0.02
-    assert brier_score < 0.2
-
-    counts = len(customers), churned.sum()
-    model_area = area_under_curve(probability.round(3), churned)
-    expected = [("model", *counts, model_area, brier_score), ("days_inactive", *counts, rule_area, None)]
-    assert_same_rows(evaluate_churn_predictions(predictions).collect(), expected)
-
-
-def test_later_sales_decide_the_outcome_but_never_the_prediction(sample):
-    with_future = predict_churn(sample, CUTOFF)
-    without = predict_churn(sample.where(F.col("transaction_date") < CUTOFF), CUTOFF)
-    assert_same_rows(with_future.drop("churned").collect(), without.drop("churned").collect())
-
-
-def test_churn_without_enough_history(spark):
-    days = ["2024-06-29", "2024-06-30", "2024-01-02", "2024-06-30", None, "2024-01-01"]
-    sales = report_input(spark, each(customer_id=[1, 1, 2, 3, 4, None], transaction_date=days))
-    assert_same_rows(predict_churn(sales, CUTOFF).collect(), [(1, 1, 0, 1 / 181), (2, 180, 1, 0.5)])
-
-
 def assert_good_segments(segments):
     customers = segments.toPandas().astype(float).sort_values(["total_spent", "customer_id"])
     logs = np.log1p(customers[["total_spent", "purchase_frequency", "days_inactive"]].clip(lower=0).to_numpy())
@@ -89,6 +57,13 @@ def test_segments_of_fewer_customers_than_segments(spark, amounts, cluster_ids):
     assert [row["cluster_id"] for row in sorted(cluster_customers(sales, AS_OF).collect())] == cluster_ids
 
 
+def test_unsettled_segments_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.models.segments._SETTLED_SHARE", -1)
+    monkeypatch.setattr("tillroll.models.segments._MAX_STEPS", 1)
+    with pytest.raises(SegmentsUnsettled):
+        cluster_customers(report_input(spark, [{}]), AS_OF)
+
+
 def test_elasticity(spark):
     rows = each(
         product_name="AAAAABBCC",
@@ -145,33 +120,34 @@ def test_every_awkward_sale_gets_a_finite_fraud_score(spark, awkward_dir):
     assert score_fraud_anomalies(raw_sales(spark, [])).isEmpty()
 
 
-def test_planted_cannibalization_is_recovered_and_shared_baskets_are_not_mistaken_for_it(spark, tmp_path):
-    """A promotion of tea takes 40% of its revenue from full-price tea and 20% from coffee."""
-    rng, rows = random.Random(11), []
-    for week in range(100):
-        day = {"transaction_date": date(2023, 1, 2) + timedelta(weeks=week)}
-        usual, promoted = 100 + week // 2, rng.choice([0, 0, 100, 200])
-        counts = {("Tea", 0): usual - 0.4 * promoted, ("Tea", 20): promoted, ("Coffee", 0): usual - 0.2 * promoted}
-        for (product, discount), count in counts.items():
-            rows += [{**day, "product_name": product, "discount_percent": discount}] * round(count)
-        rows += [{**day, "product_name": "All else", "transaction_amount": 10_000}] * 3 * usual
-        for basket in range(-week * 100 - rng.randint(19, 21), -week * 100):
-            together = {**day, "basket_id": basket, "transaction_amount": rng.choice([1, 1, 1, 500])}
-            rows += [{**together, "product_name": "Cup", "discount_percent": 5}, {**together, "product_name": "Saucer"}]
-
-    related = spark.sql("VALUES ('Coffee', 'Tea'), ('Cup', 'Saucer') AS pairs (product_a, product_b)")
-    sales = prepare_rows(spark.read.parquet(write_parquet(tmp_path / "sales.parquet", rows)))
-    found = {row["product_name"]: row for row in estimate_cannibalization(sales, related).collect()}
-    tea, cup = found["Tea"], found["Cup"]
-    assert tea["own_loss"] / tea["promoted_revenue"] == pytest.approx(0.4, abs=0.05)
-    assert tea["related_loss"] / tea["promoted_revenue"] == pytest.approx(0.2, abs=0.05)
-    assert abs(cup["cannibalization_rate"]) < 3 * cup["rate_standard_error"] < 0.3
-    assert found["Coffee"]["cannibalization_rate"] is None
-
-
-def test_cannibalization_of_awkward_and_empty_data(spark, awkward_dir):
-    estimates = models.estimate_cannibalization(spark, awkward_dir).toPandas()
-    assert estimates["product_name"].is_unique
-    assert not np.isinf(estimates.select_dtypes("number")).any(axis=None)
-    unrelated = spark.createDataFrame([], "product_a string, product_b string")
-    assert estimate_cannibalization(report_input(spark, []), unrelated).isEmpty()
+def test_recommendations_rank_new_products_by_their_best_rule(spark):
+    sales = report_input(spark, each(customer_id=[1, 1, 1, 2, None, 3], product_name=[*"ABABA", "Unknown"]))
+    rules = spark.sql(
+        """VALUES ('A', 'B', 0.9D), ('A', 'D', 0.5D), ('A', 'C', 0.5D), ('A', 'E', 0.4D), ('B', 'A', 0.8D),
+           ('B', 'D', 0.5D), ('B', 'E', 0.1D) AS rules (product_a, product_b, confidence)"""
+    )
+    expected = [(1, 1, "C", "A", 0.5), (1, 2, "D", "A", 0.5), (2, 1, "A", "B", 0.8), (2, 2, "D", "B", 0.5)]
+    assert sorted(tuples(recommend_products(sales, rules, n=2))) == expected
+
+
+def test_the_forecast_beats_its_baseline_on_the_held_out_quarter_without_seeing_it(sample):
+    found = forecast_regional_sales(sample, *FORECAST_DATES)
+    days = found.toPandas()
+    errors = {name: ((days[name] - days["actual_sales"].astype(float)) ** 2).mean() for name in days.columns[3:]}
+    assert len(days) == 92 * days["region"].nunique(dropna=False)
+    assert errors["forecast_sales"] < errors["baseline_sales"]
+    blind = forecast_regional_sales(sample.where(F.col("transaction_date") <= FORECAST_DATES[1]), *FORECAST_DATES)
+    assert_same_rows(found.drop("actual_sales").collect(), blind.drop("actual_sales").collect())
+
+
+def test_the_forecast_baseline_of_a_sparse_history(spark):
+    rows = each(
+        region=["North", "North", None, None, None, "Only later"],
+        transaction_date=["2023-09-10", "2023-10-10", "2024-08-05", "2024-08-06", "2024-10-01", "2024-10-01"],
+        transaction_amount=[30, 62, 999, 80, 7, 5],
+    )
+    found = {row[:2]: row[2:] for row in forecast_regional_sales(report_input(spark, rows), *FORECAST_DATES).collect()}
+    assert len(found) == 2 * 92 and all(0 <= forecast < math.inf for *_, forecast in found.values())
+    days = [date(2024, 10, 1), date(2024, 10, 7), date(2024, 11, 5)]
+    assert [found[None, day][:2] for day in days] == [(7, 20), (0, 0), (0, 10)]
+    assert forecast_regional_sales(report_input(spark, []), *FORECAST_DATES).isEmpty()

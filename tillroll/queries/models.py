@@ -5,9 +5,9 @@ from datetime import date
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import cannibalization, churn, elasticity, feedback, fraud, segments
-from tillroll.queries.dataset import REPORTING_DATE, cleaned_sales, raw_sales
-from tillroll.reports.baskets import product_links
+from tillroll.models import cannibalization, churn, elasticity, feedback, forecast, fraud, recommendations, segments
+from tillroll.queries.dataset import PERIOD_START, REPORTING_DATE, cleaned_sales, raw_sales
+from tillroll.reports.baskets import product_association_rules
 from tillroll.reports.customers import CHURN_MONTHS
 
 
@@ -43,6 +43,18 @@ def score_fraud_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the full-price revenue that promotions take from a product and from those bought with it."""
+    """Estimate the full-price revenue that promotions take from a product and from its substitutes."""
     sales = cleaned_sales(spark, data_dir)
-    return cannibalization.estimate_cannibalization(sales, product_links(sales))
+    return cannibalization.estimate_cannibalization(sales, cannibalization.likely_substitutes(sales))
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every customer, the products not yet bought that most often go with one that they did buy."""
+    sales = cleaned_sales(spark, data_dir)
+    return recommendations.recommend_products(sales, product_association_rules(sales), n)
+
+
+def forecast_regional_sales(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Forecast each region's daily revenue for the quarter up to `as_of` from earlier sales, next to the real one."""
+    history_end = (as_of - pd.DateOffset(months=3)).date()
+    return forecast.forecast_regional_sales(cleaned_sales(spark, data_dir), PERIOD_START, history_end, as_of)
