@@ -4,13 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, settings
+from tillroll.models.fraud import score_fraud_anomalies
 from tillroll.operators.duplicates import keep_first_transaction
 from tillroll.plans.cleaning import clean_sales
 from tillroll.queries import dataset
-from tillroll.reports import channels, customers
-from tillroll.reports.suite import standard_reports
+from tillroll.reports import channels, customers, estimates
+from tillroll.reports.suite import HEADLINE_REPORTS, SharedScans, standard_reports
 from tillroll.sources.scratch import cached
 
 REPORTS = standard_reports(date(2024, 12, 31))
@@ -62,3 +64,27 @@ def test_customer_reports_share_cached_totals(sales):
     with cached(customers.customer_totals(sales)):
         for name in ("customer_lifespan", "churned_customers", "suspicious_customers", "customer_value_score"):
             assert "InMemoryTableScan" in physical_plan(REPORTS[name](sales))
+
+
+def test_the_headline_reports_come_from_five_summaries(sales):
+    scans = SharedScans(sales)
+    folders = {file.rpartition("/")[0] for report in HEADLINE_REPORTS for file in scans.run(report).inputFiles()}
+    assert len(folders) == 5 and all("/summary-" in folder for folder in folders)
+
+
+def test_top_customers_does_not_sort_the_sales(sales):
+    tree = physical_plan(customers.top_customers(sales)).split("\n\n")[0]
+    below_last_sort = tree[tree.rindex("SortAggregate") :]
+    assert below_last_sort.index("HashAggregate") < below_last_sort.index("Scan parquet")
+
+
+def test_percentile_sketches_scan_at_full_width_and_merge_in_two_steps(raw):
+    plan = physical_plan(estimates.approx_amount_thresholds(raw))
+    assert "Coalesce" not in plan and plan.count("hashpartitioning(") == 2
+
+
+def test_one_off_product_names_do_not_make_fraud_scoring_shuffle(spark, raw):
+    name = F.when(F.col("transaction_id") % 2 == 0, F.sha2(F.col("transaction_id").cast("string"), 512))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = physical_plan(score_fraud_anomalies(raw.withColumn("product_name", F.coalesce(name, "product_name"))))
+    assert "partitioning(" not in plan

@@ -117,12 +117,13 @@ def top_customers(sales: DataFrame, share: float = TOP_SHARE) -> DataFrame:
     customer = F.struct("customer_id").alias("customer")
     top = base.customers.where(base.is_top(share)).select("*", customer)
 
-    # A maximum of texts needs a sort, so it is taken over distinct habits and not over sales.
+    # A maximum of texts needs a sort, so it is taken over distinct habits and not over sales. The filter on
+    # their count keeps the optimizer from dropping that step as redundant.
     habits = sales.select(customer, "store_type", "payment_method")
     if fits_broadcast(top.select("customer")):
         habits = habits.join(F.broadcast(top.select("customer")), "customer", "left_semi")
     preferences = breakdown(
-        habits.distinct(),
+        habits.groupBy(habits.columns).count().where("count > 0"),
         "customer",
         preferred_store_type=F.max("store_type"),
         preferred_payment_method=F.max("payment_method"),
