@@ -1,6 +1,7 @@
 """Texts inside a task: pieces of bounded size, their words as arrays, and a bounded memo."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The arrays made from a piece take some twenty times its size.
-_PIECE_BYTES = 2 * 1024**2
+# The arrays made from a piece take some twenty times its size, and should fit the processor's cache.
+PIECE_BYTES = 512 * 1024
+
 _MEMO_BYTES = 64 * 1024**2
-_MEMO_ENTRY_BYTES = 150
+_SHORT_WORD_BYTES = 24
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_ROLL = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -23,10 +27,10 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
-def pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """`texts` in order and whole, a few megabytes at a time, with nulls made empty."""
+def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
+    """`texts` in order and whole, a few at a time, with nulls made empty."""
     texts = texts.fill_null("")
-    for run in slices(pc.binary_length(texts).to_numpy(), _PIECE_BYTES):
+    for run in slices(pc.binary_length(texts).to_numpy(), max_bytes):
         yield texts[run]
 
 
@@ -67,43 +71,68 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end: `codes` index `distinct`, and `lengths` counts each text's words."""
+    """The words of several texts, end to end, as `starts` and `ends` in `data`. `lengths` counts each text's words.
 
-    distinct: pa.Array
-    codes: np.ndarray
-    lengths: np.ndarray
+    At least eight bytes follow the last word.
+    """
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(self.distinct)), np.uint64)[self.codes]
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    lengths: np.ndarray
 
+    def spell(self, places: np.ndarray | slice) -> list[bytes]:
+        """Some of the words."""
+        return [self.data[start:end] for start, end in zip(self.starts[places].tolist(), self.ends[places].tolist())]
 
-def split_words(texts: pa.Array) -> Words:
-    """Split texts, none of them null, at ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    parts = lists.flatten()
-    is_word = pc.binary_length(parts).to_numpy() > 0
-    words = (parts if is_word.all() else parts.filter(is_word)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), sum_runs(is_word, lists.value_lengths().to_numpy()))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash for each word. All are read at once, eight bytes at a time; only long ones go one by one."""
+        sizes = self.ends - self.starts
+        eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        hashes, unread = sizes.view(np.uint64) * _ROLL, slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            part = eight_bytes_at[self.starts[unread] + done] & _FIRST_BYTES.take(sizes[unread] - done, mode="clip")
+            hashes[unread] = scramble(hashes[unread] ^ part)
+            unread = np.flatnonzero(sizes > done + 8)
+        hashes[unread] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.spell(unread)), np.uint64)
+        return hashes
+
+
+def split_words(texts: Sequence[bytes]) -> Words:
+    """Split texts at ASCII white space."""
+    data = b" ".join([b"", *texts, b" " * 8])
+    codes = np.frombuffer(data, np.uint8)
+    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T.copy()
+    text_ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+    return Words(data, starts, ends, np.diff(np.searchsorted(starts, text_ends), prepend=0))
+
+
+def window_hashes(hashes: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each window size, the hash of the window that starts at each word. Windows run on into the next text."""
+    rolled = hashes
+    for size in range(1, max(sizes, default=0) + 1):
+        if size in sizes:
+            yield size, rolled
+        rolled = rolled[:-1] * _ROLL + hashes[size:]
 
 
 class Memo:
-    """Remembers a result per word, within a fixed amount of memory: when that is full, it starts again."""
-
-    def __init__(self, compute: Callable[[list], np.ndarray]):
-        self._compute = compute
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places, self._results, self._bytes = {}, self._compute([]), 0
-
-    def __call__(self, words: Sequence) -> np.ndarray:
-        """The results for distinct `words`; the unknown ones are computed in one call."""
-        if self._bytes > _MEMO_BYTES:
-            self._forget()
-        if new := [word for word in words if word not in self._places]:
-            results = self._compute(new)
-            self._places.update(zip(new, range(len(self._results), len(self._results) + len(new))))
-            self._results = np.concatenate([self._results, results])
-            self._bytes += results.nbytes + sum(map(len, new)) + _MEMO_ENTRY_BYTES * len(new)
-        return self._results[np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))]
+    """Remembers a result per word, by its hash, in a table of fixed size. A newer word takes an older one's slot."""
+
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray]):
+        self._compute, nothing = compute, compute([])
+        slots = _MEMO_BYTES // (8 + nothing.itemsize * math.prod(nothing.shape[1:]))
+        self._hashes = np.zeros(slots, np.uint64)
+        self._results = np.zeros((slots, *nothing.shape[1:]), nothing.dtype)
+
+    def __call__(self, words: Words) -> np.ndarray:
+        """The result for each word. The distinct unknown ones are computed in one call."""
+        hashes = words.hashes() | 1
+        slots = (hashes >> 32).view(np.int64) * len(self._hashes) >> 32
+        results, unknown = self._results.take(slots, axis=0), np.flatnonzero(self._hashes[slots] != hashes)
+        _, firsts, copies = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[firsts]
+        results[unknown] = self._compute(words.spell(new))[copies]
+        self._hashes[slots[new]], self._results[slots[new]] = hashes[new], results[new]
+        return results

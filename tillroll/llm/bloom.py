@@ -21,7 +21,8 @@ from tillroll.sources.scratch import materialize
 
 _BLOCK_WORDS = 32
 _BLOCK_BYTES = 8 * _BLOCK_WORDS
-_BITS_SET = 5
+_SINGLE_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_BIT_PAIRS = np.bitwise_or.outer(_SINGLE_BITS, _SINGLE_BITS).ravel()
 _LEVEL_STEP = 0x9E3779B97F4A7C15
 _KEYS_PER_FLUSH = 2_000_000
 
@@ -70,12 +71,10 @@ def _block_of(keys: np.ndarray, first_blocks: np.ndarray) -> np.ndarray:
 
 
 def _bits(keys: np.ndarray, blocks: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word, and the bits in it, that stand for each key having reached `level`."""
-    random = scramble(keys + np.uint64(level * _LEVEL_STEP % 2**64))
-    masks = np.zeros_like(random)
-    for bit in range(_BITS_SET):
-        masks |= np.uint64(1) << (random >> 6 * bit & 63)
-    return blocks * _BLOCK_WORDS + (random >> 32 & _BLOCK_WORDS - 1).view(np.int64), masks
+    """The word, and the five bits in it, that stand for each key having reached `level`."""
+    random = scramble(keys + np.uint64(level * _LEVEL_STEP % 2**64)).view(np.int64)
+    masks = _BIT_PAIRS[random & 4095] | _BIT_PAIRS[random >> 12 & 4095] | _SINGLE_BITS[random >> 24 & 63]
+    return blocks * _BLOCK_WORDS + (random >> 32 & _BLOCK_WORDS - 1), masks
 
 
 def _insert(words: np.ndarray, keys: np.ndarray, blocks: np.ndarray, levels: np.ndarray) -> None:
@@ -87,8 +86,9 @@ def _insert(words: np.ndarray, keys: np.ndarray, blocks: np.ndarray, levels: np.
 def _probe(words: np.ndarray, keys: np.ndarray, blocks: np.ndarray, top_level: int) -> np.ndarray:
     levels, present = np.zeros(len(keys), np.int16), np.arange(len(keys))
     for level in range(1, top_level + 1):
-        places, masks = _bits(keys[present], blocks[present], level)
-        present = present[words[places] & masks == masks]
+        places, masks = _bits(keys, blocks, level)
+        found = np.flatnonzero(words[places] & masks == masks)
+        keys, blocks, present = keys[found], blocks[found], present[found]
         levels[present] = level
     return levels
 

@@ -10,12 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_lists, by_pieces, pieces, positions_within, scramble, split_words, sum_runs
+from tillroll.llm.batches import (
+    as_bytes,
+    as_lists,
+    by_pieces,
+    pieces,
+    positions_within,
+    scramble,
+    split_words,
+    sum_runs,
+)
 from tillroll.llm.bloom import (
     SHARD_BITS,
     SHARD_COUNTS,
@@ -40,7 +48,7 @@ _TEXT_BYTES_PER_SHARD = 12 * 1024**2
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the tokens of several texts, end to end, and the number of tokens in each."""
-    words = split_words(pc.ascii_lower(texts))
+    words = split_words([text.lower() for text in as_bytes(texts)])
     return np.insert(words.hashes(), np.cumsum(words.lengths), _END), words.lengths + 1
 
 
