@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import physical_plan
+from tests.helpers import assert_matches_sql, physical_plan
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -16,7 +16,8 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tillroll.llm import decontamination, queries
+from tillroll import specifications
+from tillroll.llm import batches, queries
 from tillroll.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 
 QUESTION = "Which river flows through the old town, and where does it end?"
@@ -60,7 +61,7 @@ def test_hits_equal_a_plain_search_in_one_pass_or_several(spark, max_broadcast_b
 
 
 def test_a_hash_collision_flags_nothing(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "_ROLL", np.uint64(0))
+    monkeypatch.setattr(batches, "_ROLL", np.uint64(0))
     assert find_contamination(documents(spark, ["some other words"]), benchmark(spark)).first().hit_words == []
 
 
@@ -88,5 +89,6 @@ def test_the_query_on_sample_data(spark, data_root):
         (doc["doc_id"], n_words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for doc, (n_words, hit, ids) in zip(docs, plain_search([doc["text"] for doc in docs], items))
     ]
-    assert by_id(queries.benchmark_overlap(spark, f"{data_root}/sf0.01")) == expected
-    assert any(row[-1] for row in expected)
+    found = queries.benchmark_overlap(spark, f"{data_root}/sf0.01")
+    assert by_id(found) == expected and any(row[-1] for row in expected)
+    assert_matches_sql(found.toArrow(), f"{data_root}/sf0.01", specifications.load()["benchmark_overlap"])

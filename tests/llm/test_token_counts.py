@@ -38,7 +38,7 @@ def test_counting_word_by_word_never_changes_a_count(byte_level):
     @settings(max_examples=1500, deadline=None, database=None)
     @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
     def check(text):
-        assert list(counter.count([text, ""])) == [count(text), 0]
+        assert list(counter.count([text.encode(), b"", text.encode()])) == [count(text), 0, count(text)]
 
     check()
 

@@ -8,7 +8,6 @@ Texts are compared as words: runs of ASCII letters, digits and any non-ASCII cha
 
 import math
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_bytes, by_pieces, split_words
+from tillroll.llm.batches import as_bytes, by_pieces, split_words, window_hashes
 from tillroll.llm.broadcasts import broadcast_object
 from tillroll.llm.documents import unpack, whole_text
 from tillroll.llm.expressions import let, lower_ascii
@@ -28,7 +27,6 @@ MAX_BROADCAST_BYTES = 256 * 1024**2
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # For each byte: itself in lower case if it belongs to a word, and otherwise a space.
 _NORMAL_BYTES = bytes(byte if re.match(_WORD.encode(), bytes([byte])) else 32 for byte in bytes(range(256)).lower())
-_ROLL = np.uint64(0x9E3779B97F4A7C15)
 # What an entry of the set takes in a worker's memory, besides its words and its item's id.
 _ENTRY_BYTES = 250
 
@@ -51,15 +49,6 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return benchmark.select(F.explode(let(words, windows)).alias("window"), item_id).where("window != ''").distinct()
 
 
-def _rolled(hashes: np.ndarray, sizes: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each window size, the hash of the window that starts at each word."""
-    rolled = hashes
-    for size in range(1, max(sizes, default=0) + 1):
-        if size in sizes:
-            yield size, rolled
-        rolled = rolled[:-1] * _ROLL + hashes[size:]
-
-
 class _WindowSet:
     """Benchmark windows: their hashes, for finding hits fast, and their words, for verifying them."""
 
@@ -67,10 +56,11 @@ class _WindowSet:
         self.items: dict[bytes, list[str]] = {}
         for window, item in zip(as_bytes(windows["window"]), windows["item_id"].to_pylist()):
             self.items.setdefault(window, []).append(item)
-        words = split_words(pa.array(list(self.items), pa.large_string()))
+        words = split_words(list(self.items))
         firsts = np.cumsum(words.lengths) - words.lengths
         self.sizes = set(words.lengths.tolist())
-        found = [rolled[firsts[words.lengths == size]] for size, rolled in _rolled(words.hashes(), self.sizes)]
+        by_size = window_hashes(words.hashes(), self.sizes)
+        found = [rolled[firsts[words.lengths == size]] for size, rolled in by_size]
         self.hashes = np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
         # A sparse table of the hashes' leading bits rules out most windows with one read.
         self.shift = 64 - (32 * len(self.hashes) + 1).bit_length()
@@ -91,10 +81,10 @@ class _WindowSet:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         normal = [text.translate(_NORMAL_BYTES) for text in as_bytes(texts)]
-        words = split_words(pa.array(normal, pa.large_binary()).view(pa.large_string()))
+        words = split_words(normal)
         ends = np.cumsum(words.lengths)
         suspects: dict[int, list[tuple[int, int]]] = {}
-        for size, rolled in _rolled(words.hashes(), self.sizes):
+        for size, rolled in window_hashes(words.hashes(), self.sizes):
             starts = self._matches(rolled)
             rows = np.searchsorted(ends, starts, "right")
             for row, start in zip(rows.tolist(), (starts - (ends - words.lengths)[rows]).tolist()):

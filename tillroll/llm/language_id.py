@@ -2,7 +2,8 @@
 
 A language gives each piece a probability, and a word the sum over all ways to cut it into pieces. So no tokenizer's
 choice of one cut, which suits the languages it was made from, biases the result. The vocabulary is never changed.
-Pieces do not span white space, so a text's probability is the product of its words'.
+Words are what lies between ASCII characters other than letters, in lower case. Pieces do not span words, so a text's
+probability is the product of its words'.
 """
 
 from collections.abc import Iterator
@@ -23,13 +24,16 @@ from tillroll.sources.scratch import materialize
 UNDETERMINED = "und"
 # Bounds the model, which is broadcast: with 50,000 pieces a language takes 200 kB.
 MAX_LANGUAGES = 500
+DOCUMENTS_PER_LANGUAGE = 20_000
 
 # The bytes of words in one lattice, times the number of languages that are scored on it.
-_LATTICE_CELLS = 200_000
+_LATTICE_CELLS = 100_000
+_COUNTED_BYTES = 8 * 1024**2
+_LETTER_BYTES = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts))
+    return split_words([text.translate(_LETTER_BYTES) for text in as_bytes(pc.utf8_lower(texts))])
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class LanguageProfiles:
 
     def word_log_likelihoods(self, words: list[bytes]) -> np.ndarray:
         """One row per word and one column per language."""
-        scores = np.empty((len(words), len(self.languages)))
+        scores = np.empty((len(words), len(self.languages)), np.float32)
         for run in slices(np.fromiter(map(len, words), np.int64), _LATTICE_CELLS // len(self.languages)):
             lattice = Lattice(self.vocabulary, words[run])
             scores[run] = lattice.log_likelihoods(self.log_probabilities[lattice.pieces])
@@ -56,8 +60,7 @@ class LanguageProfiles:
     def predict(self, texts: pa.Array) -> pa.Array:
         """For each text, the most probable language as `lang_pred`, and its posterior probability as `score`."""
         words = _words(texts)
-        by_language = self._known_words(as_bytes(words.distinct)).T
-        likelihoods = np.column_stack([sum_runs(scores[words.codes], words.lengths) for scores in by_language])
+        likelihoods = np.column_stack([sum_runs(scores, words.lengths) for scores in self._known_words(words).T])
         joint = likelihoods + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(self.languages).take(joint.argmax(axis=1))
@@ -70,10 +73,11 @@ def _count_words(labelled: DataFrame, languages: list[str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["lang"].unique():
-                for words in map(_words, pieces(batch["text"].filter(pc.equal(batch["lang"], name)))):
-                    language = np.full(len(words.distinct), languages.index(name.as_py()))
-                    word = words.distinct.cast(pa.binary())
-                    yield pa.record_batch({"language": language, "word": word, "count": np.bincount(words.codes)})
+                for words in map(_words, pieces(batch["text"].filter(pc.equal(batch["lang"], name)), _COUNTED_BYTES)):
+                    _, firsts, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
+                    language = np.full(len(firsts), languages.index(name.as_py()))
+                    word = pa.array(words.spell(firsts), pa.binary())
+                    yield pa.record_batch({"language": language, "word": word, "count": counts})
 
     counted = labelled.mapInArrow(count, "language long, word binary, count long")
     return counted.groupBy("language", "word").agg(F.sum("count").alias("count"))
@@ -103,14 +107,19 @@ def _expected_counts(word_counts: DataFrame, vocabulary: Vocabulary, log_probabi
 
 
 def train_language_profiles(
-    labelled: DataFrame, vocabulary: Vocabulary, iterations: int = 3, pseudo_count: float = 0.01
+    labelled: DataFrame,
+    vocabulary: Vocabulary,
+    iterations: int = 3,
+    pseudo_count: float = 0.01,
+    documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
 ) -> LanguageProfiles:
-    """Fit the piece probabilities of each `lang` to every `text` that has one, by expectation maximisation.
+    """Fit the piece probabilities of each `lang` to the texts that have it, by expectation maximisation.
 
-    The texts are read once. Each iteration runs over the distinct words of each language, spread by word, so a
-    dominant language is no hot key. More than `MAX_LANGUAGES` labels are an error.
+    Of a language with more than `documents_per_language` documents, about that many are drawn by hash; the priors come
+    from all. Each iteration runs over the distinct words of each language, spread by word, so a dominant language is no
+    hot key. More than `MAX_LANGUAGES` labels are an error.
     """
-    labelled = labelled.where("lang IS NOT NULL").select("lang", F.make_valid_utf8("text").alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
     documents = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
@@ -118,7 +127,10 @@ def train_language_profiles(
     def normalized(counts: np.ndarray) -> np.ndarray:
         return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
-    word_counts = materialize(_count_words(labelled, list(documents)), "language-words")
+    size = F.map_from_arrays(F.lit(list(documents)).cast("array<string>"), F.lit([*documents.values()]))[F.col("lang")]
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size.cast("long")) < documents_per_language)
+    sample = sample.select("lang", F.make_valid_utf8("text").alias("text"))
+    word_counts = materialize(_count_words(sample, list(documents)), "language-words")
     log_probabilities = normalized(np.ones((len(vocabulary.pieces), len(documents))))
     for _ in range(iterations):
         log_probabilities = normalized(_expected_counts(word_counts, vocabulary, log_probabilities) + pseudo_count)

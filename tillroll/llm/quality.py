@@ -5,7 +5,6 @@ Every document is judged by itself, so there is no shuffle.
 """
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_bytes, by_pieces
+from tillroll.llm.batches import Words, as_bytes, by_pieces, split_words, window_hashes
 from tillroll.llm.documents import unpack, whole_text, with_finding
 from tillroll.llm.expressions import NOT_BLANK, count_words, let
 
@@ -24,6 +23,8 @@ _NOISE = r"[#*$%&<>{}^~=_\\]|[!?](?:(?=[!?])|(?<=[!?].))"
 # What stands between the entries of a menu or a trail of breadcrumbs.
 _MENU_SEPARATOR = r"[|•·›]| [>»/] "
 _SYMBOLS = b"#*$%&|<>"
+# White space, and the bytes that continue a character in UTF-8.
+_NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 8
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -120,24 +121,34 @@ def clean_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
     return let(F.transform(F.split(text, "\n"), judged), summarize)
 
 
-def _count_repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(_REPEAT_WINDOW))))
-    if len(set(windows)) == len(windows):
-        return 0
-    counts = Counter(windows)
-    return np.count_nonzero(np.convolve([counts[window] > 1 for window in windows], np.ones(_REPEAT_WINDOW)))
+def _count_repeated_words(words: Words) -> np.ndarray:
+    """For each text, the words in windows that it holds twice. Windows are told apart by their 64-bit hashes."""
+    [(_, windows)] = window_hashes(words.hashes(), [_REPEAT_WINDOW])
+    counts = np.zeros_like(words.lengths)
+    for text, (stop, length) in enumerate(zip(np.cumsum(words.lengths), words.lengths)):
+        own = windows[stop - length :][: max(0, length - _REPEAT_WINDOW + 1)]
+        ordered = np.sort(own)
+        if (repeated := ordered[1:][ordered[1:] == ordered[:-1]]).size:
+            counts[text] = np.count_nonzero(np.convolve(np.isin(own, repeated), np.ones(_REPEAT_WINDOW)))
+    return counts
 
 
-def _measure(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+def _count_repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return (
-        len(words),
-        len(b"".join(words).decode(errors="replace")),
-        len(text) - len(text.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
+    return len(lines) - len(set(lines))
+
+
+def _measure(piece: pa.Array) -> pa.Array:
+    texts = as_bytes(piece)
+    words = split_words(texts)
+    counts = [
+        words.lengths,
+        [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in texts],
+        [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
+        [_count_repeated_lines(text) for text in texts],
         _count_repeated_words(words),
-    )
+    ]
+    return pa.StructArray.from_arrays(counts, _STATISTICS)
 
 
 def text_statistics(text: Column) -> Column:
@@ -146,11 +157,10 @@ def text_statistics(text: Column) -> Column:
     `n_words`; `word_chars`, the code points in words; `n_symbols`, the characters of #*$%&|<>; `n_dup_lines`, the lines
     with a word that equal an earlier line; `n_repeat_words`, the words in 8-word windows that occur more than once.
     """
-    layout = pa.struct([(name, pa.int64()) for name in _STATISTICS])
 
     @F.arrow_udf(", ".join(f"{name} long" for name in _STATISTICS))
     def measure(texts: pa.Array) -> pa.Array:
-        return by_pieces(texts, lambda piece: pa.array(map(_measure, as_bytes(piece)), layout))
+        return by_pieces(texts, _measure)
 
     return measure(text)
 

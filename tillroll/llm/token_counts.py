@@ -7,7 +7,7 @@ to, and each row is true by itself. So a stopped run loses nothing but work, and
 import hashlib
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Memo, as_bytes, by_pieces, slices, sum_runs
+from tillroll.llm.batches import Memo, Words, as_bytes, by_pieces, slices, sum_runs
 from tillroll.llm.broadcasts import broadcast_object
 from tillroll.llm.documents import whole_text
 from tillroll.operators.lookups import join_lookup
@@ -28,9 +28,13 @@ from tillroll.sources.scratch import materialize
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CACHE_SCHEMA = "content_digest binary, n_tokens long"
-# A word with the white space before it. It ends at a space or line feed, which no byte-level token reaches across.
-_SPACED_WORD = re.compile(r"\s*+\S++(?:(?![ \n])\s++\S*+)*+|\s++")
-_CHARS_PER_CALL = 100_000
+# The last byte but one, in UTF-8, of each white space character beyond ASCII.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_BYTES_PER_CALL = 10_000
+
+
+def _decode(texts: list[bytes]) -> list[str]:
+    return [text.decode(errors="replace") for text in texts]
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -60,37 +64,48 @@ class TokenCounter:
         self.digest = hashlib.sha256(release.encode() + self._definition).hexdigest()
 
     @cached_property
-    def count(self) -> Callable[[list[str]], np.ndarray]:
-        """The function from texts to their numbers of tokens."""
+    def count(self) -> Callable[[list[bytes]], Sequence[int]]:
+        """The function from texts in UTF-8 to their numbers of tokens."""
         if self._library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self._definition)
-            return lambda texts: np.array([len(processor.encode(text)) for text in texts])
+            return lambda texts: [len(processor.encode(text)) for text in _decode(texts)]
 
         tokenizer = tokenizers.Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if _encodes_words_alone(json.loads(self._definition)):
             return _word_by_word(tokenizer)
-        return lambda texts: np.array([len(tokenizer.encode(text, add_special_tokens=False)) for text in texts])
+        return lambda texts: [len(tokenizer.encode(text, add_special_tokens=False)) for text in _decode(texts)]
+
 
+def _spaced_words(texts: list[bytes]) -> Words:
+    """Cut texts where a space or line feed follows a visible character. No byte-level token reaches across that."""
+    data = b"".join([b"  ", *texts, bytes(8)])
+    codes = np.frombuffer(data, np.uint8)
+    cuts = np.flatnonzero(((codes[1:] == 32) | (codes[1:] == 10)) & (codes[:-1] > 32)) + 1
+    cuts = cuts[(codes[cuts - 1] < 128) | ~np.isin(codes[cuts - 2], _WIDE_SPACE_BYTES)]
+    text_starts = np.cumsum([2, *map(len, texts)])
+    is_cut = np.zeros(len(codes), bool)
+    is_cut[cuts] = is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return Words(data, cuts[:-1], cuts[1:], np.diff(np.searchsorted(cuts, text_starts)))
 
-def _word_by_word(tokenizer: tokenizers.Tokenizer) -> Callable[[list[str]], np.ndarray]:
+
+def _word_by_word(tokenizer: tokenizers.Tokenizer) -> Callable[[list[bytes]], np.ndarray]:
     """Counting that asks the tokenizer about each distinct word once, which is several times faster."""
 
-    def encode(words: list[str]) -> np.ndarray:
+    def encode(words: list[bytes]) -> np.ndarray:
         counts = np.zeros(len(words), np.int32)
-        for run in slices(np.fromiter(map(len, words), np.int64), _CHARS_PER_CALL):
-            owners = tokenizer.encode(words[run], is_pretokenized=True, add_special_tokens=False).word_ids
+        for run in slices(np.fromiter(map(len, words), np.int64), _BYTES_PER_CALL):
+            owners = tokenizer.encode(_decode(words[run]), is_pretokenized=True, add_special_tokens=False).word_ids
             counts[run] = np.bincount(np.array(owners, np.int64), minlength=run.stop - run.start)
         return counts
 
     known = Memo(encode)
 
-    def count(texts: list[str]) -> np.ndarray:
-        lists = pa.array(map(_SPACED_WORD.findall, texts), pa.list_(pa.large_string()))
-        words = lists.flatten().dictionary_encode()
-        counts = known(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        return sum_runs(counts, lists.value_lengths().to_numpy())
+    def count(texts: list[bytes]) -> np.ndarray:
+        words = _spaced_words(texts)
+        return sum_runs(known(words), words.lengths)
 
     return count
 
@@ -112,10 +127,7 @@ def _encode(contents: DataFrame, counter: TokenCounter) -> DataFrame:
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        def count(piece: pa.Array) -> pa.Array:
-            return pa.array(shared.value.count([text.decode(errors="replace") for text in as_bytes(piece)]), pa.int64())
-
-        return by_pieces(texts, count)
+        return by_pieces(texts, lambda piece: pa.array(shared.value.count(as_bytes(piece)), pa.int64()))
 
     return contents.select("content_digest", "copies", n_tokens("content").alias("n_tokens"))
 
