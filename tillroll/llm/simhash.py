@@ -85,4 +85,5 @@ def drop_near_duplicates(
     """
     rows, groups = _group(docs, shingle_words, max_distance)
     survivors = materialize(groups.select(F.col("leader").alias("identity")).distinct(), "survivors")
-    return unpack(distinct_documents(docs, identity(), rows).join(survivors, "identity", "left_semi"))
+    distinct = distinct_documents(docs, identity(), rows)
+    return unpack(join_lookup(distinct, survivors, "identity", "left_semi", hot_keys=False))
