@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import find_contamination
+from tillroll.llm.documents import identity
 from tillroll.llm.expressions import is_held_out
 from tillroll.llm.language_id import identify_language, train_language_profiles
 from tillroll.llm.language_model import score_documents, train_language_model
@@ -76,9 +77,10 @@ def token_counts(
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a bigram model of nine tenths of them, and under plain token counts."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(folds=10)
-    training = docs.where(~held_out)
-    baseline = score_unigrams(docs, training).withColumnRenamed("score", "base_score")
-    scored = baseline.join(score_documents(docs, train_language_model(training)).drop("n_tokens"), "doc_id")
+    training, keyed = docs.where(~held_out), docs.select(identity().alias("doc_id"), "text")
+    baseline = score_unigrams(keyed, training).withColumnRenamed("score", "base_score")
+    scores = score_documents(keyed, train_language_model(training)).groupBy("doc_id").agg(F.min("score").alias("score"))
+    scored = baseline.join(scores, "doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
