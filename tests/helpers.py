@@ -109,9 +109,9 @@ def assert_same_rows(actual, expected, ordered=False):
 
 
 def run_sql(data_dir, statement):
-    """The result of a DuckDB statement over the sales tables of a data folder, as an Arrow table."""
+    """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("sales_*.parquet"):
+        for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement).arrow())
