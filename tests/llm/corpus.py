@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-LAYOUT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+LAYOUT = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()))
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
@@ -37,7 +37,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two  Words \n",
-    "ÀÉ İI ß no-break em\x85next\x1c\x00 é 😀😀 汉字。",
+    "ÀÉ İI ß\xa0no-break\u2003em\x85next\x1c\x00 e\u0301 😀😀 汉字。",
     "<|endoftext|> it's  \n\n <s> 'll <|endoftext|>",
     "x" * 30_000,
     prose("long", 40_000),
@@ -53,7 +53,7 @@ def documents(spark, texts, **columns):
         "source": ["web"] * len(texts),
         "n_chars": [None if text is None else len(text) for text in texts],
     }
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in (defaults | columns).items()}, LAYOUT))
+    return spark.createDataFrame(pa.table([list(values) for values in (defaults | columns).values()], LAYOUT))
 
 
 def with_clashing_columns(rows):

@@ -26,7 +26,7 @@ ITEMS = [(10, QUESTION), (9, QUESTION), (9, "Éa b"), (None, "three short words"
 
 def benchmark(spark, items=ITEMS):
     layout = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([{"item_id": item, "text": text} for item, text in items], layout))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, item)) for item in items], layout))
 
 
 def plain_search(texts, items):
@@ -70,7 +70,8 @@ def test_documents_or_spans_are_removed(spark):
     docs = with_clashing_columns(documents(spark, texts, doc_id=[1, 2, 2, None]))
     dropped, cut = drop_contaminated(docs, benchmark(spark)), remove_contaminated_spans(docs, benchmark(spark))
     assert [row.text for row in by_id(dropped)] == texts[1:]
-    assert [(row.text, row.n_chars) for row in by_id(cut)] == [("Quiz: \n? Thé end.", 17), ("Clean.", 6), ("Clean.", 6), (None, None)]
+    assert [row.text for row in by_id(cut)] == ["Quiz: \n? Thé end.", *texts[1:]]
+    assert [row.n_chars for row in by_id(cut)] == [17, 6, 6, None]
     assert_clashing_columns_kept(dropped, docs)
     assert_clashing_columns_kept(cut, docs)
     assert find_contamination(docs, benchmark(spark)).count() == 4

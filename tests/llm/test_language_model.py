@@ -6,7 +6,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lower_ascii,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tillroll.llm import language_model, queries
 from tillroll.llm.bloom import Codebook
 from tillroll.llm.language_model import score_documents, train_language_model
@@ -33,7 +42,8 @@ def plain_ngram_scores(texts, training, order):
     """The model with its quantised counts in a dictionary."""
     counts = Counter()
     for tokens in ((END, *tokens_of(text)) for text in training):
-        counts.update(tokens[stop - size : stop] for stop in range(2, len(tokens) + 1) for size in range(1, min(order, stop) + 1))
+        for stop in range(2, len(tokens) + 1):
+            counts.update(tokens[stop - size : stop] for size in range(1, min(order, stop) + 1))
     unigrams = [count for gram, count in counts.items() if len(gram) == 1]
     total = sum(unigrams)
 
@@ -79,7 +89,8 @@ def test_held_out_text_scores_higher_than_its_words_shuffled(spark):
     sentences = [prose(seed, 6) for seed in range(40)]
     texts = [" ".join(draw.choices(sentences, k=10)) for _ in range(60)]
     shuffled = [" ".join(draw.sample(words_of(text), 60)) for text in texts[50:]]
-    rows = by_id(score_documents(documents(spark, texts[50:] + shuffled), train_language_model(documents(spark, texts[:50]))))
+    model = train_language_model(documents(spark, texts[:50]))
+    rows = by_id(score_documents(documents(spark, texts[50:] + shuffled), model))
     assert min(row.score for row in rows[:10]) > max(row.score for row in rows[10:])
 
 

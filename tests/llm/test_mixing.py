@@ -23,7 +23,8 @@ from tillroll.llm.mixing import Recipe, allocate, mix_documents, plan_mix, rotat
 
 
 def weights(spark, by_source):
-    return spark.createDataFrame(pa.table({"source": pa.array(by_source, pa.string()), "weight": list(by_source.values())}))
+    sources = pa.array(by_source, pa.string())
+    return spark.createDataFrame(pa.table({"source": sources, "weight": list(by_source.values())}))
 
 
 def plain_targets(sizes):
@@ -46,21 +47,23 @@ def assert_follows_the_recipe(plan, texts, sources):
         sizes[source] += row.size
         taken[source] += row.taken
     targets = plain_targets(sizes)
-    assert {row.source: (row.source_size, row.target) for row in plan} == {s: (sizes[s], pytest.approx(targets[s])) for s in sizes}
+    assert {row.source: row.source_size for row in plan} == dict(sizes)
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert dict(taken) == pytest.approx(targets, rel=0.02)
 
 
 @pytest.mark.parametrize("house", [0, 7, 1003])
 def test_seats_are_those_of_dealing_one_by_one(spark, house):
     votes = [53_000, 24_000, 23_000, 23_000, 0, 300, 100, 100, 100, 60, 60, 60, 60]
-    quotients = sorted((-Fraction(count, 2 * held + 1), party) for party, count in enumerate(votes) for held in range(house))
+    divisors = range(1, 2 * house, 2)
+    quotients = sorted((-Fraction(count, odd), party) for party, count in enumerate(votes) for odd in divisors)
     parties = spark.createDataFrame(pa.table({"party": list(range(len(votes))), "votes": votes}))
     seats = Counter({row.party: row.seats for row in sainte_lague(parties, "votes", house).collect()})
     assert seats == Counter(party for _, party in quotients[:house])
 
 
 def test_odd_texts_and_sources_come_near_their_targets(spark):
-    sources = ["empty", "empty", "a", "tiny", None, "😀", "￿", "Z", "a"]
+    sources = ["empty", "empty", "a", "tiny", None, "😀", "\uffff", "Z", "a"]
     docs = documents(spark, ODD_TEXTS, source=sources)
     assert_follows_the_recipe(by_id(plan_mix(docs, rotating_weights(docs, (3, 1, 2)))), ODD_TEXTS, sources)
 
@@ -69,7 +72,8 @@ def test_odd_texts_and_sources_come_near_their_targets(spark):
 def corpus(spark):
     draw = random.Random(0)
     texts = [prose(seed, draw.randint(1, 300)) for seed in range(60)]
-    return documents(spark, texts, source=["a", "b", "c", "rare", "unweighted"] * 12), weights(spark, {"a": 30, "b": 20, "c": 10, "rare": 0.5})
+    docs = documents(spark, texts, source=["a", "b", "c", "rare", "unweighted"] * 12)
+    return docs, weights(spark, {"a": 30, "b": 20, "c": 10, "rare": 0.5})
 
 
 def test_every_shard_holds_its_quotas_of_whole_blocks(spark, corpus):
@@ -94,7 +98,8 @@ def test_the_seed_decides_and_the_partitioning_does_not(corpus, no_broadcast):
 def test_the_mix_holds_the_planned_words_of_repeated_rows_and_null_ids(spark, no_broadcast):
     texts = [prose(1, 700)] * 2 + [" " + prose(2, 100), None]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[1, 1, None, None], source=["a", "a", None, None]))
-    mix = mix_documents(docs.withColumn("mix_epoch", F.lit("old")), weights(spark, {"a": 1, None: 1}), Recipe(2, block_words=2, shard_words=500))
+    twice = Recipe(scale=2, block_words=2, shard_words=500)
+    mix = mix_documents(docs.withColumn("mix_epoch", F.lit("old")), weights(spark, {"a": 1, None: 1}), twice)
     rows = mix.collect()
     assert all(len(words_of(row.text)) == row.mix_words and row.n_chars == len(row.text) for row in rows)
     for epoch in (0, 1):
@@ -107,7 +112,8 @@ def test_the_mix_holds_the_planned_words_of_repeated_rows_and_null_ids(spark, no
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_nothing_to_mix(spark, texts):
     docs = documents(spark, texts)
-    assert [(row.target, row.taken) for row in plan_mix(docs, rotating_weights(docs, (1,))).collect()] == [(0, 0)] * len(texts)
+    plan = plan_mix(docs, rotating_weights(docs, (1,)))
+    assert [(row.target, row.taken) for row in plan.collect()] == [(0, 0)] * len(texts)
 
 
 def test_the_query_on_sample_data(spark, data_root):

@@ -7,10 +7,17 @@ import re
 import pytest
 
 from tests.helpers import physical_plan
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, by_id, documents, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    by_id,
+    documents,
+    sample_rows,
+    with_clashing_columns,
+)
 from tillroll.llm import queries
 from tillroll.llm.pii.examples import synthetic_examples
-from tillroll.llm.pii.model import cheapest_threshold, train_detector
+from tillroll.llm.pii.model import cheapest_threshold, default_detector
 from tillroll.llm.pii.redaction import find_pii, redact_pii
 
 
@@ -46,15 +53,17 @@ def strict_spans(row):
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    return train_detector(synthetic_examples(spark))
+    return default_detector(spark)
 
 
 def test_strict_spans_equal_plain_patterns(spark, detector):
     draw = random.Random(0)
-    parts = [*"a@.+-_( \n😀é10", "a@b.c", "255", "256", "0000000000001", ".1.2.", "4111 1111 1111 1111", "+1 (555) 010-", "+4111111111111"]
+    parts = [*"a@.+-_( \n😀é10", "a@b.c", "255", "256", "0000000000001", ".1.2."]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-", "+4111111111111"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4@5.6.7.8", "😀 1.1.1.1 " * 700]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)]
-    assert [strict_spans(row) for row in by_id(find_pii(documents(spark, texts), detector))] == list(map(plain_spans, texts))
+    found = by_id(find_pii(documents(spark, texts), detector))
+    assert list(map(strict_spans, found)) == list(map(plain_spans, texts))
 
 
 def test_very_long_runs_neither_overflow_nor_take_long(spark, detector):
@@ -90,7 +99,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     examples = synthetic_examples(spark, copies=2, seed=1).collect()
     found = by_id(find_pii(documents(spark, [example.text for example in examples]), detector))
-    outcomes = [(bool(example.spans), bool(row.spans)) for example, row in zip(examples, found) if not strict_spans(row)]
+    outcomes = [(bool(truth.spans), bool(row.spans)) for truth, row in zip(examples, found) if not strict_spans(row)]
     hits = outcomes.count((True, True))
     assert hits / (hits + outcomes.count((True, False))) > 0.95 and hits / (hits + outcomes.count((False, True))) > 0.95
 
@@ -104,10 +113,10 @@ def test_the_threshold_weighs_misses_against_false_alarms():
 
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark, detector):
-    texts = ["﻿😀 a@b.cd﻿é 1.2.3.4@5.6.7.8!", "a@b.cd", "a@b.cd", "", None]
+    texts = ["\ufeff😀 a@b.cd\ufeffé 1.2.3.4@5.6.7.8!", "a@b.cd", "a@b.cd", "", None]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[1, 2, 2, 3, None]))
     result = redact_pii(docs, detector)
-    expected = ["﻿😀 [EMAIL]﻿é [EMAIL]!", "[EMAIL]", "[EMAIL]", "", None]
+    expected = ["\ufeff😀 [EMAIL]\ufeffé [EMAIL]!", "[EMAIL]", "[EMAIL]", "", None]
     assert [(row.text, row.n_chars) for row in by_id(result)] == list(zip(expected, [21, 7, 7, 0, None]))
     assert_clashing_columns_kept(result, docs)
     assert find_pii(docs, detector).count() == 5 and redact_pii(documents(spark, []), detector).isEmpty()

@@ -64,14 +64,16 @@ def test_each_line_is_judged_by_itself(spark):
 def test_lines_go_first_and_then_documents_that_lose_too_much(spark):
     article = prose(1)
     menus = "\n".join(" | ".join(words_of(prose(seed, 12))) for seed in range(2, 9))
-    texts = [article, f"{MENU}\n{article}\nAll rights reserved.", f"{menus}\n{article}", f"{MENU}\n{prose(9, 15)}", None, ""]
+    texts = [article, f"{MENU}\n{article}\nAll rights reserved."]
+    texts += [f"{menus}\n{article}", f"{MENU}\n{prose(9, 15)}", None, ""]
     kept = by_id(filter_quality(documents(spark, texts)))
-    assert [(row.doc_id, row.text, row.n_chars) for row in kept] == [(0, article, len(article)), (1, article, len(article))]
+    assert [(row.doc_id, row.text, row.n_chars) for row in kept] == [(n, article, len(article)) for n in (0, 1)]
 
 
 @pytest.mark.parametrize(("limit", "kept"), [(0.5, True), (0.49, False)])
 def test_losing_exactly_the_limit_passes(spark, limit, kept):
-    [row] = assess_quality(documents(spark, ["Fine words.\nNo full end"]), QualityRules(min_words=1, max_lost_share=limit)).collect()
+    rules = QualityRules(min_words=1, max_lost_share=limit)
+    [row] = assess_quality(documents(spark, ["Fine words.\nNo full end"]), rules).collect()
     assert (row.lost_share, row.line_failures, row.kept) == (0.5, ["punctuation"], kept)
 
 
@@ -84,7 +86,8 @@ def test_repeated_rows_null_columns_clashing_names_and_no_rows(spark):
 
 
 def test_filtering_measures_each_text_once_and_does_not_shuffle(spark, data_root):
-    plan = physical_plan(filter_quality(queries.read_table(spark, f"{data_root}/sf0.001", "documents"))).split("\n\n")[0]
+    docs = queries.read_table(spark, f"{data_root}/sf0.001", "documents")
+    plan = physical_plan(filter_quality(docs)).split("\n\n")[0]
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 

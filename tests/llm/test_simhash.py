@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ def smallest_reachable(nodes, links):
 
 
 def plain_groups(fingerprints, distance=4):
-    pairs = [(a, b) for a, x in fingerprints.items() for b, y in fingerprints.items() if (x ^ y).bit_count() <= distance]
+    pairs = [(a, b) for (a, x), (b, y) in combinations(fingerprints.items(), 2) if (x ^ y).bit_count() <= distance]
     return smallest_reachable(fingerprints, pairs)
 
 
@@ -60,7 +61,7 @@ def test_links_connect_what_all_pairs_would_without_listing_them(spark, monkeypa
     values |= {2**64 - 1 - draw.getrandbits(14) for _ in range(400)}
 
     table = spark.createDataFrame(pa.table({"fingerprint": np.array(list(values), np.uint64).view(np.int64)}))
-    links = [(one % 2**64, other % 2**64) for one, other in hamming.link_fingerprints(table, distance, segments).collect()]
+    links = [(a % 2**64, b % 2**64) for a, b in hamming.link_fingerprints(table, distance, segments).collect()]
     assert smallest_reachable(values, links) == plain_groups({value: value for value in values}, distance)
     assert len(links) < 4 * len(values)
 
@@ -73,7 +74,8 @@ def test_larger_tables_get_fewer_and_wider_segments():
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, no_broadcast):
     long = prose(1, 3000)
-    rows = [(7, long), (3, long + " more"), (3, long + " more"), (None, long), (None, prose(2)), (5, prose(3)), (5, prose(4)), (8, None), (9, "")]
+    rows = [(7, long), (3, long + " more"), (3, long + " more"), (None, long)]
+    rows += [(None, prose(2)), (5, prose(3)), (5, prose(4)), (8, None), (9, "")]
     docs = with_clashing_columns(documents(spark, [text for _, text in rows], doc_id=[number for number, _ in rows]))
     kept = drop_near_duplicates(docs)
     assert sorted(rows.index((row.doc_id, row.text)) for row in kept.collect()) == [1, 4, 5, 6, 7]

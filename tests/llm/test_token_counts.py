@@ -9,7 +9,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_rows, with_clas
 from tillroll.llm import queries, token_counts
 from tillroll.llm.token_counts import TokenCounter, count_tokens, read_cache
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0᠎ ​﻿'a1.é汉😀\x00", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u200b\ufeff'a1.é汉😀\x00"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def library_counter(path):
@@ -28,8 +29,9 @@ def byte_level(tokenizer_dir):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_library(spark, tokenizer_dir, tmp_path, name):
     path = f"{tokenizer_dir}/{name}"
-    found, count = by_id(count_tokens(documents(spark, ODD_TEXTS), TokenCounter(path), str(tmp_path))), library_counter(path)
-    assert [(row.n_bytes, row.n_tokens) for row in found] == [(len((text or "").encode()), count(text)) for text in ODD_TEXTS]
+    found = by_id(count_tokens(documents(spark, ODD_TEXTS), TokenCounter(path), str(tmp_path)))
+    assert [row.n_bytes for row in found] == [len((text or "").encode()) for text in ODD_TEXTS]
+    assert [row.n_tokens for row in found] == list(map(library_counter(path), ODD_TEXTS))
 
 
 def test_counting_word_by_word_never_changes_a_count(byte_level):
@@ -43,14 +45,14 @@ def test_counting_word_by_word_never_changes_a_count(byte_level):
     check()
 
 
-def test_only_distinct_misses_are_encoded_and_appended(spark, byte_level, tokenizer_dir, tmp_path, monkeypatch, no_broadcast):
+def test_only_distinct_misses_are_encoded(spark, byte_level, tokenizer_dir, tmp_path, monkeypatch, no_broadcast):
     counter, cache = TokenCounter(byte_level), str(tmp_path)
     first = with_clashing_columns(documents(spark, ["a b", "a b", "a b", None, ""], doc_id=[1, 1, None, 2, 2]))
-    assert [(row.n_tokens, row.cache_hit) for row in by_id(count_tokens(first, counter, cache))] == [(n, False) for n in (2, 2, 0, 0, 2)]
+    assert [row[2:] for row in by_id(count_tokens(first, counter, cache))] == [(n, False) for n in (2, 2, 0, 0, 2)]
     assert read_cache(spark, cache, counter).count() == 2
 
     second = documents(spark, ["a b", "c d e"])
-    assert [(row.n_tokens, row.cache_hit) for row in by_id(count_tokens(second, counter, cache))] == [(2, True), (3, False)]
+    assert [row[2:] for row in by_id(count_tokens(second, counter, cache))] == [(2, True), (3, False)]
     assert read_cache(spark, cache, counter).count() == 3
     assert read_cache(spark, cache, TokenCounter(f"{tokenizer_dir}/word_bpe_49k.json")).isEmpty()
 
@@ -72,5 +74,6 @@ def test_no_documents(spark, byte_level, tmp_path):
 
 def test_the_query_on_sample_data(spark, data_root, byte_level):
     count = library_counter(byte_level)
-    expected = [(row["doc_id"], len(row["text"].encode()), n := count(row["text"]), n > 512) for row in sample_rows(data_root)]
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(data_root)}
+    expected = [(number, len(text.encode()), tokens := count(text), tokens > 512) for number, text in texts.items()]
     assert [row[:4] for row in by_id(queries.token_counts(spark, f"{data_root}/sf0.01"))] == sorted(expected)

@@ -72,7 +72,7 @@ def test_blocks_pass_to_aliases_unless_they_are_explicitly_allowed(spark, rules,
         ("https://www.a.net/1/?utm_source=x#top", "", "block"),
         ("http://a.net/1?page=2", "", "allow"),
         ("http://a.net/d/2", "<META content='0; URL=../1' HTTP-EQUIV=Refresh>", "block"),
-        ("http://b.net/3", '<base href="//a.net/d/"><p>' + "word " * 100_000 + "<link href=2 rel='x Canonical'>", "block"),
+        ("http://b.net/3", '<base href="//a.net/d/"><p>' + "w " * 10**5 + "<link href=2 rel='x Canonical'>", "block"),
         ("http://a.com/fr/4", canonical(BLOCKED), "allow"),
         ("http://c.net/5", f"<!-- {canonical(BLOCKED)} --><script>'{canonical(BLOCKED)}'</script>", "allow"),
         ("http://c.net/6", canonical("http://[broken") + "<meta http-equiv=refresh content=5>", "allow"),
@@ -91,8 +91,9 @@ def test_blocks_pass_to_aliases_unless_they_are_explicitly_allowed(spark, rules,
 
 def test_long_chains_loops_and_hubs_of_redirects(spark, rules, monkeypatch):
     monkeypatch.setattr(components, "LAST_EDGES", 20)
-    hops = [(f"http://a.net/{n}", f"http://a.net/{(n + 1) % 200}") for n in range(200)] + [("http://a.net/150", BLOCKED)]
-    hops += [(f"http://b.net/{n}", "http://hub.net/") for n in range(200)] + [(None, BLOCKED), ("http://hub.net/", None)]
+    hops = [(f"http://a.net/{n}", f"http://a.net/{(n + 1) % 200}") for n in range(200)]
+    hops += [(f"http://b.net/{n}", "http://hub.net/") for n in range(200)]
+    hops += [("http://a.net/150", BLOCKED), (None, BLOCKED), ("http://hub.net/", None)]
     redirects = spark.createDataFrame(pa.table(list(zip(*hops)), ["url", "target"]))
     found = by_id(judge_urls(pages(spark, [("http://a.net/20", None), ("http://b.net/20", None)]), rules, redirects))
     assert [row.verdict for row in found] == ["block", "allow"]

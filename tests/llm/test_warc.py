@@ -38,7 +38,8 @@ def response(name, block, **more):
 
 
 def serialized(headers, block):
-    return "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in headers), "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in headers), "", ""])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def frame(spark, records):
@@ -81,9 +82,11 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
 
 def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(spark, tmp_path):
     headers, block = response("a", http(PAGE, "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b,", " c"))
-    (tmp_path / "in.warc").write_bytes(serialized(*response("r", b"GET /", **{"WARC-Type": "request"})) + serialized(headers, block))
+    request = response("r", b"GET /", **{"WARC-Type": "request"})
+    (tmp_path / "in.warc").write_bytes(serialized(*request) + serialized(headers, block))
     derive_archive(spark, f"{tmp_path}/in.warc", f"{tmp_path}/out")
-    (conversion, text), (metadata, described) = ((dict(h), b) for h, b in as_records(read_warc(spark, f"{tmp_path}/out")))
+    derived = as_records(read_warc(spark, f"{tmp_path}/out"))
+    (conversion, text), (metadata, described) = ((dict(fields), own_block) for fields, own_block in derived)
 
     assert text.decode() == "Café\nOne bold line\na < b next"
     for fields, own_block in ((conversion, text), (metadata, described)):
@@ -147,7 +150,13 @@ def test_a_decompression_bomb_is_reported(monkeypatch):
 
 @pytest.mark.parametrize(
     ("source", "text"),
-    [("a < b <3", "a < b <3"), ("a<script>b", "a"), ("a<p class='b", "a"), ("<a " * 100_000, ""), ("&#" + "9" * 9000 + ";", "�")],
+    [
+        ("a < b <3", "a < b <3"),
+        ("a<script>b", "a"),
+        ("a<p class='b", "a"),
+        ("<a " * 100_000, ""),
+        ("&#" + "9" * 9000 + ";", "\N{REPLACEMENT CHARACTER}"),
+    ],
     ids=["bare brackets", "open script", "open quote", "open tags", "huge reference"],
 )
 def test_broken_markup(source, text):

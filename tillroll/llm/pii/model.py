@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, pairwise
 
 from pyspark.ml.classification import GBTClassifier
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import let
 from tillroll.llm.pii.candidates import KINDS, propose_spans
+from tillroll.llm.pii.examples import synthetic_examples
 from tillroll.llm.pii.features import describe_span
 from tillroll.sources.scratch import materialize
 
@@ -127,3 +129,9 @@ def train_detector(
     tallies = scored.agg(F.sum("label"), F.sum(1 - F.col("label"))).collect()
     thresholds = {kind: cheapest_threshold([row[1:] for row in tallies if row[0] == kind], miss_cost) for kind in KINDS}
     return Detector(forest, thresholds)
+
+
+@cache
+def default_detector(spark: SparkSession) -> Detector:
+    """The detector of `synthetic_examples`. It depends on no corpus, so a session trains it once."""
+    return train_detector(synthetic_examples(spark))

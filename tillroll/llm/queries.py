@@ -16,8 +16,7 @@ from tillroll.llm.language_id import identify_language, train_language_profiles
 from tillroll.llm.language_model import score_documents, train_language_model
 from tillroll.llm.mixing import plan_mix, rotating_weights
 from tillroll.llm.pii.candidates import STRICT_PATTERNS
-from tillroll.llm.pii.examples import synthetic_examples
-from tillroll.llm.pii.model import train_detector
+from tillroll.llm.pii.model import default_detector
 from tillroll.llm.pii.redaction import find_pii
 from tillroll.llm.quality import assess_quality
 from tillroll.llm.segmentations import Vocabulary
@@ -55,7 +54,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     strict = F.filter("spans", lambda span: span["strict"])
-    return find_pii(read_table(spark, data_dir, "documents"), train_detector(synthetic_examples(spark))).select(
+    return find_pii(read_table(spark, data_dir, "documents"), default_detector(spark)).select(
         "doc_id",
         *(count(pattern.kind) for pattern in STRICT_PATTERNS),
         F.sha2(listed(strict), 256).alias("base_sha256"),

@@ -41,7 +41,8 @@ def new_record(fields: Mapping[str, Column], block: Column) -> Column:
 
     def complete(data: Column) -> Column:
         values = {**fields, "WARC-Block-Digest": digest(data), "Content-Length": F.length(data).cast("string")}
-        headers = (record(name=F.lit(name), value=F.regexp_replace(value, "[\r\n]", " ")) for name, value in values.items())
-        return record(headers=F.filter(F.array(*headers), lambda field: field["value"].isNotNull()), block=data)
+        one_line = {name: F.regexp_replace(value, "[\r\n]", " ") for name, value in values.items()}
+        headers = F.array(*(record(name=F.lit(name), value=value) for name, value in one_line.items()))
+        return record(headers=F.filter(headers, lambda field: field["value"].isNotNull()), block=data)
 
     return let(F.coalesce(block.cast("binary"), F.lit(b"")), complete)
