@@ -1,6 +1,8 @@
 """From raw documents to a training mix: quality rules, near duplicates, benchmark text, personal data, mixing.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with documents.parquet and benchmark.parquet.
+Every stage reads whole texts, takes a null text as empty, passes other columns through whatever their names, and gives
+no rows for no rows. Repeated rows count as so many documents, except that removing near duplicates leaves one.
 
     python corpus_pipeline.py DATA OUTPUT
 """
@@ -11,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.mixing import mix_documents, rotating_weights
-from tillroll.llm.pii.examples import synthetic_examples
-from tillroll.llm.pii.model import train_detector
+from tillroll.llm.pii.model import default_detector
 from tillroll.llm.pii.redaction import redact_pii
 from tillroll.llm.quality import filter_quality
 from tillroll.llm.queries import SOURCE_WEIGHTS, read_table
@@ -20,7 +21,7 @@ from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.session import build_session
 from tillroll.sources import tables
 from tillroll.sources.files import Location
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import scratch_path, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as [EMAIL]. Every document stays."""
-    return redact_pii(docs, train_detector(synthetic_examples(spark)))
+    return redact_pii(docs, default_detector(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         stored = tables.find_latest(spark, f"{folder}/{name}")
         if stored is None or stored.notes.get("made_from") != made_from:
-            stored = tables.publish(stage(spark, docs, sf_dir), f"{folder}/{name}", notes={"made_from": made_from})
+            with scratch_scope(spark):
+                stored = tables.publish(stage(spark, docs, sf_dir), f"{folder}/{name}", notes={"made_from": made_from})
         docs, made_from = stored.read(), [stored.path()]
     return docs
 
