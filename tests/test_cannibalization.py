@@ -45,7 +45,8 @@ def estimates(spark):
     names = ["product_name", "transaction_date", "transaction_amount", "discount_percent", "basket_id"]
     sales = spark.createDataFrame(pa.table(list(zip(*rows)), names))
     pairs = "VALUES ('Coffee', 'Tea'), ('Cup', 'Saucer'), ('Red wine', 'White wine') AS pairs (product_a, product_b)"
-    found = estimate_cannibalization(sales.selectExpr("*", "0L AS transaction_id", "0 AS is_promotional"), spark.sql(pairs))
+    sales = sales.selectExpr("*", "0L AS transaction_id", "0 AS is_promotional")
+    found = estimate_cannibalization(sales, spark.sql(pairs))
     return {row["product_name"]: row for row in found.collect()}
 
 

@@ -12,9 +12,10 @@ from tillroll.sources import schemas
 
 
 def test_a_reset_clock_moves_no_customer_out_of_their_cohort_and_loses_no_revenue(spark):
+    reset = "2000-01-01"
     rows = each(
         customer_id=[1, 1, 1, 2, 3, 3, 4, None],
-        transaction_date=["2000-01-01", "2024-01-31", "2024-03-01", "2024-01-02", "2000-01-01", None, "2024-03-05", None],
+        transaction_date=[reset, "2024-01-31", "2024-03-01", "2024-01-02", reset, None, "2024-03-05", None],
         transaction_amount=[1, 2, 4, 8, 16, 32, 64, 128],
     )
     january, march = date(2024, 1, 1), date(2024, 3, 1)
@@ -85,7 +86,8 @@ def test_key_insights_and_their_restatement(spark, tmp_path):
     }
 
     corrected = report_input(spark, [{"transaction_amount": 90, "city": "Brill"}, {**second, "city": "Brill"}])
-    restated = {row[:2]: row[3:] for row in publishing.restate_key_insights(sales, corrected, f"{tmp_path}/new").collect()}
+    comparison = publishing.restate_key_insights(sales, corrected, f"{tmp_path}/comparison")
+    restated = {row[:2]: row[3:] for row in comparison.collect()}
     assert restated["daily_sales", "2024-03-09"] == (100, 90, -10, "changed")
     assert restated["daily_sales", None] == (50, 50, 0, "unchanged")
     assert restated["top_cities_by_revenue", "Avon"] == (150, None, None, "removed")

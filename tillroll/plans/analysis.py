@@ -10,18 +10,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import __version__
 from tillroll.concurrency import run_concurrently
 from tillroll.plans.cleaned_table import read_cleaned_sales, write_cleaned_table
+from tillroll.plans.corrections import read_corrected_sales
 from tillroll.reports.customers import customer_totals
 from tillroll.reports.logistics import feedback_correlations
 from tillroll.reports.suite import SharedScans, standard_reports
 from tillroll.sources import tables
 from tillroll.sources.files import Location
 from tillroll.sources.inputs import read_raw_sales
+from tillroll.sources.schemas import RAW_SALE, require_schema
 from tillroll.sources.scratch import cached, scratch_scope
 from tillroll.sources.tables import Version
 
 CLEANED_TABLE = "clean_sales"
 
 
+def _stored_raw_sales(spark: SparkSession, source: str) -> Version | None:
+    return None if Location(spark, source).is_file() else tables.find_latest(spark, source)
+
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """The raw sales at `source`: plain Parquet, or a table of corrected or validated sales that a job has stored."""
+    if not _stored_raw_sales(spark, source):
+        return read_raw_sales(spark, source)
+    stored = read_corrected_sales(spark, source)
+    require_schema(stored, RAW_SALE)
+    return stored.select(RAW_SALE.names)
+
+
+def source_state(spark: SparkSession, source: str) -> dict:
+    """Notes that change whenever the result of `read_source` may."""
+    stored = _stored_raw_sales(spark, source)
+    return {"source": stored.name if stored else Location(spark, source).signature()}
+
+
 def up_to_date(spark: SparkSession, table: str, inputs: dict, write: Callable[[dict], Version]) -> Version:
     """The table's current version if this release built it from the same `inputs`, and otherwise `write(notes)`."""
     notes = {"inputs": {**inputs, "release": __version__}}
@@ -57,6 +78,6 @@ def run_sales_analysis(spark: SparkSession, source: str, output: str, as_of: dat
     Nothing is written unless the input has the declared columns and types. The cleaned table is kept for as long as
     the raw sales stay as they are.
     """
-    table, inputs = f"{output}/{CLEANED_TABLE}", {"source": Location(spark, source).signature()}
-    up_to_date(spark, table, inputs, lambda notes: write_cleaned_table(read_raw_sales(spark, source), table, notes))
+    table, inputs = f"{output}/{CLEANED_TABLE}", source_state(spark, source)
+    up_to_date(spark, table, inputs, lambda notes: write_cleaned_table(read_source(spark, source), table, notes))
     return store_standard_reports(spark, table, output, as_of)

@@ -11,13 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.analysis import up_to_date
+from tillroll.plans.analysis import read_source, source_state, up_to_date
 from tillroll.plans.cleaned_table import is_cleaned_table, read_cleaned_sales
 from tillroll.plans.cleaning import clean_sales
-from tillroll.plans.corrections import read_corrected_sales
-from tillroll.sources import schemas, tables
-from tillroll.sources.files import Location
-from tillroll.sources.inputs import read_raw_sales
+from tillroll.sources import tables
 from tillroll.sources.scratch import scratch_path, scratch_root, scratch_scope
 
 RAW_SALES = "sales_data.parquet"
@@ -35,21 +32,21 @@ FEED_END = date(2025, 3, 31)
 _cleaning_lock = threading.Lock()
 
 
+def raw_source(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw sales lie."""
+    return data_dir if tables.find_latest(spark, data_dir) else f"{data_dir}/{RAW_SALES}"
+
+
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales."""
-    if not tables.find_latest(spark, data_dir):
-        return read_raw_sales(spark, f"{data_dir}/{RAW_SALES}")
-    stored = read_corrected_sales(spark, data_dir)
-    schemas.require_schema(stored, schemas.RAW_SALE)
-    return stored.select(schemas.RAW_SALE.names)
+    return read_source(spark, raw_source(spark, data_dir))
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales. Unless they are stored, an application cleans them once, and again if the raw ones change."""
     if is_cleaned_table(spark, data_dir):
         return read_cleaned_sales(spark, data_dir)
-    stored = tables.find_latest(spark, data_dir)
-    inputs = {"source": stored.name if stored else Location(spark, f"{data_dir}/{RAW_SALES}").signature()}
+    inputs = source_state(spark, raw_source(spark, data_dir))
     table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
     def write(notes: dict) -> tables.Version:

@@ -35,7 +35,7 @@ def run_sales_analysis(
     """Clean the raw sales once and store all 44 standard reports, resuming after a stop."""
     if cleaned_table.is_cleaned_table(spark, data_dir):
         return analysis.store_standard_reports(spark, data_dir, output_folder(spark, output), as_of)
-    return analysis.run_sales_analysis(spark, f"{data_dir}/{dataset.RAW_SALES}", output_folder(spark, output), as_of)
+    return analysis.run_sales_analysis(spark, dataset.raw_source(spark, data_dir), output_folder(spark, output), as_of)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -24,8 +24,8 @@ def discount_impact(sales: DataFrame) -> DataFrame:
 def discount_cannibalization(sales: DataFrame) -> DataFrame:
     """Revenue and transactions of discounted sales against all others."""
     of = Measures(sales)
-    sale_type = F.when(is_discounted(), "Discounted").otherwise("Non-Discounted")
-    return breakdown(sales, sale_type.alias("sale_type"), total_sales=of.revenue(), total_transactions=of.transactions())
+    sale_type = F.when(is_discounted(), "Discounted").otherwise("Non-Discounted").alias("sale_type")
+    return breakdown(sales, sale_type, total_sales=of.revenue(), total_transactions=of.transactions())
 
 
 def discount_response(sales: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ _TEXT_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # No line holds a line feed, so giving it the parser's other special roles keeps CR and NUL as plain text.
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
 # What job committers and file systems leave beside the data.
-_MARKER_FILE = re.compile(r".*/(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_[^/]*|\.[^/]*\.crc|\.DS_Store)")
+_MARKER_FILE = re.compile(r".*/(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.[^/]*\.crc|\.DS_Store)")
 
 
 class HiddenExports(ValueError):
