@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 )
 from tillroll.llm import language_model, queries
 from tillroll.llm.bloom import Codebook
-from tillroll.llm.language_model import score_documents, train_language_model
+from tillroll.llm.language_model import LanguageModel, score_documents, train_language_model
 from tillroll.llm.unigrams import score_unigrams
 
 END = None
@@ -84,12 +84,13 @@ def test_the_usual_filter_is_close_and_scores_alike_by_broadcast_and_by_join(spa
     assert model.counts.n_bytes < 3 * 2 * sum(len(tokens_of(text)) for text in TRAINING)
 
 
-def test_held_out_text_scores_higher_than_its_words_shuffled(spark):
+def test_a_saved_model_scores_held_out_text_higher_than_its_words_shuffled(spark, tmp_path):
     draw = random.Random(0)
     sentences = [prose(seed, 6) for seed in range(40)]
     texts = [" ".join(draw.choices(sentences, k=10)) for _ in range(60)]
     shuffled = [" ".join(draw.sample(words_of(text), 60)) for text in texts[50:]]
-    model = train_language_model(documents(spark, texts[:50]))
+    train_language_model(documents(spark, texts[:50])).save(str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
     rows = by_id(score_documents(documents(spark, texts[50:] + shuffled), model))
     assert min(row.score for row in rows[:10]) > max(row.score for row in rows[10:])
 

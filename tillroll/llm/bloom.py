@@ -110,7 +110,7 @@ class StoredFilter:
     """A filter as a stored table with one row per `shard`: its `bits` and the `top_level` in them."""
 
     def __init__(self, table: DataFrame, shards: int):
-        self._table = table
+        self.table, self.shards = table, shards
         layout = table.select("shard", "n_blocks", "top_level").toArrow()
         blocks = np.ones(shards, np.int64)
         blocks[layout["shard"].to_numpy()] = layout["n_blocks"].to_numpy()
@@ -121,10 +121,10 @@ class StoredFilter:
     def broadcast(self) -> BroadcastFilter:
         """Fetch the shards a few at a time, and send them to all workers. The caller checks `n_bytes` first."""
         words = np.zeros(self.n_bytes // 8, np.uint64)
-        for shard, bits in self._table.select("shard", "bits").toLocalIterator():
+        for shard, bits in self.table.select("shard", "bits").toLocalIterator():
             first, stop = self._first_blocks[shard : shard + 2] * _BLOCK_WORDS
             words[first:stop] = np.frombuffer(bits, np.uint64)
-        shared = self._table.sparkSession.sparkContext.broadcast(words)
+        shared = self.table.sparkSession.sparkContext.broadcast(words)
         return BroadcastFilter(shared, self._first_blocks, self._top_level)
 
     def join_levels(self, probes: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ class StoredFilter:
 
         starts = F.sequence(F.lit(1), F.length("bits"), F.lit(_BLOCK_BYTES))
         cut = F.posexplode(F.transform(starts, lambda start: F.substring("bits", start, _BLOCK_BYTES)))
-        blocks = self._table.select("shard", cut.alias("within", "bits"))
+        blocks = self.table.select("shard", cut.alias("within", "bits"))
         blocks = blocks.select((first_block_of("shard") + F.col("within")).alias("block"), "bits")
         found = join_lookup(probes.withColumn("block", block_of("key")), materialize(blocks, "filter-blocks"), "block")
         return found.select(*probes.columns, level_in("key", "bits").alias("level"))

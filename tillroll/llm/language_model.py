@@ -6,12 +6,12 @@ is pruned. The filter keeps neither words nor keys, and takes about two bytes pe
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import (
@@ -34,6 +34,7 @@ from tillroll.llm.bloom import (
     merge_counts,
     split_into_shards,
 )
+from tillroll.sources import tables
 from tillroll.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 128 * 1024**2
@@ -96,11 +97,20 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its filter lies in the application's scratch space."""
+    """A trained model. Until it is saved, its filter lies in the application's scratch space."""
 
     counts: StoredFilter
     smoothing: Smoothing
 
+    def save(self, table: str) -> None:
+        tables.publish(self.counts.table, table, notes={"shards": self.counts.shards, **asdict(self.smoothing)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, table: str) -> "LanguageModel":
+        stored = tables.latest(spark, table)
+        notes = {**stored.notes, "codebook": Codebook(**stored.notes["codebook"])}
+        return cls(StoredFilter(stored.read(), notes.pop("shards")), Smoothing(**notes))
+
 
 def train_language_model(
     docs: DataFrame,
