@@ -57,7 +57,7 @@ def write_cleaned_table(raw: DataFrame, table: str, notes: Mapping[str, Any] | N
             CUSTOMERS: cleaning.customers,
             MESSAGE_IDS: raw.sparkSession.range(0).toDF("message_id"),
         }
-        notes = {**(notes or {}), **cleaning.statistics.to_notes()}
+        notes = {**(notes or {}), **cleaning.statistics.to_notes(), tables.HIDDEN_COLUMNS: [_REGION_FILLED]}
         return tables.publish(cleaning.apply(_marked(raw)), table, sides=sides, notes=notes)
 
 

@@ -27,6 +27,8 @@ from tillroll.concurrency import run_concurrently
 from tillroll.sources.files import Location
 
 ROWS = "rows"
+# The note that lists columns which a writer keeps for itself, and which `read_table` leaves out.
+HIDDEN_COLUMNS = "hidden_columns"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
@@ -130,12 +132,8 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows, without its writer's own columns, whose names start with _.
-
-    The result keeps showing the same rows after later writes.
-    """
+    """The table's current rows. The result keeps showing them after later writes."""
     version = latest(spark, table)
     if version.builds_on:
         raise ValueError(f"{table} is updated by a stream or by deliveries; use the `read` function of its job")
-    rows = version.read()
-    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+    return version.read().drop(*version.notes.get(HIDDEN_COLUMNS, ()))
