@@ -78,6 +78,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
         "Our office, (212) 555-0147, opens at nine.": "Our office, [PHONE], opens at nine.",
         "Téléphone : 01 99 00 12 34": "Téléphone : [PHONE]",
         "Ask jane.roe [at] example [dot] org about it": "Ask [EMAIL] about it",
+        "It is jane dot roe at example dot com, I think": "It is [EMAIL], I think",
         "SSN 219-09-9999 was used.": "SSN [SSN] was used.",
         "Paid with 4111 1111 1111 1111 12/29 yesterday": "Paid with [CARD] 12/29 yesterday",
         "Visa 4111 1111 1111 1112 was mistyped": "Visa [CARD] was mistyped",
@@ -90,6 +91,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
         "It lasted 1939-1945 and cost 12 500 000 dollars.",
         "ISBN 978-3-16-148410-0, pi is 3.1415926.",
         "Install left-pad@latest first.",
+        "Look at the dot on it and count 1 2 3 4 5 6 7 8 9 10 aloud.",
         "The figure 4111111111111112 means nothing.",
     ]
     found = by_id(redact_pii(documents(spark, [*redacted, *clean]), detector))

@@ -38,7 +38,7 @@ _FIRST_DIGIT = r"[0-9](?<![0-9]{2})"
 GENERATORS = (
     Pattern("email", rf"{_MAILBOX} ?@ ?{_LABEL}(?:\.{_LABEL}){{0,8}}+", "@"),
     Pattern("email", rf"{_MAILBOX} ?{_MASKED_AT} ?{_LABEL}(?:(?:\.| ?{_MASKED_DOT} ?){_LABEL}){{0,8}}+", _MASKED_AT),
-    Pattern("email", rf"{_MAILBOX} at {_LABEL}(?: dot {_LABEL}){{1,8}}+", " dot "),
+    Pattern("email", rf"{_MAILBOX}(?: dot {_LABEL})? at {_LABEL}(?: dot {_LABEL}){{1,8}}+", " dot "),
     Pattern("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])"),
     Pattern("card", rf"{_FIRST_DIGIT}[0-9]{{12,18}}+(?![0-9])"),
     Pattern("card", rf"{_FIRST_DIGIT}[0-9]{{3}}([ .-])[0-9]{{4,6}}\1[0-9]{{4,5}}(?:\1[0-9]{{4}})?(?![0-9])"),

@@ -21,7 +21,7 @@ _MARKS = {
 
 # Forms that are personal data unless the context says otherwise.
 _TELLING = {
-    "email": ("* [at] * [dot] com", "*.*(at)*.org", "*.* at * dot net", "*ü*@é*.de", "* @ *.com"),
+    "email": ("* [at] * [dot] com", "*.*(at)*.org", "* dot * at * dot net", "* at * dot de", "*ü@é*.fr", "* @ *.com"),
     "ip": ("2001:db8::~~~~:~~", "fe80::~~~~:~~~~:~~~:#", "2001:db8:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~"),
     "card": ("4### #### #### ###=", "5###.####.####.###=", "4##############=", "37##-######-####="),
     "phone": ("(!##) !##-####", "!##-!##-####", "!##.!##.####", "0! ## ## ## ##", "0!# #### ####", "+!# !## ####"),
@@ -35,7 +35,7 @@ _AMBIGUOUS = {
     "phone": ("!#########", "!##-####", "0!#/#######", "!## ### ###", "0!#########"),
     "ssn": ("!########", "!## ## ####"),
 }
-# Dates, times, ranges, amounts, lists, codes and addresses of hardware or software.
+# Dates, times, ranges, amounts, lists, codes, addresses of hardware or software, and plain prose.
 _IMPERSONAL = (
     "20##-0!-1#",
     "1#.0!.19##",
@@ -55,6 +55,10 @@ _IMPERSONAL = (
     "~~:~~:~~:~~:~~:~#",
     "*@!.#.#",
     "* @ !#",
+    "* at the dot on",
+    "* at a dot in",
+    "# # # # # # # # !#",
+    "# # # # # # # # # # #",
 )
 _PLAIN_CONTEXTS = (("", ""), ("They gave ", " to us."), ("It is ", "."), ("Details:\n", "\nMore"), ("See (", "), too."))
 

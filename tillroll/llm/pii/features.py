@@ -27,7 +27,8 @@ _SHAPES = {
     "holds a year": r"^(?:19|20)[0-9]{2}[ ./-]|[./-](?:19|20)[0-9]{2}(?: |$)",
     "short groups": r"^[0-9]{1,3}(?:[ .][0-9]{1,3})+$",
     "North American phone": r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$",
-    "top-level domain": r"(?i)(?:\.|dot\W+)\p{L}{2,6}$",
+    "common top-level domain": r"(?i)(?:\.|dot\W+)(?:com|de|edu|es|eu|fr|gov|info|io|net|org|uk)$",
+    "single digits": r"\b[0-9] [0-9] [0-9]\b",
 }
 
 
