@@ -2,6 +2,15 @@ import os
 
 import pytest
 
+from tests.helpers import settings
+
+
+@pytest.fixture(scope="package", autouse=True)
+def few_partitions(spark):
+    """The corpora are tiny, so more tasks would only cost time."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "2"}):
+        yield
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():

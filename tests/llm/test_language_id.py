@@ -58,6 +58,15 @@ def test_without_labels_nothing_is_determined(spark):
     assert identify_language(documents(spark, ["ab"]), profiles).collect() == [(0, "und", 0)]
 
 
+def test_a_large_language_is_sampled_but_keeps_its_prior(spark):
+    docs = documents(spark, ["ab"] * 300 + ["ab"], lang=["x"] * 300 + ["y"])
+    profiles = train_language_profiles(docs, VOCABULARY, iterations=1, pseudo_count=1, documents_per_language=20)
+    assert np.exp(profiles.log_priors) == pytest.approx([300 / 301, 1 / 301])
+    seen, unseen = (profiles.log_probabilities[VOCABULARY.pieces.index(piece)] for piece in (b" ab", b"z"))
+    uses = np.exp(seen - unseen) - 1
+    assert 10 < uses[0] / uses[1] < 30
+
+
 def test_too_many_labels_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1 languages"):

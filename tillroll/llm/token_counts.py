@@ -18,16 +18,18 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm.batches import Memo, Words, as_bytes, by_pieces, slices, sum_runs
 from tillroll.llm.broadcasts import broadcast_object
 from tillroll.llm.documents import whole_text
 from tillroll.operators.lookups import join_lookup
 from tillroll.sources.files import Location
+from tillroll.sources.schemas import no_rows
 from tillroll.sources.scratch import materialize
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_CACHE_SCHEMA = "content_digest binary, n_tokens long"
+_CACHE_SCHEMA = StructType().add("content_digest", "binary").add("n_tokens", "long")
 # The last byte but one, in UTF-8, of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _BYTES_PER_CALL = 10_000
@@ -113,9 +115,7 @@ def _word_by_word(tokenizer: tokenizers.Tokenizer) -> Callable[[list[bytes]], np
 def read_cache(spark: SparkSession, cache: str, counter: TokenCounter) -> DataFrame:
     """The stored `content_digest` and `n_tokens` of one tokenizer; no rows if nothing is stored yet."""
     folder = _partition(spark, cache, counter)
-    if folder.exists():
-        return spark.read.schema(_CACHE_SCHEMA).parquet(folder.path)
-    return spark.sql("SELECT CAST(NULL AS BINARY) AS content_digest, CAST(NULL AS LONG) AS n_tokens WHERE false")
+    return spark.read.schema(_CACHE_SCHEMA).parquet(folder.path) if folder.exists() else no_rows(spark, _CACHE_SCHEMA)
 
 
 def _partition(spark: SparkSession, cache: str, counter: TokenCounter) -> Location:
