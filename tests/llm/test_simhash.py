@@ -67,7 +67,7 @@ def test_links_connect_what_all_pairs_would_without_listing_them(spark, monkeypa
 
 
 def test_larger_tables_get_fewer_and_wider_segments():
-    assert [len(hamming.plan_segments(size, 4)) for size in (10**3, 10**7, 10**10)] == [5, 3, 2]
+    assert [len(hamming.plan_segments(size, 4)) for size in (10**3, 10**7, 10**10)] == [3, 3, 2]
     for count in range(2, 9):
         assert sum(segment.radius + 1 for segment in hamming.cut_segments(count, 4)) == 5
 

@@ -53,12 +53,16 @@ def cut_segments(count: int, max_distance: int) -> list[Segment]:
 
 
 def plan_segments(fingerprints: int, max_distance: int) -> list[Segment]:
-    """The cut with the least work. Wider segments need more probes, but meet fewer strangers in a large table."""
+    """The cut with the least work. Wider segments need more probes, but meet fewer strangers in a large table.
+
+    No more segments are made than balls of radius 1 need. Narrower ones would crowd whole groups of near copies into
+    one bucket.
+    """
 
     def work(segments: list[Segment]) -> float:
         return sum(segment.ball_size() * (_PROBE_COST + fingerprints / 2**segment.width) for segment in segments)
 
-    return min((cut_segments(count, max_distance) for count in range(2, max(3, max_distance + 2))), key=work)
+    return min((cut_segments(count, max_distance) for count in range(2, max(3, max_distance // 2 + 2))), key=work)
 
 
 def _build_tables(fingerprints: DataFrame, segments: Sequence[Segment]) -> DataFrame:
