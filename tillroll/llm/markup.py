@@ -31,7 +31,7 @@ class Page:
     def text(self) -> str:
         """What a reader sees, with one line per block and single spaces."""
         joined = "".join(text + _BREAKS.get(name, "") for text, name in zip(self._texts, [*self._names, ""]))
-        return "\n".join(filter(None, map(_tidy, joined.split("\n"))))
+        return "\n".join(filter(None, (_tidy(line) for line in joined.split("\n") if line)))
 
     def tags(self, *names: str) -> Iterator[tuple[str, dict[str, str], str]]:
         """For each opening tag of these names: its name, its attributes and the text up to the next tag."""
@@ -52,4 +52,6 @@ def _unescape_value(value: str) -> str:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(_unescape(text).split())
+    text = _unescape(text)
+    has_single_spaces = text.isprintable() and "  " not in text
+    return text.strip() if has_single_spaces else " ".join(text.split())

@@ -95,14 +95,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return streamed.union(loaded).toDF("file", "part").mapInArrow(_parse, _RECORD)
 
 
-def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
+def write_warc(records: DataFrame, folder: str, compression: str = "gzip", fast: bool = False) -> None:
     """Store rows of `headers` and `block` as WARC 1.1 files, one per partition, in the new `folder`.
 
     Spark's text writer commits them, so a lost task leaves no partial file. It names them part-*.txt.gz and compresses
     each as a whole, which suits reading in sequence but not seeking to a record. `compression` may also be 'none'.
+    For files that will not be kept, `fast` compresses less tightly.
     """
     lines = F.transform("headers", lambda field: F.concat(field["name"], F.lit(": "), field["value"]))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines).cast("binary")
     # The cast keeps the bytes as they are, valid UTF-8 or not.
     serialized = F.concat(head, F.lit(_GAP), F.coalesce("block", F.lit(b""))).cast("string")
-    records.select(serialized).write.text(folder, compression=compression, lineSep=_GAP.decode())
+    writer = records.select(serialized).write.options(**{"zlib.compress.level": "BEST_SPEED"} if fast else {})
+    writer.text(folder, compression=compression, lineSep=_GAP.decode())
