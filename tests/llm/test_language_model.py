@@ -75,8 +75,10 @@ def test_a_roomy_filter_scores_like_a_dictionary(spark, order):
     assert scores == pytest.approx(list(plain_ngram_scores(SCORED, TRAINING, order)), rel=1e-4)
 
 
-def test_the_usual_filter_is_close_and_scores_alike_by_broadcast_and_by_join(spark, monkeypatch, no_broadcast):
+@pytest.mark.parametrize("bundle_bytes", [10**7, 2000], ids=["one bundle", "more bundles than shards"])
+def test_the_usual_filter_is_close_and_scores_alike_if_not_broadcast(spark, monkeypatch, no_broadcast, bundle_bytes):
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 50_000)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUNDLE", bundle_bytes)
     model, docs = train_language_model(documents(spark, TRAINING)), documents(spark, SCORED)
     broadcast, joined = by_id(score_documents(docs, model)), by_id(score_documents(docs, model, max_broadcast_bytes=0))
     assert broadcast == joined
@@ -108,8 +110,11 @@ def test_repeated_rows_null_ids_clashing_names_and_empty_tables(spark, monkeypat
     for scored in (score_documents(docs, model), score_documents(docs, model, 0), score_unigrams(docs, docs)):
         scores = [row.score for row in scored.collect()]
         assert scores == scores[:1] * 3 and scores[0] < 0
-    assert score_documents(nothing, model).isEmpty() and score_unigrams(nothing, docs).isEmpty()
-    assert score_documents(docs, train_language_model(nothing)).first().score == 0
+    untrained = train_language_model(nothing)
+    for max_broadcast_bytes in (language_model.MAX_BROADCAST_BYTES, 0):
+        assert score_documents(nothing, model, max_broadcast_bytes).isEmpty()
+        assert score_documents(docs, untrained, max_broadcast_bytes).first().score == 0
+    assert score_unigrams(nothing, docs).isEmpty()
     assert score_unigrams(docs, nothing).first()[1:] == (3, 0, 0, pytest.approx(0))
 
 

@@ -2,7 +2,7 @@
 
 A count is quantised to a level on a logarithmic scale, and its key is inserted once for each level up to that. Reading
 probes level 1, 2, ... until one is absent. A level is never too low, and each step too high needs another false
-positive. All bits of a key lie in one small block, so that a block can be probed without the rest of the filter.
+positive. All bits of a key lie in one small block of one shard, so a shard can be probed without the rest.
 """
 
 import math
@@ -11,13 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import as_lists, scramble
-from tillroll.operators.lookups import join_lookup
-from tillroll.sources.scratch import materialize
 
 _BLOCK_WORDS = 32
 _BLOCK_BYTES = 8 * _BLOCK_WORDS
@@ -127,29 +126,46 @@ class StoredFilter:
         shared = self.table.sparkSession.sparkContext.broadcast(words)
         return BroadcastFilter(shared, self._first_blocks, self._top_level)
 
-    def join_levels(self, probes: DataFrame) -> DataFrame:
-        """Add the `level` of each `key` by a join with its block: the same answer as in memory, at any size."""
-        first_blocks, top_level = probes.sparkSession.sparkContext.broadcast(self._first_blocks), self._top_level
+    def answer(self, probes: DataFrame, bundles: int) -> DataFrame:
+        """The `levels` of each row of `PROBES`, read where its shard lies: the same as in memory, at any size.
 
-        @F.arrow_udf("long")
-        def block_of(keys: pa.Array) -> pa.Array:
-            return pa.array(_block_of(keys.to_numpy().view(np.uint64), first_blocks.value))
+        The `bundles` are dealt into lanes, each with its own copy of the filter. So a task holds one shard and about
+        one bundle's worth of keys, however much larger than the filter the probing corpus is.
+        """
+        lanes, top_level = math.ceil(bundles / self.shards), self._top_level
 
-        @F.arrow_udf("long")
-        def first_block_of(shards: pa.Array) -> pa.Array:
-            return pa.array(first_blocks.value[shards.to_numpy()])
+        def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            words = np.frombuffer(shard["bits"][0].as_py() if shard.num_rows else bytes(_BLOCK_BYTES), np.uint64)
+            keys = _flatten(asked["keys"]).view(np.uint64)
+            levels = _probe(words, keys, _block_within(keys, len(words) // _BLOCK_WORDS), top_level)
+            lengths = pc.list_value_length(asked["keys"]).to_numpy()
+            return asked.select(["bundle", "shard"]).append_column("levels", as_lists(levels, lengths))
 
-        @F.arrow_udf("short")
-        def level_in(keys: pa.Array, blocks: pa.Array) -> pa.Array:
-            words = np.frombuffer(b"".join(blocks.fill_null(bytes(_BLOCK_BYTES)).to_pylist()), np.uint64)
-            return pa.array(_probe(words, keys.to_numpy().view(np.uint64), np.arange(len(keys)), top_level))
+        asked = probes.withColumn("lane", F.col("bundle") % lanes).groupBy("shard", "lane")
+        every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))).alias("lane")
+        copies = self.table.select("shard", "bits", every_lane).groupBy("shard", "lane")
+        return asked.cogroup(copies).applyInArrow(look_up, "bundle long, shard long, levels array<short>")
 
-        starts = F.sequence(F.lit(1), F.length("bits"), F.lit(_BLOCK_BYTES))
-        cut = F.posexplode(F.transform(starts, lambda start: F.substring("bits", start, _BLOCK_BYTES)))
-        blocks = self.table.select("shard", cut.alias("within", "bits"))
-        blocks = blocks.select((first_block_of("shard") + F.col("within")).alias("block"), "bits")
-        found = join_lookup(probes.withColumn("block", block_of("key")), materialize(blocks, "filter-blocks"), "block")
-        return found.select(*probes.columns, level_in("key", "bits").alias("level"))
+
+def _flatten(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+PROBES = "bundle long, shard long, keys array<long>"
+
+
+def address_probes(bundle: int, keys: np.ndarray, shards: int) -> pa.Table:
+    """A bundle's keys as rows of `PROBES`. Each is asked for once, so that frequent keys load no shard unduly."""
+    distinct, _ = np.unique(keys, return_counts=True)
+    numbers, lengths = np.unique(_shard_of(distinct, shards), return_counts=True)
+    lists = as_lists(distinct.view(np.int64), lengths)
+    return pa.table({"bundle": np.full(len(numbers), bundle), "shard": numbers, "keys": lists})
+
+
+def answered_levels(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The level of each of a bundle's keys, given the answers to its probes. Sorted keys lie in shard order."""
+    _, places = np.unique(keys, return_inverse=True)
+    return _flatten(answers.sort_by("shard")["levels"])[places]
 
 
 SHARD_COUNTS = "shard long, keys array<long>, counts array<long>"
@@ -164,9 +180,8 @@ def split_into_shards(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.R
 
 def merge_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in rows of `SHARD_COUNTS`, and their total counts."""
-    keys, counts = (rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "counts"))
-    distinct, places = np.unique(keys, return_inverse=True)
-    return distinct.view(np.uint64), np.bincount(places, counts).astype(np.int64)
+    distinct, places = np.unique(_flatten(rows["keys"]), return_inverse=True)
+    return distinct.view(np.uint64), np.bincount(places, _flatten(rows["counts"])).astype(np.int64)
 
 
 SHARD_BITS = "bits binary, n_blocks long, top_level long"

@@ -13,27 +13,24 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.llm.batches import (
-    as_bytes,
-    as_lists,
-    by_pieces,
-    pieces,
-    positions_within,
-    scramble,
-    split_words,
-    sum_runs,
-)
+from tillroll.llm.batches import as_bytes, by_pieces, pieces, positions_within, scramble, split_words, sum_runs
 from tillroll.llm.bloom import (
+    PROBES,
     SHARD_BITS,
     SHARD_COUNTS,
     Codebook,
     StoredFilter,
+    address_probes,
+    answered_levels,
     count_keys,
     fill_shard,
     merge_counts,
     split_into_shards,
 )
+from tillroll.llm.documents import distinct_documents, identity, whole_text
+from tillroll.operators.lookups import join_lookup
 from tillroll.sources import tables
 from tillroll.sources.scratch import materialize
 
@@ -45,6 +42,9 @@ PSEUDO_COUNT = 0.1
 _END = xxhash.xxh3_64_intdigest(b"\n")
 # This much text, times the order, gives a shard of up to about two million n-grams.
 _TEXT_BYTES_PER_SHARD = 12 * 1024**2
+# Likewise for a bundle of documents that probe together. A row counts for some bytes even if its text is empty.
+_TEXT_BYTES_PER_BUNDLE = 12 * 1024**2
+_ROW_BYTES = 32
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,36 +164,44 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", score("text").alias("scored")).select("doc_id", "scored.*")
 
 
-def _score_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    smoothing, order = model.smoothing, model.smoothing.order
+def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Bundles of documents send their distinct keys to the shards as lists, and get lists of levels back.
+
+    A document's bundle follows from its id and text, so a task that runs again asks and reads the very same keys.
+    """
+    smoothing, shards = model.smoothing, model.counts.shards
+    docs = docs.select("doc_id", "text")
+    census = materialize(docs.select(identity(), F.octet_length(whole_text()).alias("n_bytes")), "text-sizes")
+    [[size]] = census.agg(F.sum("n_bytes") + F.count("*") * _ROW_BYTES).collect()
+    bundles = math.ceil((size or 1) * smoothing.order / _TEXT_BYTES_PER_BUNDLE)
 
-    def list_keys(texts: pa.Array) -> pa.Array:
-        keys, lengths = _ngram_keys(texts, order)
-        return as_lists(keys.ravel().view(np.int64), lengths * order)
+    def keys_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keyed = (_ngram_keys(piece, smoothing.order) for piece in pieces(rows["text"].combine_chunks()))
+        keys, lengths = zip(*keyed)
+        return np.concatenate(keys), np.concatenate(lengths)
 
-    @F.arrow_udf("array<long>")
-    def keys_of(texts: pa.Array) -> pa.Array:
-        return by_pieces(texts, list_keys)
+    def ask(rows: pa.Table) -> pa.Table:
+        return address_probes(rows["bundle"][0].as_py(), keys_of(rows)[0], shards)
 
-    @F.arrow_udf("double")
-    def score(levels: pa.Array) -> pa.Array:
-        lengths = levels.value_lengths().to_numpy() // order
-        return pa.array(smoothing.log10_probabilities(levels.flatten().to_numpy().reshape(-1, order), lengths))
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, lengths = keys_of(rows)
+        scores = smoothing.log10_probabilities(answered_levels(keys, answers), lengths)
+        return pa.table({"identity": rows["identity"], "n_tokens": lengths - 1, "score": scores})
 
-    keyed = docs.select("doc_id", keys_of("text").alias("keys")).withColumn("row", F.monotonically_increasing_id())
-    probes = materialize(keyed, "ngram-keys").select("row", "doc_id", F.posexplode("keys").alias("slot", "key"))
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "level")))["level"].alias("levels")
-    rows = model.counts.join_levels(probes).groupBy("row", "doc_id").agg(in_order)
-    n_tokens = (F.size("levels") / order - 1).cast("long").alias("n_tokens")
-    return rows.select("doc_id", n_tokens, score("levels").alias("score"))
+    bundle = F.pmod(F.xxhash64("identity"), F.lit(bundles)).alias("bundle")
+    texts = distinct_documents(docs, identity(), census).select(bundle, "identity", "document.text")
+    answers = model.counts.answer(texts.groupBy("bundle").applyInArrow(ask, PROBES), bundles)
+    layout = StructType([texts.schema["identity"]]).add("n_tokens", "long").add("score", "double")
+    scores = texts.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, layout)
+    return join_lookup(census, materialize(scores, "scores"), "identity").select("identity.doc_id", "n_tokens", "score")
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """For each row: `doc_id`, `n_tokens` and `score`, the log10 probability of its text.
 
     A filter of up to `max_broadcast_bytes` is broadcast, and scoring needs no shuffle. For a larger one the probes are
-    shuffled to its blocks, which is slower and gives the same scores. A null or blank text is scored as its end token.
+    shuffled to its shards, which is slower and gives the same scores. A null or blank text is scored as its end token.
     Repeated rows and null ids each get their row, and other columns are ignored.
     """
     fits = model.counts.n_bytes <= max_broadcast_bytes
-    return _score_by_broadcast(docs, model) if fits else _score_by_join(docs, model)
+    return _score_by_broadcast(docs, model) if fits else _score_by_shuffle(docs, model)
