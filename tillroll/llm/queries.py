@@ -25,6 +25,8 @@ from tillroll.llm.token_counts import TokenCounter, count_tokens
 from tillroll.llm.unigrams import score_unigrams
 from tillroll.llm.url_filter import judge_urls
 from tillroll.llm.url_rules import parse_rules
+from tillroll.llm.warc.files import read_warc
+from tillroll.llm.warc.redirects import http_redirects
 from tillroll.sources.scratch import scratch_path
 
 CONTEXT_TOKENS = 512
@@ -110,9 +112,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", removed, "lost_share")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by its own longest rule or else by those of its aliases."""
-    verdicts = judge_urls(read_table(spark, data_dir, "pages"), parse_rules(spark, URL_RULES))
+def url_verdicts(spark: SparkSession, data_dir: str, crawl: str | None = None) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own longest rule or else by those of its aliases.
+
+    Name the `crawl`, a folder of WARC files, to follow its HTTP redirects as well as the links in the pages.
+    """
+    redirects = http_redirects(read_warc(spark, crawl)) if crawl else None
+    verdicts = judge_urls(read_table(spark, data_dir, "pages"), parse_rules(spark, URL_RULES), redirects)
     return verdicts.drop("url")
 
 
