@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_rows, with_clashing_columns
 from tillroll.llm import language_id, queries
-from tillroll.llm.language_id import identify_language, train_language_profiles
+from tillroll.llm.language_id import LanguageProfiles, identify_language, train_language_profiles
 from tillroll.llm.segmentations import Lattice, Vocabulary
 
 VOCABULARY = Vocabulary([b" a", b"ab", b" ab", b"aba", b"ba", b"bab", "é".encode(), b"a b", b"\n\n"])
@@ -53,6 +53,15 @@ def test_odd_texts_ties_repeated_rows_and_clashing_names(spark):
     assert identify_language(documents(spark, []), profiles).isEmpty()
 
 
+def test_saved_profiles_predict_the_same(spark, tmp_path):
+    docs = documents(spark, ["ab aba", "éab zz", "zz", "b"], lang=["x", "y", "y", None])
+    profiles = train_language_profiles(docs, VOCABULARY, iterations=1)
+    profiles.save(spark, str(tmp_path))
+    loaded = LanguageProfiles.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.log_probabilities, profiles.log_probabilities)
+    assert by_id(identify_language(docs, loaded)) == by_id(identify_language(docs, profiles))
+
+
 def test_without_labels_nothing_is_determined(spark):
     profiles = train_language_profiles(documents(spark, []), VOCABULARY, iterations=1)
     assert identify_language(documents(spark, ["ab"]), profiles).collect() == [(0, "und", 0)]

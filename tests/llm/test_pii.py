@@ -17,7 +17,7 @@ from tests.llm.corpus import (
 )
 from tillroll.llm import queries
 from tillroll.llm.pii.examples import synthetic_examples
-from tillroll.llm.pii.model import cheapest_threshold, default_detector
+from tillroll.llm.pii.model import Detector, cheapest_threshold, default_detector
 from tillroll.llm.pii.redaction import find_pii, redact_pii
 
 
@@ -106,6 +106,11 @@ def test_precision_and_recall_on_unseen_examples(spark, detector):
     assert hits / (hits + outcomes.count((True, False))) > 0.95 and hits / (hits + outcomes.count((False, True))) > 0.95
 
 
+def test_a_saved_detector_comes_back_the_same(spark, detector, tmp_path):
+    detector.save(spark, f"{tmp_path}/detector.json")
+    assert Detector.load(spark, f"{tmp_path}/detector.json") == detector
+
+
 def test_the_threshold_weighs_misses_against_false_alarms():
     tallies = [(0.1, 0, 50), (0.4, 2, 3), (0.8, 40, 0)]
     assert cheapest_threshold(tallies, miss_cost=1) == pytest.approx(0.6)

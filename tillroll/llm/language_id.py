@@ -13,12 +13,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Memo, Words, as_bytes, by_pieces, pieces, slices, split_words, sum_runs
+from tillroll.llm.batches import Memo, Words, as_bytes, as_lists, by_pieces, pieces, slices, split_words, sum_runs
 from tillroll.llm.broadcasts import broadcast_object
 from tillroll.llm.segmentations import Lattice, Vocabulary
+from tillroll.sources import tables
 from tillroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -45,6 +46,21 @@ class LanguageProfiles:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, table: str) -> None:
+        """Store one row per `piece`, with its `log_probabilities` in the order of the languages."""
+        n_pieces, n_languages = self.log_probabilities.shape
+        lists = as_lists(self.log_probabilities.ravel(), np.full(n_pieces, n_languages))
+        rows = spark.createDataFrame(pa.table({"piece": self.vocabulary.pieces, "log_probabilities": lists}))
+        tables.publish(rows, table, notes={"languages": self.languages, "log_priors": self.log_priors.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, table: str) -> "LanguageProfiles":
+        stored = tables.latest(spark, table)
+        rows, languages = stored.read().toArrow().sort_by("piece"), stored.notes["languages"]
+        log_priors = np.array(stored.notes["log_priors"], np.float32)
+        weights = pc.list_flatten(rows["log_probabilities"]).to_numpy().reshape(len(rows), len(languages))
+        return cls(Vocabulary(rows["piece"].to_pylist()), languages, log_priors, weights)
+
     def word_log_likelihoods(self, words: list[bytes]) -> np.ndarray:
         """One row per word and one column per language."""
         scores = np.empty((len(words), len(self.languages)), np.float32)

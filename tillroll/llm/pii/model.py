@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 from itertools import accumulate, pairwise
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import let
 from tillroll.llm.pii.candidates import KINDS, propose_spans
 from tillroll.llm.pii.examples import synthetic_examples
 from tillroll.llm.pii.features import describe_span
+from tillroll.sources.files import Location
 from tillroll.sources.scratch import materialize
 
 MAX_TRAINING_SPANS = 100_000
@@ -63,6 +65,15 @@ class Detector:
         threshold = F.coalesce(*(F.when(span["kind"] == kind, value) for kind, value in self.thresholds.items()))
         return let(describe_span(span), lambda features: _probability(self.trees, features)) >= threshold
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a JSON file. Trees name features by their place in `describe_span`; train anew if that changes."""
+        Location(spark, path).write_text(json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Detector:
+        stored = Location(spark, path).read_text()
+        return cls(**json.loads(stored, object_hook=lambda fields: Split(**fields) if "feature" in fields else fields))
+
 
 def _probability(trees: Sequence[Split | float], features: Column) -> Column:
     return 1 / (1 + F.exp(-2 * sum(_evaluate(tree, features) for tree in trees)))
