@@ -3,12 +3,13 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import each, report_input, tuples
+from tests.helpers import each, report_input, tuples, write_parquet
 from tillroll.models.cannibalization import estimate_cannibalization, likely_substitutes
 from tillroll.queries import models
 
@@ -81,10 +82,56 @@ def test_without_evidence_losses_are_unknown_but_have_a_ceiling(spark):
         transaction_date=["2024-01-01", "2024-06-01"] * 5,
     )
     sales = report_input(spark, rows)
-    related = likely_substitutes(sales, reach=1)
-    assert sorted(tuples(related)) == [("A Mug", "B mug XL"), ("B mug XL", "C Mug")]
+    related = likely_substitutes(sales)
+    mugs = [(name, "mug") for name in ("A Mug", "B mug XL", "C Mug", "D Mug")]
+    assert sorted(tuples(related)) == [("A Lamp", "lamp"), *mugs]
     found = {row[0]: row[1:] for row in estimate_cannibalization(sales, related).collect()}
-    assert found["A Mug"] == (10, 30, 1, None, None, None, None, "unknown", 10) and "Unknown" not in found
+    assert found["A Mug"] == (10, 30, 3, None, None, None, None, "unknown", 10) and "Unknown" not in found
+
+
+def test_losses_count_on_every_product_of_a_kind_however_far_in_price(spark):
+    prices = {f"Brand{number} Mug": 100 + number for number in range(1, 9)}
+    rng, rows = random.Random(5), []
+    for week in range(100):
+        day, promoted = date(2023, 1, 2) + timedelta(weeks=week), rng.choice([0, 0, 100, 200])
+        sold = [("Cheap Mug", 100, 20, promoted), ("Cheap Mug", 100, 0, 100 - 0.4 * promoted), ("A Lamp", 100, 0, 5)]
+        sold += [(product, price, 0, 20 - 0.05 * promoted) for product, price in prices.items()]
+        for product, price, discount, count in sold:
+            rows += [(product, day, price, discount, len(rows) + sale) for sale in range(round(count))]
+    names = ["product_name", "transaction_date", "transaction_amount", "discount_percent", "basket_id"]
+    sales = spark.createDataFrame(pa.table(list(zip(*rows)), names))
+    sales = sales.selectExpr("*", "0L AS transaction_id", "0 AS is_promotional", "1 AS quantity")
+
+    found = {row[0]: row for row in estimate_cannibalization(sales, likely_substitutes(sales)).collect()}
+    cheap = found["Cheap Mug"]
+    planted_rate = 0.05 * sum(prices.values()) / 100
+    assert cheap["related_loss"] / cheap["promoted_revenue"] == pytest.approx(planted_rate, abs=0.02)
+    assert (cheap["related_products"], found["A Lamp"]["related_products"]) == (8, 0)
+
+    pairs = spark.createDataFrame(pa.table(list(zip(*combinations(["Cheap Mug", *prices], 2))), ["a", "b"]))
+    by_pairs = tuples(estimate_cannibalization(sales, pairs.toDF("product_a", "product_b")))
+    assert sorted(map(tuple, found.values())) == [pytest.approx(row) for row in sorted(by_pairs)]
+
+
+def test_spellings_are_one_product_and_bespoke_products_join_their_kind(spark, tmp_path):
+    # Made-up names; the first five are spellings of one.
+    names = ["Alba Mug", "Alba Mug", "ALBA MUG", " Alba  Mug ", "Alba\xa0Mug", "Bora Mug", "Mug made to order 1F"]
+    names += ["Lamp made to order 2F"]
+    rows = each(
+        transaction_id=range(1, 9),
+        product_name=names,
+        transaction_amount=[10] * 8,
+        discount_percent=[0] * 8,
+        is_promotional=[False] * 8,
+    )
+    write_parquet(tmp_path / "sales_data.parquet", rows)
+    found = models.estimate_cannibalization(spark, str(tmp_path))
+    assert sorted(tuples(found.select("product_name", "full_price_revenue", "related_products"))) == [
+        ("Alba Mug", 50, 2),
+        ("Bora Mug", 10, 2),
+        ("Lamp made to order 2F", 10, 0),
+        ("Mug made to order 1F", 10, 2),
+    ]
 
 
 def test_awkward_and_empty_data(spark, awkward_dir):

@@ -33,7 +33,8 @@ _MIN_VARIANCE = 1e-12
 
 # Each rate, and the full-price revenue that it is taken from.
 _LOSERS = {"own": "full_price", "related": "rival_full_price"}
-_SERIES = ("full_price", "promoted", "rival_full_price", "rival_promoted")
+_REVENUES = ("full_price", "promoted")
+_SERIES = (*_REVENUES, "rival_full_price", "rival_promoted")
 _PERIOD = ["week", "half"]
 
 
@@ -41,56 +42,69 @@ def _identified_sales(sales: DataFrame) -> DataFrame:
     return sales.where((F.col("product_name") != UNKNOWN) & (F.col("transaction_amount") > 0) & has_plausible_date())
 
 
-def likely_substitutes(sales: DataFrame, kind: Column | None = None, reach: int = 2) -> DataFrame:
-    """Pairs `product_a`, `product_b` of one `kind` that are at most `reach` places apart in the order of unit price.
+def likely_substitutes(sales: DataFrame, kind: Column | None = None) -> DataFrame:
+    """Each `product_name` that has a `kind`, with that kind. All products of one kind are substitutes for each other.
 
-    By default the kind is the second word of the name, which follows the brand. Products sold once have no substitute.
+    By default the kind is the second word of the name, which follows the brand, or the word before "made to order".
+    Every spelling counts as a product, so merge them first with `standardize_categories`.
     """
-    kind = F.regexp_extract(F.lower("product_name"), r"^\s*\S+\s+(\S+)", 1) if kind is None else kind
-    priced = breakdown(
-        _identified_sales(sales).where("quantity > 0"),
-        "product_name",
-        price=F.sum("transaction_amount") / F.sum("quantity"),
-        sales=F.count("*"),
-    )
-    by_price = Window.partitionBy("kind").orderBy("price", "product_name")
-    dearer = F.array(*(F.lead("product_name", places + 1).over(by_price) for places in range(reach)))
-    ranges = priced.withColumn("kind", kind).where("sales > 1 AND kind != ''").withColumn("dearer", dearer)
-    return ranges.select(F.col("product_name").alias("product_a"), F.explode("dearer").alias("product_b")).dropna()
+    if kind is None:
+        name = F.lower("product_name")
+        bespoke = F.regexp_extract(name, r"^\s*(\S+)\s+made to order\b", 1)
+        kind = F.when(bespoke != "", bespoke).otherwise(F.regexp_extract(name, r"^\s*\S+\s+(\S+)", 1))
+    products = _identified_sales(sales).select("product_name").distinct()
+    return products.withColumn("kind", kind).where("kind != ''")
 
 
 def _revenue_by_period(sales: DataFrame, basket: str) -> DataFrame:
-    amount = F.col("transaction_amount").cast("double")
+    amount = F.col("transaction_amount")
     is_promoted = F.coalesce(is_discounted() | (F.col("is_promotional") == 1), F.lit(False))
     revenue = breakdown(
         _identified_sales(sales),
         "product_name",
         F.floor(F.unix_date(F.trunc("transaction_date", "week")) / 7).alias("week"),
         (F.xxhash64(F.coalesce(basket, "transaction_id")) < 0).alias("half"),
-        full_price=F.sum(F.when(~is_promoted, amount).otherwise(0.0)),
-        promoted=F.sum(F.when(is_promoted, amount).otherwise(0.0)),
+        full_price=F.sum(F.when(~is_promoted, amount).otherwise(0)),
+        promoted=F.sum(F.when(is_promoted, amount).otherwise(0)),
         full_price_sales=F.count_if(~is_promoted),
         promoted_sales=F.count_if(is_promoted),
     )
     return materialize(revenue, "revenue-by-period")
 
 
-def _panel(revenue: DataFrame, rivals: DataFrame) -> DataFrame:
-    """The revenue of each product and of its rivals, in each half of each week from its first sale to its last."""
-    theirs = revenue.join(rivals, "product_name").selectExpr(
-        "rival AS product_name", *_PERIOD, "full_price AS rival_full_price", "promoted AS rival_promoted"
-    )
+def _panel(revenue: DataFrame) -> DataFrame:
+    """The revenue of each product in each half of each week from its first sale to its last."""
     lives = breakdown(revenue, "product_name", weeks=F.sequence(F.min("week"), F.max("week")))
-    periods = lives.select("product_name", F.explode("weeks").alias("week"), F.lit(True).alias("on_sale"))
-    rows = periods.withColumn("half", F.explode(F.lit([False, True])))
-    for more in (revenue, theirs):
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    sums = {name: F.coalesce(F.sum(name), F.lit(0.0)) for name in _SERIES}
-    return breakdown(rows, "product_name", *_PERIOD, on_sale=F.bool_or("on_sale"), **sums).where("on_sale")
+    weeks = lives.select("product_name", F.explode("weeks").alias("week"))
+    rows = weeks.withColumn("half", F.explode(F.lit([False, True]))).unionByName(revenue, allowMissingColumns=True)
+    return breakdown(rows, "product_name", *_PERIOD, **{name: F.coalesce(F.sum(name), F.lit(0)) for name in _REVENUES})
+
+
+def _rivals_by_kind(revenue: DataFrame, kinds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The panel with the revenue of all other products of the same kind, and their number where there are any."""
+    kinds = materialize(kinds.select("product_name", "kind").dropna().distinct(), "kinds")
+    sums = {f"kind_{name}": F.sum(name) for name in _REVENUES}
+    totals = breakdown(revenue.join(kinds, "product_name"), "kind", *_PERIOD, **sums)
+    panel = _panel(revenue).join(kinds, "product_name", "left").join(totals, ["kind", *_PERIOD], "left")
+    # Amounts are still exact here, so a product's own revenue leaves no rounding error in that of its rivals.
+    panel = panel.withColumns({f"rival_{name}": F.col(f"kind_{name}") - F.col(name) for name in _REVENUES})
+    others = breakdown(kinds, "kind", related_products=F.count("*") - 1).where("related_products > 0")
+    return panel, join_lookup(kinds, others, "kind", "inner").drop("kind")
+
+
+def _rivals_by_pair(revenue: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The panel with the revenue of the products that each is paired with, and their number where there are any."""
+    rivals = in_both_directions(pairs.select("product_a", "product_b")).toDF("product_name", "rival")
+    rivals = materialize(rivals, "substitutes")
+    sums = {f"rival_{name}": F.sum(name) for name in _REVENUES}
+    theirs = breakdown(revenue.join(rivals, "product_name"), F.col("rival").alias("product_name"), *_PERIOD, **sums)
+    panel = _panel(revenue).join(theirs, ["product_name", *_PERIOD], "left")
+    return panel, breakdown(rivals, "product_name", related_products=F.count("*"))
 
 
 def _block_evidence(panel: DataFrame) -> DataFrame:
     """Per product and block of weeks: the `gain` in promoted revenue that goes with a higher share, and each loss."""
+    panel = panel.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in _SERIES})
     panel = panel.withColumn("block", F.floor(F.col("week") / _BLOCK_WEEKS)).repartition("product_name")
     week, nearby = Window.partitionBy("product_name", "week"), Window.partitionBy("product_name", "block", "half")
 
@@ -147,9 +161,9 @@ def _blend(name: str, pooled: Mapping[str, float] | None) -> tuple[Column, Colum
 def estimate_cannibalization(sales: DataFrame, related: DataFrame, basket: str = "basket_id") -> DataFrame:
     """For each known product with a dated, positive sale, the full-price revenue that its promotions displace.
 
-    `related` lists each pair of substitutes once, as `product_a` and `product_b`: from the catalogue, or
-    `likely_substitutes`. All revenue is before discount. `own_loss` falls on the product itself and `related_loss` on
-    its `related_products`; a negative loss is a gain. `cannibalization_rate` is their sum per unit of
+    `related` gives each `product_name` its one `kind`, as `likely_substitutes` does, or lists each pair of substitutes
+    once, as `product_a` and `product_b`. All revenue is before discount. `own_loss` falls on the product itself and
+    `related_loss` on its `related_products`; a negative loss is a gain. `cannibalization_rate` is their sum per unit of
     `promoted_revenue`, and should be read against `rate_standard_error`. `basis` says what the estimate rests on:
 
         product    its own promotions, drawn towards those of all products as far as they are uncertain
@@ -160,10 +174,8 @@ def estimate_cannibalization(sales: DataFrame, related: DataFrame, basket: str =
     `loss_ceiling` needs no variation. It is the loss if every promoted sale replaced one usual full-price sale.
     """
     revenue = _revenue_by_period(sales, basket)
-    rivals = in_both_directions(related.select("product_a", "product_b")).toDF("product_name", "rival")
-    rivals = materialize(rivals, "substitutes")
-    evidence = materialize(_block_evidence(_panel(revenue, rivals)), "promotion-evidence")
-    rival_counts = breakdown(rivals, "product_name", related_products=F.count("*"))
+    panel, rival_counts = (_rivals_by_pair if "product_a" in related.columns else _rivals_by_kind)(revenue, related)
+    evidence = materialize(_block_evidence(panel), "promotion-evidence")
 
     def blended(name: str, pool: DataFrame) -> tuple[Column, Column]:
         [[pooled]] = pool.agg(_estimates()[name]).collect()
@@ -177,7 +189,7 @@ def estimate_cannibalization(sales: DataFrame, related: DataFrame, basket: str =
     fits = breakdown(evidence, "product_name", steady=steady, **_estimates())
     usual_amount = F.try_divide(F.sum("full_price"), F.sum("full_price_sales"))
     totals = breakdown(
-        revenue,
+        revenue.withColumns({name: F.col(name).cast("double") for name in _REVENUES}),
         "product_name",
         full_price=F.sum("full_price"),
         promoted=F.sum("promoted"),

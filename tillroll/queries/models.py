@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import cannibalization, churn, elasticity, feedback, forecast, fraud, recommendations, segments
+from tillroll.operators.categories import standardize_categories
 from tillroll.queries.dataset import PERIOD_START, REPORTING_DATE, cleaned_sales, raw_sales
 from tillroll.reports.baskets import product_association_rules
 from tillroll.reports.customers import CHURN_MONTHS
@@ -43,8 +44,8 @@ def score_fraud_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the full-price revenue that promotions take from a product and from its substitutes."""
-    sales = cleaned_sales(spark, data_dir)
+    """Estimate the full-price revenue that promotions take from a product and from all others of its kind."""
+    sales = standardize_categories(cleaned_sales(spark, data_dir), ["product_name"])
     return cannibalization.estimate_cannibalization(sales, cannibalization.likely_substitutes(sales))
 
 
