@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import physical_plan
 from tests.llm.corpus import (
@@ -16,6 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tillroll.llm import queries
+from tillroll.llm.pii.candidates import propose_spans
 from tillroll.llm.pii.examples import synthetic_examples
 from tillroll.llm.pii.model import Detector, cheapest_threshold, default_detector
 from tillroll.llm.pii.redaction import find_pii, redact_pii
@@ -98,6 +100,31 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
     assert [row.text for row in found] == [*redacted.values(), *clean]
 
 
+def test_the_context_before_a_span_includes_earlier_matches(spark):
+    draw = random.Random(1)
+    parts = ["Call ", "5550123987", " or ", ",", "12", "😀", "é" * 45, "a@b.c", "\n", "(212) 555-0147"]
+    texts = ["12," * 300, *("".join(draw.choices(parts, k=30)) for _ in range(100))]
+    spans = documents(spark, texts).select("text", F.inline(propose_spans(F.col("text")))).collect()
+    assert spans and [span.before for span in spans] == [span.text[: span.start][-40:] for span in spans]
+
+
+def test_a_cue_holds_for_a_whole_list_and_gives_way_to_a_nearer_one(spark, detector):
+    # The numbers are made up for the test.
+    redacted = {
+        "Call 5550123987 or 5550123988": "Call [PHONE] or [PHONE]",
+        "Call 5550123987 or else 5550123988": "Call [PHONE] or else [PHONE]",
+        "Call " + ", ".join(str(5550123000 + n) for n in range(300)): "Call " + ", ".join(["[PHONE]"] * 300),
+        "Tel 5550123987 (home), 5550123988 (work) und 5550123989": "Tel [PHONE] (home), [PHONE] (work) und [PHONE]",
+        "Visa 4111 1111 1111 1112 and 4111 1111 1111 1113": "Visa [CARD] and [CARD]",
+        "212-555-0147,212-555-0148": "[PHONE],[PHONE]",
+        "Order 5550123987, phone 5550123988": "Order 5550123987, phone [PHONE]",
+        "Call 5550123987, order 5550123988 or 5550123989": "Call [PHONE], order 5550123988 or 5550123989",
+        "Call 5550123987. The counter then read 5550123988": "Call [PHONE]. The counter then read 5550123988",
+    }
+    found = by_id(redact_pii(documents(spark, list(redacted)), detector))
+    assert [row.text for row in found] == list(redacted.values())
+
+
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     examples = synthetic_examples(spark, copies=2, seed=1).collect()
     found = by_id(find_pii(documents(spark, [example.text for example in examples]), detector))

@@ -12,6 +12,10 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
 _CHARS_BEFORE, _CHARS_AFTER = 40, 16
 
+# What stands between two items of a list: a label such as "(home)", punctuation and conjunctions, all optional.
+_LIST_MARKS = r"[\s,;/&|*•-]*+"
+_LIST_GAP = rf"(?iU)^(?: ?\(\w++\))?{_LIST_MARKS}(?:(?:and|or|et|ou|und|oder|y|o)\b{_LIST_MARKS}){{0,2}}\z"
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -80,7 +84,14 @@ def _locate(cut: Column) -> Column:
     """Place the matches of one pattern by adding up their lengths and those of the gaps between them."""
     values, gaps = cut["values"], cut["gaps"]
 
-    def spans(ends: Column) -> Column:
+    def spans(ends: Column, tails: Column, list_starts: Column) -> Column:
+        def before(number: Column) -> Column:
+            # No match is empty, so this many always fill the context. Cutting it from the text would take a pass each.
+            count = F.least(number, F.lit(_CHARS_BEFORE) - F.length(tails[number]))
+            earlier = (F.slice(parts, number - count + 1, count) for parts in (tails, values))
+            pieces = F.zip_with(*earlier, lambda tail, value: F.concat(tail, value))
+            return F.right(F.concat_ws("", pieces, tails[number]), F.lit(_CHARS_BEFORE))
+
         return F.transform(
             values,
             lambda value, number: record(
@@ -89,20 +100,27 @@ def _locate(cut: Column) -> Column:
                 start=ends[number + 1] - F.length(value),
                 end=ends[number + 1],
                 value=value,
-                before=F.right(gaps[number], F.lit(_CHARS_BEFORE)),
+                before=before(number),
+                gap=tails[number],
+                lead=tails[list_starts[number + 1]],
                 after=F.left(gaps[number + 1], F.lit(_CHARS_AFTER)),
             ),
         )
 
     strides = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-    return let(running(strides, operator.add), spans)
+    tails = F.transform(values, lambda _, number: F.right(gaps[number], F.lit(_CHARS_BEFORE)))
+    openers = F.transform(values, lambda _, number: F.when(gaps[number].rlike(_LIST_GAP), 0).otherwise(number))
+    parts = {"ends": running(strides, operator.add), "tails": tails, "list_starts": running(openers, F.greatest)}
+    return let(record(**parts), lambda bound: spans(*(bound[name] for name in parts)))
 
 
 def propose_spans(text: Column) -> Column:
-    """The leftmost matches of every pattern, as `kind`, `strict`, `start`, `end`, `value`, `before` and `after`.
+    """The leftmost matches of every pattern, as `kind`, `strict`, `start`, `end`, `value` and their context.
+
+    Positions count code points from 0, and ends are exclusive. Matches of different patterns may overlap.
 
-    Positions count code points from 0, and ends are exclusive. Matches of different patterns may overlap. The context
-    reaches no further than the same pattern's neighbouring match.
+    `before` is the text that precedes a match, earlier matches included. `gap` and `after` reach no further than the
+    same pattern's neighbouring match. `lead` is the `gap` of the first item in the match's list, however long that is.
     """
 
     def cut(pattern: Pattern) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.llm.expressions import let
 from tillroll.llm.pii.candidates import KINDS, digits_of, luhn_remainder
 
 # Words that announce each kind of personal data, in English, French, German and Spanish.
@@ -37,9 +38,15 @@ def _mentions(context: Column, words: Sequence[str]) -> Column:
     return context.rlike(rf"(?iU)\b(?:{'|'.join(words)})\b(?:\W++\w++){{0,3}}\W*+\z")
 
 
+def _cues(kind: Column, context: Column) -> Column:
+    """Whether `context` announces personal data of this `kind`, and whether it announces something else."""
+    own = F.coalesce(*(F.when(kind == name, _mentions(context, words)) for name, words in CUES.items()))
+    return F.array(own, _mentions(context, OTHER_CUES))
+
+
 def describe_span(span: Column) -> Column:
     """The features of one of `propose_spans`, as an array of doubles."""
-    kind, value, before, after = (span[name] for name in ("kind", "value", "before", "after"))
+    kind, value, gap, after = (span[name] for name in ("kind", "value", "gap", "after"))
     digits = digits_of(value)
     format_features = [
         *(kind == name for name in KINDS),
@@ -51,10 +58,12 @@ def describe_span(span: Column) -> Column:
         *(value.rlike(shape) for shape in _SHAPES.values()),
         (F.length(digits) >= 13) & (luhn_remainder(digits) == 0),
     ]
-    context_features = [
-        F.coalesce(*(F.when(kind == name, _mentions(before, words)) for name, words in CUES.items())),
-        _mentions(before, OTHER_CUES),
-        before.rlike(r"(?:[\p{L}\p{N}_$€£#=/]|[0-9][.,:-])\z") | after.rlike(r"^(?:[\p{L}_]|[.,:/-][0-9])"),
+    # A cue of the span's own, or of its list, overrides one that stands before an earlier match.
+    further = _cues(kind, span["before"])
+    cues = let(_cues(kind, span["lead"]), lambda near: F.when(F.array_contains(near, True), near).otherwise(further))
+    edge_features = [
+        gap.rlike(r"(?:[\p{L}\p{N}_$€£#=/]|[0-9][.,:-])\z") | after.rlike(r"^(?:[\p{L}_]|[.,:/-][0-9])"),
         after.rlike(rf"(?i)^ ?(?:{'|'.join(UNITS)})(?![\p{{L}}%])"),
     ]
-    return F.array(*(feature.cast("double") for feature in (*format_features, *context_features)))
+    form, edges = (F.array(*(feature.cast("double") for feature in part)) for part in (format_features, edge_features))
+    return F.concat(form, cues.cast("array<double>"), edges)
