@@ -1,52 +1,115 @@
-"""Cross-selling: what each customer has not bought yet, but is likely to go with something that they have."""
+"""Cross-selling: what each customer has not bought yet, but is likely to go with something that they have.
 
-from pyspark.sql import DataFrame, Window
+Products travel as numbers that sort like their names. An offer is a struct of `doubt`, the negated confidence of a
+rule, and the `product` that it suggests, so better offers sort first.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.rules import UNKNOWN
+from tillroll.functions.rules import UNKNOWN, as_flag
 from tillroll.operators.lookups import join_lookup
 from tillroll.reports.shapes import breakdown
 from tillroll.sources.scratch import materialize
 
-_RULES_PER_PAGE = 16
+# The places at which a product's later pages of rules begin. Pages grow, so even the walk-in account asks for few.
+_PAGE_STARTS = [64 * 8**step for step in range(9)]
+
+
+def _page_number(place: Column) -> Column:
+    return sum(as_flag(place >= start) for start in _PAGE_STARTS)
+
+
+def _page(product: Column, number: Column | int) -> Column:
+    return product * (len(_PAGE_STARTS) + 1) + number
+
 
+def _numbered_products(rules: DataFrame) -> DataFrame:
+    """The `name` and `number` of every product in a rule."""
+    names = rules.select(F.explode(F.array("product_a", "product_b")).alias("name")).distinct().orderBy("name")
+    return materialize(names.withColumn("number", F.monotonically_increasing_id()), "product-numbers")
 
-def _pages(rules: DataFrame) -> DataFrame:
-    """Each product's rules, the most confident first, in short arrays that are keyed by product and page number."""
-    place = F.row_number().over(Window.partitionBy("product_a").orderBy(F.desc("confidence"), "product_b")) - 1
-    page = F.struct(F.col("product_a").alias("product"), F.floor(F.col("place") / _RULES_PER_PAGE).alias("number"))
-    listed = F.collect_list(F.struct("place", "product_b", "confidence"))
-    return materialize(breakdown(rules.withColumn("place", place), page.alias("page"), rules=listed), "rule-pages")
+
+def _pages(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """The `offers` that follow from each `bought` product, best first, cut into pages that begin at place `start`."""
+    numbered = join_lookup(rules, products.toDF("product_a", "bought"), "product_a", "inner")
+    numbered = join_lookup(numbered, products.toDF("product_b", "product"), "product_b", "inner", keys_from=rules)
+    offers = numbered.select("bought", F.struct((-F.col("confidence")).alias("doubt"), "product").alias("offer"))
+    placed = offers.withColumn("place", F.row_number().over(Window.partitionBy("bought").orderBy("offer")) - 1)
+    page = _page(F.col("bought"), _page_number(F.col("place"))).alias("page")
+    pages = breakdown(placed, "bought", page, start=F.min("place"), offers=F.sort_array(F.collect_list("offer")))
+    return materialize(pages, "rule-pages")
+
+
+def _purchases(sales: DataFrame, products: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each known customer, the products in a rule that they `bought`, each once and with its `best` offer."""
+    firsts = pages.where(F.col("start") == 0).select("bought", F.col("offers")[0].alias("best"))
+    lookup = materialize(products.toDF("product_name", "bought").join(firsts, "bought", "left"), "best-offers")
+    known = sales.where(F.col("customer_id").isNotNull() & (F.col("product_name") != UNKNOWN))
+    lines = join_lookup(known.select("customer_id", "product_name"), lookup, "product_name", "inner")
+    purchases = breakdown(lines, "customer_id", owned=F.collect_set(F.struct("best", "bought")))
+    return materialize(purchases, "owned-products")
+
+
+def _wanted_pages(purchases: DataFrame, pages: DataFrame, n: int) -> DataFrame:
+    """The pages that can hold one of a customer's `n` best new offers, with the `depth` and `bar` to read them to.
+
+    The bar is the n-th best new offer among a few good ones: the best of each product bought, and the first page of
+    the strongest. It is null if those have fewer.
+    """
+    sources = purchases.withColumn("sources", F.filter("owned", lambda each: each["best"].isNotNull())).select(
+        "customer_id",
+        "owned",
+        (F.size("owned") + (n - 1)).alias("depth"),
+        _page(F.array_min("sources")["bought"], 0).alias("page"),
+    )
+    first_pages = pages.where(F.col("start") == 0).select("page", "offers")
+    good = F.sort_array(F.concat(F.array_compact("owned.best"), F.slice("offers", 1, F.col("depth"))))
+    new = F.slice(F.array_except("good.product", "owned.bought"), 1, n)
+    best_of_new = F.transform("new", lambda product: F.get("good", F.array_position("good.product", product) - 1))
+    return (
+        join_lookup(sources, first_pages, "page", "inner")
+        .withColumn("good", good)
+        .withColumn("new", new)
+        .withColumn("bar", F.when(F.size("new") == n, F.array_max(best_of_new)))
+        .select("customer_id", "depth", "bar", F.inline("owned"))
+        .where(_reaches_bar("best"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), _page_number(F.col("depth") - 1))))
+        .select("customer_id", "depth", "bar", _page(F.col("bought"), F.col("number")).alias("page"))
+    )
+
+
+def _reaches_bar(offer: str) -> Column:
+    return F.col(offer) <= F.coalesce("bar", offer)
 
 
 def recommend_products(sales: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
     """For every known customer, the `n` products not yet bought with the most confident rule from one that was.
 
     `rules` is a result of `product_association_rules`. Ties go to the first name. A customer with m products can only
-    be recommended one of the first n + m - 1 rules of each, as those hold `n` that are new to them. So no others are
-    joined, and the result is the same as if all were.
+    be recommended one of the first n + m - 1 rules of each, as those hold `n` that are new to them. Nor can a rule
+    win that is worse than `n` others for different new products. So no such rules are shuffled, and the result is the
+    same as if all were.
     """
-    known = sales.where(F.col("customer_id").isNotNull() & (F.col("product_name") != UNKNOWN))
-    owned = materialize(known.select("customer_id", "product_name").distinct(), "owned-products")
-    depths = breakdown(owned, "customer_id", products=F.count("*"), depth=F.count("*") + (n - 1))
-    numbers = F.explode(F.sequence(F.lit(0), F.floor(F.col("depth") / _RULES_PER_PAGE)))
-    wanted = join_lookup(owned, materialize(depths, "rule-depths"), "customer_id", rows_per_key="products")
-    page = F.struct(F.col("product_name").alias("product"), "number")
-    wanted = wanted.withColumn("number", numbers).withColumn("page", page)
-
+    rules = materialize(rules.select("product_a", "product_b", "confidence"), "rules")
+    products = _numbered_products(rules)
+    pages = _pages(rules, products)
+    purchases = _purchases(sales, products, pages)
+    wanted = materialize(_wanted_pages(purchases, pages, max(n, 1)), "wanted-pages")
     offers = (
-        join_lookup(wanted, _pages(rules), "page", "inner")
-        .select("customer_id", "depth", F.col("product_name").alias("bought_product"), F.inline("rules"))
-        .where("place < depth")
-        .withColumnRenamed("product_b", "product_name")
+        join_lookup(wanted, pages, "page", "inner")
+        .withColumn("offer", F.explode(F.slice("offers", 1, F.col("depth") - F.col("start"))))
+        .where(_reaches_bar("offer"))
+        .select("customer_id", "offer.*", "bought")
     )
-    best = F.min(F.struct((-F.col("confidence")).alias("doubt"), "bought_product"))
-    candidates = breakdown(offers, "customer_id", "product_name", best=best).join(owned, owned.columns, "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.doubt", "product_name"))
-    return candidates.select(
-        "customer_id",
-        rank.alias("recommendation_rank"),
-        "product_name",
-        "best.bought_product",
-        (-F.col("best.doubt")).alias("confidence"),
-    ).where(F.col("recommendation_rank") <= n)
+    owned = purchases.select("customer_id", F.explode("owned.bought").alias("product"))
+    candidates = breakdown(offers, *owned.columns, best=F.min(F.struct("doubt", "bought")))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.doubt", "product"))
+    ranked = candidates.join(owned, owned.columns, "left_anti").withColumn("recommendation_rank", rank)
+    chosen = ranked.where(F.col("recommendation_rank") <= n).select(*owned.columns, "recommendation_rank", "best.*")
+    chosen = materialize(chosen, "recommendations")
+
+    named = join_lookup(chosen, products.toDF("product_name", "product"), "product", "inner")
+    named = join_lookup(named, products.toDF("bought_product", "bought"), "bought", "inner", keys_from=chosen)
+    confidence = (-F.col("doubt")).alias("confidence")
+    return named.select("customer_id", "recommendation_rank", "product_name", "bought_product", confidence)
