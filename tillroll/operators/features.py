@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import revenue, transactions
 from tillroll.functions.bands import frequency_segment
 from tillroll.functions.rules import as_flag, discounted_amount
-from tillroll.operators.lookups import join_lookup
+from tillroll.operators.lookups import fits_broadcast, join_lookup
 from tillroll.operators.ranks import Distribution
 from tillroll.sources.schemas import MONEY
 from tillroll.sources.scratch import materialize
 
 # The percentile from which an order counts as high-value.
 HIGH_VALUE_LEVEL = 0.9
+# The columns that follow from a customer's totals.
+CUSTOMER_FEATURES = ("customer_segment", "customer_lifetime_value")
 
 
 def add_net_revenue(sales: DataFrame) -> DataFrame:
@@ -76,16 +78,27 @@ def store_customer_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_totals(sales: DataFrame, totals: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+def _as_lookup(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr("customer_id", "row_count", "purchase_count AS _purchases", "total_spent AS _value")
+
+
+def totals_fit_broadcast(totals: DataFrame) -> bool:
+    """Whether `add_customer_features` can do without shuffling the sales."""
+    return fits_broadcast(_as_lookup(totals).drop("row_count"))
+
+
+def _with_totals(sales: DataFrame, totals: DataFrame, optional: bool = False) -> tuple[DataFrame, dict[str, Column]]:
     """The joined sales, and the two features as expressions over the added `_purchases` and `_value`."""
-    lookup = totals.selectExpr("customer_id", "row_count", "purchase_count AS _purchases", "total_spent AS _value")
     values = {"customer_segment": frequency_segment(F.col("_purchases")), "customer_lifetime_value": F.col("_value")}
-    return join_lookup(sales, lookup, "customer_id", rows_per_key="row_count"), values
+    return join_lookup(sales, _as_lookup(totals), "customer_id", rows_per_key="row_count", optional=optional), values
 
 
-def add_customer_features(sales: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the segment and the lifetime value with one join to the result of `store_customer_totals`."""
-    joined, values = _with_totals(sales, totals)
+def add_customer_features(sales: DataFrame, totals: DataFrame, optional: bool = False) -> DataFrame:
+    """Add the segment and the lifetime value with one join to the result of `store_customer_totals`.
+
+    If the join is `optional`, only those who use one of the two columns pay for it.
+    """
+    joined, values = _with_totals(sales, totals, optional)
     return joined.withColumns(values).drop("_purchases", "_value")
 
 

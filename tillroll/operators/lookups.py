@@ -57,6 +57,7 @@ def join_lookup(
     rows_per_key: str | None = None,
     keys_from: DataFrame | None = None,
     hot_keys: bool = True,
+    optional: bool = False,
 ) -> DataFrame:
     """Join `lookup` to `rows` on `key` as a left, inner, left_semi or left_anti join. Null keys match nothing.
 
@@ -65,22 +66,27 @@ def join_lookup(
     To find the hot keys, the keys of `rows` are counted, or those of `keys_from` if that has the same keys and is
     cheaper to read. If the lookup has the counts already, `rows_per_key` names that column; it is not joined. If no
     key but null can repeat in `rows`, `hot_keys=False` spares the count.
+
+    An `optional` left join shows Spark that the keys are unique, so it is left out if no joined column is used.
     """
     spark = rows.sparkSession
     values = lookup.drop(rows_per_key) if rows_per_key else lookup
     size = _measure_bytes(values)
     if size <= _broadcast_limit(spark):
-        joined = rows.join(F.broadcast(values), key, how)
+        joined = rows.join(F.broadcast(values.dropDuplicates([key]) if optional else values), key, how)
     else:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         strategy = "shuffle_hash" if size <= partitions * _HASHED_BYTES_PER_PARTITION else "merge"
         keys = rows if keys_from is None else keys_from
         counts = lookup.select(key, rows_per_key) if rows_per_key else keys.groupBy(key).count()
-        joined = _salted_join(rows, values, key, how, counts.toDF(key, "_rows").where(F.lit(hot_keys)), strategy)
+        counts = counts.toDF(key, "_rows").where(F.lit(hot_keys))
+        joined = _salted_join(rows, values, key, how, counts, strategy, optional)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: DataFrame, strategy: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: DataFrame, strategy: str, optional: bool
+) -> DataFrame:
     """Shuffle on (key, salt), with a copy of a hot key's lookup row for each of its salts.
 
     A row's salt comes from the number of its input partition. Unlike a hash of the row, that also spreads
@@ -105,4 +111,6 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, counts:
     left = with_salts(rows).withColumn("_salt", F.when(F.col(key).isNull(), partition).otherwise(partition % salts))
     right = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     left, right = (side.drop("_hash", "_salts") for side in (left, right))
+    if optional:
+        right = right.dropDuplicates([key, "_salt"])
     return left.join(right.hint(strategy), [key, "_salt"], how).drop("_salt")

@@ -11,6 +11,9 @@ donor region and its customer's totals. So beside the cleaned rows, the first ve
 
 A delivery adds a version with its own rows and its changes to the last four, and rewrites nothing. Readers then apply
 the latest fills, limits and totals as they scan.
+
+Putting customer totals that are too large to broadcast on every row takes a shuffle of the full rows. A table that need
+not be flat leaves them in `customers`, and readers join them if they use the segment or the lifetime value.
 """
 
 from collections.abc import Mapping, Sequence
@@ -45,8 +48,26 @@ def as_candidates(raw: DataFrame) -> DataFrame:
     return prepare_rows(_marked(raw))
 
 
-def write_cleaned_table(raw: DataFrame, table: str, notes: Mapping[str, Any] | None = None) -> Version:
-    """Clean `raw` into a new complete version of `table`."""
+def _publish(
+    cleaning: Cleaning, raw: DataFrame, table: str, sides: Mapping[str, DataFrame], notes: Mapping[str, Any], flat: bool
+) -> Version:
+    if flat or features.totals_fit_broadcast(cleaning.customers):
+        return tables.publish(cleaning.apply(raw), table, sides=sides, notes=notes)
+    sides = {**sides, CUSTOMERS: cleaning.customers}
+    notes = {**notes, tables.JOINED_COLUMNS: features.CUSTOMER_FEATURES}
+    return tables.publish(cleaning.apply_before_customers(raw), table, sides=sides, notes=notes)
+
+
+def write_reporting_table(raw: DataFrame, table: str, notes: Mapping[str, Any]) -> Version:
+    """Clean `raw` into a table for `read_cleaned_sales` that takes no deliveries."""
+    with scratch_scope(raw.sparkSession):
+        return _publish(Cleaning(raw), raw, table, {}, notes, flat=False)
+
+
+def write_cleaned_table(
+    raw: DataFrame, table: str, notes: Mapping[str, Any] | None = None, *, flat: bool = True
+) -> Version:
+    """Clean `raw` into a new complete version of `table`. If it is `flat`, the stored rows hold every column."""
     with scratch_scope(raw.sparkSession):
         cleaning = Cleaning(raw)
         is_outlier = cleaning.statistics.limits.fences.is_outlier()
@@ -58,7 +79,7 @@ def write_cleaned_table(raw: DataFrame, table: str, notes: Mapping[str, Any] | N
             MESSAGE_IDS: raw.sparkSession.range(0).toDF("message_id"),
         }
         notes = {**(notes or {}), **cleaning.statistics.to_notes(), tables.HIDDEN_COLUMNS: [_REGION_FILLED]}
-        return tables.publish(cleaning.apply(_marked(raw)), table, sides=sides, notes=notes)
+        return _publish(cleaning, _marked(raw), table, sides, notes, flat)
 
 
 def store_cleaned_sales(raw: DataFrame, table: str) -> DataFrame:
@@ -85,12 +106,17 @@ def candidates(live: Sequence[Version]) -> DataFrame:
 
 def _listed(live: Sequence[Version]) -> DataFrame:
     base, *deliveries = live
+    rows = base.read()
+    is_flat = set(base.notes.get(tables.JOINED_COLUMNS, ())) <= set(rows.columns)
+    if is_flat and not deliveries:
+        return rows
     if not deliveries:
-        return base.read()
+        return in_cleaned_order(features.add_customer_features(rows, base.read(CUSTOMERS), optional=True))
     statistics = Statistics.from_notes(live[-1].notes)
     survivors = candidates(live).where(~statistics.limits.fences.is_outlier())
-    totals = newest_per_key(numbered(deliveries, CUSTOMERS), "customer_id")
-    return in_cleaned_order(statistics.apply(features.update_customer_features(survivors, totals)))
+    totals = newest_per_key(numbered(deliveries if is_flat else live, CUSTOMERS), "customer_id")
+    with_features = features.update_customer_features if is_flat else features.add_customer_features
+    return in_cleaned_order(statistics.apply(with_features(survivors, totals)))
 
 
 def read_cleaned_sales(spark: SparkSession, table: str) -> DataFrame:

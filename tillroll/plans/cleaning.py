@@ -126,14 +126,17 @@ class Cleaning:
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """Clean the table that was measured. It may have gained further columns."""
-        return (
-            raw.where(self._within_fences)
-            .transform(duplicates.without_ids, self.census.repeated)
-            .transform(features.add_customer_features, self.customers)
-            .transform(prepare_rows)
-            .transform(self.statistics.apply)
-            .transform(in_cleaned_order)
-        )
+        return self._finish(features.add_customer_features(self._survivors(raw), self.customers))
+
+    def apply_before_customers(self, raw: DataFrame) -> DataFrame:
+        """As `apply`, for a caller that adds the customer features later."""
+        return self._finish(self._survivors(raw))
+
+    def _survivors(self, raw: DataFrame) -> DataFrame:
+        return duplicates.without_ids(raw.where(self._within_fences), self.census.repeated)
+
+    def _finish(self, survivors: DataFrame) -> DataFrame:
+        return survivors.transform(prepare_rows).transform(self.statistics.apply).transform(in_cleaned_order)
 
 
 def prepare_rows(raw: DataFrame) -> DataFrame:

@@ -12,10 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.analysis import read_source, source_state, up_to_date
-from tillroll.plans.cleaned_table import is_cleaned_table, read_cleaned_sales
-from tillroll.plans.cleaning import clean_sales
+from tillroll.plans.cleaned_table import is_cleaned_table, read_cleaned_sales, write_reporting_table
 from tillroll.sources import tables
-from tillroll.sources.scratch import scratch_path, scratch_root, scratch_scope
+from tillroll.sources.scratch import scratch_path, scratch_root
 
 RAW_SALES = "sales_data.parquet"
 UNTYPED_SALES = "sales_untyped.parquet"
@@ -50,11 +49,11 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{scratch_root(spark)}/cleaned-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
     def write(notes: dict) -> tables.Version:
-        with scratch_scope(spark):
-            return tables.publish(clean_sales(raw_sales(spark, data_dir)), table, notes=notes)
+        return write_reporting_table(raw_sales(spark, data_dir), table, notes)
 
     with _cleaning_lock:
-        return up_to_date(spark, table, inputs, write).read()
+        up_to_date(spark, table, inputs, write)
+        return read_cleaned_sales(spark, table)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -29,6 +29,8 @@ from tillroll.sources.files import Location
 ROWS = "rows"
 # The note that lists columns which a writer keeps for itself, and which `read_table` leaves out.
 HIDDEN_COLUMNS = "hidden_columns"
+# The note that lists columns which a table's own reader joins from side tables, unless the rows hold them.
+JOINED_COLUMNS = "joined_columns"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
@@ -136,4 +138,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     version = latest(spark, table)
     if version.builds_on:
         raise ValueError(f"{table} is updated by a stream or by deliveries; use the `read` function of its job")
-    return version.read().drop(*version.notes.get(HIDDEN_COLUMNS, ()))
+    rows = version.read()
+    if set(version.notes.get(JOINED_COLUMNS, ())) - set(rows.columns):
+        raise ValueError(f"{table} keeps some columns in a side table; use the `read` function of its job")
+    return rows.drop(*version.notes.get(HIDDEN_COLUMNS, ()))
