@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookups import fits_broadcast, join_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import DENSE_CODEC, materialize
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ def take_id_census(sales: DataFrame) -> IdCensus:
             F.count("*").alias("copies"),
         )
     )
-    census = materialize(per_id.unionByName(narrow.where(~has_id).withColumn("copies", F.lit(1))), "id-census")
+    without_id = narrow.where(~has_id).withColumn("copies", F.lit(1))
+    census = materialize(per_id.unionByName(without_id), "id-census", DENSE_CODEC)
     return IdCensus(
         repeated=census.where(F.col("copies") > 1).select("transaction_id", "copies"),
         unique=census.where(F.col("copies") == 1).drop("copies"),

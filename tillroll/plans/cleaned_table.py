@@ -27,7 +27,7 @@ from tillroll.operators.lookups import join_lookup
 from tillroll.plans.cleaning import Cleaning, Statistics, in_cleaned_order, prepare_rows
 from tillroll.sources import tables
 from tillroll.sources.changes import newest_per_key, numbered, stacked
-from tillroll.sources.scratch import scratch_scope
+from tillroll.sources.scratch import DENSE_CODEC, scratch_scope
 from tillroll.sources.tables import Version
 
 OUTLIERS = "outliers"
@@ -55,7 +55,7 @@ def _publish(
         return tables.publish(cleaning.apply(raw), table, sides=sides, notes=notes)
     sides = {**sides, CUSTOMERS: cleaning.customers}
     notes = {**notes, tables.JOINED_COLUMNS: features.CUSTOMER_FEATURES}
-    return tables.publish(cleaning.apply_before_customers(raw), table, sides=sides, notes=notes)
+    return tables.publish(cleaning.apply_before_customers(raw), table, sides=sides, notes=notes, codec=DENSE_CODEC)
 
 
 def write_reporting_table(raw: DataFrame, table: str, notes: Mapping[str, Any]) -> Version:

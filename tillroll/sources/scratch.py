@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The compression of working tables that have a row for every sale.
+DENSE_CODEC = "zstd"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
@@ -61,14 +63,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read that, which cuts the lineage.
 
     Unlike `checkpoint()`, Parquet lets later passes read single columns and tells the planner the size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -84,6 +84,7 @@ def publish(
     sides: Mapping[str, DataFrame] | None = None,
     notes: Mapping[str, Any] | None = None,
     builds_on: Sequence[Version] = (),
+    codec: str | None = None,
 ) -> Version:
     """Store `rows` as the table's next version. `sides` and `notes` become visible in the same step."""
     location = Location(rows.sparkSession, table)
@@ -96,7 +97,7 @@ def publish(
         "builds_on": [version.number for version in builds_on],
     }
     version = Version(location, number, **manifest)
-    writes = [partial(frame.write.parquet, version.path(part)) for part, frame in parts.items()]
+    writes = [partial(frame.write.parquet, version.path(part), compression=codec) for part, frame in parts.items()]
     run_concurrently(rows.sparkSession, writes)
     if _manifest(location, number).exists():
         raise FileExistsError(f"another job has written to {table} meanwhile")
