@@ -49,3 +49,12 @@ def test_the_size_check_counts_the_length_of_texts(spark, threshold, fits):
     long_names = spark.range(10).select(F.repeat(F.lit("x"), 4000).alias("name"))
     with settings(spark, {THRESHOLD: threshold}):
         assert fits_broadcast(long_names) is fits
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize(("words", "key_type"), [(2**20, "bigint"), (3, "bigint"), (2**20, "int")])
+def test_filtering_by_keys_equals_a_plain_join(no_broadcast, monkeypatch, skewed, lookup, how, words, key_type):
+    monkeypatch.setattr(lookups, "_MAX_FILTER_WORDS", words)
+    keys = lookup.select(F.col("key").cast(key_type))
+    expected = skewed.join(keys, "key", how).select(skewed.columns)
+    assert_same_table(lookups.filter_by_keys(skewed, keys, "key", how).toArrow(), expected.toArrow())

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import fits_broadcast, join_lookup
+from tillroll.operators.lookups import filter_by_keys, fits_broadcast
 from tillroll.sources.scratch import DENSE_CODEC, materialize
 
 
@@ -51,7 +51,7 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
 
 def without_ids(sales: DataFrame, repeated: DataFrame) -> DataFrame:
     """The sales whose id is not among the `repeated` ids."""
-    return join_lookup(sales, repeated, "transaction_id", "left_anti", rows_per_key="copies")
+    return filter_by_keys(sales, repeated, "transaction_id", "left_anti", rows_per_key="copies")
 
 
 def drop_duplicate_transactions(sales: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ _MAX_SALTED_KEYS = 10_000
 # Up to this much of a lookup per shuffle partition is hashed in memory, which spares the large side a sort.
 _HASHED_BYTES_PER_PARTITION = 32 * 1024**2
 
+# A Bloom filter of 64-bit words lets about 1% of other keys through, and more once it has reached its largest size.
+_KEYS_PER_FILTER_WORD = 4
+_BITS_PER_FILTER_KEY = 3
+_MAX_FILTER_WORDS = 2**20
+
 _WORD_BYTES = 8
 _BYTE_UNITS = "bkmgtp"
 
@@ -84,6 +89,37 @@ def join_lookup(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def _screen(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `keys`, and those that cannot, told apart by a broadcast Bloom filter."""
+    words = min(keys.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    places = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(64)).cast("int") for seed in range(_BITS_PER_FILTER_KEY))
+    bits = F.lit(0).cast("bigint")
+    for place in places:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.col(key).isNotNull() & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_match).select(rows.columns), probed.where(~may_match).select(rows.columns)
+
+
+def filter_by_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str, **options) -> DataFrame:
+    """A left_semi or left_anti `join_lookup`, with its `options`, for keys that few of the rows have.
+
+    If the keys are too many to broadcast, only the rows that may have one are shuffled and joined. `rows` is then read
+    more than once, so it should be cheap to read.
+    """
+    keys = lookup.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, how).select(rows.columns)
+    # Equal keys of different types hash differently.
+    if rows.schema[key].dataType != keys.schema[key].dataType:
+        return rows.join(keys, key, how).select(rows.columns)
+    suspects, others = _screen(rows, keys, key)
+    joined = join_lookup(suspects, lookup, key, how, **options)
+    return joined if how == "left_semi" else others.unionByName(joined)
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, counts: DataFrame, strategy: str, optional: bool
 ) -> DataFrame:

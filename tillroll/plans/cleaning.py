@@ -7,8 +7,8 @@ The order of the steps decides the result:
 3. Amounts outside the fences of the remaining rows are deleted.
 4. The high-value threshold and the customer features come from the survivors.
 
-All statistics are taken from narrow columns. The full rows are read once, and are shuffled only if the
-repeated ids or the customer totals are too large to broadcast.
+All statistics are taken from narrow columns. The full rows are read once, or twice if the repeated ids are too many to
+broadcast. They are all shuffled only if the customer totals are too large to broadcast.
 """
 
 from __future__ import annotations
