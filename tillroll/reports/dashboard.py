@@ -11,6 +11,9 @@ from tillroll.sources.schemas import MONEY_TOTAL
 # Each dimension, and what it adds to `rolled_up` in the rows that total over it.
 DIMENSIONS = {"sale_month": 8, "region": 4, "store_type": 2, "payment_method": 1}
 
+# A task holds up to sixteen copies of so many sales in memory while it counts their customers.
+_SALES_PER_TASK = 100_000
+
 
 def _in_every_subtotal(cells: DataFrame) -> DataFrame:
     """One copy of each row per subset of the dimensions. Unlike `cube`, this keeps the partitioning."""
@@ -25,15 +28,17 @@ def dashboard_extract(sales: DataFrame) -> DataFrame:
 
     `rolled_up` tells a subtotal from a null value. The sums are rolled up from the finest cells. Distinct
     customers cannot be, so each customer's cells are brought together first: the sixteenfold copies are then
-    made and counted inside a task, and never shuffled.
+    made and counted inside a task, and never shuffled. The number of tasks follows the sales, so that the copies fit
+    in memory: Spark would size the tasks by what they read.
     """
     dated = sales.withColumn("sale_month", sale_month())
     finest = breakdown(
         dated, *DIMENSIONS, rows=F.count("*"), returns=returns(), revenue=revenue(), net_revenue=F.sum("net_revenue")
     )
     visits = dated.dropna(subset="customer_id").select(*DIMENSIONS, "customer_id").distinct()
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, sales.count() // _SALES_PER_TASK + 1)
     customers = breakdown(
-        _in_every_subtotal(visits.repartition("customer_id")).distinct(),
+        _in_every_subtotal(visits.repartition(tasks, "customer_id")).distinct(),
         "rolled_up",
         *DIMENSIONS,
         customers=F.count("*"),
