@@ -155,7 +155,9 @@ def restate_key_insights(spark: SparkSession, data_dir: str, output: str | None
     """Merge the corrections, clean the corrected sales, and store how each headline figure changes."""
     folder = output_folder(spark, output)
     corrected = merge_sales_corrections(spark, data_dir, f"{folder}/corrected_sales").drop("correction_id")
-    restated = cleaned_table.store_cleaned_sales(corrected, f"{folder}/{analysis.CLEANED_TABLE}")
+    table = f"{folder}/{analysis.CLEANED_TABLE}"
+    cleaned_table.write_cleaned_table(corrected, table, flat=False)
+    restated = cleaned_table.read_cleaned_sales(spark, table)
     return publishing.restate_key_insights(cleaned_sales(spark, data_dir), restated, f"{folder}/comparison")
 
 
