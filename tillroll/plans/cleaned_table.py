@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import duplicates, features
-from tillroll.operators.lookups import join_lookup
+from tillroll.operators.lookups import filter_by_keys
 from tillroll.plans.cleaning import Cleaning, Statistics, in_cleaned_order, prepare_rows
 from tillroll.sources import tables
 from tillroll.sources.changes import newest_per_key, numbered, stacked
@@ -101,7 +101,7 @@ def candidates(live: Sequence[Version]) -> DataFrame:
     if not deliveries:
         return rows
     rows = rows.unionByName(stacked(deliveries), allowMissingColumns=True)
-    return join_lookup(rows, stacked(deliveries, DROPPED_IDS), "transaction_id", "left_anti", hot_keys=False)
+    return filter_by_keys(rows, stacked(deliveries, DROPPED_IDS), "transaction_id", "left_anti", hot_keys=False)
 
 
 def _listed(live: Sequence[Version]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.rules import as_flag
 from tillroll.operators import duplicates
-from tillroll.operators.lookups import join_lookup
+from tillroll.operators.lookups import filter_by_keys, join_lookup
 from tillroll.operators.outliers import Fences
 from tillroll.plans import cleaned_table
 from tillroll.plans.cleaned_table import AMOUNTS, CUSTOMERS, DROPPED_IDS, MESSAGE_IDS
@@ -60,7 +60,7 @@ def _add_version(arrivals: DataFrame, live: Sequence[tables.Version], table: str
     stored, before = cleaned_table.candidates(live).select(_NARROW), Statistics.from_notes(live[-1].notes)
     arrived = materialize(breakdown(arrivals.dropna(subset=_ID), _ID, copies=F.count("*")), "arrived-ids")
     known = stored.withColumn("sign", F.lit(-1)).unionByName(stacked(live, DROPPED_IDS), allowMissingColumns=True)
-    met = materialize(join_lookup(known, arrived.select(_ID), _ID, "left_semi", hot_keys=False), "ids-met-again")
+    met = materialize(filter_by_keys(known, arrived.select(_ID), _ID, "left_semi", hot_keys=False), "ids-met-again")
     all_copies = arrived.unionByName(met.select(_ID, F.lit(1).alias("copies")))
     repeated = materialize(breakdown(all_copies, _ID, copies=F.sum("copies")).where("copies > 1"), "repeated-ids")
     accepted = duplicates.without_ids(arrivals.drop("message_id", "sent_at"), repeated)

@@ -133,7 +133,7 @@ def refresh_cleaned_sales(spark: SparkSession, data_dir: str, output: str | None
     table = output_folder(spark, output)
     feed = inputs.read_feed(spark, f"{data_dir}/{dataset.FEED}")
     if not tables.find_latest(spark, table):
-        cleaned_table.write_cleaned_table(raw_sales(spark, data_dir), table)
+        cleaned_table.write_cleaned_table(raw_sales(spark, data_dir), table, flat=False)
     refresh.apply_delivery(feed, table)
     return cleaned_table.read_cleaned_sales(spark, table)
 
