@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import join_lookup
+from tillroll.operators.lookups import filter_by_keys
 from tillroll.sources import tables
 from tillroll.sources.changes import MAX_CHANGES, due_for_merge, stacked
 from tillroll.sources.scratch import materialize, scratch_scope
@@ -35,7 +35,7 @@ def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
         holders = sales.dropna(subset="correction_id").join(corrections, "transaction_id", "left_semi")
         corrections = corrections.unionByName(holders)
     winners = materialize(_latest(corrections), "latest-corrections")
-    untouched = join_lookup(sales, winners.select("transaction_id"), "transaction_id", "left_anti")
+    untouched = filter_by_keys(sales, winners.select("transaction_id"), "transaction_id", "left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
