@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookups import filter_by_keys, fits_broadcast
-from tillroll.sources.scratch import DENSE_CODEC, materialize
+from tillroll.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class IdCensus:
-    """What one shuffle of three narrow columns finds out about a table's transaction ids.
+    """What one shuffle of nothing but a table's transaction ids finds out about them.
 
-    `repeated` holds each `transaction_id` that repeats and its number of `copies`. `unique` holds the
-    `transaction_id`, `customer_id` and `transaction_amount` of all other rows: enough for the percentiles and
-    customer totals of the deduplicated table, without building it.
+    `repeated` is a stored table of each `transaction_id` that repeats and its number of `copies`. `unique` reads the
+    `transaction_id`, `customer_id` and `transaction_amount` of all other rows from the table itself: enough for the
+    percentiles and customer totals of the deduplicated table, without building it.
     """
 
     repeated: DataFrame
@@ -23,30 +23,19 @@ class IdCensus:
 
 
 def take_id_census(sales: DataFrame) -> IdCensus:
-    """Count the copies of every id. A hot id collapses before the shuffle, and null ids bypass it."""
+    """Count the copies of every id. Each use of `unique` scans `sales` again, so it should be cheap to read."""
+    repeated = repeated_ids(sales)
     narrow = sales.select("transaction_id", "customer_id", "transaction_amount")
-    has_id = F.col("transaction_id").isNotNull()
-    per_id = (
-        narrow.where(has_id)
-        .groupBy("transaction_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("transaction_amount").alias("transaction_amount"),
-            F.count("*").alias("copies"),
-        )
-    )
-    without_id = narrow.where(~has_id).withColumn("copies", F.lit(1))
-    census = materialize(per_id.unionByName(without_id), "id-census", DENSE_CODEC)
-    return IdCensus(
-        repeated=census.where(F.col("copies") > 1).select("transaction_id", "copies"),
-        unique=census.where(F.col("copies") == 1).drop("copies"),
-    )
+    return IdCensus(repeated, unique=without_ids(narrow, repeated))
 
 
 def repeated_ids(sales: DataFrame) -> DataFrame:
-    """A stored table of each `transaction_id` that repeats, with its number of `copies`."""
-    copies = sales.dropna(subset="transaction_id").groupBy("transaction_id").agg(F.count("*").alias("copies"))
-    return materialize(copies.where(F.col("copies") > 1), "repeated-ids")
+    """A stored table of each `transaction_id` that repeats, with its number of `copies`.
+
+    Hot ids and the null id collapse before the shuffle.
+    """
+    copies = sales.groupBy("transaction_id").agg(F.count("*").alias("copies"))
+    return materialize(copies.where(F.col("copies") > 1), "repeated-ids").dropna()
 
 
 def without_ids(sales: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -165,7 +165,8 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that `clean_sales` deletes, with `reason`: repeated_id, low_outlier or high_outlier."""
     census = duplicates.take_id_census(raw)
-    fences = find_fences(Distribution(census.unique, F.col("transaction_amount")))
+    with cached(census.unique.groupBy("transaction_amount").count()) as amounts:
+        fences = find_fences(Distribution(amounts, F.col("transaction_amount"), F.col("count")))
     reason = (
         F.when(F.col("_repeats"), "repeated_id")
         .when(F.col("transaction_amount") < F.lit(fences.low), "low_outlier")
