@@ -64,6 +64,25 @@ def test_heaviest_pairs(spark, small_chunks, contents):
     assert tuples(pairs.heaviest_pairs(stored(spark, contents), 11)) == expected[:11]
 
 
+def test_top_pairs_gather_only_the_crowded_baskets_again(spark, small_chunks, monkeypatch):
+    gathered, gather = set(), pairs._gather
+
+    def recording(lines, *keys):
+        gathered.update(row["basket"] for row in lines.collect())
+        return gather(lines, *keys)
+
+    monkeypatch.setattr(pairs, "_gather", recording)
+    baskets = stored(spark, ["abcde", "aaaab", "aabb", *["ac"] * 20, "d"])
+    assert tuples(pairs.heaviest_pairs(baskets, 3)) == [("a", "c", 21), ("c", "a", 21), ("a", "b", 9)]
+    assert gathered == {0, 1}
+
+
+def test_top_pairs_are_the_same_when_nothing_fits_a_broadcast(spark, small_chunks, no_broadcast):
+    baskets = stored(spark, ["abcde", "aaaab", "aabb", *["ac"] * 20, "d"])
+    assert baskets.count == 24
+    assert tuples(pairs.heaviest_pairs(baskets, 3)) == [("a", "c", 21), ("c", "a", 21), ("a", "b", 9)]
+
+
 @pytest.mark.parametrize("short_tail", [1, 5, 16], ids=["level by level", "mixed", "all at once"])
 def test_frequent_itemsets(spark, monkeypatch, short_tail):
     monkeypatch.setattr(itemsets, "_SHORT_TAIL", short_tail)

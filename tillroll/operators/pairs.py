@@ -1,56 +1,79 @@
 """Counting the items that share a basket, exactly, without pairing everything in it.
 
 Items that provably cannot reach the result are removed first. The rest are paired inside a task and summed
-before the shuffle. A large basket is cut into chunks that different tasks work on, so no basket is ever
+before the shuffle. A large basket is cut into chunks that different tasks work on, so it is never
 collected whole, and none is left out.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
-from tillroll.operators.lookups import join_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.operators.lookups import filter_by_keys, fits_broadcast, join_lookup
+from tillroll.sources.scratch import DENSE_CODEC, materialize
 
 # A chunk holds at most so many items on average.
 CHUNK_ITEMS = 128
 
+# A task sorts so many rows into their baskets without spilling.
+_ROWS_PER_TASK = 1_000_000
+
 # How many of the heaviest items are paired first to learn what a top pair must weigh.
 _PROBE_ITEMS = 32
 _MASK_BITS = 63
 
 
+def _tally(items: Column) -> Column:
+    """Each distinct `item` of a short array, with its number of `copies`."""
+
+    def line(item: Column) -> Column:
+        copies = F.size(items) - F.size(F.array_remove(items, item))
+        return F.struct(item.alias("item"), copies.cast("bigint").alias("copies"))
+
+    return F.transform(F.array_distinct(items), line)
+
+
 class Baskets:
-    """Rows of a `basket` and an `item`, stored as `lines`: one row for each, with the number of `copies`."""
+    """Rows of a `basket` and an `item`, as `lines`: one row for each, with the number of `copies`.
 
-    def __init__(self, rows: DataFrame):
-        lines = rows.dropna().groupBy("basket", "item").agg(F.count("*").alias("copies"))
-        self.lines = materialize(lines, "basket-lines")
+    A basket of up to `CHUNK_ITEMS` rows is stored `whole`, as one array of lines, so it can be paired without another
+    shuffle. The lines of all others are stored `loose`. `count` is the number of baskets of both kinds.
 
-    @cached_property
-    def _sizes(self) -> DataFrame:
-        """One row for each large basket, and one with a null `basket` for all others together."""
+    `rows` is read more than once, so it should be cheap to read.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark, rows = rows.sparkSession, rows.dropna()
+        # One row for each crowded basket, and one with a null `basket` for all others together.
         sizes = (
-            self.lines.groupBy("basket")
+            rows.groupBy("basket")
             .count()
             .groupBy(F.when(F.col("count") > CHUNK_ITEMS, F.col("basket")).alias("basket"))
-            .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("baskets"))
+        )
+        sizes = materialize(sizes, "basket-sizes")
+        [[row_count, self.count]] = sizes.agg(F.sum("rows"), F.sum("baskets")).fillna(0).collect()
+        small, crowded = (
+            filter_by_keys(rows, sizes.dropna().drop("baskets"), "basket", how, rows_per_key="rows")
+            for how in ("left_anti", "left_semi")
         )
-        return materialize(sizes, "basket-sizes")
 
-    @cached_property
-    def count(self) -> int:
-        """The number of baskets."""
-        [[count]] = self._sizes.agg(F.sum("baskets")).collect()
-        return count or 0
+        tasks = max(row_count // _ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        contents = small.repartition(tasks, "basket").groupBy("basket").agg(F.collect_list("item").alias("items"))
+        whole = contents.select("basket", _tally(F.col("items")).alias("lines"))
+        loose = crowded.groupBy("basket", "item").agg(F.count("*").alias("copies"))
+        writes = [partial(materialize, part, "basket-lines", DENSE_CODEC) for part in (whole, loose)]
+        self.whole, self.loose = run_concurrently(spark, writes)
+        self.lines = self.whole.select("basket", F.inline("lines")).unionByName(self.loose)
 
     @cached_property
     def large(self) -> DataFrame | None:
         """The `basket`, `size` and number of `chunks` of the baskets that need several, if there are any."""
-        large = self._sizes.dropna().select("basket", "size", F.ceil(F.col("size") / CHUNK_ITEMS).alias("chunks"))
-        return None if large.isEmpty() else large
+        sizes = self.loose.groupBy("basket").agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > CHUNK_ITEMS), "large-baskets")
+        return None if large.isEmpty() else large.withColumn("chunks", F.ceil(F.col("size") / CHUNK_ITEMS))
 
 
 def _gather(lines: DataFrame, *keys: str) -> DataFrame:
@@ -77,15 +100,45 @@ def _meetings(lines: DataFrame, large: DataFrame | None) -> DataFrame:
     return _meetings(sized.where(F.col("chunks").isNull()), None).unionByName(visits.select("guests", "partners"))
 
 
-def _weigh_pairs(lines: DataFrame, large: DataFrame | None) -> DataFrame:
-    """`item_a` < `item_b` and their `weight`, the sum of copies times copies, where either `is_anchor`."""
-    guest, partner = F.col("guest"), F.col("partner")
+def _pair_lines(lines: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Each line that `is_anchor` as a `guest`, with each line of its basket as a `partner`."""
     return (
         _meetings(lines, large)
         .select(F.explode("guests").alias("guest"), "partners")
-        .where(guest["is_anchor"])
+        .where(F.col("guest")["is_anchor"])
         .select("guest", F.explode("partners").alias("partner"))
-        .where(~partner["is_anchor"] | (guest["item"] < partner["item"]))
+    )
+
+
+def _pair_items(baskets: Baskets, items: DataFrame, large: DataFrame | None) -> DataFrame:
+    """As `_pair_lines`, for the lines of some `items`: each an `item`, its number of `baskets` and `is_anchor`.
+
+    If those fit a broadcast, the whole baskets are paired where they lie.
+    """
+
+    def chosen(lines: DataFrame) -> DataFrame:
+        return join_lookup(lines, items, "item", "inner", rows_per_key="baskets")
+
+    marks, line = items.drop("baskets"), F.struct("item", "copies", "is_anchor")
+    if not fits_broadcast(marks):
+        return _pair_lines(chosen(baskets.lines), large)
+    return (
+        baskets.whole.where(F.size("lines") > 1)
+        .select(F.inline("lines"), "lines")
+        .join(F.broadcast(marks.where("is_anchor")), "item")
+        .select(line.alias("guest"), "lines")
+        .select("guest", F.inline("lines"))
+        .join(F.broadcast(marks), "item")
+        .select("guest", line.alias("partner"))
+        .unionByName(_pair_lines(chosen(baskets.loose), large))
+    )
+
+
+def _weigh_pairs(paired: DataFrame) -> DataFrame:
+    """`item_a` < `item_b` and their `weight`, the sum of copies times copies, where either `is_anchor`."""
+    guest, partner = F.col("guest"), F.col("partner")
+    return (
+        paired.where(~partner["is_anchor"] | (guest["item"] < partner["item"]))
         .groupBy(
             F.least(guest["item"], partner["item"]).alias("item_a"),
             F.greatest(guest["item"], partner["item"]).alias("item_b"),
@@ -111,7 +164,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     counts = lines.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
     items = materialize(counts.where(F.col("baskets") >= min_baskets), "frequent-items")
     candidates = join_lookup(lines.where(bit == 0), items.drop("mask"), "item", "left_semi", rows_per_key="baskets")
-    pairs = _weigh_pairs(candidates.withColumns({"copies": F.lit(1), "is_anchor": F.lit(True)}), large)
+    pairs = _weigh_pairs(_pair_lines(candidates.withColumns({"copies": F.lit(1), "is_anchor": F.lit(True)}), large))
     return (
         pairs.where(F.col("weight") + len(spared) >= min_baskets)
         .join(items.toDF("item_a", "baskets_a", "mask_a"), "item_a")
@@ -133,8 +186,8 @@ def _top(pairs: DataFrame, n: int) -> DataFrame:
     return in_both_directions(pairs).orderBy(F.desc("weight"), "item_a", "item_b").limit(n)
 
 
-def _contending_lines(lines: DataFrame, n: int) -> DataFrame:
-    """The lines of the items that can be in one of the `n` heaviest pairs, with `is_anchor`.
+def _contenders(baskets: Baskets, n: int) -> DataFrame:
+    """Each `item` that can be in one of the `n` heaviest pairs, with its number of `baskets` and `is_anchor`.
 
     Let an item's mass be the sum of its squared copies. By the Cauchy-Schwarz inequality a pair weighs at most
     the geometric mean of its two masses. Pairing a few of the most massive items gives a weight that all top
@@ -143,23 +196,22 @@ def _contending_lines(lines: DataFrame, n: int) -> DataFrame:
     to win the tie are anchors.
     """
     item, mass, copies = F.col("item"), F.col("mass"), F.col("copies").cast("decimal(15,0)")
-    masses = lines.groupBy(item).agg(F.sum(copies * copies).alias("mass"), F.count("*").alias("baskets"))
+    masses = baskets.lines.groupBy(item).agg(F.sum(copies * copies).alias("mass"), F.count("*").alias("baskets"))
     masses = materialize(masses, "item-masses")
     probes = masses.orderBy(mass.desc(), item).take(_PROBE_ITEMS)
-    probe_lines = lines.where(item.isin([row["item"] for row in probes])).withColumn("is_anchor", F.lit(True))
-    probed = _top(_weigh_pairs(probe_lines, large=None), n).collect()
+    probe_items = masses.where(item.isin([row["item"] for row in probes])).withColumn("is_anchor", F.lit(True))
+    probed = _top(_weigh_pairs(_pair_items(baskets, probe_items.drop("mass"), large=None)), n).collect()
 
     is_anchor = F.lit(True)
     if probed and len(probed) == n:
         bar, last_name = probed[-1]["weight"], probed[-1]["item_a"]
         masses = masses.where(mass >= bar * bar // int(probes[0]["mass"]))
         is_anchor = (mass > bar) | ((mass == bar) & (item <= last_name))
-    contenders = masses.select(item, "baskets", is_anchor.alias("is_anchor"))
-    return join_lookup(lines, contenders, "item", "inner", rows_per_key="baskets")
+    return masses.select(item, "baskets", is_anchor.alias("is_anchor"))
 
 
 def heaviest_pairs(baskets: Baskets, n: int) -> DataFrame:
     """The `n` ordered pairs `item_a`, `item_b` of the highest `weight`: the sum of copies times copies."""
-    jobs = [lambda: _contending_lines(baskets.lines, n), lambda: baskets.large]
-    contending, large = run_concurrently(baskets.lines.sparkSession, jobs)
-    return _top(_weigh_pairs(contending, large), n)
+    jobs = [lambda: _contenders(baskets, n), lambda: baskets.large]
+    contenders, large = run_concurrently(baskets.lines.sparkSession, jobs)
+    return _top(_weigh_pairs(_pair_items(baskets, contenders, large)), n)
